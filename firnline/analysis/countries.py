@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firnline.functions.dates import year_end
 from firnline.functions.numbers import finite
-from firnline.measures import ANOMALY, CO2, COUNTRY, Measure
-from firnline.operators.correlation import align, correlate
-from firnline.operators.resample import yearly_means, yearly_medians
+from firnline.measures import CO2, COUNTRY, COUNTRY_MEASURES, COUNTRY_TYPES, Measure
+from firnline.operators.correlation import correlate
+from firnline.operators.quantiles import exact_quantiles
 from firnline.operators.sequences import rolling_means
-from firnline.operators.series import present
+from firnline.operators.series import date_span, present
 from firnline.operators.skew import lookup_join
 from firnline.schemas import READING_ID, TIME_ORDER
 from firnline.sources.folders import materialize
@@ -21,6 +22,7 @@ from firnline.warehouse.store import WarehouseTables
 from firnline.warehouse.views import placed_readings
 
 BY_COUNTRY = ("country",)
+BY_COUNTRY_AND_TYPE = ("country", "sensor_type")
 
 # Emission records begin in 1960, and most temperature reports end in 2013.
 EMISSIONS_BEGIN = date(1960, 1, 1)
@@ -29,56 +31,77 @@ RECENT_BEGIN = date(1995, 1, 1)
 SMOOTHING_LENGTHS = (6, 72)
 
 
-def country_series(tables: WarehouseTables, *measures: Measure) -> DataFrame:
+def country_series(tables: WarehouseTables, measures: Sequence[Measure] = COUNTRY_MEASURES) -> DataFrame:
     """The dated readings of whole countries, pooled over sensors, as series keyed by country and type."""
     readings = placed_readings(tables, COUNTRY, [measure.sensor_type for measure in measures])
     usable = readings.where("country IS NOT NULL AND reading_date IS NOT NULL")
-    return usable.select("country", "sensor_type", *TIME_ORDER, finite("float_reading").alias("value"))
+    return usable.select(*BY_COUNTRY_AND_TYPE, *TIME_ORDER, finite("float_reading").alias("value"))
 
 
-def temperature_and_co2(tables: WarehouseTables) -> tuple[DataFrame, DataFrame]:
-    return country_series(tables, ANOMALY), country_series(tables, CO2)
+def is_co2() -> Column:
+    return F.col("sensor_type") == CO2.sensor_type
 
 
-def yearly_climate(temperature: DataFrame, co2: DataFrame) -> DataFrame:
+def yearly_climate(series: DataFrame) -> DataFrame:
     """Per country and year with either: the mean `temperature` and the median `co2`.
 
     The median keeps a year that was loaded twice from counting double.
     """
-    return align(BY_COUNTRY, temperature=yearly_means(temperature, BY_COUNTRY), co2=yearly_medians(co2, BY_COUNTRY))
+    return _side_by_side(_condensed(series))
 
 
 def temperature_co2_correlation(
-    temperature: DataFrame, co2: DataFrame, after: date = EMISSIONS_BEGIN, until: date = TEMPERATURES_END
+    series: DataFrame, after: date = EMISSIONS_BEGIN, until: date = TEMPERATURES_END
 ) -> DataFrame:
     """Correlate temperatures dated strictly `after` one day with emissions dated up to and including `until`."""
     day = F.col("reading_date")
-    return _correlation(yearly_climate(temperature.where(day > after), co2.where(day <= until)))
+    return _correlation(yearly_climate(series.where(F.when(is_co2(), day <= until).otherwise(day > after))))
 
 
-def recent_correlation(temperature: DataFrame, co2: DataFrame, after: date = RECENT_BEGIN) -> DataFrame:
+def recent_correlation(series: DataFrame, after: date = RECENT_BEGIN) -> DataFrame:
     """Correlate temperatures dated strictly `after` one day with the emissions inside their span.
 
     The span runs between the year-end labels of a country's first and last yearly mean. Emissions are dated
     1 January, so those of the first year fall outside it.
     """
-    day = F.col("reading_date")
-    means = materialize(yearly_means(temperature.where(day > after), BY_COUNTRY))
-    spans = means.groupBy("country").agg(year_end(F.min("year")).alias("first"), year_end(F.max("year")).alias("last"))
-    spanned = lookup_join(co2.where(day > after), spans, BY_COUNTRY, row_key=READING_ID)
-    clipped = spanned.where(day.between(F.col("first"), F.col("last")))
-    return _correlation(align(BY_COUNTRY, temperature=means, co2=yearly_medians(clipped, BY_COUNTRY)))
+    condensed = _condensed(series.where(F.col("reading_date") > after))
+    spans = condensed.where(~is_co2()).groupBy("country").agg(*date_span())
+    spanned = lookup_join(condensed, spans, BY_COUNTRY, row_key=READING_ID)
+    return _correlation(_side_by_side(spanned.where("reading_date BETWEEN first_date AND last_date")))
 
 
-def trend_panel(temperature: DataFrame, co2: DataFrame, after: date = EMISSIONS_BEGIN) -> DataFrame:
+def trend_panel(series: DataFrame, after: date = EMISSIONS_BEGIN) -> DataFrame:
     """Smoothed temperatures beside emissions, one row per `series` and reading.
 
     Temperatures are smoothed over their whole history and only then cut to the dates `after` the given one.
     """
-    smoothed = rolling_means(temperature, BY_COUNTRY, SMOOTHING_LENGTHS).where(F.col("reading_date") > after)
-    means = [F.col(f"mean_{length}").alias(f"temperature_{length}") for length in SMOOTHING_LENGTHS]
-    lines = smoothed.unpivot(["country", *TIME_ORDER], means, "sensor_type", "value").unionByName(present(co2))
-    return lines.selectExpr("sensor_type AS series", "sensor_reading_id", "country", "reading_date AS date", "value")
+    smoothed = ", ".join(f"'temperature_{length}', mean_{length}" for length in SMOOTHING_LENGTHS)
+    lines = F.when(is_co2(), F.create_map("sensor_type", "value")).otherwise(F.expr(f"map({smoothed})"))
+    return (
+        rolling_means(series, BY_COUNTRY_AND_TYPE, SMOOTHING_LENGTHS)
+        .where(is_co2() | (F.col("reading_date") > after))
+        .select("country", *TIME_ORDER, F.explode(lines).alias("series", "value"))
+        .selectExpr("series", "sensor_reading_id", "country", "reading_date AS date", "value")
+    )
+
+
+def _condensed(series: DataFrame) -> DataFrame:
+    """One pass over the readings: temperatures become means dated at year end, and equal emissions one row."""
+    label = F.when(is_co2(), F.col("reading_date")).otherwise(year_end(F.year("reading_date")))
+    groups = present(series).groupBy(
+        *BY_COUNTRY_AND_TYPE, label.alias("reading_date"), F.when(is_co2(), F.col("value")).alias("emission")
+    )
+    condensed = groups.agg(
+        F.avg("value").alias("value"), F.count("*").alias("weight"), F.min(*READING_ID).alias(*READING_ID)
+    )
+    return materialize(condensed.withColumn("value", F.coalesce("emission", "value")).drop("emission"))
+
+
+def _side_by_side(condensed: DataFrame) -> DataFrame:
+    by_year = condensed.withColumn("year", F.year("reading_date"))
+    medians = exact_quantiles(by_year, [*BY_COUNTRY_AND_TYPE, "year"], {"value": 0.5}, weight="weight")
+    columns = (F.max(F.when(F.col("sensor_type") == kind, F.col("value"))).alias(kind) for kind in COUNTRY_TYPES)
+    return medians.groupBy("country", "year").agg(*columns)
 
 
 def _correlation(yearly: DataFrame) -> DataFrame:

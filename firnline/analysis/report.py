@@ -6,33 +6,31 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from firnline.analysis import countries
 from firnline.concurrency import in_parallel
-from firnline.measures import ANOMALY, CO2
 from firnline.operators import distributions, quantiles, sequences
 from firnline.operators.series import coverage
 from firnline.sources.folders import Folder, current_path, materialize
 from firnline.warehouse.store import WarehouseTables
 
-_KEYS = ("country", "sensor_type")
+_KEYS = countries.BY_COUNTRY_AND_TYPE
 
 
 def write_climate_report(tables: WarehouseTables, folder: str, max_lag: int = 10) -> None:
     """Write all report tables as one new version of `folder`. The warehouse is joined once for all of them."""
     spark = tables.locations.sparkSession
-    series = materialize(countries.country_series(tables, ANOMALY, CO2), partition_by=["sensor_type"])
-    temperature, co2 = (series.where(F.col("sensor_type") == measure.sensor_type) for measure in (ANOMALY, CO2))
+    series = materialize(countries.country_series(tables))
+    temperature = series.where(~countries.is_co2())
     sections = {
         "density_curves": partial(distributions.density_curve, series, _KEYS),
         "box_stats": partial(quantiles.box_stats, series, _KEYS),
         "overview": partial(_overview, series),
-        "smoothed_trends": partial(countries.trend_panel, temperature, co2),
+        "smoothed_trends": partial(countries.trend_panel, series),
         "histograms": partial(distributions.histogram, series, _KEYS),
         "missing_years": partial(distributions.missing_year_histogram, series, _KEYS),
-        "correlation": partial(countries.temperature_co2_correlation, temperature, co2),
-        "recent_correlation": partial(countries.recent_correlation, temperature, co2),
+        "correlation": partial(countries.temperature_co2_correlation, series),
+        "recent_correlation": partial(countries.recent_correlation, series),
         "autocorrelation": partial(sequences.autocorrelation, temperature, countries.BY_COUNTRY, max_lag),
         "yearly_autocorrelation": partial(sequences.yearly_autocorrelation, temperature, countries.BY_COUNTRY, max_lag),
     }

@@ -28,11 +28,6 @@ def slope(y: Column | str, x: Column | str) -> Column:
     return F.when(varies(x), F.try_divide(F.covar_pop(x, y), F.var_pop(x)))
 
 
-def normal_density(x: Column, mean: Column, deviation: Column) -> Column:
-    z = (x - mean) / deviation
-    return F.exp(z * z * -0.5) / (deviation * math.sqrt(2 * math.pi))
-
-
 def normal_probability(z: Column) -> Column:
     """The standard normal distribution function, to within 0.00015 (the logistic form of Page, 1977)."""
     return (F.tanh((z + z * z * z * 0.044715) * math.sqrt(2 / math.pi)) + 1) / 2

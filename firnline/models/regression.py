@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,16 +28,12 @@ class LinearModel:
 
         Spark reduces the rows to their means and covariances, and only that small matrix is solved locally.
         """
-        columns = [*features, target]
-        upper = np.triu_indices(len(columns))
-        means = ", ".join(f"avg({column})" for column in columns)
-        covariances = ", ".join(f"covar_pop({columns[i]}, {columns[j]})" for i, j in zip(*upper))
-        n_rows, centre, entries = rows.selectExpr("count(*)", f"array({means})", f"array({covariances})").first()
-        if not n_rows:
+        columns = rows.select(*features, target)
+        any_row = columns.first()
+        if any_row is None:
             return None
-        covariance = np.zeros((len(columns), len(columns)))
-        covariance[upper] = covariance.T[upper] = entries
-        spread = np.sqrt(np.diag(covariance)[:-1])
+        centre, covariance = _moments(columns, np.array(any_row, dtype=float))
+        spread = np.sqrt(np.diag(covariance)[:-1].clip(min=0))
         spread[spread == 0] = 1
         correlation = covariance[:-1, :-1] / np.outer(spread, spread)
         weights = np.linalg.lstsq(correlation, covariance[:-1, -1] / spread, rcond=_COLLINEAR)[0] / spread
@@ -68,3 +65,18 @@ def backtest(
     rmse = predictions.agg(F.sqrt(F.avg(F.pow(F.col("prediction") - F.col(target), 2)))).first()[0]
     log.info("Held-out root mean squared error of %s: %s", target, rmse)
     return Backtest(model, predictions, rmse)
+
+
+def _moments(columns: DataFrame, origin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The means and the covariance matrix. Products are taken around a real row, which keeps them precise."""
+
+    def cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            design = np.column_stack([np.ones(len(batch)), np.column_stack(batch.columns) - origin])
+            products = (design.T @ design).ravel()
+            yield pa.record_batch({"cell": np.arange(len(products)), "product": products})
+
+    cells = columns.mapInArrow(cross_products, "cell bigint, product double").groupBy("cell").sum("product").collect()
+    sums = np.array([total for _, total in sorted(cells)]).reshape(len(origin) + 1, -1)
+    offsets = sums[0, 1:] / sums[0, 0]
+    return origin + offsets, sums[1:, 1:] / sums[0, 0] - np.outer(offsets, offsets)

@@ -12,14 +12,6 @@ from firnline.functions.statistics import pearson, slope
 from firnline.operators.resample import fill_calendar
 
 
-def align(keys: Sequence[str], **yearly: DataFrame) -> DataFrame:
-    """Put yearly series side by side: one row per key and year, with each `value` under its argument's name."""
-    aligned, *others = (frame.select(*keys, "year", F.col("value").alias(name)) for name, frame in yearly.items())
-    for other in others:
-        aligned = aligned.join(other, [*keys, "year"], "full")
-    return aligned
-
-
 def correlate(aligned: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
     """Per key, over the years that have both columns: their number and span, Pearson's r and the slope of y on x."""
     return (

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firnline.functions.numbers import TOLERANCE
-from firnline.functions.statistics import normal_density, varies
+from firnline.functions.statistics import varies
 from firnline.operators.series import missing, present
 from firnline.operators.skew import lookup_join
 from firnline.schemas import READING_ID
 
 # With cells this much narrower than the bandwidth, a kernel errs by under 0.4 percent ten bandwidths away.
 _CELLS_PER_BANDWIDTH = 64
+_BUNDLE_VALUES = 4096
 
 
 def histogram(series: DataFrame, keys: Sequence[str], n_bins: int | None = None) -> DataFrame:
@@ -73,13 +77,26 @@ def missing_year_histogram(series: DataFrame, keys: Sequence[str], n_bins: int =
 def density_curve(series: DataFrame, keys: Sequence[str], n_points: int = 100) -> DataFrame:
     """The exact Gaussian kernel density of each series, on a grid that reaches three bandwidths past its values.
 
-    A constant series gives no rows. Equal values are counted before the kernel is applied.
+    A constant series gives no rows. A series' values travel in bundles of bounded size, NumPy turns each bundle
+    into one partial curve, and Spark adds those up. Nothing is shuffled per value and grid point.
     """
+
+    @F.pandas_udf("array<double>")
+    def kernel_sums(bundles: pd.Series, steps: pd.Series) -> pd.Series:
+        distances = (bundle[:, None] - np.arange(n_points) * step for bundle, step in zip(bundles, steps))
+        return pd.Series([np.exp(-0.5 * z * z).sum(axis=0) for z in distances])
+
     values = present(series)
-    bandwidth = _scott_bandwidth()
-    grids = _grids(values, keys, F.min("value") - bandwidth * 3, F.max("value") + bandwidth * 3, n_points)
-    weighted = values.groupBy(*keys, "value").agg(F.count("*").alias("weight"))
-    return _sum_kernels(lookup_join(weighted, grids, keys, row_key=[*keys, "value"]), keys, n_points)
+    reach = _scott_bandwidth() * 3
+    grids = _grids(values, keys, F.min("value") - reach, F.max("value") + reach, n_points)
+    bandwidth = F.col("bandwidth")
+    bundles = (
+        lookup_join(values, grids, keys, row_key=READING_ID)
+        .groupBy(*grids.columns, F.pmod(F.hash(*READING_ID), F.ceil(F.col("total") / _BUNDLE_VALUES)))
+        .agg(F.collect_list((F.col("value") - F.col("origin")) / bandwidth).alias("bundle"))
+    )
+    partial_curves = F.posexplode(kernel_sums("bundle", F.col("step") / bandwidth)).alias("point", "kernels")
+    return _add_up(bundles.select("*", partial_curves), keys)
 
 
 def binned_density_curve(series: DataFrame, keys: Sequence[str], n_points: int = 100) -> DataFrame:
@@ -97,7 +114,9 @@ def binned_density_curve(series: DataFrame, keys: Sequence[str], n_points: int =
         .groupBy(*grids.columns, cell.alias("cell"))
         .agg(F.avg("value").alias("value"), F.count("*").alias("weight"))
     )
-    return _sum_kernels(cells, keys, n_points)
+    z = (_grid_position() - F.col("value")) / F.col("bandwidth")
+    at_points = cells.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(n_points - 1))))
+    return _add_up(at_points.withColumn("kernels", F.exp(z * z * -0.5) * F.col("weight")), keys)
 
 
 def _scott_bandwidth() -> Column:
@@ -117,12 +136,11 @@ def _grids(values: DataFrame, keys: Sequence[str], first: Column, last: Column,
     return grids.where("varies").drop("varies")
 
 
-def _sum_kernels(weighted: DataFrame, keys: Sequence[str], n_points: int) -> DataFrame:
-    """Add up the kernels of weighted values. The grid rows are summed in the task that makes them."""
-    x = F.col("origin") + F.col("point") * F.col("step")
-    share = normal_density(x, F.col("value"), F.col("bandwidth")) * F.col("weight") / F.col("total")
-    return (
-        weighted.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(n_points - 1))))
-        .groupBy(*keys, "point")
-        .agg(F.min(x).alias("x"), F.sum(share).alias("density"))
-    )
+def _grid_position() -> Column:
+    return F.col("origin") + F.col("point") * F.col("step")
+
+
+def _add_up(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Turn partial sums of unscaled `kernels` at each `point` into densities."""
+    share = F.col("kernels") / (F.col("total") * F.col("bandwidth") * math.sqrt(2 * math.pi))
+    return parts.groupBy(*keys, "point").agg(F.min(_grid_position()).alias("x"), F.sum(share).alias("density"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from firnline.operators.skew import HotKeys, find_hot_keys, probe
+from firnline.sources.folders import materialize
 
 _PIECE = "_piece"
 _WHOLE_SERIES = -1
@@ -145,6 +146,20 @@ def number_rows(
     return numbered.withColumn(name, F.col(name) + after) if after else numbered
 
 
+def number_as_laid_out(frame: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """Number rows without gaps from `after` + 1, in whatever order they lie. This needs no sort and no shuffle.
+
+    The rows are written out with their place in their partition, so the numbers never change afterwards.
+    """
+    placed = materialize(frame.withColumns({_PIECE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    partitions = sorted(placed.groupBy(_PIECE).agg(F.min(name), F.count("*")).collect())
+    shifts = [0] * (partitions[-1][_PIECE] + 1 if partitions else 0)
+    for partition, first, n_rows in partitions:
+        shifts[partition] = after + 1 - first
+        after += n_rows
+    return placed.withColumn(name, F.col(name) + _by_piece(shifts)).drop(_PIECE)
+
+
 def nulls_last(*columns: str) -> list[Column]:
     """An ascending order over `columns` in which nulls come after all values."""
     return [part for column in columns for part in (F.isnull(column), F.col(column))]

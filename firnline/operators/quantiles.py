@@ -19,37 +19,27 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_DISTANCE = 1.5
 
 
-def exact_quantiles(series: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
+def exact_quantiles(
+    series: DataFrame, keys: Sequence[str], shares: Mapping[str, float], weight: str | None = None
+) -> DataFrame:
     """Per group with values: `n_values` and, under each name, the linearly interpolated quantile of its share.
 
     The built-in `percentile` gathers all distinct values of a group in one task. This ranks them instead, in
-    pieces if the group is hot, and keeps the two values around each wanted position.
+    pieces if the group is hot. `weight` names a column that says how many equal readings a row stands for.
     """
-    values = present(series).select(*keys, "value", *READING_ID)
-    ordered = OrderedSeries.of(values, keys, ["value", *READING_ID], row_key=READING_ID)
-    ranked = ordered.running_totals({"rank": F.lit(1)}, series_totals=True)
-    distances = {name: F.col("rank") - quantile_rank(F.col("rank_total"), share) for name, share in shares.items()}
-    needed = ranked.where(F.least(*map(F.abs, distances.values()), F.lit(1.0)) < 1)
-    n_values = F.max("rank_total")
-    quantiles = [
-        interpolate(
-            F.max(F.when(distances[name] <= 0, F.col("value"))),
-            F.min(F.when(distances[name] >= 0, F.col("value"))),
-            quantile_rank(n_values, share),
-        ).alias(name)
-        for name, share in shares.items()
-    ]
-    return needed.groupBy(*keys).agg(n_values.alias("n_values"), *quantiles)
-
-
-def quantile_rank(n_values: Column, share: float) -> Column:
-    """The rank, from 1 and possibly fractional, at which a quantile lies."""
-    return (n_values - 1) * share + 1
-
-
-def interpolate(lower: Column, upper: Column, rank: Column) -> Column:
-    """The value at a fractional rank, given the values at the whole ranks around it."""
-    return lower + (upper - lower) * (rank - F.floor(rank))
+    copies = F.col(weight) if weight else F.lit(1)
+    ordered = OrderedSeries.of(present(series), keys, ["value", *READING_ID], row_key=READING_ID)
+    ranked = ordered.running_totals({"last_rank": copies}, series_totals=True)
+    n_values = F.col("last_rank_total")
+    quantiles = (ranked_quantile(n_values, share).alias(name) for name, share in shares.items())
+    return ranked.groupBy(*keys).agg(F.max(n_values).alias("n_values"), *quantiles)
+
+
+def ranked_quantile(n_values: Column, share: float) -> Column:
+    """Aggregate: a quantile of `value`, given `last_rank`, the rank from 1 of the last reading that a row stands for."""
+    rank = (n_values - 1) * share + 1
+    lower, upper = (F.min(F.when(F.col("last_rank") >= whole(rank), F.col("value"))) for whole in (F.floor, F.ceil))
+    return lower + (upper - lower) * F.max(rank - F.floor(rank))
 
 
 def outlier_side() -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 from firnline.functions.numbers import TOLERANCE
 from firnline.operators.ordering import OrderedSeries
 from firnline.operators.resample import yearly_means
-from firnline.operators.series import present
+from firnline.operators.series import date_span, present
 from firnline.operators.skew import lookup_join
 from firnline.schemas import READING_ID, TIME_ORDER
 
+_SHORT_FRAME = 16
+
 
 def first_readings(series: DataFrame, keys: Sequence[str], n_rows: int, skip: int = 0) -> DataFrame:
     """The first `n_rows` values of every series after `skip` of them, with their place as `row_no`.
@@ -26,23 +29,18 @@ def first_readings(series: DataFrame, keys: Sequence[str], n_rows: int, skip: in
 
 def reading_gaps(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every value with `gap_days`, the days since the previous value of its series."""
-    ordered = _in_time_order(present(series), keys, reach=1)
-    return ordered.look_back(lambda window: {"gap_days": _days_since_previous(window)}).rows
 
+    def gaps(window: WindowSpec) -> dict[str, Column]:
+        return {"gap_days": F.datediff("reading_date", F.lag("reading_date").over(window))}
 
-def sampling_intervals(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per series: the mean and the longest gap between values.
+    return _in_time_order(present(series), keys, reach=1).look_back(gaps).rows
 
-    Readings of one day are counted together first, which leaves no series longer than the calendar.
-    """
-    days = present(series).groupBy(*keys, "reading_date").count()
-    gaps = days.withColumn("gap", _days_since_previous(Window.partitionBy(*keys).orderBy("reading_date")))
-    n_gaps = F.sum("count") - 1
-    gap = F.coalesce("gap", F.lit(0))
-    return gaps.groupBy(*keys).agg(
-        F.sum("count").alias("n_values"),
-        F.try_divide(F.sum(gap), n_gaps).alias("mean_gap_days"),
-        F.when(n_gaps > 0, F.max(gap)).alias("max_gap_days"),
+
+def sampling_intervals(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per series: the mean and the longest gap between its values."""
+    gaps = reading_gaps(series, keys).groupBy(*keys)
+    return gaps.agg(
+        F.count("*").alias("n_values"), F.avg("gap_days").alias("mean_gap_days"), F.max("gap_days").alias("max_gap_days")
     )
 
 
@@ -53,17 +51,20 @@ def rolling_means(series: DataFrame, keys: Sequence[str], lengths: Sequence[int]
 
     def means(window: WindowSpec) -> dict[str, Column]:
         seen = F.row_number().over(window)
-        return {f"mean_{n}": F.when(seen >= n, F.sum("value").over(window.rowsBetween(1 - n, 0)) / n) for n in lengths}
+        return {f"mean_{n}": F.when(seen >= n, _trailing_sum(window, n) / n) for n in lengths}
 
     return _in_time_order(present(series), keys, reach=max(lengths) - 1).look_back(means).rows
 
 
-def change_from_first(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+def change_from_first(series: DataFrame, keys: Sequence[str], among: DataFrame | None = None) -> DataFrame:
     """Every reading with `change`, its value minus that of the series' first reading.
 
     A missing first reading leaves the whole series without a baseline; a later value does not stand in for it.
+    `among` lists the keys of the wanted series. It is applied to the baselines, which spares the readings a join.
     """
     baselines = series.groupBy(*keys).agg(F.min_by("value", _time_position()).alias("baseline"))
+    if among is not None:
+        baselines = baselines.join(among, list(keys), "left_semi")
     joined = lookup_join(series, baselines, keys, row_key=READING_ID)
     return joined.withColumn("change", F.col("value") - F.col("baseline")).drop("baseline")
 
@@ -75,15 +76,8 @@ def missing_runs(series: DataFrame, keys: Sequence[str]) -> DataFrame:
         return {"starts_run": F.lag(F.isnotnull("value"), default=True).over(window)}
 
     outages = _in_time_order(series, keys, reach=1).look_back(run_starts).where(F.isnull("value"))
-    return (
-        outages.running_totals({"run_no": F.col("starts_run").cast("int")})
-        .groupBy(*keys, "run_no")
-        .agg(
-            F.min("reading_date").alias("first_date"),
-            F.max("reading_date").alias("last_date"),
-            F.count("*").alias("n_missing"),
-        )
-    )
+    numbered = outages.running_totals({"run_no": F.col("starts_run").cast("int")})
+    return numbered.groupBy(*keys, "run_no").agg(*date_span(), F.count("*").alias("n_missing"))
 
 
 def autocorrelation(series: DataFrame, keys: Sequence[str], max_lag: int) -> DataFrame:
@@ -110,8 +104,18 @@ def _time_position() -> Column:
     return F.expr(f"CAST(unix_date(reading_date) AS DECIMAL(10)) * {2**64} + sensor_reading_id")
 
 
-def _days_since_previous(window: WindowSpec) -> Column:
-    return F.datediff("reading_date", F.lag("reading_date").over(window))
+def _trailing_sum(window: WindowSpec, length: int) -> Column:
+    """The sum of the last `length` values.
+
+    Spark adds up a sliding frame anew for every row. A long frame is therefore put together from the sums of
+    short blocks, which takes about twice the square root of `length` additions and loses no precision.
+    """
+    if length <= _SHORT_FRAME:
+        return F.sum("value").over(window.rowsBetween(1 - length, 0))
+    size = math.isqrt(length)
+    block, rest = F.sum("value").over(window.rowsBetween(1 - size, 0)), length % size
+    blocks = (F.lag(block, offset).over(window) for offset in range(rest, length, size))
+    return sum(blocks, F.sum("value").over(window.rowsBetween(1 - rest, 0)) if rest else F.lit(0.0))
 
 
 def _lagged_values(window: WindowSpec, max_lag: int) -> dict[str, Column]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firnline.functions.readings import numeric_value
@@ -33,6 +33,11 @@ def missing(series: DataFrame) -> DataFrame:
     return series.where(F.isnull("value"))
 
 
+def date_span() -> list[Column]:
+    """Aggregates: the `first_date` and `last_date` of a group of readings."""
+    return [F.min("reading_date").alias("first_date"), F.max("reading_date").alias("last_date")]
+
+
 def coverage(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per series: how many readings have a value or lack one, and the span, cadence and mean of the values."""
     observed_on = F.when(F.isnotnull("value"), F.col("reading_date"))

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firnline.sources.folders import materialize
+
 ROWS_PER_TASK_SETTING = "spark.firnline.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 200_000
 
@@ -116,12 +118,15 @@ def lookup_join(
 ) -> DataFrame:
     """Join many rows to a lookup that has few rows per key, whatever the sizes and however skewed the facts.
 
-    A lookup within the broadcast threshold is broadcast. Otherwise both sides are shuffled, the rows of hot
-    keys are salted, and only the lookup rows of those keys are replicated.
+    A lookup within the broadcast threshold is broadcast. The planner overestimates joins and aggregations, so
+    one that looks too large is first written out and measured. If it really is, both sides are shuffled, the rows
+    of hot keys are salted, and only the lookup rows of those keys are replicated.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join cannot be of type {how!r}.")
     join = join_null_safe if nulls_match else _join_by_name
+    if not fits_broadcast(lookup) and not _is_plain_scan(lookup):
+        lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return join(facts, F.broadcast(lookup), on, how)
     hot = find_hot_keys(facts, on, row_key)
@@ -141,5 +146,9 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def _is_plain_scan(frame: DataFrame) -> bool:
+    return frame._jdf.queryExecution().optimizedPlan().children().isEmpty()
+
+
 def _join_by_name(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     return left.join(right, list(on), how)

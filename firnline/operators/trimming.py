@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from firnline.functions.numbers import TOLERANCE
 from firnline.operators.ordering import OrderedSeries
-from firnline.operators.quantiles import FENCE_DISTANCE, interpolate, outlier_side, quantile_rank
+from firnline.operators.quantiles import FENCE_DISTANCE, outlier_side, ranked_quantile
 from firnline.operators.series import present
 from firnline.operators.skew import lookup_join, rows_per_task
 from firnline.sources.folders import materialize
@@ -78,6 +78,7 @@ def _trim_by_joins(counts: DataFrame, sizes: DataFrame, keys: Sequence[str]) ->
     ordered = OrderedSeries.of(counts, keys, ["value"], row_key=row_key)
     ranked = materialize(ordered.running_totals({"last_rank": F.col("weight")}))
     state = sizes.withColumns({"n_below": F.lit(0), "n_kept": F.col("n_values")})
+    box = [ranked_quantile(F.col("n_kept"), share).alias(name) for name, share in _BOX.items()]
     finished = []
     for passes in count():
         kept = (
@@ -85,9 +86,8 @@ def _trim_by_joins(counts: DataFrame, sizes: DataFrame, keys: Sequence[str]) ->
             .withColumn("last_rank", F.col("last_rank") - F.col("n_below"))
             .where("last_rank BETWEEN 1 AND n_kept")
         )
-        boxes = kept.groupBy(*keys).agg(*(_weighted_quantile(share).alias(name) for name, share in _BOX.items()))
         outcome = materialize(
-            lookup_join(kept, materialize(boxes), keys, row_key=row_key)
+            lookup_join(kept, kept.groupBy(*keys).agg(*box), keys, row_key=row_key)
             .withColumn("side", outlier_side())
             .groupBy(*state.columns)
             .agg(
@@ -105,10 +105,3 @@ def _trim_by_joins(counts: DataFrame, sizes: DataFrame, keys: Sequence[str]) ->
         )
         if state.isEmpty():
             return reduce(DataFrame.unionByName, finished)
-
-
-def _weighted_quantile(share: float) -> Column:
-    """Aggregate over distinct values, each with the rank of its last copy."""
-    rank = quantile_rank(F.col("n_kept"), share)
-    lower, upper = (F.min(F.when(F.col("last_rank") >= whole(rank), F.col("value"))) for whole in (F.floor, F.ceil))
-    return interpolate(lower, upper, F.max(rank))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from firnline.analysis import countries, leagues, report
 from firnline.analysis.countries import BY_COUNTRY, EMISSIONS_BEGIN, RECENT_BEGIN, TEMPERATURES_END
 from firnline.functions.numbers import finite
-from firnline.measures import FOCUS_COUNTRY, FOCUS_LABEL
+from firnline.measures import ANOMALY, CO2, COUNTRY_MEASURES, FOCUS_COUNTRY, FOCUS_LABEL, Measure
 from firnline.models.forecasts import backtest_anomalies
 from firnline.operators import resample
 from firnline.operators.correlation import cross_correlation
@@ -24,36 +25,35 @@ def temp_co2_correlation(
     spark: SparkSession, data_dir: str, *, after: date = EMISSIONS_BEGIN, until: date = TEMPERATURES_END
 ) -> DataFrame:
     """Correlate each country's yearly mean temperature anomaly with its yearly CO2 emissions."""
-    return countries.temperature_co2_correlation(*_temperature_and_co2(spark, data_dir), after, until)
+    return countries.temperature_co2_correlation(_series(spark, data_dir), after, until)
 
 
 def temp_co2_correlation_recent(spark: SparkSession, data_dir: str, *, after: date = RECENT_BEGIN) -> DataFrame:
     """Correlate each country's recent temperature and CO2, with CO2 clipped to the temperature's span."""
-    return countries.recent_correlation(*_temperature_and_co2(spark, data_dir), after)
+    return countries.recent_correlation(_series(spark, data_dir), after)
 
 
 def temp_co2_cross_correlation(spark: SparkSession, data_dir: str, *, max_lag: int = 10) -> DataFrame:
     """Correlate each country's CO2 with its temperature some years earlier and later."""
-    yearly = countries.yearly_climate(*_temperature_and_co2(spark, data_dir))
+    yearly = countries.yearly_climate(_series(spark, data_dir))
     return cross_correlation(yearly, BY_COUNTRY, "co2", "temperature", max_lag)
 
 
 def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each country's monthly temperature and yearly CO2 side by side on one gap-free yearly calendar."""
-    return resample.fill_calendar(countries.yearly_climate(*_temperature_and_co2(spark, data_dir)), BY_COUNTRY)
+    return resample.fill_calendar(countries.yearly_climate(_series(spark, data_dir)), BY_COUNTRY)
 
 
 def smoothed_trend_panel(spark: SparkSession, data_dir: str, *, after: date = EMISSIONS_BEGIN) -> DataFrame:
     """Give each country's 72-row and 6-row temperature means beside its yearly CO2, as one long panel."""
-    return countries.trend_panel(*_temperature_and_co2(spark, data_dir), after)
+    return countries.trend_panel(_series(spark, data_dir), after)
 
 
 def cumulative_co2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each country's yearly CO2 with its running total and its change from the calendar year before."""
-    _, co2 = _temperature_and_co2(spark, data_dir)
     by_year = Window.partitionBy("country").orderBy("year")
     follows_directly = F.lag("year").over(by_year) == F.col("year") - 1
-    return resample.yearly_medians(co2, BY_COUNTRY).select(
+    return resample.yearly_medians(_series(spark, data_dir, [CO2]), BY_COUNTRY).select(
         "country",
         "year",
         F.col("value").alias("co2"),
@@ -71,8 +71,7 @@ def country_climate_report(spark: SparkSession, data_dir: str, *, output: str |
 
 def anomaly_forecast(spark: SparkSession, data_dir: str, *, first_test_year: int = 2004, n_months: int = 10) -> DataFrame:
     """Learn to forecast a country's monthly anomaly from its previous months, and forecast the later years."""
-    temperature, _ = _temperature_and_co2(spark, data_dir)
-    predictions = backtest_anomalies(temperature, first_test_year, n_months).predictions
+    predictions = backtest_anomalies(_series(spark, data_dir, [ANOMALY]), first_test_year, n_months).predictions
     return predictions.selectExpr("country", "date", "anomaly AS actual", "prediction AS forecast")
 
 
@@ -106,5 +105,5 @@ def country_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     return leagues.country_league(*(read_table(spark, data_dir, name) for name in ("staged_co2", "staged_temperature")))
 
 
-def _temperature_and_co2(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return countries.temperature_and_co2(WarehouseTables.read(spark, data_dir))
+def _series(spark: SparkSession, data_dir: str, measures: Sequence[Measure] = COUNTRY_MEASURES) -> DataFrame:
+    return countries.country_series(WarehouseTables.read(spark, data_dir), measures)

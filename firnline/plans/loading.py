@@ -120,7 +120,9 @@ def compact_warehouse(spark: SparkSession, data_dir: str, *, output: str | None
 
 def derive_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each staged place once, with its last known coordinates and its country's code."""
-    return dimensions.derive_places(_located_rows(spark, data_dir), read_table(spark, data_dir, "country_lookup"))
+    countries = read_table(spark, data_dir, "country_lookup")
+    places = dimensions.derive_places(_located_rows(spark, data_dir), countries, F.count("*").alias("n_rows"))
+    return places.select("country", "region", "latitude", "longitude", "alpha_3", "n_rows")
 
 
 def assign_dimension_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +130,8 @@ def assign_dimension_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     locations, sensors = (read_table(spark, data_dir, name) for name in ("locations", "sensors"))
     series = _located_rows(spark, data_dir).where(F.isnotnull("sensor_type")).select(*SERIES).distinct()
     highest = dimensions.highest_ids(location_id=[locations], sensor_id=[sensors])
-    resolved = dimensions.resolve_series(series, locations, sensors, highest["location_id"], highest["sensor_id"])
+    matched = dimensions.match_series(series, locations, sensors)
+    resolved = dimensions.number_new_series(matched, highest["location_id"], highest["sensor_id"])
     return resolved.select(*SERIES, "location_id", "sensor_id", "new_location", "new_sensor")
 
 

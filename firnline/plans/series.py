@@ -10,13 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firnline.functions.readings import numeric_value, place_level
+from firnline.functions.readings import at_level, numeric_value, place_level
 from firnline.measures import STATION
 from firnline.operators import correlation, distributions, quantiles, resample, sequences, sketches, trimming
 from firnline.operators.series import BY_SENSOR, coverage, sensor_series
 from firnline.sources.tables import read_table
 from firnline.warehouse.store import WarehouseTables
-from firnline.warehouse.views import beside_every_sensor, placed_readings
+from firnline.warehouse.views import beside_every_sensor, placed_readings, placed_sensors
 
 _READING = ("sensor_reading_id", "sensor_id", "reading_date")
 _BY_MEASURE = ("level", "sensor_type")
@@ -77,8 +77,9 @@ def rolling_mean(spark: SparkSession, data_dir: str, *, lengths: Sequence[int] =
 
 def change_from_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Express every station reading as a change from the first reading of its series."""
-    series = sensor_series(placed_readings(WarehouseTables.read(spark, data_dir), STATION))
-    return sequences.change_from_first(series, BY_SENSOR).select(*_READING, "change")
+    locations, sensors, readings = WarehouseTables.read(spark, data_dir)
+    at_stations = placed_sensors(locations.where(at_level(STATION)), sensors, "left_semi")
+    return sequences.change_from_first(sensor_series(readings), BY_SENSOR, at_stations).select(*_READING, "change")
 
 
 def series_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from firnline.operators.series import present
 from firnline.operators.skew import lookup_join
 from firnline.schemas import READING_COLUMNS, READING_ID, READING_KEY
 from firnline.sources.folders import materialize
+from firnline.warehouse.catalogue import SLOT, Catalogue
 from firnline.warehouse.checks import require_sound
-from firnline.warehouse.loader import QUARANTINE, Catalogue, stored_readings_for
+from firnline.warehouse.loader import QUARANTINE
 from firnline.warehouse.observations import invalid, valid
 from firnline.warehouse.store import Warehouse, WarehouseTables
 
@@ -23,13 +24,13 @@ def upsert(warehouse: Warehouse, observations: DataFrame) -> DataFrame:
     A missing value never replaces anything. Corrected readings keep their ids. They are written as a new version
     of the table, so a stop loses no stored reading; if nothing needs correcting, the inserts are just appended.
     """
-    spark, stored, usable = warehouse.spark, warehouse.read(), present(valid(observations))
-    catalogue, (inserts, updates), _ = in_parallel(
-        spark,
+    stored, usable = warehouse.read(), present(valid(observations))
+    catalogue, _ = in_parallel(
+        warehouse.spark,
         lambda: Catalogue.of(usable, stored),
-        lambda: _compare(usable, stored),
         lambda: warehouse.quarantine(QUARANTINE, invalid(observations)),
     )
+    inserts, updates = _compare(usable, catalogue)
     new = catalogue.new_rows(inserts.withColumnRenamed("new_value", "value"))
     require_sound(new, stored)
 
@@ -41,16 +42,17 @@ def upsert(warehouse: Warehouse, observations: DataFrame) -> DataFrame:
     else:
         readings.replace(_corrected(stored.sensor_readings, updates).unionByName(new.sensor_readings))
 
-    inserted = inserts.selectExpr(*READING_KEY, "'insert' AS action", "new_value", "1L AS n_rows")
-    return inserted.union(updates.groupBy(*READING_KEY, F.lit("update"), "new_value").count())
+    inserted = inserts.selectExpr(*SLOT, "'insert' AS action", "new_value", "1L AS n_rows")
+    changes = inserted.union(updates.groupBy(*SLOT, F.lit("update"), "new_value").count())
+    return catalogue.with_places(changes, row_key=SLOT).select(*READING_KEY, "action", "new_value", "n_rows")
 
 
-def _compare(usable: DataFrame, stored: WarehouseTables) -> tuple[DataFrame, DataFrame]:
-    """The keys to insert and the stored readings to correct, both with their `new_value`."""
-    newest = F.max_by("value", F.struct("issued_at", "row_id"))
-    latest = materialize(usable.groupBy(*READING_KEY).agg(newest.alias("new_value")))
-    matched = materialize(lookup_join(stored_readings_for(stored, latest), latest, READING_KEY, row_key=READING_ID))
-    inserts = materialize(latest.join(matched.select(*READING_KEY).distinct(), list(READING_KEY), "left_anti"))
+def _compare(usable: DataFrame, catalogue: Catalogue) -> tuple[DataFrame, DataFrame]:
+    """The slots to fill and the stored readings to correct, both with their `new_value`."""
+    issues = catalogue.with_sensor_ids(usable, "value", "issued_at", "row_id")
+    latest = materialize(issues.groupBy(*SLOT).agg(F.max_by("value", F.struct("issued_at", "row_id")).alias("new_value")))
+    matched = materialize(lookup_join(catalogue.held_readings(), latest, SLOT, row_key=READING_ID))
+    inserts = latest.join(matched.select(*SLOT).distinct(), list(SLOT), "left_anti")
     return inserts, matched.where("NOT value <=> new_value")
 
 

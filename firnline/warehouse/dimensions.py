@@ -15,19 +15,16 @@ from firnline.sources.lookups import country_codes
 from firnline.warehouse.views import placed_sensors
 
 
-def derive_places(observations: DataFrame, countries: DataFrame | None = None) -> DataFrame:
-    """One row per place, with `n_rows` and, each by itself, its last known latitude and longitude.
+def derive_places(observations: DataFrame, countries: DataFrame | None, *alongside: Column) -> DataFrame:
+    """One row per place: its last known latitude and longitude, each by itself, and the aggregates `alongside`.
 
     `alpha_3` comes from the country lookup. Without a lookup it is the last code that the rows gave.
     """
-    places = observations.groupBy(*PLACE).agg(
-        *(_last_known(column).alias(column) for column in ("latitude", "longitude")),
-        *([_last_known("alpha_3").alias("alpha_3")] if countries is None else []),
-        F.count("*").alias("n_rows"),
-    )
-    if countries is not None:
-        places = lookup_join(places, country_codes(countries), ["country"], "left", row_key=PLACE)
-    return places.select(*PLACE, "latitude", "longitude", "alpha_3", "n_rows")
+    attributes = ["latitude", "longitude", *(["alpha_3"] if countries is None else [])]
+    places = observations.groupBy(*PLACE).agg(*(_last_known(name).alias(name) for name in attributes), *alongside)
+    if countries is None:
+        return places
+    return lookup_join(places, country_codes(countries), ["country"], "left", row_key=PLACE)
 
 
 def highest_ids(**frames: list[DataFrame]) -> dict[str, int]:
@@ -37,13 +34,10 @@ def highest_ids(**frames: list[DataFrame]) -> dict[str, int]:
     return stacked.selectExpr(*(f"coalesce(max({column}), 0) AS {column}" for column in frames)).first().asDict()
 
 
-def resolve_series(
-    series: DataFrame, locations: DataFrame, sensors: DataFrame, after_location_id: int, after_sensor_id: int
-) -> DataFrame:
-    """Add `location_id` and `sensor_id` to distinct series: the lowest stored ones, or else new ones.
+def match_series(series: DataFrame, locations: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Add to distinct series their lowest stored `location_id` and `sensor_id`.
 
-    New ids follow the given ones without gaps, in order of country, region and type. `new_location` and
-    `new_sensor` tell which ids are new, and `first_of_place` marks one series of every place.
+    `new_location` and `new_sensor` tell which of them is not stored; `first_of_place` marks one series per place.
     """
     stored_places = locations.groupBy(*PLACE).agg(F.min("location_id").alias("location_id"))
     stored_series = placed_sensors(locations, sensors).groupBy(*SERIES).agg(F.min("sensor_id").alias("sensor_id"))
@@ -55,7 +49,12 @@ def resolve_series(
             "first_of_place": F.row_number().over(Window.partitionBy(*PLACE).orderBy("sensor_type")) == 1,
         }
     )
-    counted = OrderedSeries.of(materialize(flagged), [], SERIES, row_key=SERIES).running_totals(
+    return materialize(flagged)
+
+
+def number_new_series(matched: DataFrame, after_location_id: int, after_sensor_id: int) -> DataFrame:
+    """Fill in the ids that `match_series` did not find, without gaps and in order of country, region and type."""
+    counted = OrderedSeries.of(matched, [], SERIES, row_key=SERIES).running_totals(
         {"place_no": F.expr("int(new_location AND first_of_place)"), "series_no": F.expr("int(new_sensor)")}
     )
     return counted.withColumns(

@@ -6,90 +6,60 @@ after a success therefore adds nothing, and running it again after a stop adds e
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firnline.concurrency import in_parallel
-from firnline.functions.readings import measured_value, typed_readings
-from firnline.functions.text import too_long
-from firnline.operators.ordering import number_rows
+from firnline.functions.readings import numeric_value
+from firnline.operators.series import date_span
 from firnline.operators.skew import join_null_safe, lookup_join
-from firnline.schemas import PLACE, READING_COLUMNS, READING_ID, READING_KEY, SERIES
+from firnline.schemas import READING_KEY, SERIES
 from firnline.sources.folders import materialize
+from firnline.warehouse.catalogue import SLOT, Catalogue, stored_readings_of
 from firnline.warehouse.checks import require_sound
-from firnline.warehouse.dimensions import derive_places, highest_ids, resolve_series
 from firnline.warehouse.observations import as_quarantined, invalid, valid
 from firnline.warehouse.store import Warehouse, WarehouseTables
-from firnline.warehouse.views import placed_readings, placed_sensors
+from firnline.warehouse.views import placed_readings
 
 QUARANTINE = "observations"
 
-_OFFER = (*READING_KEY, "value")
-
-
-@dataclass(frozen=True)
-class Catalogue:
-    """The series of a delivery with their ids, and the id after which its readings are numbered."""
-
-    series: DataFrame
-    after_reading_id: int
-
-    @classmethod
-    def of(cls, accepted: DataFrame, stored: WarehouseTables, countries: DataFrame | None = None) -> Catalogue:
-        # Ids that stored rows merely point at count as taken, or a new parent would adopt those orphans.
-        taken = highest_ids(
-            location_id=[stored.locations, stored.sensors],
-            sensor_id=[stored.sensors, stored.sensor_readings],
-            sensor_reading_id=[stored.sensor_readings],
-        )
-        fitting_code = F.when(~too_long("alpha_3"), F.col("alpha_3"))
-        places = derive_places(accepted.withColumn("alpha_3", fitting_code), countries)
-        series = join_null_safe(accepted.select(*SERIES).distinct(), places.withColumn("alpha_3", fitting_code), PLACE)
-        resolved = resolve_series(series, stored.locations, stored.sensors, taken["location_id"], taken["sensor_id"])
-        return cls(materialize(resolved), taken["sensor_reading_id"])
-
-    def new_rows(self, readings: DataFrame) -> WarehouseTables:
-        """The rows to add for `readings`, which hold one `value` per key that is not stored yet."""
-        sensor_ids = self.series.select(*SERIES, "sensor_id")
-        attached = lookup_join(readings, sensor_ids, SERIES, row_key=READING_KEY, nulls_match=True)
-        numbered = number_rows(
-            attached, "sensor_reading_id", ["sensor_id", "reading_date"], row_key=READING_KEY, after=self.after_reading_id
-        )
-        typed = numbered.withColumns(typed_readings(F.col("value")))
-        places = self.series.where("new_location AND first_of_place")
-        return WarehouseTables(
-            places.select("location_id", "latitude", "longitude", "region", "country", "alpha_3"),
-            self.series.where("new_sensor").select("sensor_id", "sensor_type", "location_id"),
-            typed.select("sensor_reading_id", "reading_date", *READING_COLUMNS, "sensor_id"),
-        )
-
 
 @dataclass(frozen=True)
 class LoadPlan:
-    """The rows that a load adds and the ones that it sets aside. New readings have ids above `after_reading_id`."""
+    """The rows that a load adds to the warehouse, and what they were worked out from."""
 
     rows: WarehouseTables
-    rejects: DataFrame
-    after_reading_id: int
+    catalogue: Catalogue
+    claims: DataFrame
+
+    def conflicts(self) -> DataFrame:
+        """The delivered values that the warehouse will not hold, in the shape of the quarantine."""
+        added = self.rows.sensor_readings.select("sensor_id", "reading_date", numeric_value().alias("value"))
+        losers = join_null_safe(self.claims.where("NOT is_stored"), added, added.columns, "left_anti")
+        named = self.catalogue.with_places(losers, row_key=["row_id"])
+        return as_quarantined(named.selectExpr("*", "string(reading_date) AS period", "'conflict' AS reason"))
 
 
 def plan_load(stored: WarehouseTables, observations: DataFrame, countries: DataFrame | None = None) -> LoadPlan:
     """Work out what the warehouse lacks, without changing it.
 
     Stored readings win over new ones, and among new ones the first to arrive wins, even without a value.
-    Invalid rows, and rows that lose to a different value, are rejected.
     """
     accepted = valid(observations)
-    catalogue, (fresh, conflicts) = in_parallel(
-        observations.sparkSession, lambda: Catalogue.of(accepted, stored, countries), lambda: _settle(accepted, stored)
-    )
-    return LoadPlan(catalogue.new_rows(fresh), invalid(observations).union(conflicts), catalogue.after_reading_id)
+    catalogue = Catalogue.of(accepted, stored, countries)
+    claims = _claims(catalogue.with_sensor_ids(accepted, "value", "row_id"), catalogue.held_readings(), SLOT)
+    slots = claims.groupBy(*SLOT).agg(F.min_by("value", "row_id").alias("value"), F.max("is_stored").alias("is_taken"))
+    return LoadPlan(catalogue.new_rows(slots.where("NOT is_taken")), catalogue, claims)
 
 
 def load(warehouse: Warehouse, observations: DataFrame, countries: DataFrame | None = None) -> DataFrame:
-    """Plan, check and write a load. Returns the added readings as stored, with their sensor and location."""
+    """Plan, check and write a load. Returns the added readings as stored, with their sensor and location.
+
+    Invalid rows, and rows that lose to a different value, go to the warehouse's quarantine.
+    """
     stored = warehouse.read()
     plan = plan_load(stored, observations, countries)
 
@@ -97,23 +67,26 @@ def load(warehouse: Warehouse, observations: DataFrame, countries: DataFrame | N
         require_sound(plan.rows, stored)
         warehouse.append(plan.rows)
 
-    in_parallel(warehouse.spark, check_and_append, lambda: warehouse.quarantine(QUARANTINE, plan.rejects))
-    return placed_readings(warehouse.read()).where(F.col("sensor_reading_id") > plan.after_reading_id)
+    def set_aside() -> None:
+        warehouse.quarantine(QUARANTINE, invalid(observations).union(plan.conflicts()))
+
+    in_parallel(warehouse.spark, check_and_append, set_aside)
+    return placed_readings(warehouse.read()).where(F.col("sensor_reading_id") > plan.catalogue.after_reading_id)
 
 
 def preview_load(stored: WarehouseTables, observations: DataFrame) -> DataFrame:
     """Per `file_id`, how many rows a load would find invalid, the same as stored, in conflict, new or repeated."""
-    accepted = valid(observations)
-    first_rows = materialize(accepted.groupBy(*READING_KEY).agg(F.min("row_id").alias("first_row_id")))
-    held = materialize(stored_readings_for(stored, first_rows).select(*_OFFER).distinct())
-    held_keys = held.groupBy(*READING_KEY).agg(F.lit(True).alias("key_stored"))
-
-    rows = accepted
-    for facts, on in [(first_rows, READING_KEY), (held_keys, READING_KEY), (held.selectExpr("*", "true AS same"), _OFFER)]:
-        rows = lookup_join(rows, facts, on, "left", row_key=["row_id"], nulls_match=True)
+    accepted = valid(observations).select("file_id", "row_id", *READING_KEY, "value")
+    held = stored_readings_of(stored, accepted.groupBy(*SERIES).agg(*date_span()), SERIES)
+    claims = _claims(accepted, held, READING_KEY)
+    keys = claims.groupBy(*READING_KEY).agg(F.min("row_id").alias("first_row_id"), F.max("is_stored").alias("is_taken"))
+    stored_values = claims.where("is_stored").select(*READING_KEY, "value", "is_stored")
+
+    with_key = lookup_join(accepted, keys, READING_KEY, row_key=["row_id"], nulls_match=True)
+    rows = lookup_join(with_key, stored_values, [*READING_KEY, "value"], "left", row_key=["row_id"], nulls_match=True)
     outcome = (
-        F.when(F.col("same"), "same")
-        .when(F.col("key_stored"), "conflict")
+        F.when(F.col("is_stored"), "same")
+        .when(F.col("is_taken"), "conflict")
         .when(F.col("row_id") == F.col("first_row_id"), "new")
         .otherwise("repeated")
     )
@@ -127,29 +100,15 @@ def preview_load(stored: WarehouseTables, observations: DataFrame) -> DataFrame:
     )
 
 
-def stored_readings_for(stored: WarehouseTables, keys: DataFrame) -> DataFrame:
-    """The stored readings that have one of `keys`, under any location or sensor, with their id and `value`.
-
-    The sensors in question are found first and measured, so a small delivery filters the readings while they are
-    scanned and does not shuffle them.
-    """
-    sensors = placed_sensors(stored.locations, stored.sensors).select("sensor_id", *SERIES)
-    series = keys.select(*SERIES).distinct()
-    wanted = materialize(lookup_join(sensors, series, SERIES, "left_semi", row_key=["sensor_id"], nulls_match=True))
-    readings = lookup_join(stored.sensor_readings, wanted, ["sensor_id"], row_key=READING_ID)
-    distinct_keys = keys.select(*READING_KEY).distinct()
-    matching = lookup_join(readings, distinct_keys, READING_KEY, "left_semi", row_key=READING_ID, nulls_match=True)
-    return matching.select(*READING_ID, *READING_KEY, measured_value().alias("value"))
-
+def _claims(delivered: DataFrame, held: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key and value: whether it `is_stored`, and the first and the number of rows that deliver it.
 
-def _settle(accepted: DataFrame, stored: WarehouseTables) -> tuple[DataFrame, DataFrame]:
-    """The readings to add, and the offered values that differ from what the warehouse will then hold.
-
-    Equal rows are counted together first. Both sides of every join are then free of repeated keys.
+    Stacking both sides and aggregating takes the place of a join, and merges any number of copies early.
     """
-    offers = materialize(accepted.groupBy(*_OFFER).agg(F.min("row_id").alias("row_id"), F.count("*").alias("n_rows")))
-    held = materialize(stored_readings_for(stored, offers).select(*_OFFER).distinct())
-    first_offers = offers.groupBy(*READING_KEY).agg(F.min_by("value", "row_id").alias("value"))
-    fresh = materialize(join_null_safe(first_offers, held.select(*READING_KEY).distinct(), READING_KEY, "left_anti"))
-    losers = join_null_safe(offers, held.unionByName(fresh), _OFFER, "left_anti")
-    return fresh, as_quarantined(losers.selectExpr("*", "string(reading_date) AS period", "'conflict' AS reason"))
+    both = delivered.unionByName(held, allowMissingColumns=True)
+    claims = both.groupBy(*key, "value").agg(
+        (F.count("sensor_reading_id") > 0).alias("is_stored"),
+        F.min("row_id").alias("row_id"),
+        F.count("row_id").alias("n_rows"),
+    )
+    return materialize(claims)
