@@ -19,8 +19,12 @@ def has_line_starting(body: Column, prefix: str) -> Column:
 
 
 def first_line_starting(lines: Column | str, prefix: str) -> Column:
-    """The number, from 1, of the first line that starts with `prefix`; 0 if there is none."""
-    return F.array_position(F.transform(lines, lambda line: line.startswith(prefix)), True).cast("int")
+    """The number, from 1, of the first line that starts with `prefix`; 0 if there is none.
+
+    It is never null, or Spark would infer a null check and split every file a second time to make it.
+    """
+    position = F.array_position(F.transform(lines, lambda line: line.startswith(prefix)), True)
+    return F.coalesce(position.cast("int"), F.lit(0))
 
 
 def strip_footnote(name: Column) -> Column:

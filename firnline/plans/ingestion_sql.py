@@ -69,17 +69,19 @@ MONTHLY_ANOMALIES_SQL = f"WITH {REPORT_LINES} SELECT date, country, monthly_anom
 
 EXPORT_CELLS_SQL = f"WITH {_EXPORT_LINES} SELECT * FROM export_cells"
 
-YEARLY_EMISSIONS_SQL = f"""
-WITH {_EXPORT_LINES}, owners AS (
+EMISSIONS = f"""
+{_EXPORT_LINES}, owners AS (
     SELECT header, coalesce((SELECT min(db_name) FROM country_lookup WHERE list_contains(aliases, header)),
                             (SELECT min(db_name) FROM country_lookup WHERE feed_name = header)) AS country
     FROM (SELECT DISTINCT header FROM export_cells)
-)
-SELECT export_id, make_date(year, 1, 1) AS year, country, sum(co2) AS co2
-FROM export_cells JOIN owners USING (header)
-WHERE country IS NOT NULL
-GROUP BY export_id, line_no, export_cells.year, country
-"""
+), emissions AS (
+    SELECT export_id, line_no, make_date(year, 1, 1) AS year, country, sum(co2) AS co2
+    FROM export_cells JOIN owners USING (header)
+    WHERE country IS NOT NULL
+    GROUP BY export_id, line_no, export_cells.year, country
+)"""
+
+YEARLY_EMISSIONS_SQL = f"WITH {EMISSIONS} SELECT export_id, year, country, co2 FROM emissions"
 
 BAD_LINES_SQL = f"""
 WITH {REPORT_LINES}, {_EXPORT_LINES}

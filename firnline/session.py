@@ -12,11 +12,14 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where the next aggregation then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Landed files are small but costly to parse, so fewer of them are packed into one task.
+    # Climate tables compress so well that a megabyte is already much work; keep small inputs parallel.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Loads and streams repeat the same small plans, so their generated code is worth keeping and sharing.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
