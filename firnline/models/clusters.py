@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firnline.functions.statistics import varies
@@ -12,25 +11,44 @@ from firnline.measures import STATION_TYPES
 from firnline.schemas import PLACE
 from firnline.sources.folders import materialize
 
-_SEEDS = range(1, 11)
+_SEED = 1
+_MOST_ITERATIONS = 300
 
 
 def climate_clusters(station_years: DataFrame, n_clusters: int) -> DataFrame:
-    """Every station that has all four measures, with its mean of each and its `cluster`."""
+    """Every station that has all four measures, with its mean of each and its `cluster`.
+
+    All clusters are used unless there are fewer distinct profiles.
+    """
     means = station_years.groupBy(*PLACE).agg(*(F.avg(kind).alias(kind) for kind in STATION_TYPES))
-    profiles = materialize(means.dropna(subset=list(STATION_TYPES)))
-    scaled = _with_standard_scores(profiles)
-    n_clusters = min(n_clusters, scaled.select("scores").distinct().count())
-    if n_clusters < 2:
-        return profiles.withColumn("cluster", F.lit(0))
-
-    points = scaled.withColumn("features", array_to_vector(F.col("scores")))
-    # Seeding is random and can leave a cluster empty, in which case another seed is tried.
-    for seed in _SEEDS:
-        model = KMeans(k=n_clusters, predictionCol="cluster", maxIter=300, seed=seed).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == n_clusters:
-            return model.transform(points).select(*profiles.columns, "cluster")
-    raise RuntimeError(f"k-means did not find {n_clusters} non-empty clusters.")
+    points = _with_standard_scores(materialize(means.dropna(subset=list(STATION_TYPES))))
+    if n_clusters < 2 or points.isEmpty():
+        return points.withColumn("cluster", F.lit(0)).drop("scores")
+    model = KMeans(k=n_clusters, featuresCol="scores", maxIter=_MOST_ITERATIONS, seed=_SEED).fit(points)
+    centres = _fill_unused(points, [centre.tolist() for centre in model.clusterCenters()], n_clusters)
+    return _assign(points, centres).drop("scores", "distance")
+
+
+def _fill_unused(points: DataFrame, centres: list[list[float]], n_clusters: int) -> list[list[float]]:
+    """k-means can end with too few clusters in use. The point that is worst served then founds another."""
+    while True:
+        worst = _assign(points, centres).groupBy("cluster").agg(F.max(F.struct("distance", "scores"))).collect()
+        centres = [centres[cluster] for cluster, _ in sorted(worst)]
+        distance, scores = max(point for _, point in worst)
+        if len(centres) == n_clusters or distance == 0:
+            return centres
+        centres.append(scores)
+
+
+def _assign(points: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Add each point's nearest `cluster` and its squared `distance` from that centre."""
+
+    def offer(cluster: int, centre: list[float]) -> Column:
+        distance = sum(F.pow(F.get("scores", axis) - position, 2) for axis, position in enumerate(centre))
+        return F.struct(distance.alias("distance"), F.lit(cluster).alias("cluster"))
+
+    nearest = F.array_min(F.array(*(offer(cluster, centre) for cluster, centre in enumerate(centres))))
+    return points.withColumn("nearest", nearest).select(*points.columns, "nearest.*")
 
 
 def _with_standard_scores(profiles: DataFrame) -> DataFrame:

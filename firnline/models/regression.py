@@ -32,12 +32,8 @@ class LinearModel:
         any_row = columns.first()
         if any_row is None:
             return None
-        centre, covariance = _moments(columns, np.array(any_row, dtype=float))
-        spread = np.sqrt(np.diag(covariance)[:-1].clip(min=0))
-        spread[spread == 0] = 1
-        correlation = covariance[:-1, :-1] / np.outer(spread, spread)
-        weights = np.linalg.lstsq(correlation, covariance[:-1, -1] / spread, rcond=_COLLINEAR)[0] / spread
-        return cls(float(centre[-1] - weights @ centre[:-1]), dict(zip(features, weights.tolist())))
+        intercept, *weights = _shortest_solution(*_moments(columns, np.array(any_row, dtype=float))).tolist()
+        return cls(intercept, dict(zip(features, weights)))
 
     def prediction(self) -> Column:
         return sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
@@ -80,3 +76,18 @@ def _moments(columns: DataFrame, origin: np.ndarray) -> tuple[np.ndarray, np.nda
     sums = np.array([total for _, total in sorted(cells)]).reshape(len(origin) + 1, -1)
     offsets = sums[0, 1:] / sums[0, 0]
     return origin + offsets, sums[1:, 1:] / sums[0, 0] - np.outer(offsets, offsets)
+
+
+def _shortest_solution(centre: np.ndarray, covariance: np.ndarray) -> np.ndarray:
+    """Intercept and weights, given moments with the target last. Of equally good fits, the one of least norm."""
+    variances = np.diag(covariance)[:-1]
+    spread = np.sqrt(np.where(variances > 0, variances, 1))
+    strengths, directions = np.linalg.eigh(covariance[:-1, :-1] / np.outer(spread, spread))
+    directions /= spread[:, None]
+    # Moving the weights along a direction shifts the intercept so that the line keeps to the means.
+    moves = np.vstack([-centre[:-1] @ directions, directions])
+    fixed = strengths > _COLLINEAR
+    solution = moves[:, fixed] @ (covariance[:-1, -1] @ directions[:, fixed] / strengths[fixed])
+    solution[0] += centre[-1]
+    free = np.linalg.qr(moves[:, ~fixed])[0]
+    return solution - free @ (free.T @ solution)

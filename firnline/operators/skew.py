@@ -25,6 +25,8 @@ _SMALLEST_PIECE = 0.05
 # Rows that the size estimate sees of a key at the limit; 400 give a standard error of 5 percent.
 _PROBES_AT_LIMIT = 400
 _MOST_PIECES = 20_000
+# Salts are hashed to partitions and collide there. Many small ones even that out at the cost of a lookup row each.
+_SALTS_PER_PIECE = 4
 # A scan gives every core work once it has about this many bytes per core.
 _SCAN_BYTES_PER_CORE = 4 * 2**20
 
@@ -133,7 +135,7 @@ def lookup_join(
     if hot is None:
         return join(facts, lookup, on, how)
 
-    n_salts = F.when(hot.matches, math.ceil(hot.largest_rows / hot.piece_rows)).otherwise(1)
+    n_salts = F.when(hot.matches, math.ceil(hot.largest_rows / hot.piece_rows * _SALTS_PER_PIECE)).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*row_key), n_salts))
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return join(salted, replicated, [*on, "_salt"], how).drop("_salt")
