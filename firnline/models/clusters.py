@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +23,10 @@ def climate_clusters(station_years: DataFrame, n_clusters: int) -> DataFrame:
     """
     means = station_years.groupBy(*PLACE).agg(*(F.avg(kind).alias(kind) for kind in STATION_TYPES))
     points = _with_standard_scores(materialize(means.dropna(subset=list(STATION_TYPES))))
-    if n_clusters < 2 or points.isEmpty():
+    if n_clusters < 2 or points.where(F.exists("scores", lambda score: score != 0)).isEmpty():
         return points.withColumn("cluster", F.lit(0)).drop("scores")
-    model = KMeans(k=n_clusters, featuresCol="scores", maxIter=_MOST_ITERATIONS, seed=_SEED).fit(points)
+    vectors = points.select(array_to_vector(F.col("scores")).alias("features"))
+    model = KMeans(k=n_clusters, maxIter=_MOST_ITERATIONS, seed=_SEED).fit(vectors)
     centres = _fill_unused(points, [centre.tolist() for centre in model.clusterCenters()], n_clusters)
     return _assign(points, centres).drop("scores", "distance")
 
