@@ -11,12 +11,13 @@ from firnline.analysis import countries
 from firnline.concurrency import in_parallel
 from firnline.operators import distributions, quantiles, sequences
 from firnline.operators.series import coverage
-from firnline.sources.folders import Folder, current_path, materialize
+from firnline.sources.folders import Folder, current_path, materialize, releasing_scratch
 from firnline.warehouse.store import WarehouseTables
 
 _KEYS = countries.BY_COUNTRY_AND_TYPE
 
 
+@releasing_scratch()
 def write_climate_report(tables: WarehouseTables, folder: str, max_lag: int = 10) -> None:
     """Write all report tables as one new version of `folder`. The warehouse is joined once for all of them."""
     spark = tables.locations.sparkSession

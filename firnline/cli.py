@@ -41,7 +41,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder that holds the input tables, or a warehouse")
-        command.add_argument("--save", metavar="FOLDER", help="write the result as Parquet instead of showing its start")
+        command.add_argument("--save", metavar="FOLDER", help="write the result as Parquet instead of showing it")
         hints = typing.get_type_hints(job)
         for option, default in (job.__kwdefaults__ or {}).items():
             command.add_argument(f"--{option.replace('_', '-')}", default=default, **_flag_settings(hints[option]))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,8 +14,8 @@ from pyspark.sql import SparkSession
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Return the results of `actions` in order. The first failure is raised once all of them have ended.
 
-    Every action keeps the caller's job group and scheduler pool.
+    Every action keeps the caller's job group, scheduler pool and context variables.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

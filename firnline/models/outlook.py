@@ -42,7 +42,7 @@ def project_snow(station_years: DataFrame, decades: Sequence[int], skiable_snow_
         _borrow_strength(fits, ["warming", "response"])
         .withColumn("decade", F.explode(F.lit(list(decades))))
         .withColumn("years_ahead", F.expr("decade + 4.5D - mean_year"))
-        .withColumns({"rise": F.expr("warming * years_ahead"), "rise_doubt": F.expr("warming_doubt * pow(years_ahead, 2)")})
+        .selectExpr("*", "warming * years_ahead AS rise", "warming_doubt * pow(years_ahead, 2) AS rise_doubt")
     )
     variance = F.expr(
         """

@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firnline.sources.tables import write_output
+
 log = logging.getLogger(__name__)
 
 # Directions in which the standardised inputs vary less than this are taken to be collinear.
@@ -41,26 +43,37 @@ class LinearModel:
 
 @dataclass(frozen=True)
 class Backtest:
-    """A model, the held-out rows with its `prediction`, and their root mean squared error."""
+    """A model and the held-out rows, which have its `prediction` beside the true `target`."""
 
     model: LinearModel | None
     predictions: DataFrame
-    rmse: float | None
+    target: str
+
+    def scorecard(self) -> DataFrame:
+        """One row: the held-out errors, and the target's own spread, which a useful model stays well below."""
+        error = F.col("prediction") - F.col(self.target)
+        return self.predictions.agg(
+            F.count("*").alias("n_rows"),
+            F.sqrt(F.avg(error * error)).alias("rmse"),
+            F.avg(error).alias("bias"),
+            F.stddev_pop(self.target).alias("target_deviation"),
+        )
+
+    def report(self, path: str) -> None:
+        """Write the scorecard as the table at `path` and log it."""
+        log.info("Held-out errors of %s: %s", self.target, write_output(self.scorecard(), path).first().asDict())
 
 
 def backtest(
     examples: DataFrame, features: Sequence[str], target: str, is_training: Column, at_least: float | None = None
 ) -> Backtest:
-    """Learn from the training examples, predict the others and log the error. Without any, predict null."""
+    """Learn from the training examples and predict the others. With nothing to learn from, predict null."""
     model = LinearModel.fit(examples.where(is_training), features, target)
     if model is None:
         prediction = F.lit(None).cast("double")
     else:
         prediction = model.prediction() if at_least is None else F.greatest(model.prediction(), F.lit(at_least))
-    predictions = examples.where(~is_training).withColumn("prediction", prediction)
-    rmse = predictions.agg(F.sqrt(F.avg(F.pow(F.col("prediction") - F.col(target), 2)))).first()[0]
-    log.info("Held-out root mean squared error of %s: %s", target, rmse)
-    return Backtest(model, predictions, rmse)
+    return Backtest(model, examples.where(~is_training).withColumn("prediction", prediction), target)
 
 
 def _moments(columns: DataFrame, origin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,6 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from firnline.operators.skew import HotKeys, find_hot_keys, probe
 from firnline.sources.folders import materialize
@@ -58,7 +57,7 @@ class OrderedSeries:
         boundaries = _boundaries(frame, position, hot, row_key, max(reach, _PROBES_PER_PIECE))
         if not boundaries:
             return cls(frame, keys, order, reach)
-        cut, n_pieces = _with_pieces(frame, position, boundaries)
+        cut, n_pieces = _with_pieces(frame, F.when(hot.matches, position), boundaries)
         return cls(cut, keys, order, reach, hot, n_pieces)
 
     @property
@@ -179,12 +178,13 @@ def _boundaries(frame: DataFrame, position: Column, hot: HotKeys, row_key: Seque
 
 def _with_pieces(frame: DataFrame, position: Column, boundaries: list[dict]) -> tuple[DataFrame, int]:
     """Give the pieces of all cut series consecutive numbers from 0, and return how many there are."""
-    cut = frame.withColumn("_position", position)
-    positions = _constant(boundaries, ArrayType(cut.schema["_position"].dataType))
+    # One cast to the boundaries' own, nullable type; otherwise Spark would cast anew for every comparison.
+    position_type = frame.select(position).schema[0].dataType.simpleString()
+    positions = _constant(boundaries, f"array<{position_type}>")
+    cut = frame.withColumns({"_position": position.cast(position_type), "_passed": F.lit(0)})
     own, passed = F.col("_position"), F.col("_passed")
 
     # A binary search for the number of boundaries that are not after the row.
-    cut = cut.withColumn("_passed", F.lit(0))
     for power in reversed(range(len(boundaries).bit_length())):
         further = passed + 2**power
         cut = cut.withColumn("_passed", F.when(F.try_element_at(positions, further) <= own, further).otherwise(passed))
@@ -205,7 +205,7 @@ def _by_piece(values: list[int]) -> Column:
     return F.coalesce(F.get(_constant(values, "array<bigint>"), _PIECE), F.lit(0))
 
 
-def _constant(values: list, data_type: ArrayType | str) -> Column:
+def _constant(values: list, data_type: str) -> Column:
     """An array constant that reaches the JVM in one call, however long it is."""
     return F.from_json(F.lit(json.dumps(values)), data_type)
 

@@ -36,7 +36,7 @@ def exact_quantiles(
 
 
 def ranked_quantile(n_values: Column, share: float) -> Column:
-    """Aggregate: a quantile of `value`, given `last_rank`, the rank from 1 of the last reading that a row stands for."""
+    """Aggregate: a quantile of `value`. `last_rank` is the rank, from 1, of the last reading behind a row."""
     rank = (n_values - 1) * share + 1
     lower, upper = (F.min(F.when(F.col("last_rank") >= whole(rank), F.col("value"))) for whole in (F.floor, F.ceil))
     return lower + (upper - lower) * F.max(rank - F.floor(rank))

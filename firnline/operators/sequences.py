@@ -40,7 +40,9 @@ def sampling_intervals(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per series: the mean and the longest gap between its values."""
     gaps = reading_gaps(series, keys).groupBy(*keys)
     return gaps.agg(
-        F.count("*").alias("n_values"), F.avg("gap_days").alias("mean_gap_days"), F.max("gap_days").alias("max_gap_days")
+        F.count("*").alias("n_values"),
+        F.avg("gap_days").alias("mean_gap_days"),
+        F.max("gap_days").alias("max_gap_days"),
     )
 
 

@@ -69,10 +69,16 @@ def country_climate_report(spark: SparkSession, data_dir: str, *, output: str |
     return report.read_report_table(spark, folder, "overview")
 
 
-def anomaly_forecast(spark: SparkSession, data_dir: str, *, first_test_year: int = 2004, n_months: int = 10) -> DataFrame:
-    """Learn to forecast a country's monthly anomaly from its previous months, and forecast the later years."""
-    predictions = backtest_anomalies(_series(spark, data_dir, [ANOMALY]), first_test_year, n_months).predictions
-    return predictions.selectExpr("country", "date", "anomaly AS actual", "prediction AS forecast")
+def anomaly_forecast(
+    spark: SparkSession, data_dir: str, *, first_test_year: int = 2004, n_months: int = 10, output: str | None = None
+) -> DataFrame:
+    """Learn to forecast a country's monthly anomaly from its previous months, and forecast the later years.
+
+    The error on those years is written to `anomaly_scorecard`.
+    """
+    tested = backtest_anomalies(_series(spark, data_dir, [ANOMALY]), first_test_year, n_months)
+    tested.report(f"{output_path(spark, output)}/anomaly_scorecard")
+    return tested.predictions.selectExpr("country", "date", "anomaly AS actual", "prediction AS forecast")
 
 
 def yearly_co2_total(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,8 @@ RECENT_CORRELATION_SQL = f"""
 WITH {_COUNTRY_SERIES}, means AS (
     SELECT country, year, avg(value) AS temperature FROM temperatures WHERE reading_date > '1995-01-01' GROUP BY ALL
 ), spans AS (
-    SELECT country, make_date(min(year), 12, 31) AS opens, make_date(max(year), 12, 31) AS closes FROM means GROUP BY ALL
+    SELECT country, make_date(min(year), 12, 31) AS opens, make_date(max(year), 12, 31) AS closes
+    FROM means GROUP BY ALL
 ), medians AS (
     SELECT country, year, median(value) AS co2
     FROM emissions JOIN spans USING (country) WHERE reading_date BETWEEN opens AND closes GROUP BY ALL

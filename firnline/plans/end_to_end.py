@@ -35,8 +35,7 @@ def feeds_to_exports(
     """
     root = output_path(spark, output)
     feeds = Feeds(spark, data_dir, landing, country, alpha_3, SheetLayout(marker=marker))
-    parsed = feeds.tidy()
-    tidy = Staged(*in_parallel(spark, *(partial(materialize, rows) for rows in (parsed.stations, parsed.temperature, parsed.co2))))
+    tidy = Staged(*in_parallel(spark, *(partial(materialize, rows) for rows in feeds.tidy())))
     warehouse = Warehouse(spark, f"{root}/warehouse").drop().create()
     in_parallel(
         spark,

@@ -6,10 +6,11 @@ def _numbered_lines(table: str, id_column: str, header_start: str) -> str:
     return rf"""(
     WITH split AS (
         SELECT * EXCLUDE (body),
-               regexp_split_to_array(('"' || replace(body::VARCHAR, '\x', '\u00') || '"')::JSON ->> '$', '\r?\n') AS lines
+               ('"' || replace(body::VARCHAR, '\x', '\u00') || '"')::JSON ->> '$' AS text,
+               regexp_split_to_array(text, '\r?\n') AS lines
         FROM {table} WHERE status_code = 200
     ), numbered AS (
-        SELECT * EXCLUDE (lines), unnest(lines) AS line, generate_subscripts(lines, 1)::INT AS line_no FROM split
+        SELECT * EXCLUDE (text, lines), unnest(lines) AS line, generate_subscripts(lines, 1)::INT AS line_no FROM split
     )
     SELECT *, min(line_no) FILTER (starts_with(line, '{header_start}')) OVER (PARTITION BY {id_column}) AS header_no
     FROM numbered

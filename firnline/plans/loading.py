@@ -51,7 +51,7 @@ def initial_load(
     """Normalise all six staged series, from their tables or a `staging` folder, into a new warehouse."""
     staged = Staged.from_csv(spark, staging) if staging else Staged.from_tables(spark, data_dir)
     warehouse = Warehouse(spark, output_path(spark, output)).create()
-    written = loader.load(warehouse, all_observations(staged), read_table(spark, data_dir, "country_lookup"))
+    written = _load_and_read_back(warehouse, all_observations(staged), read_table(spark, data_dir, "country_lookup"))
     return written.select(*READING_KEY, "int_reading", "float_reading", "location_id", "sensor_id", "sensor_reading_id")
 
 
@@ -60,7 +60,7 @@ def incremental_append(
 ) -> DataFrame:
     """Append staged station rows, or the files at `station_csv`, without repeating anything that is stored."""
     warehouse = working_copy(spark, data_dir, output)
-    appended = loader.load(warehouse, _station_delivery(warehouse, data_dir, station_csv))
+    appended = _load_and_read_back(warehouse, _station_delivery(warehouse, data_dir, station_csv))
     return appended.select(*READING_KEY, "int_reading", "float_reading", "sensor_id", "sensor_reading_id")
 
 
@@ -85,9 +85,10 @@ def resume_station_load(spark: SparkSession, data_dir: str, *, output: str | Non
 
 def append_country_series(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Append staged country temperatures and CO2 to a warehouse that already holds readings."""
-    observations = country_observations(*(read_table(spark, data_dir, f"staged_{name}") for name in ("temperature", "co2")))
+    temperature, co2 = (read_table(spark, data_dir, name) for name in ("staged_temperature", "staged_co2"))
+    observations = country_observations(temperature, co2)
     countries = read_table(spark, data_dir, "country_lookup")
-    appended = loader.load(working_copy(spark, data_dir, output), observations, countries)
+    appended = _load_and_read_back(working_copy(spark, data_dir, output), observations, countries)
     return appended.select("country", "sensor_type", "reading_date", "float_reading", "sensor_id", "sensor_reading_id")
 
 
@@ -109,7 +110,10 @@ def bulk_copy_readings(
     spark: SparkSession, data_dir: str, *, pending_csv: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Bulk-append prepared readings under the warehouse's rules, setting aside each row that breaks one."""
-    pending = bulk.read_pending_csv(spark, pending_csv) if pending_csv else read_table(spark, data_dir, "pending_readings")
+    if pending_csv:
+        pending = bulk.read_pending_csv(spark, pending_csv)
+    else:
+        pending = read_table(spark, data_dir, "pending_readings")
     return bulk.bulk_copy(working_copy(spark, data_dir, output), pending)
 
 
@@ -147,6 +151,11 @@ def assign_reading_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_rows(rows, "sensor_reading_id", order, row_key=order, after=highest["sensor_reading_id"]).drop("turn")
 
 
+def _load_and_read_back(warehouse: Warehouse, observations: DataFrame, countries: DataFrame | None = None) -> DataFrame:
+    last_earlier_id = loader.load(warehouse, observations, countries)
+    return views.readings_after(warehouse.read(), last_earlier_id)
+
+
 def _station_delivery(warehouse: Warehouse, data_dir: str, station_csv: str | None) -> DataFrame:
     if station_csv is None:
         return station_observations(read_table(warehouse.spark, data_dir, "staged_stations"))

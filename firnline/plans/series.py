@@ -66,7 +66,8 @@ def yearly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resample every series to exact calendar-year medians, keeping empty years."""
     medians = resample.yearly_medians(_series(spark, data_dir), BY_SENSOR).drop("n_values")
-    return resample.label_year_end(resample.fill_calendar(medians, BY_SENSOR)).withColumnRenamed("value", "median_value")
+    every_year = resample.fill_calendar(medians, BY_SENSOR)
+    return resample.label_year_end(every_year).withColumnRenamed("value", "median_value")
 
 
 def rolling_mean(spark: SparkSession, data_dir: str, *, lengths: Sequence[int] = (6, 72)) -> DataFrame:
@@ -133,7 +134,8 @@ def approx_yearly_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, per measure and year across all places, how many sensors report and how their values spread."""
     dated = _pooled(spark, data_dir).withColumn("year", F.year("reading_date")).where(F.isnotnull("reading_date"))
     n_sensors = sketches.approximate_distinct("sensor_id").alias("n_sensors")
-    return sketches.approximate_quantiles(dated, [*_BY_MEASURE, "year"], {"p05": 0.05, "p50": 0.5, "p95": 0.95}, n_sensors)
+    shares = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+    return sketches.approximate_quantiles(dated, [*_BY_MEASURE, "year"], shares, n_sensors)
 
 
 def approx_density_curve(spark: SparkSession, data_dir: str, *, n_points: int = 100) -> DataFrame:

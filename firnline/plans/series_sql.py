@@ -17,7 +17,9 @@ readings AS (
 
 _IN_TIME = "PARTITION BY sensor_id ORDER BY reading_date, sensor_reading_id"
 
-_SIDE = "CASE WHEN q1 - 1.5 * (q3 - q1) - value > 1e-9 THEN 'low' WHEN value - q3 - 1.5 * (q3 - q1) > 1e-9 THEN 'high' END"
+_SIDE = """
+CASE WHEN q1 - 1.5 * (q3 - q1) - value > 1e-9 THEN 'low' WHEN value - q3 - 1.5 * (q3 - q1) > 1e-9 THEN 'high' END
+"""
 
 _FENCED = f"""
 {_SERIES}, boxes AS (

@@ -14,6 +14,7 @@ from firnline.models.forecasts import backtest_snowfall
 from firnline.models.outlook import project_snow
 from firnline.operators.correlation import correlation_matrix
 from firnline.schemas import PLACE
+from firnline.sources.folders import output_path
 from firnline.warehouse.store import WarehouseTables
 
 _SNOW_AND_TEMPERATURE = ("new_snow", "temperature")
@@ -44,10 +45,16 @@ def blend_station_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     return blend_stations(station_year_panel(spark, data_dir, sensor_types=["temperature"]), "temperature")
 
 
-def snowfall_model(spark: SparkSession, data_dir: str, *, first_test_year: int = 2010) -> DataFrame:
-    """Learn how yearly snow depends on temperature, precipitation and sunshine, and predict the later years."""
-    predictions = backtest_snowfall(station_year_panel(spark, data_dir), first_test_year).predictions
-    return predictions.selectExpr(*PLACE, "year", "new_snow AS actual_snow", "prediction AS predicted_snow")
+def snowfall_model(
+    spark: SparkSession, data_dir: str, *, first_test_year: int = 2010, output: str | None = None
+) -> DataFrame:
+    """Learn how yearly snow depends on temperature, precipitation and sunshine, and predict the later years.
+
+    The error on those years is written to `snowfall_scorecard`.
+    """
+    tested = backtest_snowfall(station_year_panel(spark, data_dir), first_test_year)
+    tested.report(f"{output_path(spark, output)}/snowfall_scorecard")
+    return tested.predictions.selectExpr(*PLACE, "year", "new_snow AS actual_snow", "prediction AS predicted_snow")
 
 
 def station_climate_clusters(spark: SparkSession, data_dir: str, *, n_clusters: int = 4) -> DataFrame:
@@ -63,4 +70,5 @@ def snow_outlook(
     skiable_snow_cm: float = 100.0,
 ) -> DataFrame:
     """Project each station's yearly snow into coming decades, with uncertainty, to show where skiing can last."""
-    return project_snow(station_year_panel(spark, data_dir, sensor_types=_SNOW_AND_TEMPERATURE), decades, skiable_snow_cm)
+    years = station_year_panel(spark, data_dir, sensor_types=_SNOW_AND_TEMPERATURE)
+    return project_snow(years, decades, skiable_snow_cm)

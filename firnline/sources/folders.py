@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _VERSION_NAME = re.compile(r"v[0-9]{6,}")
 _COMPLETE = "_COMPLETE"
 
+_scratch_to_release: ContextVar[list[Folder] | None] = ContextVar("scratch_to_release", default=None)
+
 
 class Folder:
     """A folder that may not exist yet."""
@@ -55,10 +58,12 @@ class Folder:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Folder:
-        """A new folder that every executor can reach. It is removed when the application ends."""
+        """A new folder that every executor can reach. It is removed when the application ends, at the latest."""
         folder = cls(spark, f"{_shared_root(spark)}/firnline-{uuid.uuid4().hex}")
         folder._files.mkdirs(folder._location)
         folder._files.deleteOnExit(folder._location)
+        if (made := _scratch_to_release.get()) is not None:
+            made.append(folder)
         return folder
 
     def _version(self, number: int) -> Folder:
@@ -94,6 +99,20 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove the scratch folders that a block or function makes as soon as it ends. No result may rest on them."""
+    made: list[Folder] = []
+    token = _scratch_to_release.set(made)
+    try:
+        yield
+    finally:
+        _scratch_to_release.reset(token)
+        for folder in made:
+            folder._files.delete(folder._location, True)
+            folder._files.cancelDeleteOnExit(folder._location)
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:

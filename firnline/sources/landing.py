@@ -52,7 +52,9 @@ def download_failed() -> Column:
     return ~F.col("status_code").eqNullSafe(HTTP_OK) | F.isnull("body")
 
 
-def rejected_sources(files: DataFrame, feed: str, id_column: str, reason: Column, sheet: str | None = None) -> DataFrame:
+def rejected_sources(
+    files: DataFrame, feed: str, id_column: str, reason: Column, sheet: str | None = None
+) -> DataFrame:
     """The rows of `files` that have a reason to fail, in the one shape that all feeds report failures in."""
     return files.select(
         F.lit(feed).alias("feed"),

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +26,7 @@ PERIOD_HEADER = {ANOMALY: "date", CO2: "year"}
 _STATION_FIELDS = "year int, country string, alpha_3 string, region string, latitude double, longitude double"
 
 
-@dataclass(frozen=True)
-class Staged:
+class Staged(NamedTuple):
     """All six series as unchecked rows, shaped like the three staged tables.
 
     `row_id` orders the rows of a frame by arrival. It may be of any type that sorts.
@@ -84,8 +83,7 @@ class Staged:
         write_csv_datasets({**_station_files(self.stations), **_country_files(self)}, folder)
 
 
-@dataclass(frozen=True)
-class StationFiles:
+class StationFiles(NamedTuple):
     """The sound lines of some station files, and one reject per unknown header or malformed line."""
 
     rows: DataFrame
@@ -148,10 +146,10 @@ def read_indexed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Both country series of a folder that `write_indexed_files` wrote, told apart by `feed`."""
     root = current_path(spark, folder)
     feeds = (
-        read_indexed_file(spark, f"{root}/{measure.staged_dataset}").select(F.lit(measure.sensor_type).alias("feed"), "*")
+        read_indexed_file(spark, f"{root}/{measure.staged_dataset}").withColumn("feed", F.lit(measure.sensor_type))
         for measure in PERIOD_HEADER
     )
-    return reduce(DataFrame.unionByName, feeds)
+    return reduce(DataFrame.unionByName, feeds).select("feed", "date", "country", "value")
 
 
 def _station_files(stations: DataFrame) -> dict[str, DataFrame]:

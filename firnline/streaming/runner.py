@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from firnline.schemas import TABLE_SCHEMAS
+from firnline.sources.folders import releasing_scratch
 from firnline.sources.landing import batch_limit
 from firnline.sources.tables import Table, table_path
 
@@ -92,7 +93,8 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start with the given trigger, such as `processingTime="10 minutes"`, and keep running."""
-        writer = self.stream.writeStream.foreachBatch(self.write_batch).outputMode("update").trigger(**trigger)
+        write_batch = releasing_scratch()(self.write_batch)
+        writer = self.stream.writeStream.foreachBatch(write_batch).outputMode("update").trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self) -> DataFrame:

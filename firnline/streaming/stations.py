@@ -11,7 +11,7 @@ from firnline.streaming.runner import KeyedTable, StreamJob, keep_current
 from firnline.warehouse.loader import load
 from firnline.warehouse.observations import station_observations
 from firnline.warehouse.store import Warehouse
-from firnline.warehouse.views import placed_readings
+from firnline.warehouse.views import readings_after
 
 # A file normally reports the year before its issue. Anything older fills in history.
 BACKFILL_YEARS = 2
@@ -31,7 +31,7 @@ def append_to_warehouse(stations: DataFrame, warehouse: Warehouse, folder: str)
         load(warehouse, station_observations(batch))
 
     def appended() -> DataFrame:
-        return placed_readings(warehouse.read()).where(F.col("sensor_reading_id") > origin.read().first()[0])
+        return readings_after(warehouse.read(), origin.read().first().highest_reading_id)
 
     return StreamJob(stations, folder, write_batch, appended)
 

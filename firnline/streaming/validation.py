@@ -21,7 +21,8 @@ def validate_readings(pending: DataFrame, sensors: DataFrame, folder: str) -> St
     Repeats are dropped however far apart they arrive, so the state has an entry per distinct row. Use the RocksDB
     state store for a large stream.
     """
-    accepted, quarantine = (Table(pending.sparkSession, f"{folder}/{name}", _CHECKED) for name in ("accepted", "quarantine"))
+    accepted = Table(pending.sparkSession, f"{folder}/accepted", _CHECKED)
+    quarantine = Table(pending.sparkSession, f"{folder}/quarantine", _CHECKED)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -65,7 +65,7 @@ def station_identities(locations: DataFrame) -> DataFrame:
     """
     coordinates = ["latitude", "longitude"]
     stations = locations.where(at_level(STATION)).withColumns({name: finite(name) for name in coordinates})
-    named = materialize(_with_lowest(stations, PLACE, "location_id", "node").select("location_id", "node", *coordinates))
+    named = materialize(_with_lowest(stations, PLACE, "location_id", "node").select(*_LOCATION, "node", *coordinates))
     roots = connected_components(_with_lowest(named, coordinates, "node", "other"))
     linked = lookup_join(named, roots, ["node"], "left", row_key=_LOCATION)
     members = materialize(linked.select("location_id", F.coalesce("root", "node").alias("station_id")))

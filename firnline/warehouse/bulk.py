@@ -42,7 +42,8 @@ def bulk_copy(warehouse: Warehouse, pending: DataFrame) -> DataFrame:
     checked = with_row_faults(distinct, stored.sensors)
     clashes = materialize(_id_clashes(distinct, stored.sensor_readings))
     judged = lookup_join(checked, clashes, READING_ID, "left", row_key=pending.columns)
-    verdicts = materialize(judged.select(*pending.columns, F.coalesce("clash", "fault", F.lit(APPENDED)).alias("status")))
+    status = F.coalesce("clash", "fault", F.lit(APPENDED))
+    verdicts = materialize(judged.select(*pending.columns, status.alias("status")))
 
     accepted = F.col("status") == APPENDED
     in_parallel(

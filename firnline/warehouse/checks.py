@@ -55,7 +55,9 @@ def primary_key_violations(tables: WarehouseTables, pending: DataFrame | None =
     )
 
 
-def foreign_key_violations(children: WarehouseTables, parents: WarehouseTables, **more_readings: DataFrame) -> DataFrame:
+def foreign_key_violations(
+    children: WarehouseTables, parents: WarehouseTables, **more_readings: DataFrame
+) -> DataFrame:
     """The ids that `children` and `more_readings` point at and `parents` lack. Null points at nothing.
 
     Rows are counted per id before the join, so a dominant sensor arrives there as a single row.
@@ -81,7 +83,7 @@ def domain_violations(**tables: DataFrame) -> DataFrame:
         if "int_reading" in rows.columns:
             tests.append(("int_reading", outside_int32(F.col("int_reading")), "out_of_range"))
         findings = [
-            F.when(fails, F.expr(f"struct('{column}' AS column_name, string({column}) AS bad_value, '{why}' AS problem)"))
+            F.when(fails, F.expr(f"struct('{column}' column_name, string({column}) bad_value, '{why}' problem)"))
             for column, fails, why in tests
         ]
         any_fails = reduce(lambda either, other: either | other, (fails for _, fails, _ in tests))

@@ -29,7 +29,8 @@ def compact(source: WarehouseTables, target: Warehouse) -> DataFrame:
     series = ["location_id", "sensor_type"]
     sensors = _with_survivor(moved_sensors, "sensor_id", series, required=series)
     readings = _without_copies(_repoint(source.sensor_readings, sensors, "sensor_id", READING_ID))
-    _publish(WarehouseTables(_survivors(locations, "location_id"), _survivors(sensors, "sensor_id"), readings), source, target)
+    compacted = WarehouseTables(_survivors(locations, "location_id"), _survivors(sensors, "sensor_id"), readings)
+    _publish(compacted, source, target)
 
     def per_sensor(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("sensor_id").agg(F.count("*").alias(name))
@@ -75,7 +76,8 @@ def _publish(compacted: WarehouseTables, source: WarehouseTables, target: Wareho
     source already had are reported; more of them than before abort the switch.
     """
     with ExitStack() as versions:
-        written = [versions.enter_context(target.tables[name].replacing(rows)) for name, rows in compacted.by_name().items()]
+        tables = target.tables.values()
+        written = [versions.enter_context(table.replacing(rows)) for table, rows in zip(tables, compacted)]
         found = count_violations(WarehouseTables(*written))
         if not found:
             return

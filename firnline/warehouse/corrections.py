@@ -15,7 +15,7 @@ from firnline.warehouse.catalogue import SLOT, Catalogue
 from firnline.warehouse.checks import require_sound
 from firnline.warehouse.loader import QUARANTINE
 from firnline.warehouse.observations import invalid, valid
-from firnline.warehouse.store import Warehouse, WarehouseTables
+from firnline.warehouse.store import Warehouse
 
 
 def upsert(warehouse: Warehouse, observations: DataFrame) -> DataFrame:
@@ -50,7 +50,8 @@ def upsert(warehouse: Warehouse, observations: DataFrame) -> DataFrame:
 def _compare(usable: DataFrame, catalogue: Catalogue) -> tuple[DataFrame, DataFrame]:
     """The slots to fill and the stored readings to correct, both with their `new_value`."""
     issues = catalogue.with_sensor_ids(usable, "value", "issued_at", "row_id")
-    latest = materialize(issues.groupBy(*SLOT).agg(F.max_by("value", F.struct("issued_at", "row_id")).alias("new_value")))
+    newest = F.max_by("value", F.struct("issued_at", "row_id"))
+    latest = materialize(issues.groupBy(*SLOT).agg(newest.alias("new_value")))
     matched = materialize(lookup_join(catalogue.held_readings(), latest, SLOT, row_key=READING_ID))
     inserts = latest.join(matched.select(*SLOT).distinct(), list(SLOT), "left_anti")
     return inserts, matched.where("NOT value <=> new_value")
@@ -59,6 +60,7 @@ def _compare(usable: DataFrame, catalogue: Catalogue) -> tuple[DataFrame, DataFr
 def _corrected(readings: DataFrame, updates: DataFrame) -> DataFrame:
     typed = typed_readings(F.col("new_value"))
     patch = F.struct(*(typed[column].alias(column) for column in READING_COLUMNS))
-    patched = lookup_join(readings, updates.select(*READING_ID, patch.alias("patch")), READING_ID, "left", row_key=READING_ID)
+    patches = updates.select(*READING_ID, patch.alias("patch"))
+    patched = lookup_join(readings, patches, READING_ID, "left", row_key=READING_ID)
     current = F.coalesce("patch", F.struct(*READING_COLUMNS))
     return patched.withColumns({column: current[column] for column in READING_COLUMNS}).drop("patch")

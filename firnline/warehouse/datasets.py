@@ -12,7 +12,7 @@ from firnline.functions.dates import year_start
 from firnline.functions.readings import at_level, measured_value
 from firnline.measures import MEASURES, STATION, Measure
 from firnline.sources.csv_files import read_csv
-from firnline.sources.folders import current_path, materialize
+from firnline.sources.folders import current_path, materialize, releasing_scratch
 from firnline.sources.staging import write_csv_datasets
 from firnline.warehouse.store import WarehouseTables
 from firnline.warehouse.views import placed_readings
@@ -50,6 +50,7 @@ def published_dataset(tables: WarehouseTables, name: str) -> DataFrame:
     return _in_published_form(published_readings(tables, [DATASETS[name]]), DATASETS[name])
 
 
+@releasing_scratch()
 def write_exports(tables: WarehouseTables, folder: str) -> None:
     """Write all six datasets as ordered CSV. The tables are joined once, and each sort reads only its share."""
     readings = materialize(published_readings(tables, MEASURES), partition_by=["dataset"])

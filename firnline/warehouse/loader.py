@@ -17,12 +17,11 @@ from firnline.functions.readings import numeric_value
 from firnline.operators.series import date_span
 from firnline.operators.skew import join_null_safe, lookup_join
 from firnline.schemas import READING_KEY, SERIES
-from firnline.sources.folders import materialize
+from firnline.sources.folders import materialize, releasing_scratch
 from firnline.warehouse.catalogue import SLOT, Catalogue, stored_readings_of
 from firnline.warehouse.checks import require_sound
 from firnline.warehouse.observations import as_quarantined, invalid, valid
 from firnline.warehouse.store import Warehouse, WarehouseTables
-from firnline.warehouse.views import placed_readings
 
 QUARANTINE = "observations"
 
@@ -55,8 +54,9 @@ def plan_load(stored: WarehouseTables, observations: DataFrame, countries: DataF
     return LoadPlan(catalogue.new_rows(slots.where("NOT is_taken")), catalogue, claims)
 
 
-def load(warehouse: Warehouse, observations: DataFrame, countries: DataFrame | None = None) -> DataFrame:
-    """Plan, check and write a load. Returns the added readings as stored, with their sensor and location.
+@releasing_scratch()
+def load(warehouse: Warehouse, observations: DataFrame, countries: DataFrame | None = None) -> int:
+    """Plan, check and write a load. Returns the reading id after which the added readings are numbered.
 
     Invalid rows, and rows that lose to a different value, go to the warehouse's quarantine.
     """
@@ -71,7 +71,7 @@ def load(warehouse: Warehouse, observations: DataFrame, countries: DataFrame | N
         warehouse.quarantine(QUARANTINE, invalid(observations).union(plan.conflicts()))
 
     in_parallel(warehouse.spark, check_and_append, set_aside)
-    return placed_readings(warehouse.read()).where(F.col("sensor_reading_id") > plan.catalogue.after_reading_id)
+    return plan.catalogue.after_reading_id
 
 
 def preview_load(stored: WarehouseTables, observations: DataFrame) -> DataFrame:

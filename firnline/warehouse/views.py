@@ -42,6 +42,12 @@ def placed_readings(
     return lookup_join(readings, placed_sensors(locations, sensors), ["sensor_id"], row_key=READING_ID)
 
 
+def readings_after(tables: WarehouseTables, reading_id: int) -> DataFrame:
+    """The readings that were loaded after the given one, with their sensor and location."""
+    newer = tables.sensor_readings.where(F.col("sensor_reading_id") > reading_id)
+    return placed_readings(WarehouseTables(tables.locations, tables.sensors, newer))
+
+
 def beside_every_sensor(tables: WarehouseTables, per_sensor: DataFrame, counts: Sequence[str]) -> DataFrame:
     """Every sensor with its type, its place and its row of `per_sensor`. Without one, the `counts` are 0."""
     sensors = placed_sensors(tables.locations, tables.sensors, "left")

@@ -68,7 +68,7 @@ def _landed(random):
             yield file_id, random.choice(names), random.choice(MOMENTS), *status, *body
 
     def number():
-        return random.choice(["0.0625", "-1.5", "+2", ".5", "3.", "1e2", "1e999", "NaN", "0x1p3", "1d", "1,25", "*****"])
+        return random.choice("0.0625 -1.5 +2 .5 3. 1e2 1e999 NaN 0x1p3 1d 1,25 *****".split())
 
     def report_lines():
         years, months = ["1999", "2000", "2000", "200", "2000*"], [1, 2, "03", 12, 12, 0, 13, "1.0"]

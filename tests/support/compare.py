@@ -32,7 +32,7 @@ def assert_rows(frame, expected):
 
 
 def assert_same_tables(actual, expected):
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     actual, expected = _sorted(actual), _sorted(expected)
     for name in actual.column_names:

@@ -8,13 +8,15 @@ from types import SimpleNamespace
 
 import pytest
 
+from firnline.concurrency import in_parallel
 from firnline.sources import lookups, staging
-from firnline.sources.folders import SHARED_FOLDER_SETTING, Folder, current_path, materialize
+from firnline.sources.folders import SHARED_FOLDER_SETTING, Folder, current_path, materialize, releasing_scratch
 from tests.support.compare import assert_rows
 from tests.support.tables import frame, session_settings
 
 HEADER = "Year,Country,alpha_3,Region,Latitude,Longitude"
-NAMES = [" outer ", 'a "b", c', '"', "back\\", "\\n", "two\nlines", "cr\rlf\r\nend", "#hash", "null", "e\u0301 😀", "\t", "a.b"]
+NAMES = [" outer ", 'a "b", c', '"', "back\\", "\\n", "two\nlines", "cr\rlf\r\nend"]
+NAMES += ["#hash", "null", "e\u0301 😀", "\t", "a.b"]
 
 
 def test_station_files_keep_any_name_and_number(spark, tmp_path):
@@ -59,7 +61,8 @@ def test_a_large_country_lookup_is_split_into_whole_json_objects(spark, tmp_path
     assert_rows(lookups.read_country_lookup(spark, str(tmp_path)).drop("aliases"), [row[:4] for row in rows])
     objects = [json.loads(file.read_text("utf-8")) for file in tmp_path.glob("*/part-*")]
     assert len(objects) == 3
-    assert {name: entry.get("aliases") for part in objects for name, entry in part.items()} == {row[0]: row[4] for row in rows}
+    aliases = {name: entry.get("aliases") for part in objects for name, entry in part.items()}
+    assert aliases == {row[0]: row[4] for row in rows}
 
 
 def test_only_a_finished_version_becomes_current(spark, tmp_path):
@@ -83,6 +86,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
     assert files and all(str(tmp_path) in file for file in files)
 
 
+def test_a_block_releases_its_own_scratch_space_and_no_other(spark):
+    kept = Folder.scratch(spark)
+    with releasing_scratch():
+        made = [Folder.scratch(spark), *in_parallel(spark, lambda: Folder.scratch(spark))]
+        for folder in [kept, *made]:
+            folder.mark("content")
+    assert [folder.has("content") for folder in [kept, *made]] == [True, False, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

@@ -97,7 +97,8 @@ def test_bad_sources(spark, any_tables):
             }
             faults.append((feed, file[f"{feed}_id"], None, file["file_name"], reasons))
     for workbook, sheets in by_hand.opened_workbooks(any_tables):
-        faults.append(("workbook", workbook["workbook_id"], None, workbook["file_name"], {"unreadable": sheets is None}))
+        unreadable = {"unreadable": sheets is None}
+        faults.append(("workbook", workbook["workbook_id"], None, workbook["file_name"], unreadable))
         for name in () if sheets is None else STATION_SHEETS:
             cells = sheets.get(name, {})
             reasons = {
@@ -144,7 +145,8 @@ def test_exports_hold_the_first_accepted_value_of_every_key(spark, any_tables):
         if sheet == "Neuschnee" and value is not None:
             value = math.copysign(math.floor(abs(value) + 0.5), value)
         if len(region) <= 60 and (sheet != "Neuschnee" or abs(value or 0) < 2**31):
-            offers.append((position, (MEASURE_OF_SHEET[sheet].published_dataset, country, region, date(year, 1, 1)), value))
+            dataset = MEASURE_OF_SHEET[sheet].published_dataset
+            offers.append((position, (dataset, country, region, date(year, 1, 1)), value))
     anomalies = f"WITH {ingestion_sql.REPORT_LINES} SELECT * EXCLUDE (landed_at) FROM anomalies"
     emissions = f"WITH {ingestion_sql.EMISSIONS} SELECT * FROM emissions"
     for dataset, statement, scale in [("country_temperature", anomalies, 1e3), ("country_co2", emissions, 1e5)]:
@@ -170,7 +172,12 @@ def test_exports_from_a_landing_folder_add_an_alias_to_its_country(spark, landin
     rows = ingestion.ingest_country_co2(spark, write_tables(tmp_path, country_lookup=COUNTRY_LOOKUP), landing=landing)
     assert_rows(
         rows.selectExpr("year(year)", "country", "co2"),
-        [(1960, "Northland", 12.5), (1961, "Northland", 13.5), (1960, "Ile Verte", 0.123456), (1961, "Ile Verte", None)],
+        [
+            (1960, "Northland", 12.5),
+            (1961, "Northland", 13.5),
+            (1960, "Ile Verte", 0.123456),
+            (1961, "Ile Verte", None),
+        ],
     )
 
 
@@ -192,7 +199,12 @@ def test_workbooks_from_a_landing_folder_with_their_own_layout_and_lookup(spark,
     )
     assert_rows(
         rows.select("year", "region", "latitude", "reading"),
-        [(1931, "Höhe", 47.25, 810), (1932, "Höhe", 47.25, 765), (1931, "St. Anna", 46.5, None), (1932, "St. Anna", 46.5, 55)],
+        [
+            (1931, "Höhe", 47.25, 810),
+            (1932, "Höhe", 47.25, 765),
+            (1931, "St. Anna", 46.5, None),
+            (1932, "St. Anna", 46.5, 55),
+        ],
     )
     rejects = read_output(spark, f"{tmp_path}/rejected_sources").select("sheet", "file_name", "reason")
     assert_rows(rejects, [(None, "broken.xlsx", "unreadable"), ("Nebeltage", "yearbook.xlsx", "no_sheet")])

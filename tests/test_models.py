@@ -19,7 +19,10 @@ from firnline.plans.stations_sql import STATION_YEAR_PANEL_SQL
 from tests.support.compare import assert_rows, run_sql
 from tests.support.tables import frame
 
-PANEL = "country string, region string, year int, new_snow double, sunshine double, precipitation double, temperature double"
+PANEL = (
+    "country string, region string, year int, "
+    "new_snow double, sunshine double, precipitation double, temperature double"
+)
 
 
 def station_years(data_dir):
@@ -73,12 +76,13 @@ def test_later_snow_never_influences_a_prediction(spark, sample_tables):
     altered = panel.withColumn("new_snow", F.expr("new_snow + if(year >= 2010, 1000, 0)"))
     honest, tampered = backtest_snowfall(panel, 2010), backtest_snowfall(altered, 2010)
     assert tampered.model.weights == pytest.approx(honest.model.weights)
-    assert honest.rmse < honest.predictions.agg(F.stddev_pop("new_snow")).first()[0] < tampered.rmse
+    scores = honest.scorecard().first()
+    assert scores.rmse < scores.target_deviation < tampered.scorecard().first().rmse
 
 
 def test_nothing_to_train_on_predicts_null(spark):
     outcome = backtest_snowfall(frame(spark, PANEL, [("A", "a", 2015, 1, 2, 3, 4)]), 2010)
-    assert (outcome.model, outcome.rmse, outcome.predictions.first().prediction) == (None, None, None)
+    assert (outcome.model, outcome.predictions.first().prediction, outcome.scorecard().first().rmse) == (None,) * 3
 
 
 def test_regression_copes_with_constant_and_collinear_inputs(spark):
@@ -150,16 +154,22 @@ def test_outlook_is_calibrated_on_held_out_decades(spark, warming_world):
     unchanged = past.groupBy("region").agg(F.avg("new_snow").alias("past_snow"))
     judged = project_snow(past, [2040], 100.0).join(future, "region").join(unchanged, "region").toPandas()
 
-    assert judged.new_snow.between(judged.snow_low, judged.snow_high).mean() == pytest.approx(INTERVAL_COVERAGE, abs=0.06)
+    covered = judged.new_snow.between(judged.snow_low, judged.snow_high)
+    assert covered.mean() == pytest.approx(INTERVAL_COVERAGE, abs=0.06)
     assert judged.skiable_chance.mean() == pytest.approx((judged.new_snow >= 100).mean(), abs=0.03)
     assert judged.warming_per_decade.mean() == pytest.approx(0.3, abs=0.03)
-    assert (judged.projected_snow - judged.new_snow).abs().mean() < 0.6 * (judged.past_snow - judged.new_snow).abs().mean()
+    errors = judged[["projected_snow", "past_snow"]].sub(judged.new_snow, axis=0).abs().mean()
+    assert errors.projected_snow < 0.6 * errors.past_snow
     assert set(judged.outlook) == {"reliable", "marginal", "unlikely"}
 
 
 def test_outlook_ignores_slips_and_copes_with_odd_stations(spark, warming_world):
     history = [row for row in warming_world if row[2] < 2020]
-    slipped = [("A", "slip", year, snow * (10 if year == 2019 else 1), *rest) for _, name, year, snow, *rest in history if name == "S0"]
+    slipped = [
+        ("A", "slip", year, snow * (10 if year == 2019 else 1), *rest)
+        for _, name, year, snow, *rest in history
+        if name == "S0"
+    ]
     snowless = [("A", "snowless", year, 0.0, None, None, 12.0 + year % 3) for year in range(1990, 2020)]
     stuck = [("A", "stuck", year, 200.0 + year % 7, None, None, 0.0) for year in range(1990, 2020)]
     brief = [("A", "brief", 2019, 50.0, None, None, 3.0)]

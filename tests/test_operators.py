@@ -42,7 +42,8 @@ def test_precision_is_cut_half_to_even_on_the_scaled_double(spark):
 
 
 def test_only_decimal_numbers_are_parsed(spark):
-    cases = [("-1.5", -1.5), ("2e1", 20.0), *((text, None) for text in ["NaN", "1d", "0x1p3", "1e999", "1,25", "", "1\x85"])]
+    not_numbers = ["NaN", "1d", "0x1p3", "1e999", "1,25", "", "1\x85"]
+    cases = [("-1.5", -1.5), ("2e1", 20.0), *((text, None) for text in not_numbers)]
     texts = frame(spark, "text string, wanted double", cases)
     assert texts.select("text", parse_decimal(F.col("text"))).collect() == cases
 
@@ -78,7 +79,8 @@ def test_a_missing_first_reading_leaves_no_baseline(spark, short):
 
 def test_an_outage_stays_one_run_across_many_pieces(spark, as_on_a_cluster):
     runs = sequences.missing_runs(series_of(spark, [None] * 300 + [1] * 300 + [None]), BY_SENSOR)
-    assert_rows(runs.select("run_no", "first_date", "n_missing"), [(1, date(2000, 1, 1), 300), (2, date(2050, 1, 1), 1)])
+    expected = [(1, date(2000, 1, 1), 300), (2, date(2050, 1, 1), 1)]
+    assert_rows(runs.select("run_no", "first_date", "n_missing"), expected)
 
 
 def test_autocorrelation_does_not_subtract_the_mean(short):
@@ -109,7 +111,8 @@ def test_constant_and_single_series_have_no_correlation(spark):
     rows = [("flat", 1, 0.1, 1), ("flat", 2, 0.1, 2), ("one", 1, 1, 1), ("one", 2, None, 2)]
     rows += [("falling", 1, 1, 4), ("falling", 2, 2, 2)]
     found = correlate(frame(spark, "key string, year int, x double, y double", rows), ["key"], "x", "y")
-    assert_rows(found.select("key", "pearson_r", "slope"), [("flat", None, None), ("one", None, None), ("falling", -1, -2)])
+    expected = [("flat", None, None), ("one", None, None), ("falling", -1, -2)]
+    assert_rows(found.select("key", "pearson_r", "slope"), expected)
 
 
 def test_a_leading_focus_appears_twice(spark):

@@ -107,7 +107,7 @@ def test_a_first_load_from_staged_csv_takes_codes_from_the_lookup(spark, data_di
     Staged.from_tables(spark, data_dir).write_csv(f"{tmp_path}/staging")
     written = loading.initial_load(spark, data_dir, staging=f"{tmp_path}/staging", output=output)
     assert_rows(
-        written.where("region IS NULL OR year(reading_date) = 2002").select("sensor_type", "int_reading", "float_reading"),
+        written.where("region IS NULL OR year(reading_date) = 2002")["sensor_type", "int_reading", "float_reading"],
         [("temperature", None, 0.062), ("co2", None, 2.0), ("new_snow", 3, None)],
     )
     tables = WarehouseTables.read(spark, output)
@@ -204,7 +204,8 @@ def test_corrections_keep_ids_survive_a_stop_and_apply_once(spark, data_dir, out
     assert_rows(WarehouseTables.read(spark, output).sensor_readings, READINGS)
 
     changes = loading.upsert_station_corrections(spark, data_dir, output=output)
-    assert_rows(changes.select("action", "new_value"), [("update", 55), ("insert", 3), ("insert", 4.25), ("insert", 4.5)])
+    expected = [("update", 55), ("insert", 3), ("insert", 4.25), ("insert", 4.5)]
+    assert_rows(changes.select("action", "new_value"), expected)
     corrected = [(22, Y2001, 55, None, None, 9) if row[0] == 22 else row for row in READINGS]
     assert_rows(WarehouseTables.read(spark, output).sensor_readings.where("sensor_reading_id <= 30"), corrected)
 
@@ -272,11 +273,14 @@ def test_the_flat_table_is_written_in_order(spark, sample_tables, tmp_path):
     n_rows = publishing.order_readings(spark, sample_tables, output=str(tmp_path)).count()
     files = sorted((tmp_path / "flat_readings/v000001").glob("*.parquet"))
     assert len(files) > 1
-    assert [number for file in files for number in pq.read_table(file)["row_no"].to_pylist()] == list(range(1, n_rows + 1))
+    numbers = [number for file in files for number in pq.read_table(file)["row_no"].to_pylist()]
+    assert numbers == list(range(1, n_rows + 1))
 
 
 def test_extracts_take_filters(spark, data_dir):
-    focus = publishing.focus_country_readings(spark, data_dir, country="Northland", sensor_types=["co2", "new_snow"], level="country")
+    focus = publishing.focus_country_readings(
+        spark, data_dir, country="Northland", sensor_types=["co2", "new_snow"], level="country"
+    )
     assert_rows(focus.select("sensor_reading_id", "row_no"), [(23, 1)])
     assert publishing.region_snow_readings(spark, data_dir, sensor_type="sunshine").isEmpty()
 
@@ -284,14 +288,21 @@ def test_extracts_take_filters(spark, data_dir):
 def test_sql_parameters_are_bound_and_not_spliced(spark, data_dir):
     statement = "SELECT count(*) FROM locations WHERE country = :name"
     for name, n_rows in [("Northland", 3), ("x' OR '1' = '1", 0)]:
-        assert publishing.sql_query(spark, data_dir, statement=statement, parameters={"name": name}).first()[0] == n_rows
+        assert_rows(publishing.sql_query(spark, data_dir, statement=statement, parameters={"name": name}), [(n_rows,)])
 
 
 def test_rows_survive_a_database_and_credentials_stay_hidden(spark):
-    rows = [(1, date(1500, 3, 1), "Île 😀 ", 1e-300, True), (2**40, None, None, None, None), (None, Y2000, "", -1.5, False)]
+    rows = [
+        (1, date(1500, 3, 1), "Île 😀 ", 1e-300, True),
+        (2**40, None, None, None, None),
+        (None, Y2000, "", -1.5, False),
+    ]
     table = frame(spark, "id bigint, day date, name string, reading double, flag boolean", rows)
     with embedded_database(spark) as database:
         database.append(table, "things", "id")
-        assert_rows(database.read(spark, "things", "id"), rows)
+        assert_rows(database.read(spark, "things", "id", expected_rows=3), rows)
+        database.append(table.limit(1), "things", "id")
+        with pytest.raises(RuntimeError, match="holds 4 rows"):
+            database.read(spark, "things", "id", expected_rows=3)
     # These credentials are made up for the test.
     assert "hunter2" not in repr(Database("jdbc:x://host?password=hunter2", {"password": "hunter2"}))
