@@ -1,10 +1,10 @@
 """Project each station's yearly new snow into coming decades.
 
-Two lines are fitted per station: temperature on time, and the square root of snow on temperature. The root
-evens out the spread between rich and poor winters and keeps every projection at or above zero. Both slopes are
-drawn towards the mean of all stations by as much as their own noise warrants (empirical Bayes), so a short record
-borrows from the others. The interval covers the doubt about both slopes as well as the weather of a single year.
-The projection extends past warming in a straight line; it is not an emissions scenario.
+Two lines are fitted per station: its recent temperatures on time, and the square root of all its snow on
+temperature. The root evens out the spread between rich and poor winters and keeps projections at or above zero.
+Both slopes are drawn towards the mean of all stations by as much as their own noise warrants (empirical Bayes), so
+a short record borrows from the others. The interval covers the doubt about both lines as well as the weather of a
+single year. The projection extends recent warming in a straight line; it is not an emissions scenario.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from firnline.schemas import PLACE
 from firnline.sources.folders import materialize
 
 FEWEST_YEARS = 10
+# Warming has sped up, so its pace is taken from a station's latest years only.
+WARMING_YEARS = 40
 INTERVAL_COVERAGE = 0.8
 # Resorts commonly count as snow-reliable with enough snow in seven winters out of ten.
 RELIABLE_CHANCE = 0.7
@@ -41,29 +43,20 @@ def project_snow(station_years: DataFrame, decades: Sequence[int], skiable_snow_
     projected = (
         _borrow_strength(fits, ["warming", "response"])
         .withColumn("decade", F.explode(F.lit(list(decades))))
-        .withColumn("years_ahead", F.expr("decade + 4.5D - mean_year"))
-        .selectExpr("*", "warming * years_ahead AS rise", "warming_doubt * pow(years_ahead, 2) AS rise_doubt")
-    )
-    variance = F.expr(
-        """
-        snow_noise * (1 + 1 / n_years) + pow(response, 2) * (temperature_noise + rise_doubt)
-        + response_doubt * (pow(rise, 2) + rise_doubt)
-        """
-    )
-    spread_out = projected.withColumns(
-        {"centre": F.expr("mean_root + response * rise"), "spread": F.greatest(F.sqrt(variance), F.lit(TOLERANCE))}
+        .withColumn("temperature", _along(F.col("warming"), F.col("decade") + 4.5, F.lit(0.0)))
+        .withColumn("root", _along(F.col("response"), F.col("temperature.mean"), F.col("temperature.variance")))
     )
 
-    centre, spread = F.col("centre"), F.col("spread")
+    centre, spread = F.col("root.mean"), F.greatest(F.sqrt("root.variance"), F.lit(TOLERANCE))
     margin = spread * NormalDist().inv_cdf((1 + INTERVAL_COVERAGE) / 2)
     chance = F.col("skiable_chance")
     verdict = F.when(chance >= RELIABLE_CHANCE, "reliable").when(chance >= MARGINAL_CHANCE, "marginal")
-    return spread_out.select(
+    return projected.select(
         *PLACE,
         "decade",
         "n_years",
-        F.expr("warming * 10 AS warming_per_decade"),
-        F.expr("mean_temperature + rise AS projected_temperature"),
+        (F.col("warming.slope") * 10).alias("warming_per_decade"),
+        F.col("temperature.mean").alias("projected_temperature"),
         _snow(centre).alias("projected_snow"),
         _snow(centre - margin).alias("snow_low"),
         _snow(centre + margin).alias("snow_high"),
@@ -87,38 +80,54 @@ def _without_slips(years: DataFrame) -> DataFrame:
 
 
 def _fit_stations(years: DataFrame) -> DataFrame:
-    """Per station: both slopes, the variance of each as `<slope>_doubt`, and the scatter around each line."""
-    n_years = F.count("*")
-
-    def line(y: str, x: str, name: str, noise_name: str) -> list[Column]:
-        gradient = slope(y, x)
-        unexplained = F.greatest(F.var_pop(y) - F.coalesce(gradient * F.covar_pop(x, y), F.lit(0.0)), F.lit(0.0))
-        noise = F.try_divide(unexplained * n_years, n_years - 2)
-        doubt = F.when(gradient.isNotNull(), noise / (F.var_pop(x) * n_years))
-        return [gradient.alias(name), doubt.alias(f"{name}_doubt"), noise.alias(noise_name)]
-
-    return (
-        years.withColumn("root", F.sqrt(F.greatest("new_snow", F.lit(0.0))))
-        .groupBy(*PLACE)
-        .agg(
-            n_years.alias("n_years"),
-            *(F.avg(column).alias(f"mean_{column}") for column in ("year", "temperature", "root")),
-            *line("temperature", "year", "warming", "temperature_noise"),
-            *line("root", "temperature", "response", "snow_noise"),
-        )
-        .where(F.col("n_years") >= FEWEST_YEARS)
+    is_recent = F.row_number().over(Window.partitionBy(*PLACE).orderBy(F.desc("year"))) <= WARMING_YEARS
+    prepared = years.withColumns({"is_recent": is_recent, "root": F.sqrt(F.greatest("new_snow", F.lit(0.0)))})
+    recent_year, recent_temperature = (F.when(F.col("is_recent"), F.col(name)) for name in ("year", "temperature"))
+    fits = prepared.groupBy(*PLACE).agg(
+        F.count("*").alias("n_years"),
+        _line(recent_year, recent_temperature).alias("warming"),
+        _line(F.col("temperature"), F.col("root")).alias("response"),
+    )
+    return fits.where(F.col("n_years") >= FEWEST_YEARS)
+
+
+def _line(x: Column, y: Column) -> Column:
+    """Aggregate: a line through (`x`, `y`) with its `slope`, that slope's variance as `doubt`, and `noise`.
+
+    The noise is the variance of a new point around the line's centre.
+    """
+    n_points, gradient = F.count(x), slope(y, x)
+    unexplained = F.greatest(F.var_pop(y) - F.coalesce(gradient * F.covar_pop(x, y), F.lit(0.0)), F.lit(0.0))
+    per_point = F.try_divide(unexplained, n_points - 2)
+    return F.struct(
+        F.avg(x).alias("x"),
+        F.avg(y).alias("y"),
+        gradient.alias("slope"),
+        F.when(gradient.isNotNull(), per_point / F.var_pop(x)).alias("doubt"),
+        (per_point * (n_points + 1)).alias("noise"),
     )
 
 
-def _borrow_strength(fits: DataFrame, slopes: Sequence[str]) -> DataFrame:
-    """Replace each slope and its doubt by their posterior, given how much stations truly differ."""
-    pooled = fits.selectExpr(
-        *(f"struct(coalesce(avg({name}), 0), greatest(var_pop({name}) - avg({name}_doubt), 0))" for name in slopes),
-        *(f"coalesce(avg({name}_doubt) / count({name}), 0)" for name in slopes),
-    ).first()
-    columns = {}
-    for name, (common, between), common_doubt in zip(slopes, pooled[: len(slopes)], pooled[len(slopes) :]):
-        trust = F.coalesce(F.try_divide(F.lit(between), F.col(f"{name}_doubt") + between), F.lit(0.0))
-        columns[name] = F.coalesce(trust * (F.col(name) - common), F.lit(0.0)) + common
-        columns[f"{name}_doubt"] = (1 - trust) * between + F.pow(1 - trust, 2) * common_doubt
-    return fits.withColumns(columns)
+def _along(line: Column, x: Column, x_variance: Column) -> Column:
+    """The `mean` and `variance` of a new point on a line, at a position that may be uncertain itself."""
+    distance = x - line["x"]
+    variance = line["noise"] + line["doubt"] * (distance**2 + x_variance) + line["slope"] ** 2 * x_variance
+    return F.struct((line["y"] + line["slope"] * distance).alias("mean"), variance.alias("variance"))
+
+
+def _borrow_strength(fits: DataFrame, lines: Sequence[str]) -> DataFrame:
+    """Replace each line's slope and doubt by their posterior, given how much stations truly differ."""
+    priors = (
+        f"""struct(
+            coalesce(avg({line}.slope), 0),
+            coalesce(avg({line}.doubt) / count({line}.doubt), 0),
+            greatest(var_pop({line}.slope) - avg({line}.doubt), 0)
+        )"""
+        for line in lines
+    )
+    for name, (common, common_doubt, between) in zip(lines, fits.selectExpr(*priors).first()):
+        line = F.col(name)
+        trust = F.coalesce(F.try_divide(F.lit(between), line["doubt"] + between), F.lit(0.0))
+        drawn = line.withField("slope", F.coalesce(trust * (line["slope"] - common), F.lit(0.0)) + common)
+        fits = fits.withColumn(name, drawn.withField("doubt", (1 - trust) * between + (1 - trust) ** 2 * common_doubt))
+    return fits
