@@ -33,7 +33,7 @@ def yearly_totals(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def fill_calendar(yearly: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add a row of nulls for every year that a series lacks between its first and its last one.
 
-    `yearly` has one row per series and year.
+    `yearly` has one row per series and year, so what is gathered per series is no longer than the calendar.
     """
     measures = [column for column in yearly.columns if column not in (*keys, "year")]
     calendars = yearly.groupBy(*keys).agg(

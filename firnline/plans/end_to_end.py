@@ -25,6 +25,8 @@ def feeds_to_exports(
     country: str | None = None,
     alpha_3: str | None = None,
     marker: str | None = None,
+    country_lookup_json: str | None = None,
+    station_lookup_csv: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Go from landed files through `staging` and a fresh `warehouse` to `exports`; return every exported row.
@@ -34,7 +36,8 @@ def feeds_to_exports(
     between repeated readings.
     """
     root = output_path(spark, output)
-    feeds = Feeds(spark, data_dir, landing, country, alpha_3, SheetLayout(marker=marker))
+    layout = SheetLayout(marker=marker)
+    feeds = Feeds(spark, data_dir, landing, country, alpha_3, layout, country_lookup_json, station_lookup_csv)
     tidy = Staged(*in_parallel(spark, *(partial(materialize, rows) for rows in feeds.tidy())))
     warehouse = Warehouse(spark, f"{root}/warehouse").drop().create()
     in_parallel(

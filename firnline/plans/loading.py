@@ -15,13 +15,23 @@ from firnline.functions.readings import numeric_value
 from firnline.operators.ordering import number_rows
 from firnline.schemas import READING_KEY, SERIES
 from firnline.sources.folders import output_path
-from firnline.sources.staging import Staged, read_station_files
+from firnline.sources.staging import Staged
 from firnline.sources.tables import read_table
 from firnline.warehouse import bulk, checks, compaction, corrections, dimensions, loader, views
-from firnline.warehouse.observations import all_observations, country_observations, station_observations
+from firnline.warehouse.observations import (
+    all_observations,
+    country_observations,
+    station_file_observations,
+    station_observations,
+)
 from firnline.warehouse.store import Warehouse, WarehouseTables, working_copy
 
 
+def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up an empty warehouse in the data folder and describe it. Tables that already exist are kept."""
+    return describe_warehouse(spark, Warehouse(spark, data_dir).create().root)
+
+
 def rebuild_warehouse(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Drop, create and fill the three tables, then count the rows and nulls of every written column."""
     source = WarehouseTables.read(spark, data_dir)
@@ -157,11 +167,9 @@ def _load_and_read_back(warehouse: Warehouse, observations: DataFrame, countries
 
 
 def _station_delivery(warehouse: Warehouse, data_dir: str, station_csv: str | None) -> DataFrame:
-    if station_csv is None:
-        return station_observations(read_table(warehouse.spark, data_dir, "staged_stations"))
-    files = read_station_files(warehouse.spark, station_csv)
-    warehouse.quarantine("station_files", files.rejects)
-    return station_observations(files.rows)
+    if station_csv:
+        return station_file_observations(warehouse, station_csv)
+    return station_observations(read_table(warehouse.spark, data_dir, "staged_stations"))
 
 
 def _located_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,13 +20,21 @@ from firnline.warehouse.store import working_copy
 
 
 def stream_append(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing: str | None = None,
+    output: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append station rows to the warehouse at `output` as they arrive, however old their years are."""
+    """Append staged station rows, or the CSV files in `landing`, to the warehouse at `output` as they arrive."""
     warehouse = working_copy(spark, data_dir, output)
-    arriving = stream_table(spark, data_dir, "staged_stations", files_per_batch)
-    appended = stations.append_to_warehouse(arriving, warehouse, f"{warehouse.root}/station_stream").catch_up()
-    return appended.select(*READING_KEY, "int_reading", "float_reading")
+    if landing:
+        job = stations.append_files(landing, warehouse, f"{warehouse.root}/streams/station_files", files_per_batch)
+    else:
+        arriving = stream_table(spark, data_dir, "staged_stations", files_per_batch)
+        job = stations.append_rows(arriving, warehouse, f"{warehouse.root}/streams/staged_stations")
+    return job.catch_up().select(*READING_KEY, "int_reading", "float_reading")
 
 
 def stream_ingest_reports(

@@ -38,11 +38,16 @@ def read_landed_workbooks(
 
 def stream_landed_reports(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Reports as they land. A stream cannot number its files, so a report's id is a hash of its path."""
-    options = {"pathGlobFilter": "*.txt", "recursiveFileLookup": True, **batch_limit(files_per_batch)}
-    files = spark.readStream.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, **options)
+    files = stream_files(spark, folder, "*.txt", files_per_batch)
     return _downloaded(files.withColumn("source_id", F.xxhash64("path")), "report_id")
 
 
+def stream_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int | None) -> DataFrame:
+    """The files that land under a folder, oldest first. A body is read only if `content` is used."""
+    options = {"pathGlobFilter": pattern, "recursiveFileLookup": True, **batch_limit(files_per_batch)}
+    return spark.readStream.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, **options)
+
+
 def batch_limit(files_per_batch: int | None) -> dict[str, int]:
     """The option that limits the micro-batches of a file stream, if a limit is wanted."""
     return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}

@@ -102,18 +102,20 @@ def write_station_files(stations: DataFrame, folder: str) -> None:
     write_csv_datasets(_station_files(stations), folder)
 
 
-def read_station_files(spark: SparkSession, path: str) -> StationFiles:
-    """Read one station file or a folder of them. Each file's header tells which measure it holds.
+def read_station_files(spark: SparkSession, paths: str | list[str]) -> StationFiles:
+    """Read a station file, a folder of them or a list of them. Each header tells which measure its file holds.
 
-    The rows are shaped like `staged_stations`; a file's modification time stands in for its time of issue.
+    The rows are shaped like `staged_stations`. A file's modification time stands in for its time of issue and of
+    arrival.
     """
-    path = current_path(spark, path)
-    headers = materialize(_file_headers(spark, path))
+    paths = current_path(spark, paths) if isinstance(paths, str) else paths
+    headers = materialize(_file_headers(spark, paths))
     schema = f"{_STATION_FIELDS}, reading double, {MALFORMED_LINE} string"
-    scanned = spark.read.options(**TOLERANT_READ_OPTIONS).csv(path, schema)
+    scanned = spark.read.options(**TOLERANT_READ_OPTIONS).csv(paths, schema)
     issued_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("issued_at")
+    arrival = F.struct(issued_at, line_position().alias("line")).alias("row_id")
     # Parsed once and in full: Spark notices a malformed field only in the columns that a plan asks for.
-    lines = materialize(scanned.select("*", issued_at, line_position().alias("row_id"), "_metadata.file_path"))
+    lines = materialize(scanned.select("*", issued_at, arrival, "_metadata.file_path"))
 
     known = headers.where(F.isnotnull("sheet")).select("file_path", "sheet")
     lines = lookup_join(lines, known, ["file_path"], row_key=["row_id"])
@@ -171,9 +173,9 @@ def _country_files(staged: Staged, *leading: Column) -> dict[str, DataFrame]:
     }
 
 
-def _file_headers(spark: SparkSession, path: str) -> DataFrame:
+def _file_headers(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Per file: its first line, and the sheet that it names if it is a station header."""
-    starts = spark.read.text(path, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+    starts = spark.read.text(paths, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
     numbered = starts.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("sequence"))
     headers = numbered.groupBy("file_path").agg(F.min_by("value", "sequence").alias("header"))
     pattern = rf"\A{','.join(STATION_HEADER)},({'|'.join(STATION_SHEETS)})\z"

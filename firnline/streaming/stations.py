@@ -2,38 +2,45 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firnline.functions.numbers import finite
+from firnline.sources.landing import stream_files
 from firnline.sources.tables import Table
 from firnline.streaming.runner import KeyedTable, StreamJob, keep_current
 from firnline.warehouse.loader import load
-from firnline.warehouse.observations import station_observations
+from firnline.warehouse.observations import station_file_observations, station_observations
 from firnline.warehouse.store import Warehouse
 from firnline.warehouse.views import readings_after
 
 # A file normally reports the year before its issue. Anything older fills in history.
 BACKFILL_YEARS = 2
+DEFAULT_FILES_PER_BATCH = 10_000
 
 
-def append_to_warehouse(stations: DataFrame, warehouse: Warehouse, folder: str) -> StreamJob:
-    """Load every batch of station rows. The result is all readings added since the stream first started.
+def append_rows(stations: DataFrame, warehouse: Warehouse, folder: str) -> StreamJob:
+    """Load a stream of staged station rows into the warehouse."""
+    return _loading_job(stations, station_observations, warehouse, folder)
 
-    A load skips stored keys, so a replayed batch adds nothing and the stream needs no state of its own.
-    """
-    origin = Table(warehouse.spark, f"{folder}/origin", "highest_reading_id bigint")
-    if not origin.exists():
-        stored = warehouse.read().sensor_readings
-        origin.replace(stored.selectExpr("coalesce(max(sensor_reading_id), 0) AS highest_reading_id"))
 
-    def write_batch(batch: DataFrame, _: int) -> None:
-        load(warehouse, station_observations(batch))
+def append_files(landing: str, warehouse: Warehouse, folder: str, files_per_batch: int | None = None) -> StreamJob:
+    """Load the station CSV files that land under a folder into the warehouse.
 
-    def appended() -> DataFrame:
-        return readings_after(warehouse.read(), origin.read().first().highest_reading_id)
+    Only its header tells a file's measure, so the stream carries a limited number of paths and each batch then
+    reads its own files.
+    """
+    arriving = stream_files(warehouse.spark, landing, "*.csv", files_per_batch or DEFAULT_FILES_PER_BATCH)
 
-    return StreamJob(stations, folder, write_batch, appended)
+    def read_batch(batch: DataFrame) -> DataFrame:
+        # Spark takes paths as patterns, so the characters that mean something in one are escaped.
+        paths = [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", file.path) for file in batch.collect()]
+        return station_file_observations(warehouse, paths)
+
+    return _loading_job(arriving.select("path"), read_batch, warehouse, folder)
 
 
 def latest_readings(stations: DataFrame, folder: str) -> StreamJob:
@@ -78,3 +85,24 @@ def delivery_monitor(stations: DataFrame, folder: str) -> StreamJob:
             changed_files.unpersist()
 
     return StreamJob(per_file, folder, write_batch, days.read, [files, days])
+
+
+def _loading_job(
+    stream: DataFrame, observations_of: Callable[[DataFrame], DataFrame], warehouse: Warehouse, folder: str
+) -> StreamJob:
+    """Load every batch. The result is all readings added since the stream first started.
+
+    A load skips stored keys, so a replayed batch adds nothing and the stream needs no state of its own.
+    """
+    origin = Table(warehouse.spark, f"{folder}/origin", "highest_reading_id bigint")
+    if not origin.exists():
+        stored = warehouse.read().sensor_readings
+        origin.replace(stored.selectExpr("coalesce(max(sensor_reading_id), 0) AS highest_reading_id"))
+
+    def write_batch(batch: DataFrame, _: int) -> None:
+        load(warehouse, observations_of(batch))
+
+    def appended() -> DataFrame:
+        return readings_after(warehouse.read(), origin.read().first().highest_reading_id)
+
+    return StreamJob(stream, folder, write_batch, appended)

@@ -26,7 +26,7 @@ SLOT = ("sensor_id", "sensor_type", "reading_date")
 
 @dataclass(frozen=True)
 class Catalogue:
-    """One row per delivered series with its ids and its span of dates, and the last reading id in use."""
+    """One row per delivered series with its ids and its place's span of dates, and the last reading id in use."""
 
     series: DataFrame
     stored: WarehouseTables
@@ -78,13 +78,16 @@ def stored_readings_of(stored: WarehouseTables, series: DataFrame, columns: Sequ
     """The readings stored for some series, under any location or sensor, within each series' span of dates.
 
     They come with their id, date and `value`, and with the given columns of `series`. The sensors in question are
-    found first, so a small delivery filters the readings while they are scanned and never shuffles them.
+    found first, so a small delivery filters the readings while they are scanned and never shuffles them. The
+    overall span reaches the scan as two constants, so an update for one new year skips all older row groups.
     """
+    earliest, latest = series.selectExpr("unix_date(min(first_date))", "unix_date(max(last_date))").first()
+    in_reach = F.col("reading_date").between(*(F.date_from_unix_date(F.lit(day)) for day in (earliest, latest)))
     sensors = placed_sensors(stored.locations, stored.sensors).select("sensor_id", *SERIES)
     wanted = lookup_join(sensors, series, SERIES, row_key=["sensor_id"], nulls_match=True)
-    spans = wanted.select("sensor_id", "first_date", "last_date", *columns)
+    spans = wanted.where(F.lit(earliest is not None)).select("sensor_id", "first_date", "last_date", *columns)
     return (
-        lookup_join(stored.sensor_readings, spans, ["sensor_id"], row_key=READING_ID)
+        lookup_join(stored.sensor_readings.where(in_reach), spans, ["sensor_id"], row_key=READING_ID)
         .where("reading_date BETWEEN first_date AND last_date")
         .select(*READING_ID, *columns, "reading_date", measured_value().alias("value"))
     )

@@ -77,7 +77,7 @@ def load(warehouse: Warehouse, observations: DataFrame, countries: DataFrame | N
 def preview_load(stored: WarehouseTables, observations: DataFrame) -> DataFrame:
     """Per `file_id`, how many rows a load would find invalid, the same as stored, in conflict, new or repeated."""
     accepted = valid(observations).select("file_id", "row_id", *READING_KEY, "value")
-    held = stored_readings_of(stored, accepted.groupBy(*SERIES).agg(*date_span()), SERIES)
+    held = stored_readings_of(stored, materialize(accepted.groupBy(*SERIES).agg(*date_span())), SERIES)
     claims = _claims(accepted, held, READING_KEY)
     keys = claims.groupBy(*READING_KEY).agg(F.min("row_id").alias("first_row_id"), F.max("is_stored").alias("is_taken"))
     stored_values = claims.where("is_stored").select(*READING_KEY, "value", "is_stored")

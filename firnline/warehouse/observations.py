@@ -13,7 +13,8 @@ from firnline.functions.dates import four_digit_year, year_start
 from firnline.functions.numbers import finite, outside_int32, round_half_even
 from firnline.functions.text import too_long
 from firnline.measures import ANOMALY, CO2, NEW_SNOW, STATION_SHEETS, STATION_TYPES, Measure
-from firnline.sources.staging import Staged
+from firnline.sources.staging import Staged, read_station_files
+from firnline.warehouse.store import Warehouse
 
 
 def station_observations(stations: DataFrame) -> DataFrame:
@@ -41,6 +42,13 @@ def station_observations(stations: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
+def station_file_observations(warehouse: Warehouse, paths: str | list[str]) -> DataFrame:
+    """The lines of station CSV files as observations. What cannot be read goes to the warehouse's quarantine."""
+    files = read_station_files(warehouse.spark, paths)
+    warehouse.quarantine("station_files", files.rejects)
+    return station_observations(files.rows)
+
+
 def country_observations(temperature: DataFrame, co2: DataFrame) -> DataFrame:
     """Staged anomalies and emissions as observations of whole countries."""
     return _of_countries(temperature, ANOMALY).unionByName(_of_countries(co2, CO2))

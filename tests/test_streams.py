@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from firnline.plans import loading_sql, streams, streams_sql
+from firnline.plans import loading, loading_sql, streams, streams_sql
 from firnline.schemas import TABLE_SCHEMAS
 from firnline.sources.tables import read_output
 from firnline.streaming.runner import KeyedTable, StreamJob
@@ -96,6 +96,21 @@ def test_a_report_that_lands_later_replaces_only_its_own_months(spark, awkward_t
     assert_rows(rejects.select("file_name", "reason"), [("atl%E4ntis-TAVG-Trend.txt", "unknown_country")])
 
 
+def test_landed_station_files_are_loaded_in_order_of_arrival(spark, tmp_path):
+    root, landing = str(tmp_path / "warehouse"), tmp_path / "landing"
+    landing.mkdir()
+    files = {"z [1] 100%.csv": ("Neuschnee", 12), "a.csv": ("Neuschnee", 99), "b.csv": ("Jahrestemperatur", 4.5)}
+    for second, (name, (sheet, value)) in enumerate({**files, "fog.csv": ("Nebeltage", 1)}.items()):
+        header = f"Year,Country,alpha_3,Region,Latitude,Longitude,{sheet}"
+        (landing / name).write_text(f"{header}\n1950,Northland,NRT,Höhe,,,{value}\n", "utf-8")
+        os.utime(landing / name, (1_600_000_000 + second,) * 2)
+
+    assert_rows(loading.create_warehouse(spark, root).select("n_rows"), [(0,)] * 15)
+    appended = streams.stream_append(spark, root, landing=str(landing), output=root)
+    assert_rows(appended.select("int_reading", "float_reading"), [(12, None), (None, 4.5)])
+    assert_rows(read_output(spark, f"{root}/quarantine/station_files").select("reason"), [("unknown_header",)])
+
+
 def test_a_keyed_table_folds_by_itself_and_hides_what_is_not_folded_yet(spark, tmp_path):
     schema = "key int, revision int"
 
