@@ -28,6 +28,7 @@ class Measure:
         return f"{self.level}_{self.sensor_type}"
 
 
+# The six series, with the sheet or column name that each has in its feed.
 NEW_SNOW = Measure(STATION, "new_snow", "Neuschnee", "station_snow", reading_column="int_reading")
 SUNSHINE = Measure(STATION, "sunshine", "Sonnenscheindauer", "station_sunshine")
 PRECIPITATION = Measure(STATION, "precipitation", "Jahresniederschlag", "station_precipitation")

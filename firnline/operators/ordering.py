@@ -5,6 +5,9 @@ pieces at fixed boundaries, windows run per piece, and the little that a piece m
 handed over: a subtotal for running totals, the last few rows for trailing windows. Ordinary series stay whole,
 and without a hot series the plan is a plain window. The boundaries are constants of the plan, so a task that is
 run again puts every row in the same piece.
+
+A frame without keys is one series. It is left whole, and Spark then warns of a window without partitions, only
+if it has been measured to be smaller than a single piece.
 """
 
 from __future__ import annotations

@@ -20,11 +20,13 @@ class MissingTableError(LookupError):
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Find a table in a data folder, either as `<name>.parquet` or as a table that a job wrote there."""
+    """Find a table in a data folder: the one that a job wrote there, or else `<name>.parquet`."""
     folder = Folder(spark, data_dir)
+    if folder.has(name) and (written := Table(spark, f"{folder.path}/{name}", TABLE_SCHEMAS[name])).exists():
+        return written.path
     if folder.has(f"{name}.parquet"):
         return f"{folder.path}/{name}.parquet"
-    return Table(spark, f"{folder.path}/{name}", TABLE_SCHEMAS[name]).path
+    raise MissingTableError(f"There is no table {name} in {folder.path}.")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

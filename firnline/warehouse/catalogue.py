@@ -85,7 +85,10 @@ def stored_readings_of(stored: WarehouseTables, series: DataFrame, columns: Sequ
     in_reach = F.col("reading_date").between(*(F.date_from_unix_date(F.lit(day)) for day in (earliest, latest)))
     sensors = placed_sensors(stored.locations, stored.sensors).select("sensor_id", *SERIES)
     wanted = lookup_join(sensors, series, SERIES, row_key=["sensor_id"], nulls_match=True)
-    spans = wanted.where(F.lit(earliest is not None)).select("sensor_id", "first_date", "last_date", *columns)
+    spans = wanted.select("sensor_id", "first_date", "last_date", *columns)
+    if earliest is None:
+        # No series is stored, as in a first load. Saying so lets Spark drop all three scans.
+        spans = spans.limit(0)
     return (
         lookup_join(stored.sensor_readings.where(in_reach), spans, ["sensor_id"], row_key=READING_ID)
         .where("reading_date BETWEEN first_date AND last_date")
