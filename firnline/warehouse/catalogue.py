@@ -63,7 +63,7 @@ class Catalogue:
         return readings.withColumnRenamed("lowest_id", "sensor_id")
 
     def new_rows(self, fresh: DataFrame) -> WarehouseTables:
-        """The rows to add for one `value` per empty slot. Each file is sorted by sensor, so scans can skip."""
+        """The rows to add for one `value` per empty slot. They lie sensor by sensor, so scans can skip."""
         typed = fresh.withColumns(typed_readings(F.col("value"))).select("sensor_id", "reading_date", *READING_COLUMNS)
         clustered = typed.sortWithinPartitions("sensor_id", "reading_date")
         places = self.series.where("new_location AND first_of_place")
