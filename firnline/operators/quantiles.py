@@ -20,7 +20,11 @@ FENCE_DISTANCE = 1.5
 
 
 def exact_quantiles(
-    series: DataFrame, keys: Sequence[str], shares: Mapping[str, float], weight: str | None = None
+    series: DataFrame,
+    keys: Sequence[str],
+    shares: Mapping[str, float],
+    weight: str | None = None,
+    row_key: Sequence[str] = READING_ID,
 ) -> DataFrame:
     """Per group with values: `n_values` and, under each name, the linearly interpolated quantile of its share.
 
@@ -28,7 +32,7 @@ def exact_quantiles(
     pieces if the group is hot. `weight` names a column that says how many equal readings a row stands for.
     """
     copies = F.col(weight) if weight else F.lit(1)
-    ordered = OrderedSeries.of(present(series), keys, ["value", *READING_ID], row_key=READING_ID)
+    ordered = OrderedSeries.of(present(series), keys, ["value", *row_key], row_key=row_key)
     ranked = ordered.running_totals({"last_rank": copies}, series_totals=True)
     n_values = F.col("last_rank_total")
     quantiles = (ranked_quantile(n_values, share).alias(name) for name, share in shares.items())

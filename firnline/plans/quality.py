@@ -37,6 +37,11 @@ def audit_country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.code_problems(read_table(spark, data_dir, "locations"), read_table(spark, data_dir, "country_lookup"))
 
 
+def audit_station_coordinates(spark: SparkSession, data_dir: str, *, max_km: float = 1000.0) -> DataFrame:
+    """Find stations whose coordinates are missing, swapped or far from the other stations of their country."""
+    return audits.coordinate_problems(read_table(spark, data_dir, "locations"), max_km)
+
+
 def max_location_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each country's most recently inserted location and whether it is the row of the whole country."""
     return audits.newest_locations(read_table(spark, data_dir, "locations"))

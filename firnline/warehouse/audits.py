@@ -1,4 +1,4 @@
-"""Questions about the stored locations: their codes, their order of insertion and their identity."""
+"""Questions about the stored locations: their codes, coordinates, order of insertion and identity."""
 
 from __future__ import annotations
 
@@ -7,16 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firnline.functions.geography import direction, distance_km
 from firnline.functions.numbers import finite
 from firnline.functions.readings import at_level
 from firnline.measures import COUNTRY, STATION
 from firnline.operators.components import connected_components
+from firnline.operators.quantiles import exact_quantiles
 from firnline.operators.skew import lookup_join
 from firnline.schemas import PLACE
 from firnline.sources.folders import materialize
 from firnline.sources.lookups import country_codes
 
 _LOCATION = ["location_id"]
+_COORDINATES = ["latitude", "longitude"]
+# With fewer stations than this, a wrong one cannot be told from the right ones.
+_FEWEST_FOR_A_CENTRE = 3
 
 
 def newest_locations(locations: DataFrame) -> DataFrame:
@@ -56,6 +61,39 @@ def code_problems(locations: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
+def coordinate_problems(locations: DataFrame, max_km: float) -> DataFrame:
+    """The stations whose coordinates are 'missing', 'swapped', 'out_of_range' or 'far_off'.
+
+    Far is more than `max_km` from the median position of the country's stations, which a few wrong ones do not
+    move. A station counts as swapped if exchanging its latitude and longitude brings it back within reach.
+    """
+    stations = _stations(locations)
+    on_the_globe = F.expr("abs(latitude) <= 90 AND abs(longitude) <= 180")
+    position, exchanged = direction(*_COORDINATES), direction(*reversed(_COORDINATES))
+    components = stations.where(on_the_globe).select("*", F.posexplode(F.array(*position)).alias("axis", "value"))
+    medians = exact_quantiles(components, ["country", "axis"], {"value": 0.5}, row_key=[*_LOCATION, "axis"])
+    centres = (
+        medians.where(F.col("n_values") >= _FEWEST_FOR_A_CENTRE)
+        .groupBy("country")
+        .agg(*(F.max(F.when(F.col("axis") == axis, F.col("value"))).alias(name) for axis, name in enumerate("xyz")))
+    )
+
+    centre = [F.col(name) for name in "xyz"]
+    is_far = F.col("distance_km") > max_km
+    problem = (
+        F.when(F.isnull("latitude") | F.isnull("longitude"), "missing")
+        .when(is_far & (distance_km(exchanged, centre) <= max_km), "swapped")
+        .when(~on_the_globe, "out_of_range")
+        .when(is_far, "far_off")
+    )
+    return (
+        lookup_join(stations, centres, ["country"], "left", row_key=_LOCATION)
+        .withColumn("distance_km", distance_km(position, centre))
+        .select(*_LOCATION, *PLACE, *_COORDINATES, "distance_km", problem.alias("problem"))
+        .where(F.isnotnull("problem"))
+    )
+
+
 def station_identities(locations: DataFrame) -> DataFrame:
     """Group station rows that are joined by chains of equal names or equal coordinates.
 
@@ -63,16 +101,19 @@ def station_identities(locations: DataFrame) -> DataFrame:
     contracted first, and a name is then linked only to the lowest name at its coordinates, so there is at most
     one edge per row however many rows coincide.
     """
-    coordinates = ["latitude", "longitude"]
-    stations = locations.where(at_level(STATION)).withColumns({name: finite(name) for name in coordinates})
-    named = materialize(_with_lowest(stations, PLACE, "location_id", "node").select(*_LOCATION, "node", *coordinates))
-    roots = connected_components(_with_lowest(named, coordinates, "node", "other"))
+    stations = _stations(locations)
+    named = materialize(_with_lowest(stations, PLACE, "location_id", "node").select(*_LOCATION, "node", *_COORDINATES))
+    roots = connected_components(_with_lowest(named, _COORDINATES, "node", "other"))
     linked = lookup_join(named, roots, ["node"], "left", row_key=_LOCATION)
     members = materialize(linked.select("location_id", F.coalesce("root", "node").alias("station_id")))
     sizes = members.groupBy("station_id").agg(F.count("*").alias("n_locations"))
     return lookup_join(members, sizes, ["station_id"], row_key=_LOCATION).select(*members.columns, "n_locations")
 
 
+def _stations(locations: DataFrame) -> DataFrame:
+    return locations.where(at_level(STATION)).withColumns({name: finite(name) for name in _COORDINATES})
+
+
 def _with_lowest(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
     """Add the lowest `column` among the rows with equal keys. A row with a null key keeps its own."""
     lowest = rows.groupBy(*keys).agg(F.min(column).alias(name))

@@ -42,6 +42,7 @@ STATEMENTS = {
     quality.check_foreign_keys: quality_sql.MISSING_PARENTS_SQL,
     quality.check_column_domains: quality_sql.MISFIT_VALUES_SQL,
     quality.audit_country_codes: quality_sql.CODE_PROBLEMS_SQL,
+    quality.audit_station_coordinates: quality_sql.COORDINATE_PROBLEMS_SQL,
     quality.max_location_per_country: quality_sql.NEWEST_LOCATIONS_SQL,
     quality.link_station_identities: quality_sql.STATION_IDENTITIES_SQL,
     publishing.station_datasets: publishing_sql.STATION_DATASETS_SQL,

@@ -11,7 +11,7 @@ from firnline.plans import loading, publishing
 from firnline.sources.database import Database, embedded_database
 from firnline.sources.staging import Staged
 from firnline.sources.tables import MissingTableError, Table, read_output
-from firnline.warehouse import checks, datasets, loader
+from firnline.warehouse import audits, checks, datasets, loader
 from firnline.warehouse.catalogue import Catalogue
 from firnline.warehouse.store import Warehouse, WarehouseTables
 from tests.support.compare import assert_rows
@@ -189,6 +189,23 @@ def test_every_rule_is_counted(spark):
     }
 
 
+def test_coordinates_are_judged_across_the_date_line(spark):
+    positions = {
+        "west": (-17.0, 179.5),
+        "east": (-17.5, -179.5),
+        "south": (-18.0, 179.9),
+        "north": (-16.0, -179.9),
+        "swapped": (179.0, -17.0),
+        "far_off": (17.0, 179.0),
+        "out_of_range": (-17.0, 1795.0),
+        "missing": (math.nan, 179.0),
+    }
+    rows = [(n, *position, name, "Isles", None) for n, (name, position) in enumerate(positions.items())]
+    too_few = [(20, 0.0, 0.0, "one", "Pair", None), (21, 50.0, 50.0, "other", "Pair", None)]
+    found = audits.coordinate_problems(frame(spark, "locations", rows + too_few), max_km=500)
+    assert_rows(found.select("region", "problem"), [(name, name) for name in list(positions)[4:]])
+
+
 def test_corrections_keep_ids_survive_a_stop_and_apply_once(spark, data_dir, output, monkeypatch):
     replace = Table.replace
 
