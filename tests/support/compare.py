@@ -46,12 +46,9 @@ def assert_same_tables(actual, expected):
 
 
 def _sorted(table):
-    """Exact columns decide the order first, so that noise in a float cannot swap two rows."""
-    columns = sorted(table.columns, key=lambda column: pa.types.is_floating(column.type))
-    keys = pa.table(
-        {
-            str(n): column.cast(pa.float32(), safe=False) if pa.types.is_floating(column.type) else column
-            for n, column in enumerate(columns)
-        }
-    )
+    """Sort by the exact columns, then by coarse floats, which noise cannot reorder, and last by the full floats."""
+    floats = [column for column in table.columns if pa.types.is_floating(column.type)]
+    exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
+    coarse = [column.cast(pa.float32(), safe=False) for column in floats]
+    keys = pa.table({str(n): column for n, column in enumerate([*exact, *coarse, *floats])})
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))

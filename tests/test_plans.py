@@ -54,7 +54,9 @@ def test_a_file_is_split_into_lines_once(spark, sample_tables, capsys):
 
 
 @pytest.mark.parametrize("job", [publishing.region_snow_readings, series.box_stats, stations.pearson_matrix])
-def test_nothing_beyond_the_threshold_is_broadcast(spark, awkward_tables, as_on_a_cluster, capsys, job):
+def test_nothing_beyond_the_threshold_is_broadcast(spark, awkward_tables, as_on_a_cluster, capsys, monkeypatch, job):
+    # An extract is written out between its join and its numbering; without that, one plan shows both.
+    monkeypatch.setattr(publishing, "materialize", lambda rows: rows)
     plan = physical_plan(job(spark, awkward_tables), capsys)
     assert "_salt" in plan
     assert not re.search("Broadcast|SinglePartition", plan)
