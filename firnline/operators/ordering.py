@@ -167,14 +167,19 @@ def nulls_last(*columns: str) -> list[Column]:
     return [part for column in columns for part in (F.isnull(column), F.col(column))]
 
 
+def constant(values: list, data_type: str) -> Column:
+    """An array constant that reaches the JVM in one call, however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
 def _boundaries(frame: DataFrame, position: Column, hot: HotKeys, row_key: Sequence[str], step: int) -> list[dict]:
     """Sorted positions at which to cut the hot series.
 
-    They are every `step`-th of some real rows, so a piece between two of them has at least `step` rows.
+    They are every `step`-th of some real, distinct rows, so a piece between two of them has at least `step` rows.
     The rows looked at are `step` per piece, whatever the size of the frame.
     """
     probed = probe(frame.where(hot.matches), row_key, step / hot.piece_rows)
-    in_order = F.sort_array(F.collect_list(position))
+    in_order = F.sort_array(F.collect_set(position))
     chosen = F.filter(in_order, lambda _, index: (index > 0) & (F.pmod(index, F.lit(step)) == 0))
     return json.loads(probed.agg(F.to_json(chosen)).first()[0])
 
@@ -183,7 +188,7 @@ def _with_pieces(frame: DataFrame, position: Column, boundaries: list[dict]) ->
     """Give the pieces of all cut series consecutive numbers from 0, and return how many there are."""
     # One cast to the boundaries' own, nullable type; otherwise Spark would cast anew for every comparison.
     position_type = frame.select(position).schema[0].dataType.simpleString()
-    positions = _constant(boundaries, f"array<{position_type}>")
+    positions = constant(boundaries, f"array<{position_type}>")
     cut = frame.withColumns({"_position": position.cast(position_type), "_passed": F.lit(0)})
     own, passed = F.col("_position"), F.col("_passed")
 
@@ -195,7 +200,7 @@ def _with_pieces(frame: DataFrame, position: Column, boundaries: list[dict]) ->
     # A series has one piece more than it has boundaries, so every earlier cut series shifts the number by one.
     by_series = groupby(boundaries, key=lambda boundary: boundary["series"])
     shifts = [shift for shift, (_, members) in enumerate(by_series) for _ in members]
-    shift_at = _constant(shifts, "array<int>")
+    shift_at = constant(shifts, "array<int>")
     beside_own_boundary = [
         F.when(F.get(positions, index)["series"] == own["series"], passed + F.get(shift_at, index))
         for index in (passed - 1, passed)
@@ -205,12 +210,7 @@ def _with_pieces(frame: DataFrame, position: Column, boundaries: list[dict]) ->
 
 
 def _by_piece(values: list[int]) -> Column:
-    return F.coalesce(F.get(_constant(values, "array<bigint>"), _PIECE), F.lit(0))
-
-
-def _constant(values: list, data_type: str) -> Column:
-    """An array constant that reaches the JVM in one call, however long it is."""
-    return F.from_json(F.lit(json.dumps(values)), data_type)
+    return F.coalesce(F.get(constant(values, "array<bigint>"), _PIECE), F.lit(0))
 
 
 def _named(column: Column | str, number: int) -> Column:

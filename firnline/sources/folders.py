@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ _VERSION_NAME = re.compile(r"v[0-9]{6,}")
 _COMPLETE = "_COMPLETE"
 
 _scratch_to_release: ContextVar[list[Folder] | None] = ContextVar("scratch_to_release", default=None)
+_materialized: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
 class Folder:
@@ -87,16 +89,24 @@ def output_path(spark: SparkSession, output: str | None) -> str:
     return Folder.scratch(spark).path if output is None else str(output).rstrip("/")
 
 
-def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None) -> DataFrame:
     """Compute a frame once into shared scratch space and read it back.
 
     The result survives the loss of executors, its columns can be pruned, and its true size is known to the
     planner, which decides broadcasts by it.
     """
     spark = frame.sparkSession
-    path = Folder.scratch(spark).path
-    frame.write.parquet(path, mode="append", partitionBy=list(partition_by))
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = Folder.scratch(spark)
+    frame.write.parquet(folder.path, mode="append", partitionBy=list(partition_by), compression=compression)
+    written = spark.read.schema(frame.schema).parquet(folder.path)
+    _materialized[written] = folder
+    return written
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the scratch space of frames that `materialize` returned. They cannot be read afterwards."""
+    for frame in frames:
+        _remove_scratch(_materialized.pop(frame))
 
 
 @contextmanager
@@ -109,8 +119,12 @@ def releasing_scratch() -> Iterator[None]:
     finally:
         _scratch_to_release.reset(token)
         for folder in made:
-            folder._files.delete(folder._location, True)
-            folder._files.cancelDeleteOnExit(folder._location)
+            _remove_scratch(folder)
+
+
+def _remove_scratch(folder: Folder) -> None:
+    folder._files.delete(folder._location, True)
+    folder._files.cancelDeleteOnExit(folder._location)
 
 
 def _shared_root(spark: SparkSession) -> str:
