@@ -60,26 +60,42 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_heads(ordered)]
 
 
-def stable_order(keys: np.ndarray) -> np.ndarray:
-    """A stable argsort of non-negative integers. Sorting keys with their position in the low bits is much faster."""
-    position_bits = len(keys).bit_length()
-    if int(keys.max(initial=0)).bit_length() + position_bits > 63:
-        return np.argsort(keys, kind="stable")
-    tagged = keys.astype(np.int64) << position_bits
-    tagged |= np.arange(len(keys))
-    tagged.sort()
-    tagged &= 2**position_bits - 1
-    return tagged
-
-
-def factorize(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ones of some non-negative integers, ascending, and each key's index among them."""
-    order = stable_order(keys)
-    ordered = keys[order]
-    heads = run_heads(ordered)
-    codes = np.empty(len(keys), np.int64)
-    codes[order] = np.cumsum(heads) - 1
-    return ordered[heads], codes
+def lexical_order(*columns: np.ndarray) -> np.ndarray:
+    """The stable order of rows by columns of non-negative integers, the first of which matters most.
+
+    Plain sorting is several times faster than `lexsort`, so as many columns as fit are packed above the row number.
+    """
+    order = np.arange(len(columns[0]))
+    row_bits = len(order).bit_length()
+    pending = [(column, int(column.max(initial=0)).bit_length()) for column in columns]
+    if any(row_bits + bits > 63 for _, bits in pending):
+        return np.lexsort(columns[::-1])
+    while pending:
+        packed, used = np.arange(len(order)), row_bits
+        while pending and used + pending[-1][1] <= 63:
+            column, bits = pending.pop()
+            packed |= column[order].astype(np.int64, copy=False) << used
+            used += bits
+        packed.sort()
+        order = order[packed & (2**row_bits - 1)]
+    return order
+
+
+def factorize(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Group equal rows of non-negative integers. Returns each group's first row, in order, and each row's group."""
+    order = lexical_order(*columns)
+    heads = run_heads(*(column[order] for column in columns))
+    groups = np.empty(len(order), np.int64)
+    groups[order] = np.cumsum(heads) - 1
+    return order[heads], groups
+
+
+def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The index of each wanted value among ascending ones, or -1."""
+    if not len(ordered):
+        return np.full(len(wanted), -1)
+    at = np.minimum(np.searchsorted(ordered, wanted), len(ordered) - 1)
+    return np.where(ordered[at] == wanted, at, -1)
 
 
 def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:

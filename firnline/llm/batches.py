@@ -32,8 +32,8 @@ def map_texts(
 ) -> Column:
     """Apply a kernel from texts to one value per text. Each task makes its kernel once; no text is ever cut."""
 
-    @F.arrow_udf(result_type, F.ArrowUDFType.SCALAR_ITER)
-    def apply_kernel(batches):
+    @F.arrow_udf(result_type)
+    def apply_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = make_kernel()
         for texts in batches:
             for portion in text_portions(texts, portion_bytes):

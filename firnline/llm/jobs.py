@@ -6,18 +6,64 @@ fold, chosen by the CRC-32 of their id, so that their reports show how well the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firnline.llm.frames import read_corpus_table, word_count
-from firnline.llm.mixing import SourceWeights, letter_share, plan_mix
+from firnline.llm.graph_search import search_to_recall
+from firnline.llm.katz import KatzModel
+from firnline.llm.language import LanguageIdentifier
+from firnline.llm.mixing import Mix, letter_share
+from firnline.llm.near_duplicates import group_near_duplicates
+from firnline.llm.nn_descent import NeighbourGraph
 from firnline.llm.pieces import PieceTokenizer
+from firnline.llm.quality import QualityClassifier
 from firnline.llm.sharding import DEFAULT_SHARD_BYTES, assign_shards, write_shards
+from firnline.llm.superminhash import Resemblance
 from firnline.operators.skew import use_all_cores
 from firnline.sources.folders import output_path
 
-# The standard mix: sources weigh 3, 1, 2 in turn and share one and a half times the corpus, in two epochs at most.
-MIX_WEIGHTS, MIX_BUDGET_SHARE, MIX_MOST_EPOCHS = (3, 1, 2), 1.5, 2
+# Sources weigh 3, 1, 2 in turn and share one and a half times the corpus, in two epochs at most.
+STANDARD_MIX = Mix(weights=(3, 1, 2), budget_share=1.5, most_epochs=2)
+
+
+def score_likelihood(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
+    """Score every document with a Katz model of six sevenths of them, beside the score of smoothed word counts."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    model, scores = KatzModel.fit_and_score(documents, ~_in_fold(2, n_folds=7), order)
+    train_tokens = F.lit(model.statistics.n_tokens).cast("long").alias("train_tokens")
+    held_out = (~F.col("learned")).alias("held_out")
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality with a classifier that has seen the labels of two thirds of the documents."""
+    held_out = _in_fold(1, n_folds=3)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    classifier = QualityClassifier.fit(read_corpus_table(spark, data_dir, "documents"), labels)
+    scored = _texts(spark, data_dir).select("doc_id", held_out.alias("held_out"), classifier.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name every document's language with a classifier that has seen the languages of two thirds of the documents."""
+    held_out = _in_fold(1, n_folds=3)
+    identifier = LanguageIdentifier.fit(read_corpus_table(spark, data_dir, "documents").where(~held_out))
+    found = _texts(spark, data_dir).withColumn("found", identifier.identify("text"))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 3, threshold: float = 0.85) -> DataFrame:
+    """Give every document the smallest id of its group of near duplicates."""
+    return group_near_duplicates(read_corpus_table(spark, data_dir, "documents"), Resemblance(shingle_words, threshold))
+
+
+def find_nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20) -> DataFrame:
+    """Index all embeddings and search them for those whose id is a multiple of `query_every`; add the measured recall."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % query_every == 0)
+    result = search_to_recall(NeighbourGraph.build(embeddings), queries, k)
+    return result.neighbours.withColumn("measured_recall", F.lit(result.recall))
 
 
 def tokenize_documents(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
@@ -40,27 +86,19 @@ def shard_documents(
     return written.select("doc_id", "n_bytes", "key_hash", "local_depth", "shard")
 
 
-def mix_documents(
-    spark: SparkSession,
-    data_dir: str,
-    weights: SourceWeights = MIX_WEIGHTS,
-    budget_share: float = MIX_BUDGET_SHARE,
-    most_epochs: int = MIX_MOST_EPOCHS,
-) -> DataFrame:
+def mix_documents(spark: SparkSession, data_dir: str, mix: Mix = STANDARD_MIX) -> DataFrame:
     """Report how many words a mix of the sources takes from each document. Plainer text is likelier to be drawn."""
     measured = read_corpus_table(spark, data_dir, "documents").select(
         "doc_id", "source", word_count("text").alias("size"), letter_share("text").alias("quality")
     )
-    planned = plan_mix(
-        measured,
-        weights,
-        budget_share=budget_share,
-        most_epochs=most_epochs,
-        size=F.col("size"),
-        quality=F.col("quality"),
-    )
+    planned = mix.plan(measured, F.col("size"), F.col("quality"))
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def _in_fold(fold: int, n_folds: int) -> Column:
+    """A document without an id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_corpus_table(spark, data_dir, "documents")).select("doc_id", "text")

@@ -12,6 +12,7 @@ than sqrt(n) of a source's n documents. Prefix sums run within bands and over th
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,63 +34,69 @@ def letter_share(text: Column | str) -> Column:
     return 1 - F.regexp_count(whole, F.lit(r"[^\p{L}\p{M}\s]")) / (F.length(whole) + 1)
 
 
-def plan_mix(
-    documents: DataFrame,
-    weights: SourceWeights,
-    *,
-    budget_share: float = 1.0,
-    most_epochs: int = 4,
-    size: Column | None = None,
-    quality: Column | None = None,
-    seed: int = 0,
-) -> DataFrame:
-    """Decide how often the mix takes each of `documents` (`doc_id`, `source`, and `text` unless `size` is given).
+@dataclass(frozen=True)
+class Mix:
+    """The sources share `budget_share` times the total size by `weights`.
 
-    The sources share `budget_share` times the total size by `weights`: a mapping by source, in which absent sources
-    weigh nothing, or a pattern that is repeated over the sources in code-point order. No target exceeds `most_epochs`
-    times its source's size; the excess is shared again by weight, and what no source can take is left unspent.
+    These are a mapping by source, in which absent sources weigh nothing, or a pattern that is repeated over the sources
+    in code-point order. No target exceeds `most_epochs` times its source's size; the excess is shared again by weight,
+    and what no source can take is left unspent. Documents are taken whole, so a source misses its target by at most
+    half a document. The result depends on the rows and the seed, not on their layout.
 
-    `size` defaults to the number of words, and `quality` to equal weights. Documents are taken whole, so a source
-    misses its target by at most half a document. The result depends on the rows and the seed, not on their layout.
-
-    Every row is returned, with `size`, `source_size`, `target`, `copies` and `taken` (copies times size) added or
-    replaced. Null is a source, the last one. A null text or a null or negative size counts 0. A null, NaN or
+    Documents have a `doc_id`, a `source`, and a `text` unless a `size` replaces its number of words. `quality` defaults
+    to equal weights. Null is a source, the last one. A null text or a null or negative size counts 0. A null, NaN or
     non-positive quality is the least possible one. Rows with the same or a null id draw the same number, and are still
     taken one by one. An empty frame gives an empty result.
     """
-    if budget_share < 0 or most_epochs < 1:
-        raise ValueError("The budget must not be negative, and at least one epoch must be allowed.")
-    quality = F.lit(1.0) if quality is None else F.nanvl(quality.cast("double"), F.lit(0.0))
-    keyed = carrying(
-        documents,
-        source=F.col("source"),
-        size=F.greatest((word_count("text") if size is None else size).cast("long"), F.lit(0)),
-        key=-F.log(uniform(F.lit(seed), "doc_id"))
-        / F.least(F.greatest(quality, F.lit(_LEAST_QUALITY)), F.lit(_MOST_QUALITY)),
-        content=F.xxhash64("text") if size is None else F.lit(0),
-        row=F.monotonically_increasing_id(),
-    )
-    rows = materialize(keyed, compression="zstd")
-    sources = _with_targets(_weighted_sources(rows, weights), budget_share, most_epochs)
-    drawn = _with_size_before(lookup_join(rows, sources, ["source"], row_key=["row"], nulls_match=True))
-
-    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    remainder = F.col("target") - epochs * F.col("source_size")
-    in_last_epoch = F.col("size_before") + F.col("size") / 2 < remainder
-    planned = drawn.withColumn("copies", epochs + in_last_epoch.cast("long"))
-    planned = planned.withColumn("taken", F.col("copies") * F.col("size"))
-    return restored(planned, documents, "size", "source_size", "target", "copies", "taken")
-
-
-def apply_mix(planned: DataFrame) -> DataFrame:
-    """The mixed corpus: each row of a plan `copies` times, with `epoch` counting from 0."""
-    return planned.where("copies > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+
+    weights: SourceWeights
+    budget_share: float = 1.0
+    most_epochs: int = 4
+    seed: int = 0
+
+    def __post_init__(self) -> None:
+        if self.budget_share < 0 or self.most_epochs < 1:
+            raise ValueError("The budget must not be negative, and at least one epoch must be allowed.")
+        if not self.weights or not all(0 <= weight < float("inf") for weight in _values(self.weights)):
+            raise ValueError("Source weights must be given, finite and not negative.")
+
+    def plan(self, documents: DataFrame, size: Column | None = None, quality: Column | None = None) -> DataFrame:
+        """Every row, with `size`, `source_size`, `target`, `copies` and `taken` (copies times size) added or replaced."""
+        planned = self._with_copies(documents, size, quality).withColumn("taken", F.col("copies") * F.col("size"))
+        return restored(planned, documents, "size", "source_size", "target", "copies", "taken")
+
+    def apply(self, documents: DataFrame, size: Column | None = None, quality: Column | None = None) -> DataFrame:
+        """The mixed corpus: every row, with just its own columns, as often as it is taken."""
+        taken = self._with_copies(documents, size, quality).where("copies > 0")
+        return restored(taken.withColumn("epoch", F.explode(F.sequence(F.lit(1), "copies"))), documents)
+
+    def _with_copies(self, documents: DataFrame, size: Column | None, quality: Column | None) -> DataFrame:
+        quality = F.lit(1.0) if quality is None else F.nanvl(quality.cast("double"), F.lit(0.0))
+        weight = F.least(F.greatest(quality, F.lit(_LEAST_QUALITY)), F.lit(_MOST_QUALITY))
+        keyed = carrying(
+            documents,
+            source=F.col("source"),
+            size=F.greatest((word_count("text") if size is None else size).cast("long"), F.lit(0)),
+            key=-F.log(uniform(F.lit(self.seed), "doc_id")) / weight,
+            content=F.xxhash64("text") if size is None else F.lit(0),
+            row=F.monotonically_increasing_id(),
+        )
+        rows = materialize(keyed, compression="zstd")
+        sources = _with_targets(_weighted_sources(rows, self.weights), self.budget_share, self.most_epochs)
+        drawn = _with_size_before(lookup_join(rows, sources, ["source"], row_key=["row"], nulls_match=True))
+
+        epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
+        remainder = F.col("target") - epochs * F.col("source_size")
+        in_last_epoch = F.col("size_before") + F.col("size") / 2 < remainder
+        return drawn.withColumn("copies", epochs + in_last_epoch.cast("long"))
+
+
+def _values(weights: SourceWeights) -> list[float]:
+    return [float(weight) for weight in (weights.values() if isinstance(weights, Mapping) else weights)]
 
 
 def _weighted_sources(rows: DataFrame, weights: SourceWeights) -> DataFrame:
-    values = [float(weight) for weight in (weights.values() if isinstance(weights, Mapping) else weights)]
-    if not values or not all(0 <= weight < float("inf") for weight in values):
-        raise ValueError("Source weights must be given, finite and not negative.")
+    values = _values(weights)
     sizes = materialize(rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows")))
     sources = number_rows(sizes, "source_no", nulls_last("source"), row_key=["source"])
     if isinstance(weights, Mapping):

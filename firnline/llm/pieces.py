@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -69,8 +70,8 @@ class PieceTokenizer:
     def decode(self, ids: Column | str) -> Column:
         """The text that the ids spell. Control ids spell nothing; null and out-of-range ids are the unknown piece."""
 
-        @F.arrow_udf("string", F.ArrowUDFType.SCALAR_ITER)
-        def decode_pieces(batches):
+        @F.arrow_udf("string")
+        def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             yield from map(_Codec(self.model, self.check_every).decode, batches)
 
         return decode_pieces(ids)
