@@ -13,7 +13,9 @@ from firnline.schemas import PLACE
 from firnline.sources.folders import materialize
 
 _SEED = 1
-_MOST_ITERATIONS = 300
+_FIRST_ITERATIONS = 300
+# Clustering has converged when this share of the stations lies nearest to the mean of its own cluster.
+_SETTLED_SHARE = 0.99
 
 
 def climate_clusters(station_years: DataFrame, n_clusters: int) -> DataFrame:
@@ -26,9 +28,19 @@ def climate_clusters(station_years: DataFrame, n_clusters: int) -> DataFrame:
     if n_clusters < 2 or points.where(F.exists("scores", lambda score: score != 0)).isEmpty():
         return points.withColumn("cluster", F.lit(0)).drop("scores")
     vectors = points.select(array_to_vector(F.col("scores")).alias("features"))
-    model = KMeans(k=n_clusters, maxIter=_MOST_ITERATIONS, seed=_SEED).fit(vectors)
-    centres = _fill_unused(points, [centre.tolist() for centre in model.clusterCenters()], n_clusters)
-    return _assign(points, centres).drop("scores", "distance")
+    model = KMeans(k=n_clusters, maxIter=_FIRST_ITERATIONS, seed=_SEED).fit(vectors)
+    return _converge(points, [centre.tolist() for centre in model.clusterCenters()], n_clusters).drop("scores")
+
+
+def _converge(points: DataFrame, centres: list[list[float]], n_clusters: int) -> DataFrame:
+    """Go on with Lloyd's steps, each of which lowers the total distance, until the clusters have settled."""
+    mean = F.array(*(F.avg(F.get("scores", axis)) for axis in range(len(STATION_TYPES))))
+    while True:
+        assigned = _assign(points, _fill_unused(points, centres, n_clusters)).drop("distance")
+        centres = [centre for _, centre in sorted(assigned.groupBy("cluster").agg(mean).collect())]
+        again = _assign(assigned.withColumnRenamed("cluster", "before"), centres)
+        if again.selectExpr("avg(int(cluster = before))").first()[0] >= _SETTLED_SHARE:
+            return assigned
 
 
 def _fill_unused(points: DataFrame, centres: list[list[float]], n_clusters: int) -> list[list[float]]:

@@ -1,10 +1,11 @@
 """Project each station's yearly new snow into coming decades.
 
-Two lines are fitted per station: its recent temperatures on time, and the square root of all its snow on
-temperature. The root evens out the spread between rich and poor winters and keeps projections at or above zero.
-Both slopes are drawn towards the mean of all stations by as much as their own noise warrants (empirical Bayes), so
-a short record borrows from the others. The interval covers the doubt about both lines as well as the weather of a
-single year. The projection extends recent warming in a straight line; it is not an emissions scenario.
+Two lines are fitted per station: all its temperatures on time, with recent years weighing most, and the square root
+of its snow on temperature. The root evens out the spread between rich and poor winters and keeps projections at or
+above zero. Slopes and noise are drawn towards those of all stations by as much as a station's own record is weak
+(empirical Bayes), so a single year of snow is enough for an outlook, with a wide interval. The interval covers the
+doubt about both lines as well as the weather of a single year. The projection extends recent warming in a straight
+line; it is not an emissions scenario.
 """
 
 from __future__ import annotations
@@ -16,32 +17,39 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firnline.functions.numbers import TOLERANCE
-from firnline.functions.statistics import normal_probability, slope
+from firnline.functions.statistics import normal_probability, varies
 from firnline.schemas import PLACE
 from firnline.sources.folders import materialize
 
-FEWEST_YEARS = 10
-# Warming has sped up, so its pace is taken from a station's latest years only.
-WARMING_YEARS = 40
+# Warming has sped up, so a year counts half as much towards its pace as the year this much later.
+WARMING_HALF_LIFE_YEARS = 10
 INTERVAL_COVERAGE = 0.8
 # Resorts commonly count as snow-reliable with enough snow in seven winters out of ten.
 RELIABLE_CHANCE = 0.7
 MARGINAL_CHANCE = 0.3
+# With fewer years of both snow and temperature, an outlook is labelled as resting mainly on other stations.
+SHORT_RECORD_YEARS = 10
 
 # Values this many interquartile ranges outside the box are taken for slips, such as a misplaced decimal point.
 _SLIP_DISTANCE = 4
+# In a station's noise, the noise of all stations counts as much as this many of its own years.
+_POOLED_NOISE_YEARS = 3
+_LINES = ("warming", "response")
 
 
 def project_snow(station_years: DataFrame, decades: Sequence[int], skiable_snow_cm: float) -> DataFrame:
-    """One row per station and decade, for a year in the middle of that decade.
+    """One row per decade for every station that has any snow value, for a year in the middle of that decade.
 
     `projected_snow` is the median year and `snow_low` to `snow_high` holds eight years out of ten.
-    `skiable_chance` is the chance of at least `skiable_snow_cm`, and `outlook` puts it in a word. A station needs
-    `FEWEST_YEARS` years with both snow and temperature.
+    `skiable_chance` is the chance of at least `skiable_snow_cm`, and `outlook` puts it in a word. `n_years` counts
+    the snow values and `n_slips` the snow and temperature values that were too far out to be believed. `basis` is
+    'own_record', 'short_record', or 'no_thermometer', where the warming is that of all stations and
+    `projected_temperature` is null.
     """
-    fits = materialize(_fit_stations(_without_slips(station_years.dropna(subset=["new_snow", "temperature"]))))
+    fits = materialize(_fit_stations(_without_slips(station_years)))
     projected = (
-        _borrow_strength(fits, ["warming", "response"])
+        _borrow_strength(fits)
+        .transform(_anchor_unpaired)
         .withColumn("decade", F.explode(F.lit(list(decades))))
         .withColumn("temperature", _along(F.col("warming"), F.col("decade") + 4.5, F.lit(0.0)))
         .withColumn("root", _along(F.col("response"), F.col("temperature.mean"), F.col("temperature.variance")))
@@ -49,19 +57,22 @@ def project_snow(station_years: DataFrame, decades: Sequence[int], skiable_snow_
 
     centre, spread = F.col("root.mean"), F.greatest(F.sqrt("root.variance"), F.lit(TOLERANCE))
     margin = spread * NormalDist().inv_cdf((1 + INTERVAL_COVERAGE) / 2)
-    chance = F.col("skiable_chance")
+    chance = normal_probability((centre - skiable_snow_cm**0.5) / spread)
     verdict = F.when(chance >= RELIABLE_CHANCE, "reliable").when(chance >= MARGINAL_CHANCE, "marginal")
     return projected.select(
         *PLACE,
         "decade",
         "n_years",
+        "n_slips",
+        "basis",
         (F.col("warming.slope") * 10).alias("warming_per_decade"),
-        F.col("temperature.mean").alias("projected_temperature"),
+        F.when(F.col("basis") != "no_thermometer", F.col("temperature.mean")).alias("projected_temperature"),
         _snow(centre).alias("projected_snow"),
         _snow(centre - margin).alias("snow_low"),
         _snow(centre + margin).alias("snow_high"),
-        normal_probability((centre - skiable_snow_cm**0.5) / spread).alias("skiable_chance"),
-    ).withColumn("outlook", verdict.otherwise("unlikely"))
+        chance.alias("skiable_chance"),
+        verdict.otherwise("unlikely").alias("outlook"),
+    )
 
 
 def _snow(root: Column) -> Column:
@@ -69,65 +80,119 @@ def _snow(root: Column) -> Column:
 
 
 def _without_slips(years: DataFrame) -> DataFrame:
-    """A station has one row per year, so its quartiles fit into a plain window."""
+    """Blank and count implausible values. A station has one row per year, so its quartiles fit into a plain window."""
 
-    def plausible(measure: str) -> Column:
+    def is_slip(measure: str) -> Column:
         box = F.percentile(measure, [0.25, 0.75]).over(Window.partitionBy(*PLACE))
         reach = (box[1] - box[0]) * _SLIP_DISTANCE
-        return F.col(measure).between(box[0] - reach, box[1] + reach) | (reach == 0)
-
-    return years.withColumn("plausible", plausible("new_snow") & plausible("temperature")).where("plausible")
+        return ~F.col(measure).between(box[0] - reach, box[1] + reach) & (reach > 0)
+
+    flagged = years.withColumns({"snow_slip": is_slip("new_snow"), "temperature_slip": is_slip("temperature")})
+    has_snow = F.isnotnull("new_snow") & ~F.col("snow_slip")
+    return flagged.withColumns(
+        {
+            "root": F.when(has_snow, F.sqrt(F.greatest("new_snow", F.lit(0.0)))),
+            "temperature": F.when(~F.col("temperature_slip"), F.col("temperature")),
+        }
+    )
 
 
 def _fit_stations(years: DataFrame) -> DataFrame:
-    is_recent = F.row_number().over(Window.partitionBy(*PLACE).orderBy(F.desc("year"))) <= WARMING_YEARS
-    prepared = years.withColumns({"is_recent": is_recent, "root": F.sqrt(F.greatest("new_snow", F.lit(0.0)))})
-    recent_year, recent_temperature = (F.when(F.col("is_recent"), F.col(name)) for name in ("year", "temperature"))
-    fits = prepared.groupBy(*PLACE).agg(
-        F.count("*").alias("n_years"),
-        _line(recent_year, recent_temperature).alias("warming"),
-        _line(F.col("temperature"), F.col("root")).alias("response"),
+    year, temperature, root = F.col("year"), F.col("temperature"), F.col("root")
+    age = F.max(F.when(temperature.isNotNull(), year)).over(Window.partitionBy(*PLACE)) - year
+    basis = (
+        F.when(F.count(temperature) == 0, "no_thermometer")
+        .when(F.count(temperature + root) < SHORT_RECORD_YEARS, "short_record")
+        .otherwise("own_record")
     )
-    return fits.where(F.col("n_years") >= FEWEST_YEARS)
+    weighted = years.withColumn("recency", F.pow(0.5, age / WARMING_HALF_LIFE_YEARS))
+    fits = weighted.groupBy(*PLACE).agg(
+        F.count("new_snow").alias("n_years"),
+        (F.count_if("snow_slip") + F.count_if("temperature_slip")).alias("n_slips"),
+        basis.alias("basis"),
+        _line(year, temperature, F.col("recency")).alias("warming"),
+        _line(temperature, root, F.lit(1.0)).alias("response"),
+        F.avg(root).alias("mean_root"),
+        F.count(root).alias("n_roots"),
+        F.count(temperature + root).alias("n_paired"),
+        F.avg(F.when(root.isNotNull() & temperature.isNull(), year)).alias("unpaired_year"),
+    )
+    return fits.where("n_roots > 0")
 
 
-def _line(x: Column, y: Column) -> Column:
-    """Aggregate: a line through (`x`, `y`) with its `slope`, that slope's variance as `doubt`, and `noise`.
+def _line(x: Column, y: Column, weight: Column) -> Column:
+    """Aggregate: the weighted least-squares line through (`x`, `y`) with its `slope`, which is null if `x` is constant.
 
-    The noise is the variance of a new point around the line's centre.
+    `residue` over `freedom` estimates the variance of a point. The variances of `y` and of the slope are that times
+    `y_share` and `slope_share`.
     """
-    n_points, gradient = F.count(x), slope(y, x)
-    unexplained = F.greatest(F.var_pop(y) - F.coalesce(gradient * F.covar_pop(x, y), F.lit(0.0)), F.lit(0.0))
-    per_point = F.try_divide(unexplained, n_points - 2)
+    weight = F.when((x + y).isNotNull(), weight)
+    total, total_squared = F.sum(weight), F.sum(weight * weight)
+    mean_x, mean_y = F.sum(weight * x) / total, F.sum(weight * y) / total
+    spread_x = F.when(varies(F.when(y.isNotNull(), x)), F.sum(weight * x * x) - total * mean_x**2)
+    together = F.sum(weight * x * y) - total * mean_x * mean_y
+    gradient = F.when(spread_x > 0, together / spread_x)
+    squared_spread = F.sum((weight * x) ** 2) - 2 * mean_x * F.sum(weight * weight * x) + total_squared * mean_x**2
+    leverage = F.when(spread_x > 0, F.abs(squared_spread) / spread_x)
+    residue = F.sum(weight * y * y) - total * mean_y**2 - F.coalesce(gradient * together, F.lit(0.0))
     return F.struct(
-        F.avg(x).alias("x"),
-        F.avg(y).alias("y"),
+        mean_x.alias("x"),
+        mean_y.alias("y"),
         gradient.alias("slope"),
-        F.when(gradient.isNotNull(), per_point / F.var_pop(x)).alias("doubt"),
-        (per_point * (n_points + 1)).alias("noise"),
+        F.greatest(residue, F.lit(0.0)).alias("residue"),
+        F.greatest(total - total_squared / total - F.coalesce(leverage, F.lit(0.0)), F.lit(0.0)).alias("freedom"),
+        (total_squared / total**2).alias("y_share"),
+        F.try_divide(leverage, spread_x).alias("slope_share"),
     )
 
 
-def _along(line: Column, x: Column, x_variance: Column) -> Column:
-    """The `mean` and `variance` of a new point on a line, at a position that may be uncertain itself."""
-    distance = x - line["x"]
-    variance = line["noise"] + line["doubt"] * (distance**2 + x_variance) + line["slope"] ** 2 * x_variance
-    return F.struct((line["y"] + line["slope"] * distance).alias("mean"), variance.alias("variance"))
+def _borrow_strength(fits: DataFrame) -> DataFrame:
+    """Give each line its posterior `noise`, `slope` and, as `doubt`, that slope's variance.
 
+    How much slopes truly differ between stations is estimated after DerSimonian and Laird (1986).
+    """
 
-def _borrow_strength(fits: DataFrame, lines: Sequence[str]) -> DataFrame:
-    """Replace each line's slope and doubt by their posterior, given how much stations truly differ."""
-    priors = (
-        f"""struct(
-            coalesce(avg({line}.slope), 0),
-            coalesce(avg({line}.doubt) / count({line}.doubt), 0),
-            greatest(var_pop({line}.slope) - avg({line}.doubt), 0)
-        )"""
-        for line in lines
-    )
-    for name, (common, common_doubt, between) in zip(lines, fits.selectExpr(*priors).first()):
+    def of_all_stations(frame: DataFrame, *aggregates: str) -> list:
+        per_line = (f"struct({', '.join(aggregates)})".replace("line.", f"{line}.") for line in _LINES)
+        return [[value or 0.0 for value in values] for values in frame.selectExpr(*per_line).first()]
+
+    for name, (pooled,) in zip(_LINES, of_all_stations(fits, "try_divide(sum(line.residue), sum(line.freedom))")):
         line = F.col(name)
-        trust = F.coalesce(F.try_divide(F.lit(between), line["doubt"] + between), F.lit(0.0))
+        noise = (line["residue"] + _POOLED_NOISE_YEARS * pooled) / (line["freedom"] + _POOLED_NOISE_YEARS)
+        precision = 1 / (noise * line["slope_share"] + TOLERANCE**2)
+        fits = fits.withColumn(name, line.withField("noise", noise).withField("precision", precision))
+
+    sums = ("line.precision", "pow(line.precision, 2)", "line.precision * line.slope", "line.precision * pow(line.slope, 2)")
+    moments = of_all_stations(fits, "count(line.slope)", *(f"sum({term})" for term in sums))
+    for name, (n_slopes, total, total_squared, first, second) in zip(_LINES, moments):
+        common, common_doubt = (first / total, 1 / total) if n_slopes else (0.0, 0.0)
+        scale = total - total_squared / total if n_slopes > 1 else 0.0
+        between = max((second - first * common - (n_slopes - 1)) / scale, 0.0) if scale > 0 else 0.0
+        line = F.col(name)
+        trust = F.coalesce(1 - 1 / (1 + between * line["precision"]), F.lit(0.0))
         drawn = line.withField("slope", F.coalesce(trust * (line["slope"] - common), F.lit(0.0)) + common)
         fits = fits.withColumn(name, drawn.withField("doubt", (1 - trust) * between + (1 - trust) ** 2 * common_doubt))
     return fits
+
+
+def _anchor_unpaired(fits: DataFrame) -> DataFrame:
+    """Centre the response on all snow years, reading the temperatures that they lack off the warming line.
+
+    Without a thermometer, temperatures are counted from those of the snow years.
+    """
+    warming, response, n_roots = F.col("warming"), F.col("response"), F.col("n_roots")
+    for field, stand_in in {"x": F.col("unpaired_year"), "y": F.lit(0.0), "y_share": 1 / n_roots}.items():
+        warming = warming.withField(field, F.coalesce(F.col("warming")[field], stand_in))
+    unpaired = F.col("warming.y") + F.col("warming.slope") * (F.col("unpaired_year") - F.col("warming.x"))
+    sums = (F.col("n_paired") * response["x"], (n_roots - F.col("n_paired")) * unpaired)
+    centre = sum(F.coalesce(part, F.lit(0.0)) for part in sums) / n_roots
+    centred = response.withField("x", centre).withField("y", F.col("mean_root")).withField("y_share", 1 / n_roots)
+    return fits.withColumn("warming", warming).withColumn("response", centred)
+
+
+def _along(line: Column, x: Column, x_variance: Column) -> Column:
+    """The `mean` and `variance` of a new point on a line, at a position that may be uncertain itself."""
+    distance = x - line["x"]
+    around_centre = line["noise"] * (1 + line["y_share"])
+    variance = around_centre + line["doubt"] * (distance**2 + x_variance) + line["slope"] ** 2 * x_variance
+    return F.struct((line["y"] + line["slope"] * distance).alias("mean"), variance.alias("variance"))

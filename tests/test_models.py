@@ -11,7 +11,7 @@ from firnline.measures import STATION_TYPES
 from firnline.models.blending import blend_stations
 from firnline.models.clusters import climate_clusters
 from firnline.models.forecasts import SNOW_INPUTS, backtest_snowfall
-from firnline.models.outlook import INTERVAL_COVERAGE, project_snow
+from firnline.models.outlook import INTERVAL_COVERAGE, WARMING_HALF_LIFE_YEARS, project_snow
 from firnline.models.regression import LinearModel
 from firnline.plans import countries, stations
 from firnline.plans.common_sql import PLACED
@@ -112,6 +112,13 @@ def test_anomaly_forecast_is_the_least_squares_fit(spark, any_tables):
     assert_rows(countries.anomaly_forecast(spark, any_tables), expected)
 
 
+def share_nearest_to_own_mean(found):
+    measures = found[list(STATION_TYPES)]
+    scores = ((measures - measures.mean()) / measures.std(ddof=0)).fillna(0)
+    distances = np.linalg.norm(scores.to_numpy()[:, None] - scores.groupby(found.cluster).mean().to_numpy(), axis=2)
+    return (distances.argmin(axis=1) == found.cluster).mean()
+
+
 def test_stations_lie_nearest_to_their_own_cluster(spark, any_tables):
     measures = list(STATION_TYPES)
     profiles = station_years(any_tables).groupby(["country", "region"])[measures].mean().dropna().reset_index()
@@ -119,10 +126,7 @@ def test_stations_lie_nearest_to_their_own_cluster(spark, any_tables):
     assert_rows(clustered.drop("cluster"), profiles.itertuples(index=False))
     found = clustered.toPandas()
     assert set(found.cluster) == set(range(min(4, len(found))))
-    if len(found):
-        scores = ((found[measures] - found[measures].mean()) / found[measures].std(ddof=0)).fillna(0)
-        distances = np.linalg.norm(scores.to_numpy()[:, None] - scores.groupby(found.cluster).mean().to_numpy(), axis=2)
-        assert (distances.argmin(axis=1) == found.cluster).mean() >= 0.98
+    assert found.empty or share_nearest_to_own_mean(found) >= 0.98
 
 
 @pytest.mark.parametrize("kinds", [[5.0], [5.0, 9.0], [1.0, 1.001, 50.0, 1e6], [1.0, 2.0, 3.0, 4.0, 1e9]])
@@ -134,6 +138,13 @@ def test_equal_profiles_share_a_cluster_and_all_clusters_are_used(spark, kinds):
     assert {pair.cluster for pair in pairs} == set(range(min(4, len(kinds))))
 
 
+def test_clustering_goes_on_until_it_has_converged(spark, monkeypatch):
+    monkeypatch.setattr("firnline.models.clusters._FIRST_ITERATIONS", 0)
+    profiles = np.random.default_rng(5).normal(size=(60, 4)).tolist()
+    found = climate_clusters(frame(spark, PANEL, [("A", f"S{n}", 2000, *p) for n, p in enumerate(profiles)]), 4).toPandas()
+    assert share_nearest_to_own_mean(found) >= 0.98
+
+
 @pytest.fixture(scope="module")
 def warming_world():
     """Stations that warm by about 0.3 degrees per decade and lose snow as they do, up to 2049."""
@@ -172,20 +183,51 @@ def test_outlook_ignores_slips_and_copes_with_odd_stations(spark, warming_world)
     ]
     snowless = [("A", "snowless", year, 0.0, None, None, 12.0 + year % 3) for year in range(1990, 2020)]
     stuck = [("A", "stuck", year, 200.0 + year % 7, None, None, 0.0) for year in range(1990, 2020)]
-    brief = [("A", "brief", 2019, 50.0, None, None, 3.0)]
-    panel = frame(spark, PANEL, history + slipped + snowless + stuck + brief)
+    panel = frame(spark, PANEL, history + slipped + snowless + stuck)
     outlook = {row.region: row for row in project_snow(panel, [2050], 100.0).collect()}
 
     assert outlook["slip"].projected_snow == pytest.approx(outlook["S0"].projected_snow, rel=0.05)
+    assert (outlook["slip"].n_slips, outlook["S0"].n_slips) == (1, 0)
     assert (outlook["snowless"].projected_snow, outlook["snowless"].outlook) == (0, "unlikely")
     assert outlook["stuck"].outlook == "reliable"
-    assert "brief" not in outlook
 
 
-def test_outlook_rows_are_complete_and_ordered(spark, any_tables):
+def test_weak_records_borrow_from_the_others_and_stay_calibrated(spark, warming_world):
+    world = frame(spark, PANEL, warming_world)
+    past = world.where("year < 2020")
+    brief = past.where("year = 2019").withColumn("country", F.lit("brief"))
+    unmeasured = past.withColumns({"country": F.lit("unmeasured"), "temperature": F.lit(None)})
+    outlook = project_snow(past.union(brief).union(unmeasured), [2040], 100.0)
+    judged = outlook.join(world.where("year >= 2040").drop("country"), "region").toPandas()
+
+    assert judged.groupby(["country", "basis"]).region.nunique().to_dict() == {
+        ("A", "own_record"): 120,
+        ("brief", "short_record"): 120,
+        ("unmeasured", "no_thermometer"): 120,
+    }
+    coverage = judged.new_snow.between(judged.snow_low, judged.snow_high).groupby(judged.country).mean()
+    assert list(coverage) == pytest.approx([INTERVAL_COVERAGE] * 3, abs=0.07)
+    widths = (judged.snow_high - judged.snow_low).groupby(judged.country).mean()
+    assert widths["brief"] > 1.15 * widths["A"]
+
+
+def test_old_years_and_years_without_snow_feed_the_warming(spark):
+    def warming(*temperatures):
+        rows = [("A", "S", year, 100.0 if year == 2019 else None, None, None, value) for year, value in temperatures]
+        return project_snow(frame(spark, PANEL, rows), [2030], 100.0).first().warming_per_decade
+
+    years = np.arange(1940, 2020)
+    values = np.where(years < 1970, 4.0, 5.0)
+    expected = np.polyfit(years, values, 1, w=np.sqrt(0.5 ** ((2019 - years) / WARMING_HALF_LIFE_YEARS)))[0] * 10
+    assert warming(*zip(years.tolist(), values.tolist())) == pytest.approx(expected) and expected > 0.05
+
+
+def test_every_snow_station_has_complete_and_ordered_rows(spark, any_tables):
     rows = stations.snow_outlook(spark, any_tables).collect()
-    assert len({row[:3] for row in rows}) == len(rows)
+    with_snow = station_years(any_tables).dropna(subset="new_snow")
+    assert len({row[:3] for row in rows}) == len(rows) == 4 * len(set(zip(with_snow.country, with_snow.region)))
     for row in rows:
-        assert None not in row
+        missing = {name for name, value in row.asDict().items() if value is None}
+        assert missing == ({"projected_temperature"} if row.basis == "no_thermometer" else set())
         assert 0 <= row.snow_low <= row.projected_snow <= row.snow_high < float("inf")
         assert 0 <= row.skiable_chance <= 1
