@@ -24,7 +24,7 @@ _DOMINANT_SHARE = 0.2
 _SMALLEST_PIECE = 0.05
 # Rows that the size estimate sees of a key at the limit; 400 give a standard error of 5 percent.
 _PROBES_AT_LIMIT = 400
-_MOST_PIECES = 20_000
+_MOST_HOT_KEYS = 20_000
 # Salts are hashed to partitions and collide there. Many small ones even that out at the cost of a lookup row each.
 _SALTS_PER_PIECE = 4
 # A scan gives every core work once it has about this many bytes per core.
@@ -72,13 +72,13 @@ def probe(frame: DataFrame, row_key: Sequence[str], share: float) -> DataFrame:
 def find_hot_keys(frame: DataFrame, keys: Sequence[str], row_key: Sequence[str]) -> HotKeys | None:
     """The keys that should be split, or None if there are none. Without `keys` the frame is one group.
 
-    At most two keys per shuffle partition are reported. Any other key is no larger than the pieces that those
-    are split into, so splitting it would gain nothing.
+    At most two keys per shuffle partition are reported. Any other key holds under half of an average partition, so
+    splitting it would gain nothing. Pieces are never planned larger than `rows_per_task`, however many that takes.
     """
     spark = frame.sparkSession
     limit = rows_per_task(spark)
     smallest_piece = math.ceil(limit * _SMALLEST_PIECE)
-    n_pieces = min(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), _MOST_PIECES)
+    n_keys = min(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), _MOST_HOT_KEYS)
     share = min(1.0, _PROBES_AT_LIMIT / limit)
 
     fingerprint = F.xxhash64(F.lit(0), *keys)
@@ -89,7 +89,7 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str], row_key: Sequence[str])
         .rollup("fingerprint")
         .agg((F.count("*") / share).alias("n_rows"), F.first("leading_key").alias("leading_key"))
         .orderBy(F.desc("n_rows"), "fingerprint")
-        .take(n_pieces + 1)
+        .take(n_keys + 1)
     )
     if not sizes:
         return None
@@ -105,7 +105,7 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str], row_key: Sequence[str])
         matches=(leading_key.isin(leading_values) | leading_key.isNull())
         & fingerprint.isin([size.fingerprint for size in hot]),
         largest_rows=math.ceil(hot[0].n_rows),
-        piece_rows=max(smallest_piece, math.ceil(sum(size.n_rows for size in hot) / n_pieces)),
+        piece_rows=min(limit, max(smallest_piece, math.ceil(sum(size.n_rows for size in hot) / n_keys))),
     )
 
 
@@ -131,14 +131,17 @@ def lookup_join(
         lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return join(facts, F.broadcast(lookup), on, how)
-    hot = find_hot_keys(facts, on, row_key)
+    # Hot keys are known by their hash, which depends on the type, so both sides use the type that the join compares.
+    key_types = facts.select(*on).union(lookup.select(*on)).schema
+    compared = {f"_compared_{key.name}": F.col(key.name).cast(key.dataType) for key in key_types}
+    hot = find_hot_keys(facts.withColumns(compared), list(compared), row_key)
     if hot is None:
         return join(facts, lookup, on, how)
 
     n_salts = F.when(hot.matches, math.ceil(hot.largest_rows / hot.piece_rows * _SALTS_PER_PIECE)).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*row_key), n_salts))
-    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return join(salted, replicated, [*on, "_salt"], how).drop("_salt")
+    salted = facts.withColumns(compared).withColumn("_salt", F.pmod(F.hash(*row_key), n_salts))
+    replicated = lookup.withColumns(compared).withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return join(salted.drop(*compared), replicated.drop(*compared), [*on, "_salt"], how).drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

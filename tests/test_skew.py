@@ -52,6 +52,17 @@ def test_a_salted_join_is_an_even_plain_join(spark, skewed, how, nulls_match):
     assert largest_task_share(salted) < 0.12
 
 
+@pytest.mark.parametrize("key_type", ["int", "double", "string"])
+def test_keys_of_another_type_are_salted_alike(spark, skewed, key_type):
+    lookup = spark.range(997).select(F.col("id").cast(key_type).alias("key"))
+    assert lookup_join(skewed, lookup, ["key"], row_key=["id"]).count() == N_ROWS * 5 // 6
+
+
+def test_pieces_stay_within_the_task_limit_however_few_the_partitions(spark, skewed):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert find_hot_keys(skewed, ["key"], ["id"]).piece_rows == 2000
+
+
 def test_no_task_gets_a_whole_hot_series(skewed):
     ordered = OrderedSeries.of(skewed, ["key"], ["id"], row_key=["id"], reach=1)
     assert largest_task_share(ordered.look_back(lambda window: {"previous": F.lag("id").over(window)}).rows) < 0.12
