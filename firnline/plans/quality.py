@@ -38,7 +38,7 @@ def audit_country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_station_coordinates(spark: SparkSession, data_dir: str, *, max_km: float = 1000.0) -> DataFrame:
-    """Find stations whose coordinates are missing, swapped or far from the other stations of their country."""
+    """Find stations whose coordinates are missing, swapped, far from their country's others, or unverifiable."""
     return audits.coordinate_problems(read_table(spark, data_dir, "locations"), max_km)
 
 

@@ -73,19 +73,25 @@ WITH stations AS (
     FROM (SELECT location_id, country, region, if(isfinite(latitude), latitude, NULL) AS latitude,
                  if(isfinite(longitude), longitude, NULL) AS longitude
           FROM locations WHERE region IS NOT NULL)
+), newest AS (
+    SELECT country, arg_max(a, location_id) AS a, arg_max(b, location_id) AS b
+    FROM stations WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 GROUP BY country, region
 ), centres AS (
-    SELECT country, median(cos(a) * cos(b)) AS x, median(cos(a) * sin(b)) AS y, median(sin(a)) AS z,
+    SELECT country, count(*) AS n, median(cos(a) * cos(b)) AS x, median(cos(a) * sin(b)) AS y, median(sin(a)) AS z,
            atan2(z, sqrt(x * x + y * y)) AS north, atan2(y, x) AS east
-    FROM stations WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 GROUP BY country HAVING count(*) >= 3
+    FROM newest GROUP BY country
 )
 SELECT location_id, country, region, latitude, longitude,
        12742 * asin(sqrt(abs(sin((a - north) / 2) ** 2 + cos(a) * cos(north) * sin((b - east) / 2) ** 2)))
        AS distance_km,
        CASE WHEN a IS NULL OR b IS NULL THEN 'missing'
             WHEN distance_km > 1000 AND sin(b) * sin(north) + cos(b) * cos(north) * cos(a - east) >= cos(1000 / 6371)
+                 AND (n >= 3 OR abs(latitude) > 90 OR abs(longitude) > 180)
             THEN 'swapped'
             WHEN abs(latitude) > 90 OR abs(longitude) > 180 THEN 'out_of_range'
-            WHEN distance_km > 1000 THEN 'far_off' END AS problem
+            WHEN n < 3 AND distance_km * n > 1000 THEN 'disputed'
+            WHEN distance_km > 1000 THEN 'far_off'
+            WHEN coalesce(n, 1) = 1 THEN 'unverifiable' END AS problem
 FROM stations LEFT JOIN centres USING (country) WHERE problem IS NOT NULL
 """
 

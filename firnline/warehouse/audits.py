@@ -20,8 +20,8 @@ from firnline.sources.lookups import country_codes
 
 _LOCATION = ["location_id"]
 _COORDINATES = ["latitude", "longitude"]
-# With fewer stations than this, a wrong one cannot be told from the right ones.
-_FEWEST_FOR_A_CENTRE = 3
+# With fewer stations than this, a disagreement can be seen but not who is wrong.
+_FEWEST_FOR_A_MAJORITY = 3
 
 
 def newest_locations(locations: DataFrame) -> DataFrame:
@@ -62,29 +62,34 @@ def code_problems(locations: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def coordinate_problems(locations: DataFrame, max_km: float) -> DataFrame:
-    """The stations whose coordinates are 'missing', 'swapped', 'out_of_range' or 'far_off'.
+    """The station rows whose coordinates are not confirmed, with the `problem`.
 
-    Far is more than `max_km` from the median position of the country's stations, which a few wrong ones do not
-    move. A station counts as swapped if exchanging its latitude and longitude brings it back within reach.
+    That is 'missing', 'swapped', 'out_of_range' or 'far_off'. Far is more than `max_km` from the median position of
+    the country's stations, each of which counts once, by its newest usable row. A station is swapped if exchanging
+    its latitude and longitude brings it back within reach. Where there is no majority, rows that lie too far apart
+    are 'disputed', and a station that has no other in its country, or no country, is 'unverifiable'.
     """
     stations = _stations(locations)
     on_the_globe = F.expr("abs(latitude) <= 90 AND abs(longitude) <= 180")
     position, exchanged = direction(*_COORDINATES), direction(*reversed(_COORDINATES))
-    components = stations.where(on_the_globe).select("*", F.posexplode(F.array(*position)).alias("axis", "value"))
-    medians = exact_quantiles(components, ["country", "axis"], {"value": 0.5}, row_key=[*_LOCATION, "axis"])
-    centres = (
-        medians.where(F.col("n_values") >= _FEWEST_FOR_A_CENTRE)
-        .groupBy("country")
-        .agg(*(F.max(F.when(F.col("axis") == axis, F.col("value"))).alias(name) for axis, name in enumerate("xyz")))
+    newest = stations.where(on_the_globe).groupBy(*PLACE).agg(F.max_by(F.array(*position), "location_id").alias("at"))
+    components = newest.select(*PLACE, F.posexplode("at").alias("axis", "value"))
+    medians = exact_quantiles(components, ["country", "axis"], {"value": 0.5}, row_key=[*PLACE, "axis"])
+    centres = medians.groupBy("country").agg(
+        F.max("n_values").alias("n_stations"),
+        *(F.max(F.when(F.col("axis") == axis, F.col("value"))).alias(name) for axis, name in enumerate("xyz")),
     )
 
-    centre = [F.col(name) for name in "xyz"]
-    is_far = F.col("distance_km") > max_km
+    centre, n_stations = [F.col(name) for name in "xyz"], F.coalesce("n_stations", F.lit(1))
+    is_far, has_majority = F.col("distance_km") > max_km, n_stations >= _FEWEST_FOR_A_MAJORITY
     problem = (
         F.when(F.isnull("latitude") | F.isnull("longitude"), "missing")
-        .when(is_far & (distance_km(exchanged, centre) <= max_km), "swapped")
+        .when(is_far & (distance_km(exchanged, centre) <= max_km) & (has_majority | ~on_the_globe), "swapped")
         .when(~on_the_globe, "out_of_range")
+        # The centre of two stations lies halfway between them.
+        .when(~has_majority & (F.col("distance_km") * n_stations > max_km), "disputed")
         .when(is_far, "far_off")
+        .when(n_stations == 1, "unverifiable")
     )
     return (
         lookup_join(stations, centres, ["country"], "left", row_key=_LOCATION)

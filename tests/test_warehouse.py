@@ -201,11 +201,19 @@ def test_coordinates_are_judged_across_the_date_line(spark):
         "missing": (math.nan, 179.0),
     }
     rows = [(n, *position, name, "Isles", None) for n, (name, position) in enumerate(positions.items())]
-    too_few = [(20, 0.0, 0.0, "one", "Pair", None), (21, 50.0, 50.0, "other", "Pair", None)]
-    found = audits.coordinate_problems(frame(spark, "locations", rows + too_few), max_km=500)
+    found = audits.coordinate_problems(frame(spark, "locations", rows), max_km=500)
     assert_rows(found.select("region", "problem"), [(name, name) for name in list(positions)[4:]])
 
 
+def test_no_station_of_a_small_country_passes_unchecked(spark):
+    rows = [(n, 47.0, 9.0, "thrice", "Pair", None) for n in range(3)] + [(3, 9.0, 47.0, "once", "Pair", None)]
+    rows += [(4, 1.0, 1.0, "near", "Agreed", None), (5, 2.0, 2.0, "by", "Agreed", None)]
+    rows += [(6, 1.0, 1.0, "alone", "Single", None), (7, 1.0, 1.0, "stateless", None, None)]
+    found = audits.coordinate_problems(frame(spark, "locations", rows), max_km=500)
+    expected = [*((n, "disputed") for n in range(4)), (6, "unverifiable"), (7, "unverifiable")]
+    assert_rows(found.select("location_id", "problem"), expected)
+
+
 def test_corrections_keep_ids_survive_a_stop_and_apply_once(spark, data_dir, output, monkeypatch):
     replace = Table.replace
 
