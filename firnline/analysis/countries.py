@@ -70,15 +70,17 @@ def recent_correlation(series: DataFrame, after: date = RECENT_BEGIN) -> DataFra
     return _correlation(_side_by_side(spanned.where("reading_date BETWEEN first_date AND last_date")))
 
 
-def trend_panel(series: DataFrame, after: date = EMISSIONS_BEGIN) -> DataFrame:
+def trend_panel(
+    series: DataFrame, after: date = EMISSIONS_BEGIN, lengths: Sequence[int] = SMOOTHING_LENGTHS
+) -> DataFrame:
     """Smoothed temperatures beside emissions, one row per `series` and reading.
 
     Temperatures are smoothed over their whole history and only then cut to the dates `after` the given one.
     """
-    smoothed = ", ".join(f"'temperature_{length}', mean_{length}" for length in SMOOTHING_LENGTHS)
+    smoothed = ", ".join(f"'temperature_{length}', mean_{length}" for length in lengths)
     lines = F.when(is_co2(), F.create_map("sensor_type", "value")).otherwise(F.expr(f"map({smoothed})"))
     return (
-        rolling_means(series, BY_COUNTRY_AND_TYPE, SMOOTHING_LENGTHS)
+        rolling_means(series, BY_COUNTRY_AND_TYPE, lengths)
         .where(is_co2() | (F.col("reading_date") > after))
         .select("country", *TIME_ORDER, F.explode(lines).alias("series", "value"))
         .selectExpr("series", "sensor_reading_id", "country", "reading_date AS date", "value")
@@ -99,9 +101,10 @@ def _condensed(series: DataFrame) -> DataFrame:
 
 def _side_by_side(condensed: DataFrame) -> DataFrame:
     by_year = condensed.withColumn("year", F.year("reading_date"))
-    medians = exact_quantiles(by_year, [*BY_COUNTRY_AND_TYPE, "year"], {"value": 0.5}, weight="weight")
+    medians = exact_quantiles(by_year.where(is_co2()), [*BY_COUNTRY_AND_TYPE, "year"], {"value": 0.5}, weight="weight")
+    yearly = medians.unionByName(by_year.where(~is_co2()), allowMissingColumns=True)
     columns = (F.max(F.when(F.col("sensor_type") == kind, F.col("value"))).alias(kind) for kind in COUNTRY_TYPES)
-    return medians.groupBy("country", "year").agg(*columns)
+    return yearly.groupBy("country", "year").agg(*columns)
 
 
 def _correlation(yearly: DataFrame) -> DataFrame:

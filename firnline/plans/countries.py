@@ -1,4 +1,7 @@
-"""Warming and emissions of whole countries."""
+"""Warming and emissions of whole countries.
+
+League tables rank staged rows: those of the data folder's tables or, given `staging`, the CSV datasets in that folder.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firnline.analysis import countries, leagues, report
-from firnline.analysis.countries import BY_COUNTRY, EMISSIONS_BEGIN, RECENT_BEGIN, TEMPERATURES_END
+from firnline.analysis.countries import BY_COUNTRY, EMISSIONS_BEGIN, RECENT_BEGIN, SMOOTHING_LENGTHS, TEMPERATURES_END
 from firnline.functions.numbers import finite
 from firnline.measures import ANOMALY, CO2, COUNTRY_MEASURES, FOCUS_COUNTRY, FOCUS_LABEL, Measure
 from firnline.models.forecasts import backtest_anomalies
@@ -17,7 +20,7 @@ from firnline.operators import resample
 from firnline.operators.correlation import cross_correlation
 from firnline.operators.ranking import leaders_beside_focus
 from firnline.sources.folders import output_path
-from firnline.sources.tables import read_table
+from firnline.sources.staging import staged_countries
 from firnline.warehouse.store import WarehouseTables
 
 
@@ -44,9 +47,11 @@ def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample.fill_calendar(countries.yearly_climate(_series(spark, data_dir)), BY_COUNTRY)
 
 
-def smoothed_trend_panel(spark: SparkSession, data_dir: str, *, after: date = EMISSIONS_BEGIN) -> DataFrame:
-    """Give each country's 72-row and 6-row temperature means beside its yearly CO2, as one long panel."""
-    return countries.trend_panel(_series(spark, data_dir), after)
+def smoothed_trend_panel(
+    spark: SparkSession, data_dir: str, *, after: date = EMISSIONS_BEGIN, lengths: Sequence[int] = SMOOTHING_LENGTHS
+) -> DataFrame:
+    """Give each country's temperature means over some numbers of rows beside its yearly CO2, as one long panel."""
+    return countries.trend_panel(_series(spark, data_dir), after, lengths)
 
 
 def cumulative_co2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,34 +86,46 @@ def anomaly_forecast(
     return tested.predictions.selectExpr("country", "date", "anomaly AS actual", "prediction AS forecast")
 
 
-def yearly_co2_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_co2_total(spark: SparkSession, data_dir: str, *, staging: str | None = None) -> DataFrame:
     """Sum staged CO2 over all countries for every year from the first to the last."""
-    dated = read_table(spark, data_dir, "staged_co2").where(F.isnotnull("obs_date"))
+    dated = staged_countries(spark, data_dir, CO2, staging).where(F.isnotnull("obs_date"))
     totals = resample.yearly_totals(dated.select(F.col("obs_date").alias("reading_date"), finite("co2").alias("value")))
     return resample.label_year_end(totals).selectExpr("year_end", "value AS total_co2", "n_values")
 
 
 def top_emitters_vs_focus(
-    spark: SparkSession, data_dir: str, *, focus: str = FOCUS_COUNTRY, label: str = FOCUS_LABEL, n_leaders: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    staging: str | None = None,
+    focus: str = FOCUS_COUNTRY,
+    label: str = FOCUS_LABEL,
+    n_leaders: int = 10,
 ) -> DataFrame:
     """Compare the highest all-time CO2 emitters with the focus country."""
-    totals = leagues.emission_totals(read_table(spark, data_dir, "staged_co2"))
+    totals = leagues.emission_totals(staged_countries(spark, data_dir, CO2, staging))
     return leaders_beside_focus(totals, "country", "total_co2", focus, label, n_leaders)
 
 
 def top_anomalies_vs_focus(
-    spark: SparkSession, data_dir: str, *, focus: str = FOCUS_COUNTRY, label: str = FOCUS_LABEL, n_leaders: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    staging: str | None = None,
+    focus: str = FOCUS_COUNTRY,
+    label: str = FOCUS_LABEL,
+    n_leaders: int = 10,
 ) -> DataFrame:
     """Compare the countries with the highest monthly anomaly of the final year with the focus country."""
-    year, months = leagues.final_year(read_table(spark, data_dir, "staged_temperature"))
+    year, months = leagues.final_year(staged_countries(spark, data_dir, ANOMALY, staging))
     compared = leaders_beside_focus(leagues.peak_anomalies(months), "country", "peak_anomaly", focus, label, n_leaders)
     dated = compared.withColumn("year", F.lit(year).cast("int"))
     return dated.select("is_focus", "country", "label", "place", "year", "peak_anomaly", "shade")
 
 
-def country_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_rankings(spark: SparkSession, data_dir: str, *, staging: str | None = None) -> DataFrame:
     """Rank every country by all-time CO2 and by peak temperature anomaly, with its share of emissions."""
-    return leagues.country_league(*(read_table(spark, data_dir, name) for name in ("staged_co2", "staged_temperature")))
+    return leagues.country_league(*(staged_countries(spark, data_dir, measure, staging) for measure in (CO2, ANOMALY)))
 
 
 def _series(spark: SparkSession, data_dir: str, measures: Sequence[Measure] = COUNTRY_MEASURES) -> DataFrame:

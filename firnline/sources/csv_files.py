@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from firnline.sources.folders import materialize
 
 MALFORMED_LINE = "malformed_line"
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # A quoted name may hold a line break, so a file is read by one task. Writers therefore keep files small.
-READ_OPTIONS = {**_DIALECT, "multiLine": True, "recursiveFileLookup": True}
-TOLERANT_READ_OPTIONS = {**READ_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED_LINE}
+_READ_OPTIONS = {**_DIALECT, "multiLine": True, "recursiveFileLookup": True}
+_TOLERANCE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED_LINE}
 _ROWS_PER_FILE = 2_000_000
+# A field is quoted from its start to its end, or does not start with a quote.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,\r\n]*+)'
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -21,7 +26,37 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: str, check_header: bool = True) -> DataFrame:
     """Read files that are expected to be sound: a wrong header or a line that does not fit is an error."""
-    return spark.read.options(**READ_OPTIONS, mode="FAILFAST", enforceSchema=not check_header).csv(path, schema)
+    return spark.read.options(**_READ_OPTIONS, mode="FAILFAST", enforceSchema=not check_header).csv(path, schema)
+
+
+def read_damaged_csv(spark: SparkSession, paths: str | list[str], schema: str) -> DataFrame:
+    """Read files that may have bad lines, each of which costs only itself.
+
+    Rows have their `line` position, their file's `modified_at`, and in `malformed_line` their text if it does not fit.
+    A stray quote makes Spark's reader swallow the lines after it. Files in which any record spans lines are therefore
+    read again, whole, and cut into records by a strict grammar, with single lines wherever that fails.
+    """
+    tolerant_schema, fields = f"{schema}, {MALFORMED_LINE} string", StructType.fromDDL(schema)
+    modified_at = F.col("_metadata.file_modification_time").alias("modified_at")
+    scanned = spark.read.options(**_READ_OPTIONS, **_TOLERANCE).csv(paths, tolerant_schema)
+    # Parsed once and in full: Spark notices a malformed field only in the columns that a plan asks for.
+    rows = materialize(scanned.select("*", line_position().alias("line"), modified_at))
+    texts = F.concat_ws(",", *(name for name, kind in scanned.dtypes if kind == "string"))
+    suspects = rows.where(texts.rlike(r"[\r\n]")).agg(F.collect_set("line.file")).first()[0]
+    if not suspects:
+        return rows
+
+    bodies = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
+    pattern = rf"{_FIELD}(?:,{_FIELD}){{{len(fields) - 1}}}(?![^\r\n])|[^\r\n]++"
+    records = bodies.where(F.col("_metadata.file_path").isin(suspects)).select(
+        F.col("_metadata.file_path").alias("file"),
+        modified_at,
+        F.posexplode(F.regexp_extract_all("value", F.lit(pattern), 0)).alias("sequence", "record"),
+    )
+    options = {name: str(value) for name, value in (_DIALECT | _TOLERANCE).items()}
+    parsed = records.where("sequence > 0").select("*", F.inline(F.array(F.from_csv("record", tolerant_schema, options))))
+    mended = parsed.withColumn("line", F.struct("file", F.col("sequence").cast("long").alias("sequence")))
+    return rows.where(~F.col("line.file").isin(suspects)).union(materialize(mended.select(rows.columns)))
 
 
 def line_position() -> Column:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
@@ -18,6 +19,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _VERSION_NAME = re.compile(r"v[0-9]{6,}")
 _COMPLETE = "_COMPLETE"
+_NOTE = "note.json"
 
 _scratch_to_release: ContextVar[list[Folder] | None] = ContextVar("scratch_to_release", default=None)
 _materialized: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
@@ -32,9 +34,20 @@ class Folder:
         self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with its file system."""
+        return self._files.makeQualified(self._location).toString()
+
     def child(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def make(self) -> None:
+        self._files.mkdirs(self._location)
+
+    def exists(self) -> bool:
+        return self._files.exists(self._location)
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._location.suffix(f"/{name}"))
 
@@ -58,11 +71,29 @@ class Folder:
         yield version
         version.mark(_COMPLETE)
 
+    def current_note(self) -> dict | None:
+        """What the last `new_note` that ended without an error recorded."""
+        version = self.current_version()
+        if version is None:
+            return None
+        with closing(self._files.open(version._location.suffix(f"/{_NOTE}"))) as stream:
+            return json.loads(stream.readAllBytes())
+
+    @contextmanager
+    def new_note(self) -> Iterator[tuple[int, dict]]:
+        """Yield a number that is never given out again, and a small record to fill, which becomes the new version."""
+        note: dict = {}
+        with self.new_version() as version:
+            version.make()
+            yield int(version._location.getName()[1:]), note
+            with closing(self._files.create(version._location.suffix(f"/{_NOTE}"), False)) as stream:
+                stream.write(json.dumps(note).encode())
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Folder:
         """A new folder that every executor can reach. It is removed when the application ends, at the latest."""
         folder = cls(spark, f"{_shared_root(spark)}/firnline-{uuid.uuid4().hex}")
-        folder._files.mkdirs(folder._location)
+        folder.make()
         folder._files.deleteOnExit(folder._location)
         if (made := _scratch_to_release.get()) is not None:
             made.append(folder)
@@ -72,7 +103,7 @@ class Folder:
         return self.child(f"v{number:06d}")
 
     def _version_numbers(self) -> list[int]:
-        if not self._files.exists(self._location):
+        if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._location))
         return [int(name[1:]) for name in names if _VERSION_NAME.fullmatch(name)]

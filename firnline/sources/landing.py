@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firnline.operators.ordering import number_rows
-from firnline.sources.folders import materialize
+from firnline.sources.folders import Folder, materialize
 
 HTTP_OK = 200
+MANIFEST = "manifest.jsonl"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -27,11 +28,16 @@ def read_landed_exports(spark: SparkSession, folder: str) -> DataFrame:
 def read_landed_workbooks(
     spark: SparkSession, folder: str, country: str | None = None, alpha_3: str | None = None, marker: str | None = None
 ) -> DataFrame:
-    """The workbooks of a folder. A workbook does not name its country or header marker, so the caller does."""
-    tags = {"country": country, "alpha_3": alpha_3, "marker": marker}
-    return _read_numbered(spark, folder, "*.xlsx").select(
+    """The workbooks of a folder, which do not name their own country or header marker.
+
+    The folder's `manifest.jsonl` does, with one object per workbook: `file` (its path within the folder), `country`,
+    `alpha_3` and `marker`. The arguments stand in for whatever it does not say.
+    """
+    defaults = {"country": country, "alpha_3": alpha_3, "marker": marker}
+    tagged = _read_numbered(spark, folder, "*.xlsx", _read_manifest(Folder(spark, folder), list(defaults)))
+    return tagged.select(
         *_file_columns("workbook_id"),
-        *(F.lit(value).cast("string").alias(name) for name, value in tags.items()),
+        *(F.coalesce(name, F.lit(value)).alias(name) for name, value in defaults.items()),
         F.col("content").alias("body"),
     )
 
@@ -75,12 +81,21 @@ def file_counts(id_column: str) -> list[Column]:
     return [F.count_distinct(id_column).alias("n_files"), F.min(id_column).alias("first_source_id")]
 
 
-def _read_numbered(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The files under a folder, numbered in order of landing. Numbering reads the listing, not the bodies."""
+def _read_numbered(spark: SparkSession, folder: str, pattern: str, tags: DataFrame | None = None) -> DataFrame:
+    """The files under a folder, numbered in order of landing, with their `tags` by path. Numbering reads no body."""
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     listing = files.select("path", "modificationTime")
-    numbers = number_rows(listing, "source_id", ["modificationTime", "path"], row_key=["path"])
-    return files.join(materialize(numbers.select("path", "source_id")), "path")
+    numbers = number_rows(listing, "source_id", ["modificationTime", "path"], row_key=["path"]).drop("modificationTime")
+    return files.join(materialize(numbers if tags is None else numbers.join(tags, "path", "left")), "path")
+
+
+def _read_manifest(folder: Folder, tags: list[str]) -> DataFrame:
+    """The tags of each listed `path`. A malformed line is an error; of several lines for a file, the least counts."""
+    schema = ", ".join(f"{name} string" for name in ["file", *tags])
+    paths = [folder.child(MANIFEST).path] if folder.has(MANIFEST) else []
+    lines = folder.spark.read.json(paths, schema, mode="FAILFAST")
+    by_path = lines.groupBy(F.concat(F.lit(f"{folder.uri}/"), "file").alias("path"))
+    return by_path.agg(F.min(F.struct(*tags)).alias("tags")).select("path", "tags.*")
 
 
 def _file_columns(id_column: str) -> list[Column]:

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from functools import partial, reduce
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from firnline.functions.dates import year_start
 from firnline.functions.numbers import finite
 from firnline.measures import ANOMALY, CO2, STATION_MEASURES, STATION_SHEETS, Measure
 from firnline.operators.skew import lookup_join
-from firnline.sources.csv_files import MALFORMED_LINE, TOLERANT_READ_OPTIONS, line_position, read_csv, write_csv
+from firnline.sources.csv_files import MALFORMED_LINE, line_position, read_csv, read_damaged_csv, write_csv
 from firnline.sources.folders import Folder, current_path, materialize
 from firnline.sources.tables import read_table
 
@@ -43,23 +44,8 @@ class Staged(NamedTuple):
     @classmethod
     def from_csv(cls, spark: SparkSession, folder: str) -> Staged:
         """Read the six datasets that `write_csv` left in a staging folder."""
-        root = current_path(spark, folder)
-
-        def dataset(measure: Measure, fields: str) -> DataFrame:
-            rows = read_csv(spark, f"{root}/{measure.staged_dataset}", f"{fields}, {measure.feed_column} double")
-            return rows.withColumn("row_id", line_position())
-
-        stations = [
-            dataset(measure, _STATION_FIELDS)
-            .withColumnsRenamed({"year": "obs_year", measure.feed_column: "reading"})
-            .withColumn("sheet", F.lit(measure.feed_column))
-            for measure in STATION_MEASURES
-        ]
-        countries = [
-            dataset(measure, f"{period} date, country string").withColumnRenamed(period, "obs_date")
-            for measure, period in PERIOD_HEADER.items()
-        ]
-        return cls(reduce(DataFrame.unionByName, stations), *countries)
+        countries = (_read_staged_countries(spark, folder, measure) for measure in PERIOD_HEADER)
+        return cls(_read_staged_stations(spark, folder), *countries)
 
     @property
     def countries(self) -> dict[Measure, DataFrame]:
@@ -84,12 +70,24 @@ class Staged(NamedTuple):
 
 
 class StationFiles(NamedTuple):
-    """The sound lines of some station files, and one reject per unknown header or malformed line."""
+    """The sound lines of some station files, and one reject per empty file, unknown header or malformed line."""
 
     rows: DataFrame
     rejects: DataFrame
 
 
+def staged_stations(spark: SparkSession, data_dir: str, staging: str | None = None) -> DataFrame:
+    """The staged station rows of a `staging` folder, or without one, of the data folder's table."""
+    return _read_staged_stations(spark, staging) if staging else read_table(spark, data_dir, "staged_stations")
+
+
+def staged_countries(spark: SparkSession, data_dir: str, measure: Measure, staging: str | None = None) -> DataFrame:
+    """One staged country series of a `staging` folder, or without one, of the data folder's table."""
+    if staging:
+        return _read_staged_countries(spark, staging, measure)
+    return read_table(spark, data_dir, f"staged_{measure.sensor_type}")
+
+
 def write_csv_datasets(datasets: Mapping[str, DataFrame], folder: str) -> None:
     """Write named CSV datasets side by side as one new version of `folder`."""
     spark = next(iter(datasets.values())).sparkSession
@@ -110,12 +108,10 @@ def read_station_files(spark: SparkSession, paths: str | list[str]) -> StationFi
     """
     paths = current_path(spark, paths) if isinstance(paths, str) else paths
     headers = materialize(_file_headers(spark, paths))
-    schema = f"{_STATION_FIELDS}, reading double, {MALFORMED_LINE} string"
-    scanned = spark.read.options(**TOLERANT_READ_OPTIONS).csv(paths, schema)
-    issued_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("issued_at")
-    arrival = F.struct(issued_at, line_position().alias("line")).alias("row_id")
-    # Parsed once and in full: Spark notices a malformed field only in the columns that a plan asks for.
-    lines = materialize(scanned.select("*", issued_at, arrival, "_metadata.file_path"))
+    scanned = read_damaged_csv(spark, paths, f"{_STATION_FIELDS}, reading double")
+    issued_at = F.col("modified_at").cast("timestamp_ntz").alias("issued_at")
+    arrival = F.struct(issued_at, "line").alias("row_id")
+    lines = scanned.select("*", issued_at, arrival, F.col("line.file").alias("file_path"))
 
     known = headers.where(F.isnotnull("sheet")).select("file_path", "sheet")
     lines = lookup_join(lines, known, ["file_path"], row_key=["row_id"])
@@ -128,7 +124,8 @@ def read_station_files(spark: SparkSession, paths: str | list[str]) -> StationFi
         *(F.nullif(name, F.lit("")).alias(name) for name in ("country", "alpha_3", "region")),
         *(finite(name).alias(name) for name in ("latitude", "longitude", "reading")),
     )
-    bad_files = headers.where(F.isnull("sheet")).selectExpr("file_path", "header AS line", "'unknown_header' AS reason")
+    reason = "if(header IS NULL, 'empty_file', 'unknown_header') AS reason"
+    bad_files = headers.where(F.isnull("sheet")).selectExpr("file_path", "header AS line", reason)
     bad_lines = lines.where(F.isnotnull(MALFORMED_LINE)).selectExpr("file_path", MALFORMED_LINE, "'malformed_line'")
     return StationFiles(rows, bad_files.union(bad_lines))
 
@@ -154,6 +151,29 @@ def read_indexed_files(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, feeds).select("feed", "date", "country", "value")
 
 
+def _read_staged_stations(spark: SparkSession, folder: str) -> DataFrame:
+    root = current_path(spark, folder)
+    datasets = (
+        read_csv(spark, f"{root}/{measure.staged_dataset}", f"{_STATION_FIELDS}, {measure.feed_column} double")
+        .withColumns({"row_id": line_position(), "file_id": F.xxhash64("_metadata.file_path")})
+        .withColumnsRenamed({"year": "obs_year", measure.feed_column: "reading"})
+        .withColumn("sheet", F.lit(measure.feed_column))
+        for measure in STATION_MEASURES
+    )
+    return reduce(DataFrame.unionByName, datasets)
+
+
+def _read_staged_countries(spark: SparkSession, folder: str, measure: Measure) -> DataFrame:
+    """Read a dataset as `Staged.write_csv` leaves it or, if its header starts with an unnamed column, with row numbers."""
+    path, period = f"{current_path(spark, folder)}/{measure.staged_dataset}", PERIOD_HEADER[measure]
+    header = spark.read.text(path, recursiveFileLookup=True).first()
+    if header and header.value.startswith(","):
+        rows = read_indexed_file(spark, path)
+    else:
+        rows = read_csv(spark, path, f"{period} date, country string, {measure.feed_column} double")
+    return rows.withColumn("row_id", line_position()).toDF("obs_date", "country", measure.feed_column, "row_id")
+
+
 def _station_files(stations: DataFrame) -> dict[str, DataFrame]:
     columns = ("obs_year", "country", "alpha_3", "region", "latitude", "longitude", "reading")
     return {
@@ -174,10 +194,14 @@ def _country_files(staged: Staged, *leading: Column) -> dict[str, DataFrame]:
 
 
 def _file_headers(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Per file: its first line, and the sheet that it names if it is a station header."""
-    starts = spark.read.text(paths, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+    """Per file: its first line if it has any, and the sheet that this names if it is a station header."""
+    lines = spark.read.text(paths, recursiveFileLookup=True)
+    starts = lines.where("_metadata.file_block_start = 0")
     numbered = starts.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("sequence"))
-    headers = numbered.groupBy("file_path").agg(F.min_by("value", "sequence").alias("header"))
+    # A scan passes over empty files, so only the listing knows of them. It spells local paths a little differently.
+    listing = pa.table({"file_path": pa.array([path.replace(":///", ":/", 1) for path in lines.inputFiles()], pa.string())})
+    listed = numbered.unionByName(spark.createDataFrame(listing), allowMissingColumns=True)
+    headers = listed.groupBy("file_path").agg(F.min_by("value", "sequence").alias("header"))
     pattern = rf"\A{','.join(STATION_HEADER)},({'|'.join(STATION_SHEETS)})\z"
     unquoted = F.translate("header", '"\N{BYTE ORDER MARK}', "")
     return headers.withColumn("sheet", F.nullif(F.regexp_extract(unquoted, pattern, 1), F.lit("")))

@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from firnline.session import build_session
+from firnline.session import build_session, session_settings
 from tests.support.awkward import awkward_rows
-from tests.support.tables import AS_ON_A_CLUSTER, session_settings, write_tables
+from tests.support.tables import AS_ON_A_CLUSTER, write_tables
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,5 @@
 """Write and read small tables without going through Spark."""
 
-from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
@@ -53,18 +52,3 @@ def monthly_readings(values, sensor_id=1, year=2000):
         (sensor_id * 100_000 + n, date(year + n // 12, n % 12 + 1, 1), None, value, None, sensor_id)
         for n, value in enumerate(values)
     ]
-
-
-@contextmanager
-def session_settings(spark, settings):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -9,10 +9,12 @@ from types import SimpleNamespace
 import pytest
 
 from firnline.concurrency import in_parallel
+from firnline.measures import CO2
+from firnline.session import session_settings
 from firnline.sources import lookups, staging
 from firnline.sources.folders import SHARED_FOLDER_SETTING, Folder, current_path, materialize, releasing_scratch
 from tests.support.compare import assert_rows
-from tests.support.tables import frame, session_settings
+from tests.support.tables import frame
 
 HEADER = "Year,Country,alpha_3,Region,Latitude,Longitude"
 NAMES = [" outer ", 'a "b", c', '"', "back\\", "\\n", "two\nlines", "cr\rlf\r\nend"]
@@ -45,12 +47,26 @@ def test_unknown_headers_and_malformed_lines_are_reported(spark, tmp_path):
     assert_rows(files.rejects.select("line", "reason"), expected)
 
 
+def test_a_stray_quote_costs_only_its_own_line_and_empty_files_are_reported(spark, tmp_path):
+    sound = [f"{year},A,AAA,a,1,2,3" for year in range(1900, 1999)]
+    # The stray quote is made up for the test.
+    stray = '1800,A,AAA,"a,1,2,3'
+    lines = [f"{HEADER},Neuschnee", sound[0], stray, *sound[1:], '1999,A,AAA,"b, ""c""",1,2,3', '2000,A,,"two\nlines",,,']
+    (tmp_path / "snow 100%.csv").write_text("\n".join(lines), "utf-8")
+    (tmp_path / "no thing.csv").touch()
+    files = staging.read_station_files(spark, str(tmp_path))
+    expected = [*((year, "a") for year in range(1900, 1999)), (1999, 'b, "c"'), (2000, "two\nlines")]
+    assert files.rows.orderBy("row_id").select("obs_year", "region").collect() == expected
+    assert_rows(files.rejects.select("line", "reason"), [(stray, "malformed_line"), (None, "empty_file")])
+
+
 def test_indexed_files_start_with_an_unnamed_column(spark, tmp_path):
     rows = [*((n, date(1500, 2, 1), name, 1.5) for n, name in enumerate(NAMES)), (99, None, None, None)]
     tables = [("staged_stations", []), ("staged_temperature", rows), ("staged_co2", rows[:1])]
     staging.write_indexed_files(staging.Staged(*(frame(spark, *table) for table in tables)), str(tmp_path))
     expected = [*(("temperature", *row[1:]) for row in rows), ("co2", *rows[0][1:])]
     assert_rows(staging.read_indexed_files(spark, str(tmp_path)), expected)
+    assert_rows(staging.staged_countries(spark, "unused", CO2, str(tmp_path)).drop("row_id"), [rows[0][1:]])
     assert next(tmp_path.glob("*/co2/*.csv")).read_text("utf-8") == ",year,country,co2\n0,1500-02-01, outer ,1.5\n"
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from firnline.operators.ordering import OrderedSeries, number_as_laid_out, number_rows
 from firnline.operators.skew import ROWS_PER_TASK_SETTING, find_hot_keys, join_null_safe, lookup_join
+from firnline.session import session_settings
 from tests.support.compare import assert_rows, assert_same_tables
-from tests.support.tables import AS_ON_A_CLUSTER, frame, session_settings
+from tests.support.tables import AS_ON_A_CLUSTER, frame
 
 N_ROWS = 60_000
 WIDE_CLUSTER = {
