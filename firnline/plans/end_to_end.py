@@ -39,12 +39,13 @@ def feeds_to_exports(
     layout = SheetLayout(marker=marker)
     feeds = Feeds(spark, data_dir, landing, country, alpha_3, layout, country_lookup_json, station_lookup_csv)
     tidy = Staged(*in_parallel(spark, *(partial(materialize, rows) for rows in feeds.tidy())))
-    warehouse = Warehouse(spark, f"{root}/warehouse").drop().create()
-    in_parallel(
-        spark,
-        lambda: load(warehouse, all_observations(tidy), feeds.countries),
-        lambda: tidy.write_csv(f"{root}/staging"),
-        lambda: report_rejects(feeds.bad_sources(), f"{root}/rejected_sources"),
-    )
+    warehouse = Warehouse(spark, f"{root}/warehouse")
+    with warehouse.rebuilding() as fresh:
+        in_parallel(
+            spark,
+            lambda: load(fresh, all_observations(tidy), feeds.countries),
+            lambda: tidy.write_csv(f"{root}/staging"),
+            lambda: report_rejects(feeds.bad_sources(), f"{root}/rejected_sources"),
+        )
     write_exports(warehouse.read(), f"{root}/exports")
     return read_exports(spark, f"{root}/exports")

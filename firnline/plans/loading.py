@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firnline.functions.readings import numeric_value
+from firnline.measures import ANOMALY, CO2
 from firnline.operators.ordering import number_rows
 from firnline.schemas import READING_KEY, SERIES
-from firnline.sources.folders import output_path
-from firnline.sources.staging import Staged
+from firnline.sources.folders import Folder, output_path
+from firnline.sources.staging import Staged, staged_countries, staged_stations
 from firnline.sources.tables import read_table
 from firnline.warehouse import bulk, checks, compaction, corrections, dimensions, loader, views
 from firnline.warehouse.observations import (
@@ -34,9 +35,11 @@ def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_warehouse(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Drop, create and fill the three tables, then count the rows and nulls of every written column."""
-    source = WarehouseTables.read(spark, data_dir)
-    warehouse = Warehouse(spark, output_path(spark, output)).drop().create()
-    warehouse.append(source)
+    warehouse = Warehouse(spark, output_path(spark, output))
+    if Folder(spark, warehouse.root).uri == Folder(spark, data_dir).uri:
+        raise ValueError("A warehouse cannot be rebuilt in the folder that it is filled from.")
+    with warehouse.rebuilding() as fresh:
+        fresh.append(WarehouseTables.read(spark, data_dir))
     return describe_warehouse(spark, warehouse.root)
 
 
@@ -93,9 +96,11 @@ def resume_station_load(spark: SparkSession, data_dir: str, *, output: str | Non
     return summary.select(*SERIES, *per_sensor.drop("sensor_id").columns)
 
 
-def append_country_series(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Append staged country temperatures and CO2 to a warehouse that already holds readings."""
-    temperature, co2 = (read_table(spark, data_dir, name) for name in ("staged_temperature", "staged_co2"))
+def append_country_series(
+    spark: SparkSession, data_dir: str, *, staging: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Append country temperatures and CO2, from their tables or a `staging` folder, to a warehouse in use."""
+    temperature, co2 = (staged_countries(spark, data_dir, measure, staging) for measure in (ANOMALY, CO2))
     observations = country_observations(temperature, co2)
     countries = read_table(spark, data_dir, "country_lookup")
     appended = _load_and_read_back(working_copy(spark, data_dir, output), observations, countries)
@@ -110,9 +115,9 @@ def upsert_station_corrections(
     return corrections.upsert(warehouse, _station_delivery(warehouse, data_dir, station_csv))
 
 
-def update_conflict_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def update_conflict_report(spark: SparkSession, data_dir: str, *, staging: str | None = None) -> DataFrame:
     """Preview an update: per station file, how many rows are invalid, stored, conflicting, new or repeated."""
-    observations = station_observations(read_table(spark, data_dir, "staged_stations"))
+    observations = station_observations(staged_stations(spark, data_dir, staging))
     return loader.preview_load(WarehouseTables.read(spark, data_dir), observations)
 
 

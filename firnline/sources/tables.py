@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from copy import copy
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firnline.schemas import TABLE_SCHEMAS
 from firnline.sources.folders import Folder, current_path
+from firnline.sources.partitioned import DECADE, ReadingFiles
 
 _DROPPED = "_DROPPED"
+_DELIVERED = "_DELIVERED"
 
 
 class MissingTableError(LookupError):
@@ -31,7 +34,10 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables of `schemas.TABLE_SCHEMAS`, with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
+    path = table_path(spark, data_dir, name)
+    if name == "sensor_readings" and (files := ReadingFiles(Folder(spark, path))).is_laid_out():
+        return files.read().drop(DECADE)
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
 def write_output(rows: DataFrame, path: str) -> DataFrame:
@@ -43,7 +49,15 @@ def write_output(rows: DataFrame, path: str) -> DataFrame:
 
 def read_output(spark: SparkSession, path: str) -> DataFrame:
     """The current content of a table that a job wrote."""
-    return spark.read.parquet(current_path(spark, path))
+    current = Folder(spark, current_path(spark, path))
+    files = ReadingFiles(current)
+    return files.read().drop(DECADE) if files.is_laid_out() else spark.read.parquet(current.path)
+
+
+def content_id(rows: DataFrame) -> str:
+    """A name that depends on the rows and not on their order."""
+    total, n_rows = rows.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)")), F.count("*")).first()
+    return f"n{n_rows}-{int(total or 0) % 2**64:016x}"
 
 
 class Table:
@@ -53,6 +67,7 @@ class Table:
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._folder = Folder(spark, path)
+        self._unpublished: Folder | None = None
 
     @property
     def path(self) -> str:
@@ -87,37 +102,47 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Append by column name. Omitted columns become null and unknown ones are refused."""
-        self._conform(rows).write.mode("append").parquet(self.path)
+        self._write(self._conform(rows), self.path)
 
-    def append_unseen(self, rows: DataFrame, among: Column | None = None) -> None:
-        """Append the rows that are not stored yet, so that a replay adds nothing. Creates the table if needed.
-
-        `among` narrows the comparison to the stored rows that an earlier attempt could have written.
-        """
-        if not self.exists():
-            self.replace(rows)
-            return
-        stored = self.read() if among is None else self.read().where(among)
-        self.append(self._conform(rows).exceptAll(stored))
+    def append_delivery(self, rows: DataFrame, delivery: str) -> None:
+        """Store rows as the partition `delivery`, unless that was done before. No other partition is read."""
+        self.create()
+        partition = Folder(self.spark, self.path).child(f"delivery={delivery}")
+        if not partition.has(_DELIVERED):
+            rows = self._conform(rows)
+            self._write(rows.exceptAll(self._read(partition.path)) if partition.exists() else rows, partition.path)
+            partition.mark(_DELIVERED)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the content. `rows` may be derived from the table itself."""
-        with self.replacing(rows):
-            pass
+        with self.successor() as table:
+            table.append(rows)
 
     @contextmanager
     def replacing(self, rows: DataFrame) -> Iterator[DataFrame]:
         """Write `rows` and yield them for inspection. They replace the content unless the block raises."""
+        with self.successor() as table:
+            table.append(rows)
+            yield table.read()
+
+    @contextmanager
+    def successor(self) -> Iterator[Table]:
+        """Yield a new, empty table that readers do not see. It takes this one's place unless the block raises."""
         with self._folder.new_version() as version:
-            self._conform(rows).write.parquet(version.path)
-            yield self._read(version.path)
+            version.make()
+            table = copy(self)
+            table._unpublished = version
+            yield table
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path, mode="append")
 
     def _live_version(self) -> Folder | None:
-        version = self._folder.current_version()
+        version = self._unpublished or self._folder.current_version()
         return None if version is None or version.has(_DROPPED) else version
 
     def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path)
+        return self.spark.read.schema(self.schema).parquet(path).drop("delivery")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)
@@ -130,3 +155,34 @@ class Table:
                 for field in self.schema
             ]
         )
+
+
+class ReadingsTable(Table):
+    """The readings of a warehouse, partitioned by decade. Every write to it is all or nothing."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, TABLE_SCHEMAS["sensor_readings"])
+
+    def highest_ids(self) -> dict[str, int]:
+        """The highest `sensor_reading_id` and `sensor_id` ever stored, or 0. No reading is read for them."""
+        return self._files().highest_ids()
+
+    def read_by_decade(self) -> DataFrame:
+        """The rows with their partition column, by which `in_decades` prunes."""
+        return self._files().read()
+
+    def append(self, rows: DataFrame, superseding: Sequence[int] = ()) -> None:
+        """Append by column name, in place of all that the `superseding` decades hold."""
+        self._files().write(self._conform(rows), superseding)
+
+    def _files(self) -> ReadingFiles:
+        """A table of plain Parquet files is laid out by decade when it is first changed."""
+        files = ReadingFiles(Folder(self.spark, self.path))
+        if not files.is_laid_out() and (plain := super()._read(self.path)).inputFiles():
+            self.replace(plain)
+            return self._files()
+        return files
+
+    def _read(self, path: str) -> DataFrame:
+        files = ReadingFiles(Folder(self.spark, path))
+        return files.read().drop(DECADE) if files.is_laid_out() else super()._read(path)

@@ -24,10 +24,10 @@ def ingest_reports(reports: DataFrame, countries: DataFrame, folder: str) -> Str
         precedence=["landed_at", "report_id", "line_no"],
     )
 
-    def write_batch(batch: DataFrame, _: int) -> None:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
         anomalies.upsert(anomalies.winners(monthly_anomalies(batch, countries)))
         rejects = bad_reports(batch, countries)
-        Table(spark, f"{folder}/rejected_sources", rejects.schema).append_unseen(rejects)
+        Table(spark, f"{folder}/rejected_sources", rejects.schema).append_delivery(rejects, str(batch_id))
 
     return StreamJob(reports, folder, write_batch, lambda: anomalies.read().drop("landed_at", "line_no"), [anomalies])
 

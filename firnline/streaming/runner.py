@@ -6,8 +6,8 @@ job's output, so running a job again with the same folder resumes it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from firnline.schemas import TABLE_SCHEMAS
-from firnline.sources.folders import releasing_scratch
+from firnline.session import session_settings
+from firnline.sources.folders import Folder, releasing_scratch
 from firnline.sources.landing import batch_limit
 from firnline.sources.tables import Table, table_path
 
 _FOLD_AFTER_BATCHES = 20
+_UNFOLDED = "_UNFOLDED"
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -44,7 +46,7 @@ class KeyedTable:
         self._keys = keys
         self._precedence = precedence
         # An earlier run may have stopped before its last fold.
-        self._unfolded_batches = int(self._table.exists())
+        self._unfolded_batches = int(self.exists() and self._version().has(_UNFOLDED))
 
     def exists(self) -> bool:
         return self._table.exists()
@@ -66,6 +68,8 @@ class KeyedTable:
         if not self.exists():
             self._table.replace(changes)
             return
+        if not self._unfolded_batches:
+            self._version().mark(_UNFOLDED)
         self._unfolded_batches += 1
         self._table.append(changes)
         if self._unfolded_batches >= _FOLD_AFTER_BATCHES:
@@ -77,6 +81,9 @@ class KeyedTable:
             self._table.replace(self.read())
             self._unfolded_batches = 0
 
+    def _version(self) -> Folder:
+        return Folder(self._table.spark, self._table.path)
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -90,12 +97,15 @@ class StreamJob:
     write_batch: Callable[[DataFrame, int], None]
     read_result: Callable[[], DataFrame]
     keyed_tables: Sequence[KeyedTable] = ()
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start with the given trigger, such as `processingTime="10 minutes"`, and keep running."""
         write_batch = releasing_scratch()(self.write_batch)
         writer = self.stream.writeStream.foreachBatch(write_batch).outputMode("update").trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        # A stream takes a copy of the session's settings as it starts.
+        with session_settings(self.stream.sparkSession, self.settings):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the current result."""

@@ -8,12 +8,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firnline.concurrency import in_parallel
 from firnline.functions.numbers import finite
+from firnline.schemas import READING_KEY, SERIES
+from firnline.sources.folders import Folder, materialize
 from firnline.sources.landing import stream_files
 from firnline.sources.tables import Table
 from firnline.streaming.runner import KeyedTable, StreamJob, keep_current
+from firnline.warehouse.catalogue import delivered_span, stored_readings_of
+from firnline.warehouse.corrections import corrected_decades
 from firnline.warehouse.loader import load
-from firnline.warehouse.observations import station_file_observations, station_observations
+from firnline.warehouse.observations import station_file_observations, station_observations, valid
 from firnline.warehouse.store import Warehouse
 from firnline.warehouse.views import readings_after
 
@@ -92,17 +97,41 @@ def _loading_job(
 ) -> StreamJob:
     """Load every batch. The result is all readings added since the stream first started.
 
-    A load skips stored keys, so a replayed batch adds nothing and the stream needs no state of its own.
+    A load skips stored keys, so a replayed batch adds nothing. Files need not arrive in the order of their rows, so
+    each batch records its first row per key. That record is read only when a batch reaches back before an earlier one.
     """
-    origin = Table(warehouse.spark, f"{folder}/origin", "highest_reading_id bigint")
-    if not origin.exists():
-        stored = warehouse.read().sensor_readings
-        origin.replace(stored.selectExpr("coalesce(max(sensor_reading_id), 0) AS highest_reading_id"))
-
-    def write_batch(batch: DataFrame, _: int) -> None:
-        load(warehouse, observations_of(batch))
-
-    def appended() -> DataFrame:
-        return readings_after(warehouse.read(), origin.read().first().highest_reading_id)
-
-    return StreamJob(stream, folder, write_batch, appended)
+    spark, origin = warehouse.spark, Folder(warehouse.spark, f"{folder}/origin")
+    if origin.current_note() is None:
+        with origin.new_note() as (_, note):
+            note.update(warehouse.readings.highest_ids())
+    last_earlier_id = origin.current_note()["sensor_reading_id"]
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        observations = observations_of(batch)
+        _, firsts = in_parallel(
+            spark, lambda: load(warehouse, observations), lambda: materialize(_first_rows(valid(observations)))
+        )
+        record, latest = (Table(spark, f"{folder}/{name}", firsts.schema) for name in ("first_rows", "latest_row"))
+        record.append_delivery(firsts, str(batch_id))
+        so_far = latest.read() if latest.exists() else latest.empty()
+        if latest.exists() and not firsts.where(F.col("row_id") < so_far.select("row_id").scalar()).isEmpty():
+            rivals = record.read().join(firsts, list(READING_KEY), "left_semi")
+            _enforce_winners(warehouse, materialize(_first_rows(rivals)), last_earlier_id)
+        latest.replace(firsts.union(so_far).orderBy(F.desc("row_id")).limit(1))
+
+    return StreamJob(stream, folder, write_batch, lambda: readings_after(warehouse.read(), last_earlier_id))
+
+
+def _first_rows(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*READING_KEY).agg(F.min("row_id").alias("row_id"), F.min_by("value", "row_id").alias("value"))
+
+
+def _enforce_winners(warehouse: Warehouse, winners: DataFrame, last_earlier_id: int) -> None:
+    """Give the readings that the stream itself added the values of these rows. Older readings stay as they are."""
+    stored = warehouse.read_for_update()
+    held = stored_readings_of(stored, materialize(winners.groupBy(*SERIES).agg(*delivered_span())), SERIES)
+    streamed = held.where(F.col("sensor_reading_id") > last_earlier_id)
+    compared = streamed.join(winners.withColumnRenamed("value", "new_value"), list(READING_KEY))
+    corrected, decades = corrected_decades(stored.sensor_readings, materialize(compared.where("NOT value <=> new_value")))
+    if decades:
+        warehouse.readings.append(corrected, superseding=decades)

@@ -12,14 +12,20 @@ from firnline.warehouse.bulk import with_row_faults
 
 OK = "ok"
 
-_CHECKED = f"{TABLE_SCHEMAS['pending_readings']}, sensor_type string, status string, batch_id bigint"
+_CHECKED = f"{TABLE_SCHEMAS['pending_readings']}, sensor_type string, status string"
+_ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def validate_readings(pending: DataFrame, sensors: DataFrame, folder: str) -> StreamJob:
     """Write each distinct row once, to `accepted` or to `quarantine`. The result counts them by type and status.
 
-    Repeats are dropped however far apart they arrive, so the state has an entry per distinct row. Use the RocksDB
-    state store for a large stream.
+    Repeats are dropped however far apart they arrive, so the state has an entry per distinct row. It is kept in
+    RocksDB, off the heap, and each batch checkpoints only its changes.
     """
     accepted = Table(pending.sparkSession, f"{folder}/accepted", _CHECKED)
     quarantine = Table(pending.sparkSession, f"{folder}/quarantine", _CHECKED)
@@ -27,11 +33,11 @@ def validate_readings(pending: DataFrame, sensors: DataFrame, folder: str) -> St
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            checked = with_row_faults(batch, sensors).withColumns(
-                {"status": F.coalesce("fault", F.lit(OK)), "batch_id": F.lit(batch_id)}
-            )
+            # A replayed batch may have nothing left to write, but the state advances only if the batch is computed.
+            batch.count()
+            checked = with_row_faults(batch, sensors).withColumn("status", F.coalesce("fault", F.lit(OK)))
             for table, belongs in ((accepted, F.isnull("fault")), (quarantine, F.isnotnull("fault"))):
-                table.append_unseen(checked.where(belongs).drop("fault"), among=F.col("batch_id") == batch_id)
+                table.append_delivery(checked.where(belongs).drop("fault"), str(batch_id))
         finally:
             batch.unpersist()
 
@@ -39,7 +45,7 @@ def validate_readings(pending: DataFrame, sensors: DataFrame, folder: str) -> St
         sound, faulty = (table.read() if table.exists() else table.empty() for table in (accepted, quarantine))
         return sound.unionByName(faulty).groupBy("sensor_type", "status").agg(F.count("*").alias("n_rows"))
 
-    return StreamJob(_first_arrivals(pending), folder, write_batch, counts)
+    return StreamJob(_first_arrivals(pending), folder, write_batch, counts, settings=_ROCKSDB_STATE)
 
 
 def _first_arrivals(pending: DataFrame) -> DataFrame:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firnline.concurrency import in_parallel
 from firnline.functions.numbers import outside_int32
 from firnline.functions.readings import n_readings_set
 from firnline.operators.skew import lookup_join
 from firnline.schemas import READING_ID, TABLE_SCHEMAS
 from firnline.sources.csv_files import read_csv
 from firnline.sources.folders import materialize
+from firnline.sources.tables import content_id
 from firnline.warehouse.store import Warehouse
 
 QUARANTINE = "pending_readings"
@@ -45,12 +45,10 @@ def bulk_copy(warehouse: Warehouse, pending: DataFrame) -> DataFrame:
     status = F.coalesce("clash", "fault", F.lit(APPENDED))
     verdicts = materialize(judged.select(*pending.columns, status.alias("status")))
 
+    # Rejects are recorded first and once per delivery, so a replay does not add the rows that this run stores.
     accepted = F.col("status") == APPENDED
-    in_parallel(
-        warehouse.spark,
-        lambda: warehouse.tables["sensor_readings"].append(verdicts.where(accepted).drop("status")),
-        lambda: warehouse.quarantine(QUARANTINE, verdicts.where(~accepted)),
-    )
+    warehouse.quarantine(QUARANTINE, verdicts.where(~accepted), content_id(distinct))
+    warehouse.readings.append(verdicts.where(accepted).drop("status"))
     return verdicts
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firnline.concurrency import in_parallel
@@ -16,8 +16,9 @@ from firnline.operators.series import date_span
 from firnline.operators.skew import lookup_join
 from firnline.schemas import PLACE, READING_COLUMNS, READING_ID, SERIES
 from firnline.sources.folders import materialize
+from firnline.sources.partitioned import in_decades, reading_decade
 from firnline.warehouse.dimensions import derive_places, highest_ids, match_series, number_new_series
-from firnline.warehouse.store import WarehouseTables
+from firnline.warehouse.store import Warehouse, WarehouseTables
 from firnline.warehouse.views import placed_sensors
 
 # A reading's key once its series has an id. The type follows from the id and comes along for the reading column.
@@ -33,19 +34,18 @@ class Catalogue:
     after_reading_id: int
 
     @classmethod
-    def of(cls, accepted: DataFrame, stored: WarehouseTables, countries: DataFrame | None = None) -> Catalogue:
+    def of(cls, accepted: DataFrame, warehouse: Warehouse, countries: DataFrame | None = None) -> Catalogue:
         """Resolve the series of valid observations. New places take their code from `countries`, if given."""
-        locations, sensors, readings = stored
+        stored, in_readings = warehouse.read_for_update(), warehouse.readings.highest_ids()
         matched, taken = in_parallel(
             accepted.sparkSession,
-            lambda: match_series(_delivered_series(accepted, countries), locations, sensors),
-            # Ids that stored rows merely point at count as taken, or a new parent would adopt those orphans.
-            lambda: highest_ids(
-                location_id=[locations, sensors], sensor_id=[sensors, readings], sensor_reading_id=[readings]
-            ),
+            lambda: match_series(_delivered_series(accepted, countries), stored.locations, stored.sensors),
+            lambda: highest_ids(location_id=[stored.locations, stored.sensors], sensor_id=[stored.sensors]),
         )
-        series = materialize(number_new_series(matched, taken["location_id"], taken["sensor_id"]))
-        return cls(series, stored, taken["sensor_reading_id"])
+        # Ids that stored rows merely point at count as taken, or a new parent would adopt those orphans.
+        after_sensor_id = max(taken["sensor_id"], in_readings["sensor_id"])
+        series = materialize(number_new_series(matched, taken["location_id"], after_sensor_id))
+        return cls(series, stored, in_readings["sensor_reading_id"])
 
     def with_sensor_ids(self, accepted: DataFrame, *columns: str) -> DataFrame:
         """The observations' slots, with some of their other columns."""
@@ -63,34 +63,37 @@ class Catalogue:
         return readings.withColumnRenamed("lowest_id", "sensor_id")
 
     def new_rows(self, fresh: DataFrame) -> WarehouseTables:
-        """The rows to add for one `value` per empty slot. They lie sensor by sensor, so scans can skip."""
+        """The rows to add for one `value` per empty slot."""
         typed = fresh.withColumns(typed_readings(F.col("value"))).select("sensor_id", "reading_date", *READING_COLUMNS)
-        clustered = typed.sortWithinPartitions("sensor_id", "reading_date")
         places = self.series.where("new_location AND first_of_place")
         return WarehouseTables(
             places.select("location_id", "latitude", "longitude", "region", "country", "alpha_3"),
             self.series.where("new_sensor").select("sensor_id", "sensor_type", "location_id"),
-            number_as_laid_out(clustered, "sensor_reading_id", self.after_reading_id),
+            number_as_laid_out(typed, "sensor_reading_id", self.after_reading_id),
         )
 
 
+def delivered_span() -> list[Column]:
+    """Aggregates: the span of dates and the `decades` of a group of observations."""
+    return [*date_span(), F.collect_set(reading_decade()).alias("decades")]
+
+
 def stored_readings_of(stored: WarehouseTables, series: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The readings stored for some series, under any location or sensor, within each series' span of dates.
+    """The readings stored for some series, under any location or sensor, within each series' `delivered_span`.
 
     They come with their id, date and `value`, and with the given columns of `series`. The sensors in question are
-    found first, so a small delivery filters the readings while they are scanned and never shuffles them. The
-    overall span reaches the scan as two constants, so an update for one new year skips all older row groups.
+    found first, so a small delivery filters the readings while they are scanned and never shuffles them. Only the
+    delivered decades are scanned; the calendar bounds their number.
     """
-    earliest, latest = series.selectExpr("unix_date(min(first_date))", "unix_date(max(last_date))").first()
-    in_reach = F.col("reading_date").between(*(F.date_from_unix_date(F.lit(day)) for day in (earliest, latest)))
+    decades = series.select(F.explode("decades").alias("decade")).agg(F.collect_set("decade")).first()[0]
     sensors = placed_sensors(stored.locations, stored.sensors).select("sensor_id", *SERIES)
     wanted = lookup_join(sensors, series, SERIES, row_key=["sensor_id"], nulls_match=True)
     spans = wanted.select("sensor_id", "first_date", "last_date", *columns)
-    if earliest is None:
+    if not decades:
         # No series is stored, as in a first load. Saying so lets Spark drop all three scans.
         spans = spans.limit(0)
     return (
-        lookup_join(stored.sensor_readings.where(in_reach), spans, ["sensor_id"], row_key=READING_ID)
+        lookup_join(in_decades(stored.sensor_readings, decades), spans, ["sensor_id"], row_key=READING_ID)
         .where("reading_date BETWEEN first_date AND last_date")
         .select(*READING_ID, *columns, "reading_date", measured_value().alias("value"))
     )
@@ -100,5 +103,5 @@ def _delivered_series(accepted: DataFrame, countries: DataFrame | None) -> DataF
     """Every series with the attributes of its place, from one pass. A place has four types at the most."""
     fitting_code = F.when(~too_long("alpha_3"), F.col("alpha_3"))
     types = F.collect_set("sensor_type").alias("sensor_type")
-    places = derive_places(accepted.withColumn("alpha_3", fitting_code), countries, types, *date_span())
+    places = derive_places(accepted.withColumn("alpha_3", fitting_code), countries, types, *delivered_span())
     return places.withColumn("alpha_3", fitting_code).withColumn("sensor_type", F.explode("sensor_type"))

@@ -95,7 +95,10 @@ def domain_violations(**tables: DataFrame) -> DataFrame:
 
 def count_violations(rows: WarehouseTables, stored: WarehouseTables | None = None) -> dict[tuple[str, str], int]:
     """Per table and problem, how many of `rows` break a rule. Their parents may also be among `stored`."""
-    parents = rows if stored is None else WarehouseTables(*map(DataFrame.unionByName, rows, stored))
+    parents = rows
+    if stored is not None:
+        locations, sensors = rows.locations.unionByName(stored.locations), rows.sensors.unionByName(stored.sensors)
+        parents = rows._replace(locations=locations, sensors=sensors)
     several = one_reading_violations(sensor_readings=rows.sensor_readings)
     findings = [
         primary_key_violations(rows),

@@ -11,6 +11,7 @@ from firnline.operators.series import present
 from firnline.operators.skew import lookup_join
 from firnline.schemas import READING_COLUMNS, READING_ID, READING_KEY
 from firnline.sources.folders import materialize
+from firnline.sources.partitioned import in_decades, reading_decade
 from firnline.warehouse.catalogue import SLOT, Catalogue
 from firnline.warehouse.checks import require_sound
 from firnline.warehouse.loader import QUARANTINE
@@ -21,32 +22,40 @@ from firnline.warehouse.store import Warehouse
 def upsert(warehouse: Warehouse, observations: DataFrame) -> DataFrame:
     """Insert unstored keys and correct stored ones in place; return one row per key that changed.
 
-    A missing value never replaces anything. Corrected readings keep their ids. They are written as a new version
-    of the table, so a stop loses no stored reading; if nothing needs correcting, the inserts are just appended.
+    A missing value never replaces anything. Corrected readings keep their ids. Only the decades that hold one are
+    written anew, and they count only once they are complete, so a stop loses no stored reading.
     """
-    stored, usable = warehouse.read(), present(valid(observations))
+    usable = present(valid(observations))
     catalogue, _ = in_parallel(
         warehouse.spark,
-        lambda: Catalogue.of(usable, stored),
+        lambda: Catalogue.of(usable, warehouse),
         lambda: warehouse.quarantine(QUARANTINE, invalid(observations)),
     )
     inserts, updates = _compare(usable, catalogue)
     new = catalogue.new_rows(inserts.withColumnRenamed("new_value", "value"))
-    require_sound(new, stored)
+    require_sound(new, catalogue.stored)
 
     warehouse.tables["locations"].append(new.locations)
     warehouse.tables["sensors"].append(new.sensors)
-    readings = warehouse.tables["sensor_readings"]
-    if updates.isEmpty():
-        readings.append(new.sensor_readings)
-    else:
-        readings.replace(_corrected(stored.sensor_readings, updates).unionByName(new.sensor_readings))
+    corrected, decades = corrected_decades(catalogue.stored.sensor_readings, updates)
+    warehouse.readings.append(corrected.unionByName(new.sensor_readings), superseding=decades)
 
     inserted = inserts.selectExpr(*SLOT, "'insert' AS action", "new_value", "1L AS n_rows")
     changes = inserted.union(updates.groupBy(*SLOT, F.lit("update"), "new_value").count())
     return catalogue.with_places(changes, row_key=SLOT).select(*READING_KEY, "action", "new_value", "n_rows")
 
 
+def corrected_decades(readings: DataFrame, updates: DataFrame) -> tuple[DataFrame, list[int]]:
+    """All readings of the decades that `updates` touch, with each `new_value` in place, and those decades."""
+    decades = updates.agg(F.collect_set(reading_decade())).first()[0]
+    typed = typed_readings(F.col("new_value"))
+    patch = F.struct(*(typed[column].alias(column) for column in READING_COLUMNS))
+    patches = updates.select(*READING_ID, patch.alias("patch"))
+    patched = lookup_join(in_decades(readings, decades), patches, READING_ID, "left", row_key=READING_ID)
+    current = F.coalesce("patch", F.struct(*READING_COLUMNS))
+    return patched.withColumns({column: current[column] for column in READING_COLUMNS}).drop("patch"), decades
+
+
 def _compare(usable: DataFrame, catalogue: Catalogue) -> tuple[DataFrame, DataFrame]:
     """The slots to fill and the stored readings to correct, both with their `new_value`."""
     issues = catalogue.with_sensor_ids(usable, "value", "issued_at", "row_id")
@@ -55,12 +64,3 @@ def _compare(usable: DataFrame, catalogue: Catalogue) -> tuple[DataFrame, DataFr
     matched = materialize(lookup_join(catalogue.held_readings(), latest, SLOT, row_key=READING_ID))
     inserts = latest.join(matched.select(*SLOT).distinct(), list(SLOT), "left_anti")
     return inserts, matched.where("NOT value <=> new_value")
-
-
-def _corrected(readings: DataFrame, updates: DataFrame) -> DataFrame:
-    typed = typed_readings(F.col("new_value"))
-    patch = F.struct(*(typed[column].alias(column) for column in READING_COLUMNS))
-    patches = updates.select(*READING_ID, patch.alias("patch"))
-    patched = lookup_join(readings, patches, READING_ID, "left", row_key=READING_ID)
-    current = F.coalesce("patch", F.struct(*READING_COLUMNS))
-    return patched.withColumns({column: current[column] for column in READING_COLUMNS}).drop("patch")

@@ -13,12 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firnline.concurrency import in_parallel
-from firnline.functions.readings import numeric_value
-from firnline.operators.series import date_span
-from firnline.operators.skew import join_null_safe, lookup_join
+from firnline.operators.skew import lookup_join
 from firnline.schemas import READING_KEY, SERIES
 from firnline.sources.folders import materialize, releasing_scratch
-from firnline.warehouse.catalogue import SLOT, Catalogue, stored_readings_of
+from firnline.warehouse.catalogue import SLOT, Catalogue, delivered_span, stored_readings_of
 from firnline.warehouse.checks import require_sound
 from firnline.warehouse.observations import as_quarantined, invalid, valid
 from firnline.warehouse.store import Warehouse, WarehouseTables
@@ -36,22 +34,23 @@ class LoadPlan:
 
     def conflicts(self) -> DataFrame:
         """The delivered values that the warehouse will not hold, in the shape of the quarantine."""
-        added = self.rows.sensor_readings.select("sensor_id", "reading_date", numeric_value().alias("value"))
-        losers = join_null_safe(self.claims.where("NOT is_stored"), added, added.columns, "left_anti")
+        contested = _settled(self.claims).where("n_values > 1")
+        rivals = lookup_join(self.claims.where("NOT is_stored"), contested, SLOT, row_key=["row_id"])
+        losers = rivals.where("is_taken OR NOT value <=> winner")
         named = self.catalogue.with_places(losers, row_key=["row_id"])
         return as_quarantined(named.selectExpr("*", "string(reading_date) AS period", "'conflict' AS reason"))
 
 
-def plan_load(stored: WarehouseTables, observations: DataFrame, countries: DataFrame | None = None) -> LoadPlan:
+def plan_load(warehouse: Warehouse, observations: DataFrame, countries: DataFrame | None = None) -> LoadPlan:
     """Work out what the warehouse lacks, without changing it.
 
     Stored readings win over new ones, and among new ones the first to arrive wins, even without a value.
     """
     accepted = valid(observations)
-    catalogue = Catalogue.of(accepted, stored, countries)
+    catalogue = Catalogue.of(accepted, warehouse, countries)
     claims = _claims(catalogue.with_sensor_ids(accepted, "value", "row_id"), catalogue.held_readings(), SLOT)
-    slots = claims.groupBy(*SLOT).agg(F.min_by("value", "row_id").alias("value"), F.max("is_stored").alias("is_taken"))
-    return LoadPlan(catalogue.new_rows(slots.where("NOT is_taken")), catalogue, claims)
+    fresh = _settled(claims).where("NOT is_taken").withColumnRenamed("winner", "value")
+    return LoadPlan(catalogue.new_rows(fresh), catalogue, claims)
 
 
 @releasing_scratch()
@@ -60,11 +59,10 @@ def load(warehouse: Warehouse, observations: DataFrame, countries: DataFrame | N
 
     Invalid rows, and rows that lose to a different value, go to the warehouse's quarantine.
     """
-    stored = warehouse.read()
-    plan = plan_load(stored, observations, countries)
+    plan = plan_load(warehouse, observations, countries)
 
     def check_and_append() -> None:
-        require_sound(plan.rows, stored)
+        require_sound(plan.rows, plan.catalogue.stored)
         warehouse.append(plan.rows)
 
     def set_aside() -> None:
@@ -77,7 +75,7 @@ def load(warehouse: Warehouse, observations: DataFrame, countries: DataFrame | N
 def preview_load(stored: WarehouseTables, observations: DataFrame) -> DataFrame:
     """Per `file_id`, how many rows a load would find invalid, the same as stored, in conflict, new or repeated."""
     accepted = valid(observations).select("file_id", "row_id", *READING_KEY, "value")
-    held = stored_readings_of(stored, materialize(accepted.groupBy(*SERIES).agg(*date_span())), SERIES)
+    held = stored_readings_of(stored, materialize(accepted.groupBy(*SERIES).agg(*delivered_span())), SERIES)
     claims = _claims(accepted, held, READING_KEY)
     keys = claims.groupBy(*READING_KEY).agg(F.min("row_id").alias("first_row_id"), F.max("is_stored").alias("is_taken"))
     stored_values = claims.where("is_stored").select(*READING_KEY, "value", "is_stored")
@@ -100,6 +98,12 @@ def preview_load(stored: WarehouseTables, observations: DataFrame) -> DataFrame:
     )
 
 
+def _settled(claims: DataFrame) -> DataFrame:
+    """Per slot: the value that arrived first, whether the slot `is_taken` already, and how many values claim it."""
+    winner = F.min_by("value", "row_id").alias("winner")
+    return claims.groupBy(*SLOT).agg(winner, F.max("is_stored").alias("is_taken"), F.count("*").alias("n_values"))
+
+
 def _claims(delivered: DataFrame, held: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key and value: whether it `is_stored`, and the first and the number of rows that deliver it.
 

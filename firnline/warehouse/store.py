@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from copy import copy
 from functools import partial
 from typing import NamedTuple
 
@@ -9,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firnline.concurrency import in_parallel
 from firnline.schemas import WAREHOUSE_SCHEMAS
-from firnline.sources.folders import output_path
-from firnline.sources.tables import Table, read_table
+from firnline.sources.folders import materialize, output_path
+from firnline.sources.tables import ReadingsTable, Table, content_id, read_table
 
 ID_COLUMNS = {"locations": "location_id", "sensors": "sensor_id", "sensor_readings": "sensor_reading_id"}
 
@@ -37,6 +40,11 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.tables = {name: Table(spark, f"{self.root}/{name}", schema) for name, schema in WAREHOUSE_SCHEMAS.items()}
+        self.tables["sensor_readings"] = ReadingsTable(spark, f"{self.root}/sensor_readings")
+
+    @property
+    def readings(self) -> ReadingsTable:
+        return self.tables["sensor_readings"]
 
     def create(self) -> Warehouse:
         """Create the tables that do not exist yet, parents first."""
@@ -50,9 +58,28 @@ class Warehouse:
             table.drop()
         return self
 
+    @contextmanager
+    def rebuilding(self) -> Iterator[Warehouse]:
+        """Yield an empty warehouse to fill. Only then are the old tables dropped and the new ones shown, parents first.
+
+        A stop while it is filled leaves the old content. One during the switch leaves some tables missing, which is
+        an error for readers until the next run; no reader ever sees an unfilled table, or old rows beside new ones.
+        """
+        fresh = copy(self)
+        with ExitStack() as switch:
+            successors = {name: switch.enter_context(self.tables[name].successor()) for name in reversed(self.tables)}
+            fresh.tables = {name: successors[name] for name in self.tables}
+            yield fresh
+            self.drop()
+
     def read(self) -> WarehouseTables:
         return WarehouseTables(*(table.read() for table in self.tables.values()))
 
+    def read_for_update(self) -> WarehouseTables:
+        """The tables, with the readings' partition column, so that an update reads only the decades that it touches."""
+        parents = (self.tables[name].read() for name in ("locations", "sensors"))
+        return WarehouseTables(*parents, self.readings.read_by_decade())
+
     def append(self, rows: WarehouseTables) -> None:
         """Append to all tables, parents first, so that a stop never leaves a row without its parent."""
         for name, frame in rows.by_name().items():
@@ -61,9 +88,12 @@ class Warehouse:
     def quarantine_path(self, name: str) -> str:
         return f"{self.root}/quarantine/{name}"
 
-    def quarantine(self, name: str, rows: DataFrame) -> None:
-        """Set rows aside in the named quarantine table. Rows that it already holds are not added again."""
-        Table(self.spark, self.quarantine_path(name), rows.schema).append_unseen(rows)
+    def quarantine(self, name: str, rows: DataFrame, delivery: str | None = None) -> None:
+        """Set rows aside in the named quarantine table, once per `delivery`, which by default is known by these rows."""
+        if delivery is None:
+            rows = materialize(rows)
+            delivery = content_id(rows)
+        Table(self.spark, self.quarantine_path(name), rows.schema).append_delivery(rows, delivery)
 
 
 def working_copy(spark: SparkSession, data_dir: str, output: str | None) -> Warehouse:

@@ -1,6 +1,7 @@
 """Workbook ingestion and the jobs that span all feeds, against plain Python and small cases."""
 
 import csv
+import json
 import math
 import os
 import re
@@ -10,10 +11,10 @@ from datetime import date, datetime
 import pytest
 
 from firnline.measures import STATION_MEASURES, STATION_SHEETS
-from firnline.plans import end_to_end, ingestion, ingestion_sql
+from firnline.plans import countries, end_to_end, ingestion, ingestion_sql, loading
 from firnline.sources.tables import read_output
 from tests.support import by_hand
-from tests.support.compare import assert_rows, run_sql
+from tests.support.compare import assert_rows, assert_same_tables, run_sql
 from tests.support.files import REPORT_HEADER, report_line, text_body, workbook_body
 from tests.support.tables import table_rows, write_tables
 
@@ -223,6 +224,48 @@ def test_far_columns_bare_cells_and_broken_parts(spark, tmp_path):
     assert_rows(ingestion.scan_workbook_cells(spark, data_dir, sheets=["Wide"]), wide)
 
 
+def test_a_bad_cell_costs_only_itself(spark, tmp_path):
+    # These cells are corrupted for the test.
+    cells = '<c r="A1"><v>n/a</v></c><c r="B1" t="s"><v>99</v></c><c r="?"><v>1</v></c><c r="D1"><v>4</v></c>'
+    damaged = {"xl/worksheets/sheet1.xml": f'<worksheet><sheetData><row r="x">{cells}</row></sheetData></worksheet>'}
+    body = workbook_body({"Sound": {1: [7]}, "Damaged": {}}, replace=damaged)
+    data_dir = write_tables(tmp_path, station_workbooks=[(1, "book.xlsx", None, "Northland", None, "x", body)])
+    assert_rows(
+        ingestion.scan_workbook_cells(spark, data_dir).select("sheet", "col_no", "number_value", "text_value"),
+        [("Sound", 1, 7, None), ("Damaged", 1, None, "n/a"), ("Damaged", 2, None, "#REF!"), ("Damaged", 4, 4, None)],
+    )
+
+
+def test_a_landing_folder_of_many_countries_gives_the_rows_of_the_table(spark, sample_tables, tmp_path):
+    landing, manifest = tmp_path / "land ing", []
+    (landing / "by id").mkdir(parents=True)
+    for workbook in table_rows(sample_tables, "station_workbooks"):
+        name = f"by id/{workbook['workbook_id']}%.xlsx"
+        (landing / name).write_bytes(workbook["body"] or b"")
+        manifest.append(json.dumps({"file": name} | {tag: workbook[tag] for tag in ("country", "alpha_3", "marker")}))
+    (landing / "manifest.jsonl").write_text("\n".join(manifest), "utf-8")
+    (landing / "unlisted.xlsx").write_bytes(workbook_body({"Neuschnee": SNOW_SHEET}))
+
+    from_table = ingestion.ingest_station_workbook(spark, sample_tables)
+    from_folder = ingestion.ingest_station_workbook(spark, sample_tables, landing=str(landing))
+    assert_same_tables(*(rows.drop("workbook_id").toArrow() for rows in (from_folder, from_table)))
+    untagged = ingestion.quarantine_bad_sources(spark, sample_tables, landing=str(landing)).where("reason = 'no_country'")
+    assert_rows(untagged.select("file_name"), [("unlisted.xlsx",)])
+
+
+def test_staged_files_feed_the_league_tables_and_the_updates(spark, landing, tmp_path):
+    stations = [("Höhe", "Höhe", 47.25, 9.5, "Northland")]
+    data_dir = write_tables(tmp_path / "lookups", country_lookup=COUNTRY_LOOKUP, station_lookup=stations)
+    ingestion.stage_all_feeds(spark, data_dir, landing=landing, country="Northland", marker="Höhe", output=str(tmp_path))
+    staging = f"{tmp_path}/staging"
+
+    leaders = countries.top_emitters_vs_focus(spark, data_dir, staging=staging, focus="Ile Verte", n_leaders=1)
+    assert_rows(leaders.select("country", "total_co2"), [("Northland", 26), ("Ile Verte", 0.123456)])
+    assert_rows(countries.top_anomalies_vs_focus(spark, data_dir, staging=staging).select("peak_anomaly"), [(9,)])
+    assert_rows(loading.update_conflict_report(spark, data_dir, staging=staging).selectExpr("sum(n_new)"), [(3,)])
+    assert loading.append_country_series(spark, data_dir, staging=staging).count() == 5
+
+
 def test_the_chain_gives_the_same_exports_after_a_stop(spark, landing, tmp_path, monkeypatch):
     stations = [("Höhe", "Höhe", 47.25, 9.5, "Northland")]
     data_dir = write_tables(tmp_path / "lookups", country_lookup=COUNTRY_LOOKUP, station_lookup=stations)
@@ -234,6 +277,10 @@ def test_the_chain_gives_the_same_exports_after_a_stop(spark, landing, tmp_path,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(end_to_end, "write_exports", stop)
         end_to_end.feeds_to_exports(spark, data_dir, **options)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(end_to_end, "load", stop)
+        end_to_end.feeds_to_exports(spark, data_dir, **options)
+    assert read_output(spark, f"{tmp_path}/out/warehouse/sensor_readings").count() == 8
     exported = end_to_end.feeds_to_exports(spark, data_dir, **options)
 
     assert_rows(
@@ -247,7 +294,7 @@ def test_the_chain_gives_the_same_exports_after_a_stop(spark, landing, tmp_path,
     )
     headers = {
         file.parent.name: next(csv.reader(file.read_text("utf-8").splitlines()))
-        for file in (tmp_path / "out/staging/v000002").glob("*/*.csv")
+        for file in (tmp_path / "out/staging/v000003").glob("*/*.csv")
     }
     assert len(headers) == 6
     assert headers["co2"] == ["year", "country", "co2"]

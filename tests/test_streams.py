@@ -37,7 +37,8 @@ def arriving_in_thirds(source_dir, data_dir, name):
     folder.mkdir()
     yield
     rows = pq.read_table(Path(source_dir, f"{name}.parquet"))
-    rows = rows.sort_by("row_id") if name == "staged_stations" else rows
+    # Station files arrive against the order of their rows, as when they are written in parallel.
+    rows = rows.sort_by([("row_id", "descending")]) if name == "staged_stations" else rows
     size = len(rows) // 3 + 1
     for part in range(3):
         pq.write_table(rows.slice(part * size, size), folder / f"{part}.parquet")
@@ -70,7 +71,10 @@ def test_batches_restarts_and_replays_change_nothing(spark, awkward_tables, tmp_
         patch.setattr(StreamJob, "start", start_and_fail_before_the_commit)
         run()
     assert_matches_sql(run(), statement, awkward_tables)
+    written = set(tmp_path.glob("out/**/*.parquet"))
     assert_matches_sql(run(), statement, awkward_tables)
+    assert set(tmp_path.glob("out/**/*.parquet")) == written
+    assert any(tmp_path.glob("out/checkpoint/state/**/*.changelog")) == (job is streams.stream_validate_readings)
 
 
 def test_a_report_that_lands_later_replaces_only_its_own_months(spark, awkward_tables, tmp_path):
