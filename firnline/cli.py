@@ -68,6 +68,8 @@ def _flag_settings(hint: Any) -> dict[str, Any]:
         return {"nargs": "+", "type": typing.get_args(hint)[0]}
     if typing.get_origin(hint) is Mapping:
         return {"type": json.loads, "metavar": "JSON"}
+    if hint is bool:
+        return {"action": "store_true"}
     if hint is Database:
         return {"type": _read_connection, "metavar": "JSON_FILE"}
     return {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"} if hint is date else {"type": hint}

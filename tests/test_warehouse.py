@@ -2,18 +2,23 @@
 
 import csv
 import math
+from contextlib import contextmanager
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from firnline.plans import loading, publishing
 from firnline.sources.database import Database, embedded_database
+from firnline.sources.folders import Folder
 from firnline.sources.staging import Staged
 from firnline.sources.tables import MissingTableError, Table, read_output
-from firnline.warehouse import audits, checks, datasets, loader
+from firnline.warehouse import audits, checks, corrections, databases, datasets, loader
 from firnline.warehouse.catalogue import Catalogue
-from firnline.warehouse.store import Warehouse, WarehouseTables
+from firnline.warehouse.observations import station_observations
+from firnline.warehouse.store import Warehouse, WarehouseTables, working_copy
 from tests.support.compare import assert_rows
 from tests.support.tables import frame, write_tables
 
@@ -77,6 +82,21 @@ def quarantined(spark, root, name=loader.QUARANTINE):
     return read_output(spark, Warehouse(spark, root).quarantine_path(name))
 
 
+@contextmanager
+def stopping_before(monkeypatch, version):
+    """The block must stop just before the named version, which is written in full, would be marked as complete."""
+    mark = Folder.mark
+
+    def mark_or_stop(folder, name):
+        if folder.path.endswith(version):
+            raise InterruptedError
+        mark(folder, name)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "mark", mark_or_stop)
+        yield
+
+
 def test_an_append_adds_only_what_is_missing_and_a_replay_nothing(spark, data_dir, output):
     added = loading.incremental_append(spark, data_dir, output=output)
     assert sorted(row.sensor_reading_id for row in added.collect()) == [31, 32, 33, 34]
@@ -136,16 +156,15 @@ def test_an_append_from_a_station_file(spark, data_dir, output, tmp_path):
 
 @pytest.mark.parametrize("failing_table", WarehouseTables._fields)
 def test_a_load_that_stopped_in_any_table_is_finished_by_the_next(spark, data_dir, output, monkeypatch, failing_table):
-    append = Table.append
-
-    def append_one_row_and_stop(table, rows):
-        if f"/{failing_table}/" not in table.path:
-            return append(table, rows)
-        append(table, rows.orderBy(table.schema.names[0], ascending=False).limit(1))
-        raise InterruptedError
+    def stop_after_one_row(warehouse, rows):
+        for name, table in warehouse.tables.items():
+            if name == failing_table:
+                table.append(rows.by_name()[name].orderBy(table.schema.names[0], ascending=False).limit(1))
+                raise InterruptedError
+            table.append(rows.by_name()[name])
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "append", append_one_row_and_stop)
+        patch.setattr(Warehouse, "append", stop_after_one_row)
         loading.resume_station_load(spark, data_dir, output=output)
     at_the_stop = content(spark, output)
 
@@ -215,16 +234,8 @@ def test_no_station_of_a_small_country_passes_unchecked(spark):
 
 
 def test_corrections_keep_ids_survive_a_stop_and_apply_once(spark, data_dir, output, monkeypatch):
-    replace = Table.replace
-
-    def stop_before_the_switch(table, rows):
-        if not table.exists():
-            return replace(table, rows)
-        with table.replacing(rows):
-            raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "replace", stop_before_the_switch)
+    working_copy(spark, data_dir, output)
+    with stopping_before(monkeypatch, "sensor_readings/v000001/_manifest/v000002"):
         loading.upsert_station_corrections(spark, data_dir, output=output)
     assert_rows(WarehouseTables.read(spark, output).sensor_readings, READINGS)
 
@@ -239,18 +250,47 @@ def test_corrections_keep_ids_survive_a_stop_and_apply_once(spark, data_dir, out
     assert content(spark, output) == merged
 
 
+def test_a_small_update_reads_and_writes_only_its_own_decade(spark, data_dir, output):
+    warehouse = working_copy(spark, data_dir, output)
+    old = (90, date(1950, 1, 1), 5, None, None, 9)
+    warehouse.readings.append(frame(spark, "sensor_readings", [old]))
+    (old_file,) = Path(output).glob("sensor_readings/*/decade=1950/*/*.parquet")
+    sound = old_file.read_bytes()
+    # Corrupted for the test: any job that opens this file fails.
+    old_file.write_bytes(bytes(len(sound)))
+
+    def delivery(year):
+        return station_observations(frame(spark, "staged_stations", [staged(1, "Neuschnee", year, "Höhe", 7.0)]))
+
+    loader.load(warehouse, delivery(2005))
+    corrections.upsert(warehouse, delivery(2001))
+    old_file.write_bytes(sound)
+    assert list(Path(output).glob("sensor_readings/*/decade=1950/*/*.parquet")) == [old_file]
+    changed = [(22, Y2001, 7, None, None, 9), (91, date(2005, 1, 1), 7, None, None, 7)]
+    assert_rows(warehouse.read().sensor_readings, [old, *changed, *(row for row in READINGS if row[0] != 22)])
+
+
+def test_a_table_of_plain_files_is_partitioned_when_it_is_first_changed(spark, data_dir, output):
+    readings = frame(spark, "sensor_readings", READINGS)
+    Table(spark, f"{output}/sensor_readings", readings.schema).replace(readings)
+    assert_rows(working_copy(spark, data_dir, output).read().sensor_readings, READINGS)
+    for expected in ([("Ile Verte", "temperature", Y2000, 0.062, 13, 31)], []):
+        assert_rows(loading.append_country_series(spark, data_dir, output=output), expected)
+    assert_rows(read_output(spark, f"{output}/sensor_readings"), [*READINGS, (31, Y2000, None, 0.062, None, 13)])
+    assert_rows(quarantined(spark, output).select("reason"), [("conflict",), ("no_date",)])
+
+
 def test_a_bulk_copy_from_csv_gains_exactly_the_sound_rows_once(spark, data_dir, output, tmp_path):
     file = tmp_path / "pending.csv"
     header = "sensor_reading_id,reading_date,int_reading,float_reading,bool_reading,sensor_id"
     lines = ["40,2002-01-01,,NaN,,4", "40,2002-01-01,,NaN,,4", "41,,,,,", "20,,1,,,9", "42,,2147483648,,,9"]
     file.write_text("\n".join([header, *lines]), "utf-8")
-    for run in range(2):
+    for _ in range(2):
         loading.bulk_copy_readings(spark, data_dir, pending_csv=str(file), output=output)
         added = [(40, Y2002, None, math.nan, None, 4), (41, None, None, None, None, None)]
         assert_rows(WarehouseTables.read(spark, output).sensor_readings, READINGS + added)
-        if run == 0:
-            rejects = quarantined(spark, output, "pending_readings").select("sensor_reading_id", "status")
-            assert_rows(rejects, [(20, "stored_id"), (42, "int_range")])
+        rejects = quarantined(spark, output, "pending_readings").select("sensor_reading_id", "status")
+        assert_rows(rejects, [(20, "stored_id"), (42, "int_range")])
 
 
 def test_compacting_in_place_a_second_time_changes_nothing(spark, data_dir, output):
@@ -270,6 +310,23 @@ def test_rebuilding_twice_does_not_double_rows(spark, data_dir, output):
     assert content(spark, output) == content(spark, data_dir)
 
 
+@pytest.mark.parametrize("stop", [f"{name}/v000002" for name in WarehouseTables._fields] + ["v000002/_manifest/v000001"])
+def test_a_stopped_rebuild_shows_no_unfilled_table_and_loses_nothing(spark, data_dir, output, monkeypatch, stop):
+    loading.rebuild_warehouse(spark, data_dir, output=output)
+    with stopping_before(monkeypatch, stop):
+        loading.rebuild_warehouse(spark, data_dir, output=output)
+    if "_manifest" not in stop:
+        with pytest.raises(MissingTableError):
+            content(spark, output)
+        loading.rebuild_warehouse(spark, data_dir, output=output)
+    assert content(spark, output) == content(spark, data_dir)
+
+
+def test_a_rebuild_refuses_its_own_source(spark, data_dir):
+    with pytest.raises(ValueError, match="filled from"):
+        loading.rebuild_warehouse(spark, data_dir, output=f"file://{data_dir}/../data/")
+
+
 def test_tables_are_appended_to_by_name_and_can_be_dropped(spark, output):
     warehouse = Warehouse(spark, output).drop().create()
     readings = warehouse.tables["sensor_readings"]
@@ -324,10 +381,38 @@ def test_rows_survive_a_database_and_credentials_stay_hidden(spark):
     ]
     table = frame(spark, "id bigint, day date, name string, reading double, flag boolean", rows)
     with embedded_database(spark) as database:
-        database.append(table, "things", "id")
-        assert_rows(database.read(spark, "things", "id", expected_rows=3), rows)
-        database.append(table.limit(1), "things", "id")
-        with pytest.raises(RuntimeError, match="holds 4 rows"):
-            database.read(spark, "things", "id", expected_rows=3)
+        database.declare(spark, "things", table.schema, [])
+        database.append_missing(table, "things", "id")
+        assert_rows(database.read(spark, "things", "id"), rows)
     # These credentials are made up for the test.
     assert "hunter2" not in repr(Database("jdbc:x://host?password=hunter2", {"password": "hunter2"}))
+
+
+def test_a_resumed_publish_adds_only_the_rest_and_the_database_can_then_serve(spark, data_dir):
+    tables = WarehouseTables.read(spark, data_dir)
+    with embedded_database(spark) as database:
+        existing = tables.sensor_readings.withColumnRenamed("reading_date", "timestamp")
+        database.declare(spark, "sensor_readings", existing.schema, [])
+        databases.publish(WarehouseTables(*(rows.limit(2) for rows in tables)), database)
+        assert publishing.publish_to_database(spark, data_dir, database=database).count() == len(SENSORS)
+        assert [rows.count() for rows in databases.read_published(spark, database)] == [3, 4, 5]
+        served = publishing.country_datasets(spark, "unused", database=database)
+        assert_rows(served, [("co2", Y2000, "Northland", "NRT", 1.5)])
+
+
+def test_declared_tables_refuse_rows_that_break_a_rule(spark):
+    def tables(locations=(), sensors=(), sensor_readings=()):
+        rows = [LOCATIONS + list(locations), SENSORS[:3] + list(sensors), READINGS[:4] + list(sensor_readings)]
+        return WarehouseTables(*(frame(spark, *table) for table in zip(WarehouseTables._fields, rows)))
+
+    broken = [
+        (tables(locations=[(8, None, None, None, "A", "LONG")]), "check constraint"),
+        (tables(sensors=[(8, "co2", 1), (8, "co2", 3)]), "duplicate key"),
+        (tables(sensors=[(8, "co2", 99)]), "foreign key"),
+        (tables(sensor_readings=[(8, None, 1, 1.0, None, 4)]), "check constraint"),
+    ]
+    with embedded_database(spark) as database:
+        databases.publish(tables(), database, enforce_rules=True)
+        for rows, refusal in broken:
+            with pytest.raises(Py4JJavaError, match=refusal):
+                databases.publish(rows, database)
