@@ -12,6 +12,7 @@ from firnline.operators.ordering import OrderedSeries
 from firnline.operators.series import present
 from firnline.operators.skew import lookup_join
 from firnline.schemas import READING_ID
+from firnline.sources.folders import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -55,19 +56,29 @@ def outlier_side() -> Column:
 
 def flag_outliers(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every reading with a value, beside its series' quartiles and its `side` if it is an outlier."""
-    quartiles = exact_quantiles(series, keys, QUARTILES)
-    return lookup_join(present(series), quartiles, keys, row_key=READING_ID).withColumn("side", outlier_side())
+    return _beside_quartiles(present(series), _distinct_values(series, keys), keys, READING_ID)
 
 
 def box_stats(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per series: quartiles, whiskers at the furthest values within the fences, and the number of outliers."""
+    values = _distinct_values(series, keys)
     inside = F.when(F.isnull("side"), F.col("value"))
     return (
-        flag_outliers(series, keys)
+        _beside_quartiles(values, values, keys, [*keys, "value"])
         .groupBy(*keys, "n_values", *QUARTILES)
         .agg(
             F.least(F.min(inside), "q1").alias("whisker_low"),
             F.greatest(F.max(inside), "q3").alias("whisker_high"),
-            F.count("side").alias("n_outliers"),
+            F.sum(F.when(F.isnull("side"), 0).otherwise(F.col("weight"))).alias("n_outliers"),
         )
     )
+
+
+def _distinct_values(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The one scan of the readings that quartiles need: each value of a series, with its `weight`."""
+    return materialize(present(series).groupBy(*keys, "value").agg(F.count("*").alias("weight")))
+
+
+def _beside_quartiles(rows: DataFrame, values: DataFrame, keys: Sequence[str], row_key: Sequence[str]) -> DataFrame:
+    quartiles = exact_quantiles(values, keys, QUARTILES, "weight", row_key=[*keys, "value"])
+    return lookup_join(rows, quartiles, keys, row_key=row_key).withColumn("side", outlier_side())

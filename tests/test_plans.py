@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from firnline.operators.skew import ROWS_PER_TASK_SETTING
 from firnline.plans import countries, ingestion, publishing, quality, series, stations
+from firnline.session import session_settings
 
 # The most shuffles that each job's final plan may have while the dimensions are small and no series is hot.
 SHUFFLES = {
@@ -60,3 +62,19 @@ def test_nothing_beyond_the_threshold_is_broadcast(spark, awkward_tables, as_on_
     plan = physical_plan(job(spark, awkward_tables), capsys)
     assert "_salt" in plan
     assert not re.search("Broadcast|SinglePartition", plan)
+
+
+@pytest.mark.parametrize(("job", "most_scans"), [(publishing.order_readings, 1), (series.box_stats, 1), (series.box_outliers, 2)])
+def test_planning_does_not_scan_the_readings_again(spark, sample_tables, job, most_scans):
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList()
+
+    spark.range(1).collect()
+    last_earlier = executions().last().executionId()
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: "5000"}):
+        job(spark, sample_tables).collect()
+    latest = executions().takeRight(50)
+    own = (run for run in map(latest.apply, range(latest.size())) if run.executionId() > last_earlier)
+    scans = ["sensor_readings.parquet" in run.physicalPlanDescription() for run in own]
+    assert len(scans) > 2 and sum(scans) == most_scans
