@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firnline.session import session_settings
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder `<name>.parquet` of a data folder."""
@@ -57,15 +56,9 @@ def restored(carried: DataFrame, original: DataFrame, *added: str) -> DataFrame:
     return carried.select(*own, *added)
 
 
-@contextmanager
-def freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+def freeing_shuffle_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark delete each job's shuffle files when the job ends, and not at some later garbage collection.
 
     This suits chains of jobs that each write a table: no later job can need an earlier one's shuffle.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
