@@ -20,7 +20,8 @@ from firnline.operators.skew import use_all_cores
 from firnline.sources.folders import materialize
 
 LEAST_QUALITY = 0.5
-LEAST_LANGUAGE_SCORE = 0.5
+# Low enough to keep a document that is half in one known language and half in another.
+LEAST_LANGUAGE_SCORE = 0.4
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
