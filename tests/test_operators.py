@@ -16,8 +16,9 @@ from firnline.operators.ranking import leaders_beside_focus
 from firnline.operators.series import BY_SENSOR, sensor_series
 from firnline.operators.skew import ROWS_PER_TASK_SETTING
 from firnline.operators.trimming import trim_outliers
+from firnline.session import session_settings
 from tests.support.compare import assert_rows
-from tests.support.tables import frame, monthly_readings, session_settings
+from tests.support.tables import frame, monthly_readings
 
 
 def series_of(spark, values):
