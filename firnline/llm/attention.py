@@ -50,7 +50,9 @@ class GatedAttention(NamedTuple):
         return cls(drawn(n_features, _N_HIDDEN), np.zeros(_N_HIDDEN), *attention, np.zeros(_N_HIDDEN), np.zeros(1))
 
     @classmethod
-    def fit(cls, instances: np.ndarray, sizes: np.ndarray, labels: np.ndarray, n_steps: int, seed: int) -> GatedAttention:
+    def fit(
+        cls, instances: np.ndarray, sizes: np.ndarray, labels: np.ndarray, n_steps: int, seed: int
+    ) -> GatedAttention:
         """Minimise the cross-entropy of the bags' labels, under a standard normal prior on the weights, with Adam."""
         random = np.random.default_rng(seed)
         network = cls.untrained(instances.shape[1], random)

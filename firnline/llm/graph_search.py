@@ -26,7 +26,8 @@ from firnline.sources.folders import materialize, release
 _N_ENTRY_POINTS = 32
 # A question to a shard weighs as much as one row for every so many of its vector's elements and its nodes.
 _NUMBERS_PER_ROW = 32
-_MOST_COPIED_SHARDS = 10_000
+# The busiest shards get lanes by their own load, and all others as many as the last of these.
+_N_BUSIEST_SHARDS = 200
 
 
 @dataclass(frozen=True)
@@ -96,7 +97,8 @@ def exact_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int = 20, mos
             for query_id, query in zip(query_ids, matrix):
                 scores = _inner_products(vectors, query)
                 best = _best_first(scores, ids, k + 1)
-                yield pa.record_batch({"query_id": np.full(len(best), query_id), "vec_id": ids[best], "score": scores[best]})
+                columns = np.full(len(best), query_id), ids[best], scores[best]
+                yield pa.record_batch(list(columns), ["query_id", "vec_id", "score"])
 
     candidates = graph.nodes.select("vec_id", "vector")
     return _top(candidates.mapInArrow(best_in_batches, "query_id long, vec_id long, score double"), k)
@@ -151,13 +153,13 @@ def _lanes_per_shard(walkers: DataFrame, graph: NeighbourGraph) -> Column | None
     """How many tasks share the questions to a `shard`, or None if nobody has a question."""
     weight = F.sum((F.size("rows") + graph.width) / _NUMBERS_PER_ROW).alias("weight")
     loads = walkers.select(F.inline("questions")).groupBy("shard").agg(weight)
-    busiest = loads.orderBy(F.desc("weight")).take(_MOST_COPIED_SHARDS)
+    busiest = loads.orderBy(F.desc("weight")).take(_N_BUSIEST_SHARDS)
     if not busiest:
         return None
     limit = rows_per_task(walkers.sparkSession)
-    lanes = [{"shard": shard, "n_lanes": math.ceil(load / limit)} for shard, load in busiest if load > limit]
+    lanes = [{"shard": shard, "n_lanes": math.ceil(load / limit)} for shard, load in busiest]
     by_shard = F.map_from_entries(constant(lanes, "array<struct<shard: long, n_lanes: int>>"))
-    return F.coalesce(by_shard[F.col("shard")], F.lit(1))
+    return F.coalesce(by_shard[F.col("shard")], F.lit(lanes[-1]["n_lanes"]))
 
 
 def _answers(walkers: DataFrame, graph: NeighbourGraph, n_lanes: Column, beam_width: int) -> DataFrame:
@@ -174,8 +176,8 @@ def _answers(walkers: DataFrame, graph: NeighbourGraph, n_lanes: Column, beam_wi
             best = _best_first(scores, rows, beam_width) if len(rows) > beam_width else slice(None)
             kept_nodes.append(nodes[rows[best]])
             kept_scores.append(scores[best])
-        lists = {"nodes": pa.array(kept_nodes, pa.list_(pa.int64())), "scores": pa.array(kept_scores, pa.list_(pa.float64()))}
-        return pa.table({"query_id": asked["query_id"], **lists})
+        lists = pa.array(kept_nodes, pa.list_(pa.int64())), pa.array(kept_scores, pa.list_(pa.float64()))
+        return pa.table([asked["query_id"], *lists], ["query_id", "nodes", "scores"])
 
     floor = F.coalesce(F.get("scores", beam_width - 1), F.lit(float("-inf"))).alias("floor")
     asked = walkers.select("query_id", "vector", floor, F.inline("questions"))
@@ -183,7 +185,8 @@ def _answers(walkers: DataFrame, graph: NeighbourGraph, n_lanes: Column, beam_wi
     shards = graph.nodes.select("node", "vector", (F.col("node") % n_shards).alias("shard"))
     copies = shards.withColumn("lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
     together = asked.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
-    return together.applyInArrow(answer, "query_id long, nodes array<long>, scores array<double>").where("size(nodes) > 0")
+    answers = together.applyInArrow(answer, "query_id long, nodes array<long>, scores array<double>")
+    return answers.where("size(nodes) > 0")
 
 
 def _update_beams(walkers: DataFrame, answers: DataFrame, beam_width: int) -> DataFrame:
@@ -193,11 +196,11 @@ def _update_beams(walkers: DataFrame, answers: DataFrame, beam_width: int) -> Da
     def best_of(all_nodes: pa.Array, all_scores: pa.Array) -> pa.Array:
         (nodes, sizes), (scores, _) = from_lists(all_nodes), from_lists(all_scores)
         bounds = offsets_of(sizes)
-        best = np.concatenate(
-            [start + _best_first(scores[start:end], nodes[start:end], beam_width) for start, end in zip(bounds, bounds[1:])]
-        )
+        queries = map(slice, bounds, bounds[1:])
+        best = np.concatenate([own.start + _best_first(scores[own], nodes[own], beam_width) for own in queries])
         sizes = np.minimum(sizes, beam_width)
-        return pa.StructArray.from_arrays([to_lists(nodes[best], sizes), to_lists(scores[best], sizes)], ["beam", "scores"])
+        fields = [to_lists(nodes[best], sizes), to_lists(scores[best], sizes)]
+        return pa.StructArray.from_arrays(fields, ["beam", "scores"])
 
     gathered = answers.groupBy("query_id").agg(F.collect_list(F.struct("nodes", "scores")).alias("answers"))
     nodes, scores = (

@@ -41,7 +41,8 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _in_fold(1, n_folds=3)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     classifier = QualityClassifier.fit(read_corpus_table(spark, data_dir, "documents"), labels)
-    scored = _texts(spark, data_dir).select("doc_id", held_out.alias("held_out"), classifier.score("text").alias("score"))
+    score = classifier.score("text").alias("score")
+    scored = _texts(spark, data_dir).select("doc_id", held_out.alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -53,13 +54,15 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score")
 
 
-def find_near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 3, threshold: float = 0.85) -> DataFrame:
+def find_near_duplicates(
+    spark: SparkSession, data_dir: str, shingle_words: int = 3, threshold: float = 0.85
+) -> DataFrame:
     """Give every document the smallest id of its group of near duplicates."""
     return group_near_duplicates(read_corpus_table(spark, data_dir, "documents"), Resemblance(shingle_words, threshold))
 
 
 def find_nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20) -> DataFrame:
-    """Index all embeddings and search them for those whose id is a multiple of `query_every`; add the measured recall."""
+    """Index all embeddings and search them for those whose id is a multiple of `query_every`; report the recall."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     queries = embeddings.where(F.col("vec_id") % query_every == 0)
     result = search_to_recall(NeighbourGraph.build(embeddings), queries, k)

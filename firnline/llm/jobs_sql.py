@@ -15,7 +15,8 @@ WITH RECURSIVE split AS (
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), shared AS (
-    SELECT a.doc_id, b.doc_id AS other, count(*) AS n_shared FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+    SELECT a.doc_id, b.doc_id AS other, count(*) AS n_shared
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
 ), links AS MATERIALIZED (
     SELECT shared.doc_id, other FROM shared JOIN sizes a USING (doc_id) JOIN sizes b ON b.doc_id = other
     WHERE 100 * n_shared >= 85 * (a.n_shingles + b.n_shingles - n_shared)

@@ -61,7 +61,7 @@ class Mix:
             raise ValueError("Source weights must be given, finite and not negative.")
 
     def plan(self, documents: DataFrame, size: Column | None = None, quality: Column | None = None) -> DataFrame:
-        """Every row, with `size`, `source_size`, `target`, `copies` and `taken` (copies times size) added or replaced."""
+        """Every row, with `size`, `source_size`, `target`, `copies` and `taken` (their size) added or replaced."""
         planned = self._with_copies(documents, size, quality).withColumn("taken", F.col("copies") * F.col("size"))
         return restored(planned, documents, "size", "source_size", "target", "copies", "taken")
 

@@ -64,7 +64,8 @@ class NeighbourGraph:
         """Index every usable row of `vectors` (`vec_id`, `embedding`); see `usable_vectors`. Other columns are ignored.
 
         Rounds end when at most `settled_share` of the links are new, or after `most_rounds`, by default the binary
-        logarithm of the number of vectors. Shorter vectors are filled up with zeros. An empty frame gives an empty graph.
+        logarithm of the number of vectors. Shorter vectors are filled up with zeros. An empty frame gives an empty
+        graph.
         """
         spark = vectors.sparkSession
         with freeing_shuffle_files(spark):
@@ -109,7 +110,7 @@ def fitted(vector: Column | str, width: int) -> Column:
 
 @dataclass(frozen=True)
 class _Descent:
-    """Rounds over lists of `node`, `neighbours`, `scores` and `is_new`. Node n is row n // n_shards of shard n % n_shards."""
+    """Rounds over lists of `node`, `neighbours`, `scores` and `is_new`. Node n lies in shard n % n_shards."""
 
     nodes: DataFrame
     n_nodes: int
@@ -140,12 +141,14 @@ class _Descent:
             best = best[lexical_order(nodes[best] % n_shards)]
             shards, sizes = np.unique(nodes[best] % n_shards, return_counts=True)
             columns = {"nodes": nodes, "others": others, "scores": scores}
-            return pa.table({"shard": shards} | {name: to_lists(values[best], sizes) for name, values in columns.items()})
+            packed = {name: to_lists(values[best], sizes) for name, values in columns.items()}
+            return pa.table({"shard": shards, **packed})
 
         def keep_best(own: pa.Table, introduced: pa.Table) -> pa.Table:
             return _merge_lists(own, introduced, n_neighbours)
 
-        known = self.nodes.select("node", "vector").join(lists.select("node", F.array_min("scores").alias("floor")), "node")
+        floors = lists.select("node", F.array_min("scores").alias("floor"))
+        known = self.nodes.select("node", "vector").join(floors, "node")
         members = self._memberships(lists, round_number).join(known, "node")
         introductions = members.groupBy("shard").applyInArrow(
             introduce, "shard long, nodes array<long>, others array<long>, scores array<float>"
@@ -217,7 +220,8 @@ def _meet_in_circles(members: pa.Table, scale: float) -> tuple[np.ndarray, ...]:
 
 def _merge_lists(own: pa.Table, introduced: pa.Table, n_neighbours: int) -> pa.Table:
     """The best of the old and the introduced neighbours. A random link gives way to the same link with a real score."""
-    old = np.repeat(own["node"].to_numpy(), n_neighbours), from_lists(own["neighbours"])[0], from_lists(own["scores"])[0]
+    old = [np.repeat(own["node"].to_numpy(), n_neighbours)]
+    old += [from_lists(own[name])[0] for name in ("neighbours", "scores")]
     new = [from_lists(introduced[name])[0] for name in ("nodes", "others", "scores")]
     is_scored = old[2] > -np.inf
     nodes, others, scores = (np.concatenate([was[is_scored], now, was[~is_scored]]) for was, now in zip(old, new))

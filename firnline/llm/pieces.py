@@ -198,7 +198,7 @@ class _Codec:
 
 
 def _split_before_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Put a space before each text and cut it before every run of spaces. Also returns where each text's words start."""
+    """Put a space before each text and cut it before every run of spaces. Also returns each text's first word."""
     prefixed = [f" {text}".replace(_SPACE_MARK, " ").encode() if text else b"" for text in python_strings(texts)]
     joined = b"".join(prefixed)
     text_bounds = offsets_of(np.array([len(text) for text in prefixed]))

@@ -91,7 +91,8 @@ def _collect_bags(examples: DataFrame, passage_words: int, most_passages: int) -
 
     features = map_texts("text", lambda: describe, "array<float>").alias("features")
     described = examples.select("draw", "target", features)
-    bags = materialize(described.withColumn("size", F.size("features") / N_FEATURES)).where(F.col("size") <= most_passages)
+    bags = materialize(described.withColumn("size", F.size("features") / N_FEATURES))
+    bags = bags.where(F.col("size") <= most_passages)
     listed = bags.select("draw", "size").toArrow().sort_by("draw")
     fitting = listed["draw"].to_numpy()[np.cumsum(listed["size"].to_numpy()) <= most_passages]
     taken = bags.where(F.col("draw") <= int(fitting.max(initial=-(2**63)))).toArrow()

@@ -20,7 +20,16 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 
-from firnline.llm.arrays import GOLDEN, offsets_of, owners_of, ranges, rows_to_lists, scramble, sorted_distinct, to_lists
+from firnline.llm.arrays import (
+    GOLDEN,
+    offsets_of,
+    owners_of,
+    ranges,
+    rows_to_lists,
+    scramble,
+    sorted_distinct,
+    to_lists,
+)
 from firnline.llm.batches import hash_strings, map_texts, split_words
 
 Counts = TypeVar("Counts", Column, np.ndarray)
@@ -69,7 +78,7 @@ class Resemblance:
         return map_texts(text, lambda: list_shingles, "array<long>", _PORTION_BYTES)
 
     def sketch(self, text: Column | str) -> Column:
-        """A struct of `n_shingles`, a 128-bit `set_key` that equal sets share, and a bucket key for each of the `bands`."""
+        """A struct of `n_shingles`, a 128-bit `set_key` that equal sets share, and the bucket keys of the `bands`."""
 
         def sketch_texts(texts: pa.Array) -> pa.Array:
             sets = shingle_sets(texts, self.shingle_words)

@@ -12,7 +12,7 @@ from tests.support.compare import assert_rows
 from tests.support.tables import frame
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
-FRAGMENTS = ["\\", "#", "### ", "</turn>", "</", "turn>", ":\n", ":", "\n", "0", "1", "2", "<|im_end|>", "<|im_start|>", "😀"]
+FRAGMENTS = [*"\\#:\n012😀", "### ", "</turn>", "</", "turn>", ":\n", "<|im_end|>", "<|im_start|>"]
 
 
 def test_a_conversation_becomes_text_with_loss_on_the_answers(spark):
@@ -24,7 +24,8 @@ def test_a_conversation_becomes_text_with_loss_on_the_answers(spark):
 
 
 def test_the_role_machine_flags_each_wrong_turn_and_goes_on(spark):
-    template = ChatTemplate(transitions={START: ["user"], "user": ["assistant"], "assistant": ["user", "tool"], "tool": []})
+    transitions = {START: ["user"], "user": ["assistant"], "assistant": ["user", "tool"], "tool": []}
+    template = ChatTemplate(transitions=transitions)
     rows = [(1, 0, "assistant", "a"), (1, 1, "tool", "b"), (1, 2, "user", "c"), (1, None, "assistant", None)]
     rows += [(None, 0, "user", "y"), (None, 0, "user", "y"), (None, 5, "assistant", "z"), (None, 5, None, "z")]
     turns = frame(spark, TURNS, rows).withColumns({"position": F.lit("x"), "state": F.lit("user")})
@@ -54,7 +55,8 @@ def test_forged_markers_and_a_huge_conversation_survive_the_round_trip(spark, as
             learned += [part.text[start:end] for start, end in part.loss_spans]
     assert found == [(conv_id, role, text or "") for conv_id, _, role, text in rows]
     ending = template.turn_end * template.learn_turn_end
-    assert "".join(map(template.unescape, learned)) == "".join(text + ending for _, role, text in found if role == "assistant")
+    answers = [text + ending for _, role, text in found if role == "assistant"]
+    assert "".join(map(template.unescape, learned)) == "".join(answers)
     huge = [part for part in parts if part.conv_id == 0]
     assert len(huge) > 10 and all(len(part.text) < 2200 and part.n_out_of_order == 0 for part in huge)
 

@@ -24,7 +24,8 @@ from tests.support.tables import arrow_table
 
 
 def write_corpus(folder, documents, labels):
-    pq.write_table(arrow_table("doc_id bigint, text string, lang string, source string", documents), folder / "documents.parquet")
+    columns = "doc_id bigint, text string, lang string, source string"
+    pq.write_table(arrow_table(columns, documents), folder / "documents.parquet")
     pq.write_table(arrow_table("doc_id bigint, quality int", labels), folder / "labels.parquet")
     return str(folder)
 
@@ -38,7 +39,10 @@ def test_near_duplicates_match_their_sql(spark, sample_tables):
 
 @pytest.mark.parametrize(
     ("job", "table", "predicted", "actual"),
-    [(jobs.score_quality, "labels", "predicted", "quality"), (jobs.identify_languages, "documents", "lang_pred", "lang")],
+    [
+        (jobs.score_quality, "labels", "predicted", "quality"),
+        (jobs.identify_languages, "documents", "lang_pred", "lang"),
+    ],
 )
 def test_classifiers_are_right_on_their_held_out_fold(spark, sample_tables, job, table, predicted, actual):
     judged = job(spark, sample_tables).toPandas().merge(pd.read_parquet(f"{sample_tables}/{table}.parquet"))

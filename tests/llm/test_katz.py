@@ -31,7 +31,8 @@ class PlainKatz:
         self.words = self.followers[()]
         self.discounts = []
         for length in range(order):
-            counts = Counter(c for history, seen in self.followers.items() if len(history) == length for c in seen.values())
+            tables = (seen for history, seen in self.followers.items() if len(history) == length)
+            counts = Counter(count for seen in tables for count in seen.values())
             self.discounts.append(good_turing_discounts([counts[count] for count in range(7)]))
         self.probability = cache(self._probability)
 

@@ -41,7 +41,8 @@ def test_the_kernel_counts_shared_ngrams_of_every_length():
 
     coefficients = np.random.default_rng(2).normal(size=(5, 2))
     folded = landmarks.fold(coefficients)
-    np.testing.assert_allclose(spectra.times(index_grams(landmarks.grams), lambda rows: folded[rows]), kernel @ coefficients)
+    outputs = spectra.times(index_grams(landmarks.grams), lambda rows: folded[rows])
+    np.testing.assert_allclose(outputs, kernel @ coefficients)
 
 
 def test_unseen_texts_of_common_and_rare_languages_are_named(spark, identifier):

@@ -20,7 +20,7 @@ TEXTS = "doc_id bigint, source string, text string"
 def test_the_plan_is_that_of_sorting_each_source_by_key(spark, as_on_a_cluster):
     random = Random(1)
     sizes = {"Z": [10] * 20, "a": [5, 15] * 300, "é": [2, 18] * 100, None: [10] * 180}
-    rows = [(random.getrandbits(40), source, size, random.uniform(0.1, 5)) for source in sizes for size in sizes[source]]
+    rows = [(random.getrandbits(40), name, size, random.uniform(0.1, 5)) for name in sizes for size in sizes[name]]
     documents = frame(spark, SIZED, rows)
     # Of 15,000, sources Z, é and null reach their limits one after the other, and the rest is left to source a.
     targets = {"Z": 400, "a": 7000, "é": 4000, None: 3600}
@@ -38,7 +38,8 @@ def test_the_plan_is_that_of_sorting_each_source_by_key(spark, as_on_a_cluster):
 
 def test_documents_are_drawn_by_their_weight_and_unnamed_sources_not_at_all(spark):
     weights = [4.0, 1.0] * 4000 + [None, 0.0, -1.0, math.nan]
-    rows = [(n, "web", 1, weight) for n, weight in enumerate(weights)] + [(-1, "other", 1996, 1.0), (-2, "web", None, 1.0)]
+    rows = [(n, "web", 1, weight) for n, weight in enumerate(weights)]
+    rows += [(-1, "other", 1996, 1.0), (-2, "web", None, 1.0)]
     mixed = Mix({"web": 1}, 0.05).apply(frame(spark, SIZED, rows), F.col("size"), F.col("weight"))
     drawn = Counter(row.weight for row in mixed.where("size > 0").collect())
     assert drawn.total() == 500 and set(drawn) == {4.0, 1.0}
@@ -46,11 +47,13 @@ def test_documents_are_drawn_by_their_weight_and_unnamed_sources_not_at_all(spar
 
 
 def test_odd_long_and_repeated_rows_are_taken_one_by_one(spark, as_on_a_cluster):
-    rows = [(None, "odd", text) for text in ODD_TEXTS[:3]] + [(1, "long", "a " * 100_000)] + [(2, "copies", "a b")] * 500
+    rows = [(None, "odd", text) for text in ODD_TEXTS[:3]]
+    rows += [(1, "long", "a " * 100_000), *[(2, "copies", "a b")] * 500]
     documents = frame(spark, TEXTS, rows).withColumns({"key": F.lit("mine"), "copies": F.lit("mine")})
     mixed = Mix({"copies": 700, "long": 100_300, "odd": 5}).apply(documents, quality=letter_share("text"))
     assert mixed.columns == documents.columns
-    assert_rows(mixed.groupBy("source", "key", "copies").count(), [("copies", "mine", "mine", 350), ("long", "mine", "mine", 1)])
+    expected = [("copies", "mine", "mine", 350), ("long", "mine", "mine", 1)]
+    assert_rows(mixed.groupBy("source", "key", "copies").count(), expected)
 
 
 def test_an_empty_frame_gives_an_empty_plan_and_bad_weights_are_refused(spark):

@@ -34,7 +34,7 @@ def groups_of_all_pairs(rows, n_words, threshold):
     sets = [{tuple(w[at : at + n_words]) for at in range(max(len(w) - n_words + 1, bool(w)))} for w in split]
     labels = list(range(len(rows)))
     for one, other in combinations(range(len(rows)), 2):
-        if labels[one] != labels[other] and sets[one] and len(sets[one] & sets[other]) >= threshold * len(sets[one] | sets[other]):
+        if sets[one] and len(sets[one] & sets[other]) >= threshold * len(sets[one] | sets[other]):
             labels = [labels[one] if label == labels[other] else label for label in labels]
     for (doc_id, _), own, label in zip(rows, sets, labels):
         first = min((row[0] for row, its in zip(rows, labels) if its == label and row[0] is not None), default=None)

@@ -43,7 +43,8 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = vectors(spark, [*usable, (None, [1.0, 1.0]), *enumerate(unusable, 20)])
     queries = rows.where("vec_id IN (3, 22, 24)").union(vectors(spark, [(100, [-1.0, 0.0, 7.0])]))
-    expected = [(3, 1, -5, 1), (3, 2, 4, 1), (3, 3, 9, -2), (100, 1, 9, 2), (100, 2, -5, -1), (100, 3, 3, -1), (100, 4, 4, -1)]
+    expected = [(3, 1, -5, 1), (3, 2, 4, 1), (3, 3, 9, -2)]
+    expected += [(100, 1, 9, 2), (100, 2, -5, -1), (100, 3, 3, -1), (100, 4, 4, -1)]
     assert_rows(search(NeighbourGraph.build(rows), queries), expected)
 
 

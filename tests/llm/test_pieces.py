@@ -12,7 +12,7 @@ from firnline.llm.pieces import PieceTokenizer, _Codec
 from tests.llm.texts import DOCUMENTS, ODD_TEXTS, prose
 from tests.support.tables import frame
 
-FRAGMENTS = st.sampled_from([" ", "  ", " " * 17, "▁", "\n", "a", "aa", "the", "ing", "<s>", "<0x41>", "<unk>", "é", "1"])
+FRAGMENTS = st.sampled_from([*" ▁\naé1", "  ", " " * 17, "aa", "the", "ing", "<s>", "<0x41>", "<unk>"])
 IDS = st.one_of(st.integers(0, 300), st.integers(0, 31_999), st.sampled_from([1, 2, 28_705]))
 
 
@@ -42,7 +42,8 @@ def test_columns_of_odd_long_and_repeated_texts_make_the_round_trip(spark, token
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(Random(1), 400_000), "a" * 30_000]
     rows = frame(spark, f"{DOCUMENTS}, ids int", [(None, text, 0) for text in texts])
     encoded = rows.withColumn("ids", tokenizer.encode("text"))
-    for row in encoded.select("text", "ids", tokenizer.decode("ids"), PieceTokenizer.load().round_trip("text")).collect():
+    checked = PieceTokenizer.load()
+    for row in encoded.select("text", "ids", tokenizer.decode("ids"), checked.round_trip("text")).collect():
         text, ids, decoded, round_trip = row
         assert ids == codec.library.encode(text or "")
         assert decoded == (text or "").replace("▁", " ")

@@ -29,7 +29,8 @@ def classifier(spark):
     rows = [(n, document(random, None if n % 2 else random.randrange(8))) for n in range(600)]
     labels = [(n, n % 2) for n in range(600)] + [(1, 1), (2, None), (3, 7), (None, 0), (5000, 0), (600, 0)]
     documents = frame(spark, DOCUMENTS, [*rows, rows[1], (None, "x"), (600, None)]).withColumn("draw", F.lit("x"))
-    return QualityClassifier.fit(documents, frame(spark, LABELS, labels), passage_words=PASSAGE_WORDS, most_passages=4000)
+    marks = frame(spark, LABELS, labels)
+    return QualityClassifier.fit(documents, marks, passage_words=PASSAGE_WORDS, most_passages=4000)
 
 
 def test_one_bad_passage_is_found_in_unseen_documents(spark, classifier):
@@ -47,7 +48,8 @@ def test_odd_repeated_and_very_long_texts_are_scored_whole(spark, classifier):
     rows = frame(spark, DOCUMENTS, [(None, text) for text in texts])
     *odd, long = [row[0] for row in rows.select(classifier.assess("text")).collect()]
     assert all(0 <= found.score <= 1 for found in odd)
-    assert [found.score for found in odd[: len(ODD_TEXTS)]] == pytest.approx([found.score for found in odd[len(ODD_TEXTS) :]])
+    scores = [found.score for found in odd]
+    assert scores[: len(ODD_TEXTS)] == pytest.approx(scores[len(ODD_TEXTS) :])
     assert np.argmax(long.attention) == 4999
     assert frame(spark, DOCUMENTS, []).select(classifier.score("text")).isEmpty()
 
@@ -59,7 +61,8 @@ def test_without_examples_every_score_is_a_half(spark):
 
 def test_the_gradient_matches_finite_differences():
     random = np.random.default_rng(4)
-    network = GatedAttention(*(random.normal(size=weights.shape) / 3 for weights in GatedAttention.untrained(5, random)))
+    shapes = [weights.shape for weights in GatedAttention.untrained(5, random)]
+    network = GatedAttention(*(random.normal(size=shape) / 3 for shape in shapes))
     instances, sizes, labels = random.normal(size=(9, 5)), np.array([4, 1, 4]), np.array([1, 0, 0.5])
 
     def loss(weights):

@@ -17,7 +17,8 @@ def split_recursively(rows, limit, bits=""):
         return {row.doc_id: f"s{bits}" for row in rows}
     shards = {}
     for bit in "01":
-        shards |= split_recursively([row for row in rows if f"{row.key_hash:062b}"[len(bits)] == bit], limit, bits + bit)
+        half = [row for row in rows if f"{row.key_hash:062b}"[len(bits)] == bit]
+        shards |= split_recursively(half, limit, bits + bit)
     return shards
 
 
