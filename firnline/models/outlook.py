@@ -162,7 +162,7 @@ def _borrow_strength(fits: DataFrame) -> DataFrame:
         precision = 1 / (noise * line["slope_share"] + TOLERANCE**2)
         fits = fits.withColumn(name, line.withField("noise", noise).withField("precision", precision))
 
-    sums = ("line.precision", "pow(line.precision, 2)", "line.precision * line.slope", "line.precision * pow(line.slope, 2)")
+    sums = (f"line.precision * {factor}" for factor in ("1", "line.precision", "line.slope", "pow(line.slope, 2)"))
     moments = of_all_stations(fits, "count(line.slope)", *(f"sum({term})" for term in sums))
     for name, (n_slopes, total, total_squared, first, second) in zip(_LINES, moments):
         common, common_doubt = (first / total, 1 / total) if n_slopes else (0.0, 0.0)

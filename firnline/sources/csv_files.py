@@ -54,7 +54,8 @@ def read_damaged_csv(spark: SparkSession, paths: str | list[str], schema: str) -
         F.posexplode(F.regexp_extract_all("value", F.lit(pattern), 0)).alias("sequence", "record"),
     )
     options = {name: str(value) for name, value in (_DIALECT | _TOLERANCE).items()}
-    parsed = records.where("sequence > 0").select("*", F.inline(F.array(F.from_csv("record", tolerant_schema, options))))
+    parsed_fields = F.inline(F.array(F.from_csv("record", tolerant_schema, options)))
+    parsed = records.where("sequence > 0").select("*", parsed_fields)
     mended = parsed.withColumn("line", F.struct("file", F.col("sequence").cast("long").alias("sequence")))
     return rows.where(~F.col("line.file").isin(suspects)).union(materialize(mended.select(rows.columns)))
 

@@ -59,7 +59,8 @@ class ReadingFiles:
         manifest = self._manifest()
         with self._folder.child(_MANIFEST).new_note() as (batch, note):
             by_decade = rows.withColumn(DECADE, reading_decade()).hint("rebalance", DECADE)
-            ordered = by_decade.withColumn("batch", F.lit(batch)).sortWithinPartitions(DECADE, "batch", "sensor_id", "reading_date")
+            in_batch = by_decade.withColumn("batch", F.lit(batch))
+            ordered = in_batch.sortWithinPartitions(DECADE, "batch", "sensor_id", "reading_date")
             ordered.write.parquet(self._folder.path, mode="append", partitionBy=[DECADE, "batch"])
             written = self._all_batches().where(F.col("batch") == batch)
             decades, *highest = written.agg(F.collect_set(DECADE), *map(F.max, ID_COLUMNS)).first()

@@ -164,7 +164,7 @@ def _read_staged_stations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_staged_countries(spark: SparkSession, folder: str, measure: Measure) -> DataFrame:
-    """Read a dataset as `Staged.write_csv` leaves it or, if its header starts with an unnamed column, with row numbers."""
+    """Read a dataset as `Staged.write_csv` leaves it or, if its first column has no name, with row numbers."""
     path, period = f"{current_path(spark, folder)}/{measure.staged_dataset}", PERIOD_HEADER[measure]
     header = spark.read.text(path, recursiveFileLookup=True).first()
     if header and header.value.startswith(","):
@@ -199,7 +199,8 @@ def _file_headers(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     starts = lines.where("_metadata.file_block_start = 0")
     numbered = starts.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("sequence"))
     # A scan passes over empty files, so only the listing knows of them. It spells local paths a little differently.
-    listing = pa.table({"file_path": pa.array([path.replace(":///", ":/", 1) for path in lines.inputFiles()], pa.string())})
+    listed_paths = [path.replace(":///", ":/", 1) for path in lines.inputFiles()]
+    listing = pa.table({"file_path": pa.array(listed_paths, pa.string())})
     listed = numbered.unionByName(spark.createDataFrame(listing), allowMissingColumns=True)
     headers = listed.groupBy("file_path").agg(F.min_by("value", "sequence").alias("header"))
     pattern = rf"\A{','.join(STATION_HEADER)},({'|'.join(STATION_SHEETS)})\z"

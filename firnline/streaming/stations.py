@@ -132,6 +132,7 @@ def _enforce_winners(warehouse: Warehouse, winners: DataFrame, last_earlier_id:
     held = stored_readings_of(stored, materialize(winners.groupBy(*SERIES).agg(*delivered_span())), SERIES)
     streamed = held.where(F.col("sensor_reading_id") > last_earlier_id)
     compared = streamed.join(winners.withColumnRenamed("value", "new_value"), list(READING_KEY))
-    corrected, decades = corrected_decades(stored.sensor_readings, materialize(compared.where("NOT value <=> new_value")))
+    updates = materialize(compared.where("NOT value <=> new_value"))
+    corrected, decades = corrected_decades(stored.sensor_readings, updates)
     if decades:
         warehouse.readings.append(corrected, superseding=decades)

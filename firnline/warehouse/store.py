@@ -89,7 +89,7 @@ class Warehouse:
         return f"{self.root}/quarantine/{name}"
 
     def quarantine(self, name: str, rows: DataFrame, delivery: str | None = None) -> None:
-        """Set rows aside in the named quarantine table, once per `delivery`, which by default is known by these rows."""
+        """Set rows aside in the named quarantine table, once per `delivery`, which by default these rows identify."""
         if delivery is None:
             rows = materialize(rows)
             delivery = content_id(rows)

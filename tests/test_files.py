@@ -51,7 +51,8 @@ def test_a_stray_quote_costs_only_its_own_line_and_empty_files_are_reported(spar
     sound = [f"{year},A,AAA,a,1,2,3" for year in range(1900, 1999)]
     # The stray quote is made up for the test.
     stray = '1800,A,AAA,"a,1,2,3'
-    lines = [f"{HEADER},Neuschnee", sound[0], stray, *sound[1:], '1999,A,AAA,"b, ""c""",1,2,3', '2000,A,,"two\nlines",,,']
+    quoted = ['1999,A,AAA,"b, ""c""",1,2,3', '2000,A,,"two\nlines",,,']
+    lines = [f"{HEADER},Neuschnee", sound[0], stray, *sound[1:], *quoted]
     (tmp_path / "snow 100%.csv").write_text("\n".join(lines), "utf-8")
     (tmp_path / "no thing.csv").touch()
     files = staging.read_station_files(spark, str(tmp_path))

@@ -249,14 +249,16 @@ def test_a_landing_folder_of_many_countries_gives_the_rows_of_the_table(spark, s
     from_table = ingestion.ingest_station_workbook(spark, sample_tables)
     from_folder = ingestion.ingest_station_workbook(spark, sample_tables, landing=str(landing))
     assert_same_tables(*(rows.drop("workbook_id").toArrow() for rows in (from_folder, from_table)))
-    untagged = ingestion.quarantine_bad_sources(spark, sample_tables, landing=str(landing)).where("reason = 'no_country'")
+    rejects = ingestion.quarantine_bad_sources(spark, sample_tables, landing=str(landing))
+    untagged = rejects.where("reason = 'no_country'")
     assert_rows(untagged.select("file_name"), [("unlisted.xlsx",)])
 
 
 def test_staged_files_feed_the_league_tables_and_the_updates(spark, landing, tmp_path):
     stations = [("Höhe", "Höhe", 47.25, 9.5, "Northland")]
     data_dir = write_tables(tmp_path / "lookups", country_lookup=COUNTRY_LOOKUP, station_lookup=stations)
-    ingestion.stage_all_feeds(spark, data_dir, landing=landing, country="Northland", marker="Höhe", output=str(tmp_path))
+    options = {"landing": landing, "country": "Northland", "marker": "Höhe", "output": str(tmp_path)}
+    ingestion.stage_all_feeds(spark, data_dir, **options)
     staging = f"{tmp_path}/staging"
 
     leaders = countries.top_emitters_vs_focus(spark, data_dir, staging=staging, focus="Ile Verte", n_leaders=1)

@@ -141,7 +141,8 @@ def test_equal_profiles_share_a_cluster_and_all_clusters_are_used(spark, kinds):
 def test_clustering_goes_on_until_it_has_converged(spark, monkeypatch):
     monkeypatch.setattr("firnline.models.clusters._FIRST_ITERATIONS", 0)
     profiles = np.random.default_rng(5).normal(size=(60, 4)).tolist()
-    found = climate_clusters(frame(spark, PANEL, [("A", f"S{n}", 2000, *p) for n, p in enumerate(profiles)]), 4).toPandas()
+    panel = frame(spark, PANEL, [("A", f"S{n}", 2000, *profile) for n, profile in enumerate(profiles)])
+    found = climate_clusters(panel, 4).toPandas()
     assert share_nearest_to_own_mean(found) >= 0.98
 
 

@@ -64,7 +64,9 @@ def test_nothing_beyond_the_threshold_is_broadcast(spark, awkward_tables, as_on_
     assert not re.search("Broadcast|SinglePartition", plan)
 
 
-@pytest.mark.parametrize(("job", "most_scans"), [(publishing.order_readings, 1), (series.box_stats, 1), (series.box_outliers, 2)])
+@pytest.mark.parametrize(
+    ("job", "most_scans"), [(publishing.order_readings, 1), (series.box_stats, 1), (series.box_outliers, 2)]
+)
 def test_planning_does_not_scan_the_readings_again(spark, sample_tables, job, most_scans):
     def executions():
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()

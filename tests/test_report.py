@@ -47,7 +47,8 @@ def test_the_distributions(table):
     bins = table("histograms").select("sensor_type", "bin_start", "bin_end", "n_values")
     assert_rows(bins, [("temperature", 1, 11, 5), ("temperature", 11, 21, 1), ("co2", 0, 4, 1), ("co2", 4, 8, 3)])
     (missing,) = table("missing_years").where("n_missing > 0").collect()
-    assert (missing.sensor_type, missing.n_missing) == ("temperature", 1) and missing.bin_start <= 2006 <= missing.bin_end
+    assert (missing.sensor_type, missing.n_missing) == ("temperature", 1)
+    assert missing.bin_start <= 2006 <= missing.bin_end
 
     curve, values = table("density_curves").where("sensor_type = 'co2'").toPandas(), np.array([*EMISSIONS.values()])
     width = values.std(ddof=1) * 4**-0.2
@@ -73,7 +74,8 @@ def test_the_trend_panel_takes_its_lengths(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("job", "name"), [(countries.anomaly_forecast, "anomaly_scorecard"), (stations.snowfall_model, "snowfall_scorecard")]
+    ("job", "name"),
+    [(countries.anomaly_forecast, "anomaly_scorecard"), (stations.snowfall_model, "snowfall_scorecard")],
 )
 def test_a_scorecard_sums_up_the_predictions(spark, sample_tables, tmp_path, job, name):
     actual, predicted = job(spark, sample_tables, output=str(tmp_path)).toPandas().iloc[:, -2:].to_numpy().T

@@ -310,7 +310,7 @@ def test_rebuilding_twice_does_not_double_rows(spark, data_dir, output):
     assert content(spark, output) == content(spark, data_dir)
 
 
-@pytest.mark.parametrize("stop", [f"{name}/v000002" for name in WarehouseTables._fields] + ["v000002/_manifest/v000001"])
+@pytest.mark.parametrize("stop", [*(f"{name}/v000002" for name in WarehouseTables._fields), "_manifest/v000001"])
 def test_a_stopped_rebuild_shows_no_unfilled_table_and_loses_nothing(spark, data_dir, output, monkeypatch, stop):
     loading.rebuild_warehouse(spark, data_dir, output=output)
     with stopping_before(monkeypatch, stop):
