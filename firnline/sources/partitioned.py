@@ -1,82 +1,69 @@
-"""The files of a readings table, laid out so that a small update reads and writes little.
+"""The files of a partitioned table, laid out so that a small update reads and writes little.
 
-Rows lie in `decade=<first year>/batch=<number>/`. Each write is a new batch, and it counts only once the table's
-manifest names it, so a stop never shows part of a write. The manifest also holds the highest ids in use, which a load
-would otherwise have to scan all readings for. Superseded batches are left to the folder's retention policy.
+Rows lie in `<column>=<partition>/batch=<number>/`. Each write is a new batch, and it counts only once the table's
+manifest names it, so a stop never shows part of a write. The manifest also holds the highest values of some columns,
+such as ids, which would otherwise take a scan. Superseded batches are left to the folder's retention policy.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from firnline.functions.dates import decade
-from firnline.schemas import WAREHOUSE_SCHEMAS
 from firnline.sources.folders import Folder
 
-DECADE = "decade"
-ID_COLUMNS = ("sensor_reading_id", "sensor_id")
 
-# No decade starts in this year.
-_UNDATED = -1
-_MANIFEST = "_manifest"
-
-
-def reading_decade() -> Column:
-    return F.coalesce(decade(F.year("reading_date")), F.lit(_UNDATED))
-
-
-def in_decades(readings: DataFrame, decades: Sequence[int]) -> DataFrame:
-    """The readings of some decades. If they still have their partition column, no other decade's file is opened."""
-    own = F.col(DECADE) if DECADE in readings.columns else reading_decade()
-    return readings.where(own.isin(list(decades))).drop(DECADE)
-
-
-class ReadingFiles:
-    """One version of a readings table."""
+class PartitionedFiles:
+    """One version of a table, as its manifest describes it now."""
 
     def __init__(self, folder: Folder) -> None:
-        self._folder = folder
-        self._schema = StructType.fromDDL(WAREHOUSE_SCHEMAS["sensor_readings"])
+        self._folder, self._manifests = folder, folder.child("_manifest")
+        self._manifest = self._manifests.current_note() or {}
 
     def is_laid_out(self) -> bool:
         """False for a folder that is empty, or that holds plain Parquet files."""
-        return self._folder.has(_MANIFEST)
-
-    def highest_ids(self) -> dict[str, int]:
-        return {column: self._manifest()["highest"].get(column, 0) for column in ID_COLUMNS}
-
-    def read(self) -> DataFrame:
-        """The current rows with their `decade`."""
-        live = [f"{own}/{batch}" for own, batches in self._manifest()["batches"].items() for batch in batches]
-        return self._all_batches().where(F.concat_ws("/", DECADE, "batch").isin(live)).drop("batch")
-
-    def write(self, rows: DataFrame, superseding: Sequence[int] = ()) -> None:
-        """Add rows, in place of all that the `superseding` decades hold. They lie by sensor, so that scans can skip."""
-        manifest = self._manifest()
-        with self._folder.child(_MANIFEST).new_note() as (batch, note):
-            by_decade = rows.withColumn(DECADE, reading_decade()).hint("rebalance", DECADE)
-            in_batch = by_decade.withColumn("batch", F.lit(batch))
-            ordered = in_batch.sortWithinPartitions(DECADE, "batch", "sensor_id", "reading_date")
-            ordered.write.parquet(self._folder.path, mode="append", partitionBy=[DECADE, "batch"])
-            written = self._all_batches().where(F.col("batch") == batch)
-            decades, *highest = written.agg(F.collect_set(DECADE), *map(F.max, ID_COLUMNS)).first()
-
-            note["batches"] = {own: kept for own, kept in manifest["batches"].items() if int(own) not in superseding}
-            for own in decades:
-                note["batches"].setdefault(str(own), []).append(batch)
-            note["highest"] = manifest["highest"] | {
-                column: max(value, manifest["highest"].get(column, value))
-                for column, value in zip(ID_COLUMNS, highest)
+        return self._manifests.exists()
+
+    @property
+    def batches(self) -> dict[int, list[int]]:
+        """The batches that make up each partition."""
+        return {int(partition): batches for partition, batches in self._manifest.get("batches", {}).items()}
+
+    @property
+    def highest(self) -> dict[str, int]:
+        return self._manifest.get("highest", {})
+
+    def read(self, schema: StructType | str | None = None, with_partition: bool = False) -> DataFrame:
+        """The current rows. `schema` is needed if nothing may have been written yet, and serves for plain files."""
+        reader = self._folder.spark.read
+        if not self._manifest:
+            paths = [] if self.is_laid_out() else [self._folder.path]
+            return (reader.schema(schema) if schema else reader).parquet(*paths)
+        column, stored = self._manifest["column"], StructType.fromJson(self._manifest["schema"])
+        live = [f"{partition}/{batch}" for partition, batches in self.batches.items() for batch in batches]
+        rows = reader.schema(stored).parquet(self._folder.path).where(F.concat_ws("/", column, "batch").isin(live))
+        return rows.drop("batch") if with_partition else rows.drop("batch", column)
+
+    def write(
+        self, rows: DataFrame, column: str, order: Sequence[str], tracked: Sequence[str], superseding: Collection[int]
+    ) -> None:
+        """Add rows, partitioned by their integer `column`, in place of all that the `superseding` partitions hold."""
+        with self._manifests.new_note() as (batch, note):
+            in_batch = rows.hint("rebalance", column).withColumn("batch", F.lit(batch))
+            ordered = in_batch.sortWithinPartitions(column, "batch", *order)
+            ordered.write.parquet(self._folder.path, mode="append", partitionBy=[column, "batch"])
+            stored = self._folder.spark.read.schema(ordered.schema).parquet(self._folder.path)
+            written = stored.where(F.col("batch") == batch)
+            partitions, *highest = written.agg(F.collect_set(column), *map(F.max, tracked)).first()
+
+            kept = {partition: batches for partition, batches in self.batches.items() if partition not in superseding}
+            note.update(column=column, schema=ordered.schema.jsonValue())
+            note["batches"] = kept | {partition: [*kept.get(partition, []), batch] for partition in partitions}
+            note["highest"] = self.highest | {
+                name: max(value, self.highest.get(name, value))
+                for name, value in zip(tracked, highest)
                 if value is not None
             }
-
-    def _manifest(self) -> dict:
-        return self._folder.child(_MANIFEST).current_note() or {"batches": {}, "highest": {}}
-
-    def _all_batches(self) -> DataFrame:
-        schema = StructType(list(self._schema)).add(DECADE, "integer").add("batch", "integer")
-        return self._folder.spark.read.schema(schema).parquet(self._folder.path)

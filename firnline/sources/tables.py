@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from copy import copy
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firnline.schemas import TABLE_SCHEMAS
 from firnline.sources.folders import Folder, current_path
-from firnline.sources.partitioned import DECADE, ReadingFiles
+from firnline.sources.partitioned import PartitionedFiles
 
 _DROPPED = "_DROPPED"
 _DELIVERED = "_DELIVERED"
@@ -34,10 +35,7 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables of `schemas.TABLE_SCHEMAS`, with its declared schema."""
-    path = table_path(spark, data_dir, name)
-    if name == "sensor_readings" and (files := ReadingFiles(Folder(spark, path))).is_laid_out():
-        return files.read().drop(DECADE)
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    return PartitionedFiles(Folder(spark, table_path(spark, data_dir, name))).read(TABLE_SCHEMAS[name])
 
 
 def write_output(rows: DataFrame, path: str) -> DataFrame:
@@ -49,9 +47,7 @@ def write_output(rows: DataFrame, path: str) -> DataFrame:
 
 def read_output(spark: SparkSession, path: str) -> DataFrame:
     """The current content of a table that a job wrote."""
-    current = Folder(spark, current_path(spark, path))
-    files = ReadingFiles(current)
-    return files.read().drop(DECADE) if files.is_laid_out() else spark.read.parquet(current.path)
+    return PartitionedFiles(Folder(spark, current_path(spark, path))).read()
 
 
 def content_id(rows: DataFrame) -> str:
@@ -102,7 +98,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Append by column name. Omitted columns become null and unknown ones are refused."""
-        self._write(self._conform(rows), self.path)
+        self._conform(rows).write.parquet(self.path, mode="append")
 
     def append_delivery(self, rows: DataFrame, delivery: str) -> None:
         """Store rows as the partition `delivery`, unless that was done before. No other partition is read."""
@@ -110,7 +106,8 @@ class Table:
         partition = Folder(self.spark, self.path).child(f"delivery={delivery}")
         if not partition.has(_DELIVERED):
             rows = self._conform(rows)
-            self._write(rows.exceptAll(self._read(partition.path)) if partition.exists() else rows, partition.path)
+            missing = rows.exceptAll(self._read(partition.path)) if partition.exists() else rows
+            missing.write.parquet(partition.path, mode="append")
             partition.mark(_DELIVERED)
 
     def replace(self, rows: DataFrame) -> None:
@@ -134,9 +131,6 @@ class Table:
             table._unpublished = version
             yield table
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path, mode="append")
-
     def _live_version(self) -> Folder | None:
         version = self._unpublished or self._folder.current_version()
         return None if version is None or version.has(_DROPPED) else version
@@ -157,32 +151,54 @@ class Table:
         )
 
 
-class ReadingsTable(Table):
-    """The readings of a warehouse, partitioned by decade. Every write to it is all or nothing."""
+@dataclass(frozen=True)
+class Partitioning:
+    """Rows are partitioned by an integer `value` under the name `column`, and sorted by `order` within their files."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, TABLE_SCHEMAS["sensor_readings"])
+    column: str
+    value: Column
+    order: Sequence[str]
 
-    def highest_ids(self) -> dict[str, int]:
-        """The highest `sensor_reading_id` and `sensor_id` ever stored, or 0. No reading is read for them."""
-        return self._files().highest_ids()
 
-    def read_by_decade(self) -> DataFrame:
-        """The rows with their partition column, by which `in_decades` prunes."""
-        return self._files().read()
+class PartitionedTable(Table):
+    """A table whose partitions are replaced one by one. Every write to it is all or nothing."""
 
-    def append(self, rows: DataFrame, superseding: Sequence[int] = ()) -> None:
-        """Append by column name, in place of all that the `superseding` decades hold."""
-        self._files().write(self._conform(rows), superseding)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partitioning: Partitioning,
+        id_columns: Sequence[str] = (),
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self.partitioning = partitioning
+        self._id_columns = id_columns
 
-    def _files(self) -> ReadingFiles:
-        """A table of plain Parquet files is laid out by decade when it is first changed."""
-        files = ReadingFiles(Folder(self.spark, self.path))
-        if not files.is_laid_out() and (plain := super()._read(self.path)).inputFiles():
+    def highest_ids(self) -> dict[str, int]:
+        """The highest value that each id column ever held, or 0. No row is read for it."""
+        return dict.fromkeys(self._id_columns, 0) | self._files().highest
+
+    def appends_per_partition(self) -> dict[int, int]:
+        return {partition: len(batches) for partition, batches in self._files().batches.items()}
+
+    def read_with_partition(self) -> DataFrame:
+        """The rows, with their partition column if there are any. A filter on it opens no other partition's files."""
+        return self._files().read(self.schema, with_partition=True)
+
+    def append(self, rows: DataFrame, superseding: Collection[int] = ()) -> None:
+        """Append by column name, in place of all that the `superseding` partitions hold."""
+        by = self.partitioning
+        placed = self._conform(rows).withColumn(by.column, by.value)
+        self._files().write(placed, by.column, by.order, self._id_columns, superseding)
+
+    def _files(self) -> PartitionedFiles:
+        """A table of plain Parquet files is partitioned when it is first changed."""
+        files = PartitionedFiles(Folder(self.spark, self.path))
+        if not files.is_laid_out() and (plain := files.read(self.schema)).inputFiles():
             self.replace(plain)
             return self._files()
         return files
 
     def _read(self, path: str) -> DataFrame:
-        files = ReadingFiles(Folder(self.spark, path))
-        return files.read().drop(DECADE) if files.is_laid_out() else super()._read(path)
+        return PartitionedFiles(Folder(self.spark, path)).read(self.schema)

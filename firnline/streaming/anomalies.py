@@ -67,7 +67,8 @@ def rolling_anomalies(months: DataFrame, folder: str, lengths: Sequence[int]) ->
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("country").distinct()
-        remembered = table.read().join(touched, "country", "left_semi").select("country", F.inline("recent"))
+        stored = table.read_around(batch).join(touched, "country", "left_semi")
+        remembered = stored.select("country", F.inline("recent"))
         summary = _summarise_latest(batch.unionByName(remembered), lengths)
         table.upsert(summary.withColumn("batch_id", F.lit(batch_id)))
 

@@ -6,7 +6,7 @@ job's output, so running a job again with the same folder resumes it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +16,12 @@ from pyspark.sql.types import StructType
 
 from firnline.schemas import TABLE_SCHEMAS
 from firnline.session import session_settings
-from firnline.sources.folders import Folder, releasing_scratch
+from firnline.sources.folders import releasing_scratch
 from firnline.sources.landing import batch_limit
-from firnline.sources.tables import Table, table_path
+from firnline.sources.tables import PartitionedTable, Partitioning, table_path
 
 _FOLD_AFTER_BATCHES = 20
-_UNFOLDED = "_UNFOLDED"
+_N_BUCKETS = 16
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -36,25 +36,27 @@ class KeyedTable:
     """A written table with one current row per key, which is the highest by `precedence`.
 
     An upsert appends only the changed rows, so its cost does not grow with the table and a replay is harmless.
-    Superseded rows are hidden when the table is read, and folded away from time to time.
+    Superseded rows are hidden when the table is read. Rows lie in buckets by their first key, and only the buckets
+    that changed are ever rewritten to fold such rows away.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], precedence: Sequence[str]
     ) -> None:
-        self._table = Table(spark, path, schema)
+        self._bucket = F.pmod(F.hash(keys[0]), F.lit(_N_BUCKETS))
+        self._table = PartitionedTable(spark, path, schema, Partitioning("bucket", self._bucket, keys))
+        self._table.create()
         self._keys = keys
         self._precedence = precedence
-        # An earlier run may have stopped before its last fold.
-        self._unfolded_batches = int(self.exists() and self._version().has(_UNFOLDED))
-
-    def exists(self) -> bool:
-        return self._table.exists()
 
     def read(self) -> DataFrame:
-        if not self.exists():
+        return self._read_buckets(self._table.appends_per_partition())
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the buckets that `rows` fall into: at least those that share their first key."""
+        if not self._table.appends_per_partition():
             return self._table.empty()
-        return self.winners(self._table.read()) if self._unfolded_batches else self._table.read()
+        return self._read_buckets(rows.agg(F.collect_set(self._bucket)).first()[0])
 
     def winners(self, rows: DataFrame) -> DataFrame:
         """The highest of `rows` per key, in the table's columns."""
@@ -65,24 +67,21 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame) -> None:
         """Offer rows that are unique by key."""
-        if not self.exists():
-            self._table.replace(changes)
-            return
-        if not self._unfolded_batches:
-            self._version().mark(_UNFOLDED)
-        self._unfolded_batches += 1
         self._table.append(changes)
-        if self._unfolded_batches >= _FOLD_AFTER_BATCHES:
-            self.fold()
+        self.fold(_FOLD_AFTER_BATCHES)
 
-    def fold(self) -> None:
-        """Rewrite the table without superseded rows, so that plain Parquet readers see the current result."""
-        if self._unfolded_batches:
-            self._table.replace(self.read())
-            self._unfolded_batches = 0
+    def fold(self, least_appends: int = 2) -> None:
+        """Rewrite the buckets that consist of so many appends, without their superseded rows."""
+        due = [bucket for bucket, n in self._table.appends_per_partition().items() if n >= least_appends]
+        if due:
+            self._table.append(self._read_buckets(due), superseding=due)
 
-    def _version(self) -> Folder:
-        return Folder(self._table.spark, self._table.path)
+    def _read_buckets(self, buckets: Collection[int]) -> DataFrame:
+        appends = {bucket: n for bucket, n in self._table.appends_per_partition().items() if bucket in buckets}
+        if not appends:
+            return self._table.empty()
+        rows = self._table.read_with_partition().where(F.col("bucket").isin(list(appends))).drop("bucket")
+        return self.winners(rows) if max(appends.values()) > 1 else rows
 
 
 @dataclass(frozen=True)

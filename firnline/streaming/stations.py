@@ -85,7 +85,8 @@ def delivery_monitor(stations: DataFrame, folder: str) -> StreamJob:
         changed_files.persist()
         try:
             files.upsert(changed_files)
-            days.upsert(per_day(files.read()).join(changed_files.select(*day).distinct(), day, "left_semi"))
+            changed_days = changed_files.select(*day).distinct()
+            days.upsert(per_day(files.read_around(changed_files)).join(changed_days, day, "left_semi"))
         finally:
             changed_files.unpersist()
 

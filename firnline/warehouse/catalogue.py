@@ -16,9 +16,8 @@ from firnline.operators.series import date_span
 from firnline.operators.skew import lookup_join
 from firnline.schemas import PLACE, READING_COLUMNS, READING_ID, SERIES
 from firnline.sources.folders import materialize
-from firnline.sources.partitioned import in_decades, reading_decade
 from firnline.warehouse.dimensions import derive_places, highest_ids, match_series, number_new_series
-from firnline.warehouse.store import Warehouse, WarehouseTables
+from firnline.warehouse.store import Warehouse, WarehouseTables, in_decades, reading_decade
 from firnline.warehouse.views import placed_sensors
 
 # A reading's key once its series has an id. The type follows from the id and comes along for the reading column.

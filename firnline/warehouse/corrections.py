@@ -11,12 +11,11 @@ from firnline.operators.series import present
 from firnline.operators.skew import lookup_join
 from firnline.schemas import READING_COLUMNS, READING_ID, READING_KEY
 from firnline.sources.folders import materialize
-from firnline.sources.partitioned import in_decades, reading_decade
 from firnline.warehouse.catalogue import SLOT, Catalogue
 from firnline.warehouse.checks import require_sound
 from firnline.warehouse.loader import QUARANTINE
 from firnline.warehouse.observations import invalid, valid
-from firnline.warehouse.store import Warehouse
+from firnline.warehouse.store import Warehouse, in_decades, reading_decade
 
 
 def upsert(warehouse: Warehouse, observations: DataFrame) -> DataFrame:

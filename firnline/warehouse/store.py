@@ -2,21 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from copy import copy
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firnline.concurrency import in_parallel
+from firnline.functions.dates import decade
 from firnline.schemas import WAREHOUSE_SCHEMAS
 from firnline.sources.folders import materialize, output_path
-from firnline.sources.tables import ReadingsTable, Table, content_id, read_table
+from firnline.sources.tables import PartitionedTable, Partitioning, Table, content_id, read_table
 
 ID_COLUMNS = {"locations": "location_id", "sensors": "sensor_id", "sensor_readings": "sensor_reading_id"}
 
+_DECADE = "decade"
+# No decade starts in this year.
+_UNDATED = -1
+
+
+def reading_decade() -> Column:
+    """The partition that a reading belongs to."""
+    return F.coalesce(decade(F.year("reading_date")), F.lit(_UNDATED))
+
+
+def in_decades(readings: DataFrame, decades: Sequence[int]) -> DataFrame:
+    """The readings of some decades. If they were read for an update, no other decade's file is opened."""
+    own = F.col(_DECADE) if _DECADE in readings.columns else reading_decade()
+    return readings.where(own.isin(list(decades))).drop(_DECADE)
+
 
 class WarehouseTables(NamedTuple):
     """Rows of the three tables, parents first."""
@@ -40,10 +57,16 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.tables = {name: Table(spark, f"{self.root}/{name}", schema) for name, schema in WAREHOUSE_SCHEMAS.items()}
-        self.tables["sensor_readings"] = ReadingsTable(spark, f"{self.root}/sensor_readings")
+        self.tables["sensor_readings"] = PartitionedTable(
+            spark,
+            f"{self.root}/sensor_readings",
+            WAREHOUSE_SCHEMAS["sensor_readings"],
+            Partitioning(_DECADE, reading_decade(), order=["sensor_id", "reading_date"]),
+            id_columns=["sensor_reading_id", "sensor_id"],
+        )
 
     @property
-    def readings(self) -> ReadingsTable:
+    def readings(self) -> PartitionedTable:
         return self.tables["sensor_readings"]
 
     def create(self) -> Warehouse:
@@ -78,7 +101,7 @@ class Warehouse:
     def read_for_update(self) -> WarehouseTables:
         """The tables, with the readings' partition column, so that an update reads only the decades that it touches."""
         parents = (self.tables[name].read() for name in ("locations", "sensors"))
-        return WarehouseTables(*parents, self.readings.read_by_decade())
+        return WarehouseTables(*parents, self.readings.read_with_partition())
 
     def append(self, rows: WarehouseTables) -> None:
         """Append to all tables, parents first, so that a stop never leaves a row without its parent."""

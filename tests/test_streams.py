@@ -115,14 +115,21 @@ def test_landed_station_files_are_loaded_in_order_of_arrival(spark, tmp_path):
     assert_rows(read_output(spark, f"{root}/quarantine/station_files").select("reason"), [("unknown_header",)])
 
 
-def test_a_keyed_table_folds_by_itself_and_hides_what_is_not_folded_yet(spark, tmp_path):
+def test_a_keyed_table_hides_superseded_rows_and_folds_only_changed_buckets(spark, tmp_path):
     schema = "key int, revision int"
 
     def opened():
         return KeyedTable(spark, str(tmp_path), schema, ["key"], ["revision"])
 
     table = opened()
+    table.upsert(frame(spark, schema, [(1, 0)]))
+    (other_bucket,) = tmp_path.glob("*/bucket=*")
     for revision in [*range(23), 5]:
-        table.upsert(frame(spark, schema, [(revision % 2, revision)]))
+        table.upsert(frame(spark, schema, [(0, revision)]))
     assert 2 < read_output(spark, str(tmp_path)).count() < 10
-    assert_rows(opened().read(), [(0, 22), (1, 21)])
+    assert_rows(opened().read(), [(0, 22), (1, 0)])
+    assert_rows(opened().read_around(frame(spark, schema, [(1, 9)])), [(1, 0)])
+
+    opened().fold()
+    assert_rows(read_output(spark, str(tmp_path)), [(0, 22), (1, 0)])
+    assert [batch.name for batch in other_bucket.iterdir()] == ["batch=1"]
