@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from firnline.functions.numbers import TOLERANCE
-from firnline.operators.ordering import OrderedSeries
+from firnline.operators.ordering import OrderedSeries, number_rows
 from firnline.operators.resample import yearly_means
 from firnline.operators.series import date_span, present
 from firnline.operators.skew import lookup_join
@@ -21,10 +21,16 @@ _SHORT_FRAME = 16
 def first_readings(series: DataFrame, keys: Sequence[str], n_rows: int, skip: int = 0) -> DataFrame:
     """The first `n_rows` values of every series after `skip` of them, with their place as `row_no`.
 
-    Spark applies the rank filter before the shuffle, so a long series sends only a few rows per task.
+    Spark applies a small rank filter before the shuffle, so a long series sends only a few rows per task. For places
+    beyond its threshold, long series are cut into pieces instead.
     """
-    row_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*TIME_ORDER))
-    return present(series).withColumn("row_no", row_no).where(F.col("row_no").between(skip + 1, skip + n_rows))
+    if skip + n_rows <= int(series.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        row_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*TIME_ORDER))
+        numbered = present(series).withColumn("row_no", row_no)
+    else:
+        numbered = number_rows(present(series), "row_no", TIME_ORDER, row_key=READING_ID, keys=keys)
+    wanted = numbered.where(F.col("row_no").between(skip + 1, skip + n_rows))
+    return wanted.withColumn("row_no", F.col("row_no").cast("int"))
 
 
 def reading_gaps(series: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from firnline.operators.ordering import OrderedSeries, number_as_laid_out, number_rows
+from firnline.operators.sequences import first_readings
 from firnline.operators.skew import ROWS_PER_TASK_SETTING, find_hot_keys, join_null_safe, lookup_join
 from firnline.session import session_settings
 from tests.support.compare import assert_rows, assert_same_tables
@@ -70,6 +71,14 @@ def test_no_task_gets_a_whole_hot_series(skewed):
     assert largest_task_share(ordered.running_totals({"place": F.lit(1)})) < 0.12
 
 
+def test_a_preview_far_into_a_hot_series_is_cut_into_pieces(skewed):
+    series = skewed.selectExpr("key", "id AS sensor_reading_id", "DATE '2000-01-01' AS reading_date", "1D AS value")
+    preview = first_readings(series, ["key"], n_rows=N_ROWS, skip=1)
+    hot_ids = sorted(skewed.where("key = 7").select("id").collect())
+    assert_rows(preview.where("row_no = 15000").select("sensor_reading_id"), [hot_ids[14_999]])
+    assert largest_task_share(preview) < 0.12
+
+
 def test_a_whole_frame_is_numbered_evenly_and_laid_out_in_order(skewed):
     numbered = number_rows(skewed, "place", ["key", "id"], row_key=["id"], after=10)
     rows = numbered.toArrow().to_pylist()
