@@ -27,7 +27,7 @@ from firnline.sources.folders import output_path
 STANDARD_MIX = Mix(weights=(3, 1, 2), budget_share=1.5, most_epochs=2)
 
 
-def score_likelihood(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
+def score_likelihood(spark: SparkSession, data_dir: str, *, order: int = 2) -> DataFrame:
     """Score every document with a Katz model of six sevenths of them, beside the score of smoothed word counts."""
     documents = read_corpus_table(spark, data_dir, "documents")
     model, scores = KatzModel.fit_and_score(documents, ~_in_fold(2, n_folds=7), order)
@@ -55,13 +55,13 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_near_duplicates(
-    spark: SparkSession, data_dir: str, shingle_words: int = 3, threshold: float = 0.85
+    spark: SparkSession, data_dir: str, *, shingle_words: int = 3, threshold: float = 0.85
 ) -> DataFrame:
     """Give every document the smallest id of its group of near duplicates."""
     return group_near_duplicates(read_corpus_table(spark, data_dir, "documents"), Resemblance(shingle_words, threshold))
 
 
-def find_nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20) -> DataFrame:
+def find_nearest_embeddings(spark: SparkSession, data_dir: str, *, k: int = 20, query_every: int = 20) -> DataFrame:
     """Index all embeddings and search them for those whose id is a multiple of `query_every`; report the recall."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     queries = embeddings.where(F.col("vec_id") % query_every == 0)
@@ -69,7 +69,7 @@ def find_nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, que
     return result.neighbours.withColumn("measured_recall", F.lit(result.recall))
 
 
-def tokenize_documents(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+def tokenize_documents(spark: SparkSession, data_dir: str, *, model_file: str | None = None) -> DataFrame:
     """Encode and decode every document; report its number of pieces and digests of its ids and its decoded text."""
     round_trip = PieceTokenizer.load(model_file).round_trip("text")
     return _texts(spark, data_dir).withColumn("pieces", round_trip).select(
@@ -81,7 +81,7 @@ def tokenize_documents(spark: SparkSession, data_dir: str, model_file: str | Non
 
 
 def shard_documents(
-    spark: SparkSession, data_dir: str, limit_bytes: int = DEFAULT_SHARD_BYTES, output: str | None = None
+    spark: SparkSession, data_dir: str, *, limit_bytes: int = DEFAULT_SHARD_BYTES, output: str | None = None
 ) -> DataFrame:
     """Write the documents as shards of at most `limit_bytes` of text, and report where each one went."""
     assigned = assign_shards(read_corpus_table(spark, data_dir, "documents"), limit_bytes)
@@ -89,12 +89,19 @@ def shard_documents(
     return written.select("doc_id", "n_bytes", "key_hash", "local_depth", "shard")
 
 
-def mix_documents(spark: SparkSession, data_dir: str, mix: Mix = STANDARD_MIX) -> DataFrame:
+def mix_documents(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    weights: Sequence[float] = STANDARD_MIX.weights,
+    budget_share: float = STANDARD_MIX.budget_share,
+    most_epochs: int = STANDARD_MIX.most_epochs,
+) -> DataFrame:
     """Report how many words a mix of the sources takes from each document. Plainer text is likelier to be drawn."""
     measured = read_corpus_table(spark, data_dir, "documents").select(
         "doc_id", "source", word_count("text").alias("size"), letter_share("text").alias("quality")
     )
-    planned = mix.plan(measured, F.col("size"), F.col("quality"))
+    planned = Mix(weights, budget_share, most_epochs).plan(measured, F.col("size"), F.col("quality"))
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 

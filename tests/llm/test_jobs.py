@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
+from firnline import cli
 from firnline.llm import jobs
 from firnline.llm.frames import read_corpus_table
 from firnline.llm.jobs_sql import NEAR_DUPLICATE_GROUPS_SQL
 from firnline.llm.pieces import PieceTokenizer
 from firnline.sources.folders import materialize
+from firnline.sources.tables import read_output
 from tests.llm.texts import edited, prose
 from tests.support.compare import assert_same_tables
 from tests.support.tables import arrow_table
@@ -50,6 +52,11 @@ def test_classifiers_are_right_on_their_held_out_fold(spark, sample_tables, job,
     assert (judged[predicted] == judged[actual])[judged.held_out].mean() >= 0.98
 
 
+def test_a_job_runs_from_the_command_line(spark, sample_tables, tmp_path):
+    cli.main(["mix_documents", sample_tables, "--weights", "1", "--budget-share", "2", "--save", str(tmp_path)], [jobs])
+    assert read_output(spark, str(tmp_path)).select("copies").distinct().collect() == [(2,)]
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     random = Random(1)
     languages = [random.choice(["north", "south"]) for _ in range(120)]
