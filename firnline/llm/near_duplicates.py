@@ -82,7 +82,8 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, resemblance: Resemblance) ->
     members = materialize(lookup_join(banded, buckets.where("n_nodes > 1"), ["bucket"], row_key=["node", "bucket"]))
 
     wanted = materialize(nodes.join(members.select("node").distinct(), "node").select("node", "keeper.row"))
-    wanted_texts = texts.join(wanted, "row").groupBy("node").agg(F.first("text").alias("text"))
+    # Repeated rows merge before the shuffle, and the join then needs no second one of the texts.
+    wanted_texts = texts.dropDuplicates(["row"]).join(wanted, "row")
     sets = materialize(wanted_texts.select("node", resemblance.shingles("text").alias("shingles")))
 
     roots = group_links(materialize(_links_to_hubs(members, sets, resemblance)))
