@@ -44,8 +44,7 @@ def assign_shards(
         raise ValueError("The byte limit must be positive.")
     size = F.greatest((F.octet_length("text") if n_bytes is None else n_bytes).cast("long"), F.lit(0))
     hashed = carrying(rows, n_bytes=size, key_hash=F.shiftrightunsigned(F.xxhash64(*key, size), 64 - _HASH_BITS))
-    hashed = materialize(hashed.withColumn("row", F.monotonically_increasing_id()), compression="zstd")
-    buckets = _split_buckets(hashed.select("key_hash", "n_bytes", "row"), limit_bytes)
+    buckets = _split_buckets(materialize(hashed.select("key_hash", "n_bytes")), limit_bytes)
 
     bits = F.lpad(F.bin("prefix"), F.col("depth"), "0")
     placed = _look_up(hashed, buckets).withColumns({"shard": F.concat(F.lit("s"), bits), "local_depth": F.col("depth")})
@@ -62,13 +61,21 @@ def write_shards(assigned: DataFrame, path: str) -> DataFrame:
     """
     spark = assigned.sparkSession
     with Folder(spark, path).new_version() as version:
-        data = version.child("data").path
-        by_shard = assigned.repartition("shard").sortWithinPartitions("shard", "key_hash")
-        by_shard.write.parquet(data, partitionBy="shard", compression="zstd")
-        written = spark.read.schema(assigned.schema).parquet(data)
+        data, manifest = version.child("data").path, version.child("manifest").path
         totals = F.count("*").alias("n_rows"), F.sum("n_bytes").alias("n_bytes")
-        written.groupBy("shard", "local_depth").agg(*totals).write.parquet(version.child("manifest").path)
-    return written
+        assigned.groupBy("shard", "local_depth").agg(*totals).write.parquet(manifest)
+        by_shard = _one_task_per_shard(assigned, spark.read.parquet(manifest).count())
+        by_shard.sortWithinPartitions("shard", "key_hash").write.parquet(data, partitionBy="shard", compression="zstd")
+    return spark.read.schema(assigned.schema).parquet(data)
+
+
+def _one_task_per_shard(assigned: DataFrame, n_shards: int) -> DataFrame:
+    """Send a shard to the task of its first directory slot. By a hash of their names, shards would pile up in some."""
+    slot_bits = n_shards.bit_length()
+    free_bits = F.greatest(slot_bits - F.col("local_depth"), F.lit(0))
+    first_slot = F.call_function("shiftleft", _leading_bits("key_hash", slot_bits - free_bits), free_bits)
+    overflow_page = F.coalesce(F.split_part("shard", F.lit("-"), F.lit(2)).try_cast("int"), F.lit(0))
+    return assigned.repartitionById(2**slot_bits, (first_slot + overflow_page).cast("int"))
 
 
 def _split_buckets(rows: DataFrame, limit_bytes: int) -> DataFrame:
@@ -87,7 +94,7 @@ def _split_buckets(rows: DataFrame, limit_bytes: int) -> DataFrame:
         if oversized.isEmpty():
             break
         prefixed = rows.withColumn("prefix", _leading_bits("key_hash", F.lit(bottom)))
-        unsettled = lookup_join(prefixed, oversized, ["prefix"], "left_semi", row_key=["row"]).drop("prefix")
+        unsettled = lookup_join(prefixed, oversized, ["prefix"], "left_semi", row_key=["key_hash"]).drop("prefix")
     return materialize(reduce(DataFrame.unionByName, settled))
 
 
@@ -113,15 +120,16 @@ def _look_up(rows: DataFrame, buckets: DataFrame) -> DataFrame:
     slots = F.sequence(_leading_bits(first, global_depth), _leading_bits(last, global_depth))
     directory = buckets.withColumn("slot", F.explode(slots))
     slotted = rows.withColumn("slot", _leading_bits("key_hash", global_depth))
-    return lookup_join(slotted, directory, ["slot"], row_key=["row"]).where(F.col("key_hash").between(first, last))
+    return lookup_join(slotted, directory, ["slot"], row_key=["key_hash"]).where(F.col("key_hash").between(first, last))
 
 
 def _deal_overflow(rows: DataFrame, limit_bytes: int) -> DataFrame:
     """Deal the equally large rows of buckets that cannot be split over as many shards as they need."""
-    numbered = number_rows(rows, "number", ["row"], row_key=["row"], keys=["key_hash"])
+    told_apart = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+    numbered = number_rows(told_apart, "number", ["row"], row_key=["row"], keys=["key_hash"])
     rows_per_shard = F.greatest(F.floor(limit_bytes / F.col("n_bytes")), F.lit(1))
     page = F.floor((F.col("number") - 1) / rows_per_shard)
-    return numbered.withColumn("shard", F.concat_ws("-", "shard", page)).drop("number")
+    return numbered.withColumn("shard", F.concat_ws("-", "shard", page)).drop("row", "number")
 
 
 def _leading_bits(key_hash: Column | str, depth: Column) -> Column:
