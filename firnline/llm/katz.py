@@ -24,7 +24,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from firnline.llm.arrays import factorize, runs
@@ -117,10 +117,10 @@ class KatzModel:
             raw = cut_into_chunks(documents, learn, chunk_bytes)
             vocabulary = count_words(raw)
             model = cls(vocabulary, (), _word_statistics(vocabulary, shard_tokens))
-            chunks = _succeed(raw, model._evaluate_words(raw))
+            chunks = model._evaluate_words(raw)
             model = model._with_next_order(chunks)
             for lower in range(2, order):
-                chunks = _succeed(chunks, model._evaluate_order(chunks, lower))
+                chunks = _succeed(model._evaluate_order(chunks, lower), chunks)
                 model = model._with_next_order(chunks)
         return model, model._evaluate_order(chunks, order, is_last=True)
 
@@ -156,13 +156,13 @@ class KatzModel:
         """
         with freeing_shuffle_files(documents.sparkSession):
             raw = cut_into_chunks(documents, F.lit(False), chunk_bytes)
-            chunks = _succeed(raw, self._evaluate_words(raw))
+            chunks = self._evaluate_words(raw)
             for lower in range(2, self.order):
-                chunks = _succeed(chunks, self._evaluate_order(chunks, lower))
+                chunks = _succeed(self._evaluate_order(chunks, lower), chunks)
         return self._evaluate_order(chunks, self.order, is_last=True)
 
     def _evaluate_words(self, raw: DataFrame) -> DataFrame:
-        """The chunks at order 1."""
+        """The chunks at order 1, written in place of the raw ones."""
         statistics = self.statistics
 
         def evaluate(row: pa.Table, known: pa.Table) -> pa.Table:
@@ -178,14 +178,14 @@ class KatzModel:
             return _chunk_row(row, Chunk(n_tokens, learned, n_known, base_scores, codes, ids, ids, counts, probabilities))
 
         tokens, known = raw.select("chunk", "doc_ids", "packed"), look_up_words(raw, self.vocabulary)
-        return _cogroup(tokens, known, "chunk").applyInArrow(evaluate, _CHUNK)
+        return _succeed(_cogroup(tokens, known, "chunk").applyInArrow(evaluate, _CHUNK), raw, known)
 
     def _with_next_order(self, chunks: DataFrame) -> KatzModel:
         """Add a table, counted from chunks that are evaluated up to the model's present order."""
         counted = materialize(_count_ngrams(chunks, self.statistics, self.order + 1))
         totals = counted.agg(*(F.sum(F.get("counts_of_counts", count)) for count in _SMALL_COUNTS)).first()
         discounts = good_turing_discounts([total or 0 for total in totals])
-        table = _succeed(counted, _normalise(counted, discounts, self.statistics.layout))
+        table = _succeed(_normalise(counted, discounts, self.statistics.layout), counted)
         statistics = replace(self.statistics, discounts=[*self.statistics.discounts, discounts])
         return KatzModel(self.vocabulary, [*self.tables, table], statistics)
 
@@ -302,15 +302,15 @@ def _look_up_ngrams(chunks: DataFrame, table: DataFrame, statistics: Statistics,
     return _cogroup(questions, copies, "shard", "lane").applyInArrow(answer, _BLOCK)
 
 
-def _cogroup(left: DataFrame, right: DataFrame, *keys: str):
+def _cogroup(left: DataFrame, right: DataFrame, *keys: str) -> PandasCogroupedOps:
     """Group two frames alike. Renaming gives the right one columns of its own, even if both stem from one frame."""
     return left.groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys))
 
 
-def _succeed(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Write a table and free the one that it was made from."""
+def _succeed(new: DataFrame, *old: DataFrame) -> DataFrame:
+    """Write a table and free those that it was made from."""
     written = materialize(new)
-    release(old)
+    release(*old)
     return written
 
 

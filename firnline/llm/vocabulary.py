@@ -40,7 +40,7 @@ def cut_into_chunks(documents: DataFrame, learn: Column, chunk_bytes: int) -> Da
     learned = F.coalesce(learn, F.lit(False)).alias("learned")
     rows = documents.select(F.col("doc_id").cast("long"), learned, valid_text("text").alias("text"))
     chunks = use_all_cores(rows).mapInArrow(tokenize, _RAW_CHUNK)
-    return materialize(chunks.withColumn("chunk", F.monotonically_increasing_id()))
+    return materialize(chunks.withColumn("chunk", F.monotonically_increasing_id()), compression="zstd")
 
 
 def count_words(chunks: DataFrame) -> DataFrame:
@@ -51,13 +51,14 @@ def count_words(chunks: DataFrame) -> DataFrame:
     bucket = F.pmod(F.xxhash64("word"), F.lit(n_buckets)).cast("int")
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("count"))).cast("long")
     bucketed = counts.withColumn("bucket", bucket).repartitionById(n_buckets, "bucket")
-    return materialize(bucketed.select("word", "count", (rank * n_buckets - F.col("bucket")).alias("word_id")))
+    word_id = (rank * n_buckets - F.col("bucket")).alias("word_id")
+    return materialize(bucketed.select("word", "count", word_id), compression="zstd")
 
 
 def look_up_words(chunks: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """For the known words of each `chunk`: their index `entry` in its `words`, their `word_id` and their `count`."""
     listed = chunks.select("chunk", F.posexplode("words").alias("entry", "word"))
-    return listed.join(vocabulary, "word").select("chunk", "entry", "word_id", "count")
+    return materialize(listed.join(vocabulary, "word").select("chunk", "entry", "word_id", "count"), compression="zstd")
 
 
 def _tokenize(documents: pa.RecordBatch) -> pa.RecordBatch:
