@@ -55,6 +55,7 @@ _MASSES = ("total", "freed", "lower_mass")
 _CHUNK = "chunk long, doc_ids array<long>, n_tokens long, packed binary"
 _BLOCK = "chunk long, shard long, packed binary"
 _SHARD = "shard long, packed binary"
+_SPREAD_CONTEXT = "context long, n_pieces long, total double, freed double, lower_mass double"
 _SCORES = "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -174,8 +175,8 @@ class KatzModel:
             codes, ids, counts = by_id[codes], ids[firsts], counts[firsts]
             smoothed = np.log10((counts + 1) / (statistics.n_tokens + statistics.n_words + 1))
             n_known, base_scores = (_per_document(values[codes], n_tokens) for values in (np.sign(counts), smoothed))
-            probabilities = statistics.word_probabilities(counts)
-            return _chunk_row(row, Chunk(n_tokens, learned, n_known, base_scores, codes, ids, ids, counts, probabilities))
+            words = ids, ids, counts, statistics.word_probabilities(counts)
+            return _chunk_row(row, Chunk(n_tokens, learned, n_known, base_scores, codes, *words))
 
         tokens, known = raw.select("chunk", "doc_ids", "packed"), look_up_words(raw, self.vocabulary)
         return _succeed(_cogroup(tokens, known, "chunk").applyInArrow(evaluate, _CHUNK), raw, known)
@@ -205,7 +206,9 @@ class KatzModel:
                 discounted = (counts[own] - discount_of(counts[own], statistics.discounts[order - 1])) / totals
                 probabilities[own] = np.where(counts[own] > 0, discounted, backoffs * probabilities[own])
                 ids[own] = np.where(rows > 0, rows * statistics.layout.n_shards + shard, 0)
-            chunk = chunk._replace(codes=ngrams.codes, words=ngrams.words, ids=ids, counts=counts, probabilities=probabilities)
+            chunk = chunk._replace(
+                codes=ngrams.codes, words=ngrams.words, ids=ids, counts=counts, probabilities=probabilities
+            )
             return _score_rows(row, chunk) if is_last else _chunk_row(row, chunk)
 
         return _cogroup(chunks, answers, "chunk").applyInArrow(evaluate, _SCORES if is_last else _CHUNK)
@@ -268,14 +271,16 @@ def _normalise(counted: DataFrame, discounts: Sequence[float], layout: Layout) -
         return pa.table({"shard": [key[0].as_py()], "packed": [pack(*shard)]})
 
     shards = counted.select("shard", "packed")
-    partial = shards.mapInArrow(partial_masses, "context long, n_pieces long, total double, freed double, lower_mass double")
+    partial = shards.mapInArrow(partial_masses, _SPREAD_CONTEXT)
     whole = partial.groupBy("context", "n_pieces").agg(*(F.sum(name).alias(name) for name in _MASSES))
     pieces = whole.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)))
     sent = pieces.select(((F.col("context") + F.col("piece")) % layout.n_shards).alias("shard"), "context", *_MASSES)
     return _cogroup(shards, sent, "shard").applyInArrow(normalise, _SHARD)
 
 
-def _look_up_ngrams(chunks: DataFrame, table: DataFrame, statistics: Statistics, order: int, with_ids: bool) -> DataFrame:
+def _look_up_ngrams(
+    chunks: DataFrame, table: DataFrame, statistics: Statistics, order: int, with_ids: bool
+) -> DataFrame:
     """For each chunk and shard, what `ShardIndex.look_up` says of the chunk's n-grams there, in their order."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -316,7 +321,8 @@ def _succeed(new: DataFrame, *old: DataFrame) -> DataFrame:
 
 def _blocks(chunk_id: int, shards: np.ndarray, layout: Layout, *columns: np.ndarray) -> pa.RecordBatch:
     """A row for each shard with its part of the columns."""
-    parts = {shard: pack(*(column[own] for column in columns)) for shard, own in runs(shards) if shard < layout.n_shards}
+    in_shards = runs(shards[shards < layout.n_shards])
+    parts = {shard: pack(*(column[own] for column in columns)) for shard, own in in_shards}
     fields = [np.full(len(parts), chunk_id), pa.array(parts.keys(), pa.int64()), pa.array(parts.values(), pa.binary())]
     return pa.record_batch(fields, ["chunk", "shard", "packed"])
 

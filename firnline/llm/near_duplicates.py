@@ -40,13 +40,12 @@ def group_near_duplicates(documents: DataFrame, resemblance: Resemblance = Resem
     no other. Other columns are ignored, and an empty frame gives an empty result.
     """
     component_id = F.col("keeper.doc_id")
-    return _with_keepers(documents, resemblance).select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    verdict = component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
+    return _with_keepers(documents, resemblance).select("doc_id", "n_shingles", *verdict)
 
 
 def drop_near_duplicates(documents: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
-    """Keep exactly one row, with all its columns, of each group of `group_near_duplicates`: one with the smallest id."""
+    """Keep exactly one row, with all its columns, of each group of `group_near_duplicates`: that of its least id."""
     keepers = materialize(_with_keepers(documents, resemblance).where("row = keeper.row").select("row"))
     distinct_rows = carrying(documents, row=_row_key()).dropDuplicates(["row"])
     return restored(distinct_rows.join(keepers, "row", "left_semi"), documents)
@@ -114,18 +113,18 @@ def _enter_arenas(members: DataFrame) -> DataFrame:
     """`arena`, `node` and `root` for the buckets that span several groups. The arena is the largest group's root."""
     groups = members.groupBy("bucket", "root").agg(F.count("*").alias("n_members"))
     largest = F.max_by("root", F.struct("n_members", -F.col("root")))
-    spanning = groups.groupBy("bucket").agg(largest.alias("arena"), F.count("*").alias("n_groups")).where("n_groups > 1")
-    entered = lookup_join(members, spanning, ["bucket"], row_key=["node", "bucket"])
+    buckets = groups.groupBy("bucket").agg(largest.alias("arena"), F.count("*").alias("n_groups"))
+    entered = lookup_join(members, buckets.where("n_groups > 1"), ["bucket"], row_key=["node", "bucket"])
     return entered.select("arena", "node", "root").distinct()
 
 
 def _contenders(entrants: DataFrame, resemblance: Resemblance) -> DataFrame:
     """The entrants that could be linked to another group, each with the `shared` shingles that any other group has."""
     entrant, place = ["arena", "node", "root"], ["arena", "shingle"]
-    size = F.size("shingles").cast("long").alias("n_shingles")
-    listed = entrants.select(*entrant, size, "shingles").select(*entrant, "n_shingles", F.explode("shingles").alias("shingle"))
-    spread = listed.groupBy(place).agg((F.min("root") != F.max("root")).alias("is_shared"))
-    shared = lookup_join(listed, spread.where("is_shared").select(place), place, "left_semi", row_key=["node", "shingle"])
+    sized = entrants.withColumn("n_shingles", F.size("shingles").cast("long"))
+    listed = sized.select(*entrant, "n_shingles", F.explode("shingles").alias("shingle"))
+    spread = listed.groupBy(place).agg((F.min("root") != F.max("root")).alias("is_shared")).where("is_shared")
+    shared = lookup_join(listed, spread.select(place), place, "left_semi", row_key=["node", "shingle"])
     reduced = shared.groupBy(*entrant, "n_shingles").agg(F.collect_list("shingle").alias("shared"))
     return reduced.where(resemblance.is_reached(F.size("shared").cast("long"), F.col("n_shingles")))
 
@@ -163,7 +162,8 @@ def _links_in_tiles(contenders: DataFrame, resemblance: Resemblance) -> DataFram
 def _intersection_sizes(shingles: np.ndarray, lengths: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many shingles each of the `left` sets has in common with each of the `right` sets, a set itself aside."""
     owners, codes = owners_of(lengths), np.unique(shingles, return_inverse=True)[1]
-    matters = (np.bincount(codes, left[owners]) > 0) & (np.bincount(codes, right[owners]) > 0) & (np.bincount(codes) > 1)
+    on_left, on_right = (np.bincount(codes, side[owners]) > 0 for side in (left, right))
+    matters = on_left & on_right & (np.bincount(codes) > 1)
     owners, columns = owners[matters[codes]], (np.cumsum(matters) - 1)[codes[matters[codes]]]
     n_shared = np.zeros((left.sum(), right.sum()), np.int64)
     for start in range(0, matters.sum(), _SHINGLES_PER_PRODUCT):

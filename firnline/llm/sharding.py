@@ -100,7 +100,8 @@ def _split_buckets(rows: DataFrame, limit_bytes: int) -> DataFrame:
 
 def _measure_prefixes(rows: DataFrame, top: int, bottom: int) -> DataFrame:
     """The bytes and the lowest and highest hash under every prefix of `top` to `bottom` bits."""
-    totals = F.sum("bucket_bytes").alias("bucket_bytes"), F.min("lowest").alias("lowest"), F.max("highest").alias("highest")
+    aggregates = {"bucket_bytes": F.sum, "lowest": F.min, "highest": F.max}
+    totals = [aggregate(name).alias(name) for name, aggregate in aggregates.items()]
     singles = rows.selectExpr("n_bytes AS bucket_bytes", "key_hash AS lowest", "key_hash AS highest")
     finest = singles.groupBy(_leading_bits("lowest", F.lit(bottom))).agg(*totals)
     ancestors = finest.withColumn("depth", F.explode(F.sequence(F.lit(top), F.lit(bottom))))

@@ -27,9 +27,9 @@ _RAW_CHUNK = "doc_ids array<long>, words array<string>, learned_counts array<lon
 
 
 def cut_into_chunks(documents: DataFrame, learn: Column, chunk_bytes: int) -> DataFrame:
-    """Rows of `chunk`, `doc_ids`, distinct `words`, their `learned_counts` in the documents to `learn` from, and `packed`.
+    """Rows of `chunk`, `doc_ids`, distinct `words` and their `learned_counts` in the documents to `learn` from.
 
-    That holds each document's number of tokens, whether it is learned from, and each token's index in `words`.
+    `packed` holds each document's number of tokens, whether it is learned from, and each token's index in `words`.
     """
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +58,7 @@ def count_words(chunks: DataFrame) -> DataFrame:
 def look_up_words(chunks: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """For the known words of each `chunk`: their index `entry` in its `words`, their `word_id` and their `count`."""
     listed = chunks.select("chunk", F.posexplode("words").alias("entry", "word"))
-    return materialize(listed.join(vocabulary, "word").select("chunk", "entry", "word_id", "count"), compression="zstd")
+    return materialize(listed.join(vocabulary, "word").drop("word"), compression="zstd")
 
 
 def _tokenize(documents: pa.RecordBatch) -> pa.RecordBatch:
