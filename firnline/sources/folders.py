@@ -51,6 +51,11 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._location.suffix(f"/{name}"))
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern within the folder."""
+        matches = self._files.globStatus(self._location.suffix(f"/{pattern}"))
+        return [status.getPath().toString() for status in matches or []]
+
     def mark(self, name: str) -> None:
         """Leave an empty marker file."""
         self._files.create(self._location.suffix(f"/{name}"), False).close()

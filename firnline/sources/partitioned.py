@@ -55,15 +55,18 @@ class PartitionedFiles:
             in_batch = rows.hint("rebalance", column).withColumn("batch", F.lit(batch))
             ordered = in_batch.sortWithinPartitions(column, "batch", *order)
             ordered.write.parquet(self._folder.path, mode="append", partitionBy=[column, "batch"])
-            stored = self._folder.spark.read.schema(ordered.schema).parquet(self._folder.path)
-            written = stored.where(F.col("batch") == batch)
-            partitions, *highest = written.agg(F.collect_set(column), *map(F.max, tracked)).first()
+            paths = self._folder.find(f"{column}=*/batch={batch}")
+            partitions = [int(path.split("/")[-2].removeprefix(f"{column}=")) for path in paths]
 
             kept = {partition: batches for partition, batches in self.batches.items() if partition not in superseding}
             note.update(column=column, schema=ordered.schema.jsonValue())
             note["batches"] = kept | {partition: [*kept.get(partition, []), batch] for partition in partitions}
-            note["highest"] = self.highest | {
-                name: max(value, self.highest.get(name, value))
-                for name, value in zip(tracked, highest)
-                if value is not None
-            }
+            note["highest"] = self._highest_with(paths, rows.select(*tracked).schema)
+
+    def _highest_with(self, paths: Sequence[str], tracked: StructType) -> dict[str, int]:
+        """The highest values so far, raised to those of some new files."""
+        if not paths or not tracked.names:
+            return self.highest
+        found = self._folder.spark.read.schema(tracked).parquet(*paths).agg(*map(F.max, tracked.names)).first()
+        new = {name: value for name, value in zip(tracked.names, found) if value is not None}
+        return self.highest | {name: max(value, self.highest.get(name, value)) for name, value in new.items()}
