@@ -148,13 +148,16 @@ def number_rows(
     return numbered.withColumn(name, F.col(name) + after) if after else numbered
 
 
-def number_as_laid_out(frame: DataFrame, name: str, after: int = 0) -> DataFrame:
+def number_as_laid_out(frame: DataFrame, name: str, after: int = 0, only: Column | None = None) -> DataFrame:
     """Number rows without gaps from `after` + 1, in whatever order they lie. This needs no sort and no shuffle.
 
-    The rows are written out with their place in their partition, so the numbers never change afterwards.
+    The rows are written out with their place in their partition, so the numbers never change afterwards. Rows that do
+    not meet the condition `only` are kept with a null number.
     """
-    placed = materialize(frame.withColumns({_PIECE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
-    partitions = sorted(placed.groupBy(_PIECE).agg(F.min(name), F.count("*")).collect())
+    # The counter advances only where it is evaluated, so rows that are passed over leave no gap.
+    place = F.monotonically_increasing_id() if only is None else F.when(only, F.monotonically_increasing_id())
+    placed = materialize(frame.withColumns({_PIECE: F.spark_partition_id(), name: place}))
+    partitions = sorted(placed.groupBy(_PIECE).agg(F.coalesce(F.min(name), F.lit(0)), F.count(name)).collect())
     shifts = [0] * (partitions[-1][_PIECE] + 1 if partitions else 0)
     for partition, first, n_rows in partitions:
         shifts[partition] = after + 1 - first

@@ -37,10 +37,9 @@ def with_row_faults(pending: DataFrame, sensors: DataFrame) -> DataFrame:
 
 def bulk_copy(warehouse: Warehouse, pending: DataFrame) -> DataFrame:
     """Append the sound rows and quarantine the others; return every distinct row with its `status`."""
-    stored = warehouse.read()
     distinct = materialize(pending.distinct())
-    checked = with_row_faults(distinct, stored.sensors)
-    clashes = materialize(_id_clashes(distinct, stored.sensor_readings))
+    checked = with_row_faults(distinct, warehouse.tables["sensors"].read())
+    clashes = materialize(_id_clashes(distinct, _readings_within_reach(warehouse, distinct)))
     judged = lookup_join(checked, clashes, READING_ID, "left", row_key=pending.columns)
     status = F.coalesce("clash", "fault", F.lit(APPENDED))
     verdicts = materialize(judged.select(*pending.columns, status.alias("status")))
@@ -52,6 +51,20 @@ def bulk_copy(warehouse: Warehouse, pending: DataFrame) -> DataFrame:
     return verdicts
 
 
+def _readings_within_reach(warehouse: Warehouse, pending: DataFrame) -> DataFrame:
+    """The stored readings in the range of those pending ids that could be taken.
+
+    Ids above the highest stored one are free, so a delivery of only such ids opens no stored file. For the others, the
+    range reaches the scan and skips the row groups outside it.
+    """
+    reading_id = F.col("sensor_reading_id")
+    doubtful = pending.where(reading_id <= warehouse.readings.highest_ids()["sensor_reading_id"])
+    lowest, highest = doubtful.agg(F.min(reading_id), F.max(reading_id)).first()
+    if lowest is None:
+        return warehouse.readings.empty()
+    return warehouse.readings.read().where(reading_id.between(lowest, highest))
+
+
 def _id_clashes(distinct: DataFrame, readings: DataFrame) -> DataFrame:
     """The ids that several distinct pending rows share or that are stored, with the status that follows."""
     ids = distinct.where(F.isnotnull("sensor_reading_id")).groupBy(*READING_ID).count()

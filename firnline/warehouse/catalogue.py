@@ -61,14 +61,18 @@ class Catalogue:
         readings = stored_readings_of(self.stored, known, ["lowest_id", "sensor_type"])
         return readings.withColumnRenamed("lowest_id", "sensor_id")
 
+    def with_reading_ids(self, slots: DataFrame, only: Column | None = None) -> DataFrame:
+        """Write the slots out, giving the next free reading ids to all of them or to those that meet `only`."""
+        return number_as_laid_out(slots, "sensor_reading_id", self.after_reading_id, only)
+
     def new_rows(self, fresh: DataFrame) -> WarehouseTables:
-        """The rows to add for one `value` per empty slot."""
-        typed = fresh.withColumns(typed_readings(F.col("value"))).select("sensor_id", "reading_date", *READING_COLUMNS)
+        """The rows to add for one reading id and `value` per empty slot."""
+        typed = fresh.withColumns(typed_readings(F.col("value")))
         places = self.series.where("new_location AND first_of_place")
         return WarehouseTables(
             places.select("location_id", "latitude", "longitude", "region", "country", "alpha_3"),
             self.series.where("new_sensor").select("sensor_id", "sensor_type", "location_id"),
-            number_as_laid_out(typed, "sensor_reading_id", self.after_reading_id),
+            typed.select(*READING_ID, "reading_date", *READING_COLUMNS, "sensor_id"),
         )
 
 

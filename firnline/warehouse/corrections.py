@@ -31,7 +31,7 @@ def upsert(warehouse: Warehouse, observations: DataFrame) -> DataFrame:
         lambda: warehouse.quarantine(QUARANTINE, invalid(observations)),
     )
     inserts, updates = _compare(usable, catalogue)
-    new = catalogue.new_rows(inserts.withColumnRenamed("new_value", "value"))
+    new = catalogue.new_rows(catalogue.with_reading_ids(inserts.withColumnRenamed("new_value", "value")))
     require_sound(new, catalogue.stored)
 
     warehouse.tables["locations"].append(new.locations)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from firnline.concurrency import in_parallel
 from firnline.operators.skew import lookup_join
-from firnline.schemas import READING_KEY, SERIES
+from firnline.schemas import READING_ID, READING_KEY, SERIES
 from firnline.sources.folders import materialize, releasing_scratch
 from firnline.warehouse.catalogue import SLOT, Catalogue, delivered_span, stored_readings_of
 from firnline.warehouse.checks import require_sound
@@ -31,12 +31,12 @@ class LoadPlan:
     rows: WarehouseTables
     catalogue: Catalogue
     claims: DataFrame
+    contested: DataFrame
 
     def conflicts(self) -> DataFrame:
         """The delivered values that the warehouse will not hold, in the shape of the quarantine."""
-        contested = _settled(self.claims).where("n_values > 1")
-        rivals = lookup_join(self.claims.where("NOT is_stored"), contested, SLOT, row_key=["row_id"])
-        losers = rivals.where("is_taken OR NOT value <=> winner")
+        rivals = lookup_join(self.claims, self.contested, SLOT, row_key=["row_id", *READING_ID])
+        losers = _by_value(rivals.where("is_taken OR NOT value <=> winner"), SLOT).where("NOT is_stored")
         named = self.catalogue.with_places(losers, row_key=["row_id"])
         return as_quarantined(named.selectExpr("*", "string(reading_date) AS period", "'conflict' AS reason"))
 
@@ -48,9 +48,11 @@ def plan_load(warehouse: Warehouse, observations: DataFrame, countries: DataFram
     """
     accepted = valid(observations)
     catalogue = Catalogue.of(accepted, warehouse, countries)
-    claims = _claims(catalogue.with_sensor_ids(accepted, "value", "row_id"), catalogue.held_readings(), SLOT)
-    fresh = _settled(claims).where("NOT is_taken").withColumnRenamed("winner", "value")
-    return LoadPlan(catalogue.new_rows(fresh), catalogue, claims)
+    claims = _claims(catalogue.with_sensor_ids(accepted, "value", "row_id"), catalogue.held_readings())
+    is_empty, is_contested = ~F.col("is_taken"), F.col("is_contested")
+    slots = catalogue.with_reading_ids(_settled(claims).where(is_empty | is_contested), only=is_empty)
+    rows = catalogue.new_rows(slots.where(is_empty).withColumnRenamed("winner", "value"))
+    return LoadPlan(rows, catalogue, claims, slots.where(is_contested).select(*SLOT, "winner", "is_taken"))
 
 
 @releasing_scratch()
@@ -76,7 +78,7 @@ def preview_load(stored: WarehouseTables, observations: DataFrame) -> DataFrame:
     """Per `file_id`, how many rows a load would find invalid, the same as stored, in conflict, new or repeated."""
     accepted = valid(observations).select("file_id", "row_id", *READING_KEY, "value")
     held = stored_readings_of(stored, materialize(accepted.groupBy(*SERIES).agg(*delivered_span())), SERIES)
-    claims = _claims(accepted, held, READING_KEY)
+    claims = materialize(_by_value(_claims(accepted, held), READING_KEY))
     keys = claims.groupBy(*READING_KEY).agg(F.min("row_id").alias("first_row_id"), F.max("is_stored").alias("is_taken"))
     stored_values = claims.where("is_stored").select(*READING_KEY, "value", "is_stored")
 
@@ -98,21 +100,28 @@ def preview_load(stored: WarehouseTables, observations: DataFrame) -> DataFrame:
     )
 
 
-def _settled(claims: DataFrame) -> DataFrame:
-    """Per slot: the value that arrived first, whether the slot `is_taken` already, and how many values claim it."""
-    winner = F.min_by("value", "row_id").alias("winner")
-    return claims.groupBy(*SLOT).agg(winner, F.max("is_stored").alias("is_taken"), F.count("*").alias("n_values"))
-
-
-def _claims(delivered: DataFrame, held: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key and value: whether it `is_stored`, and the first and the number of rows that deliver it.
+def _claims(delivered: DataFrame, held: DataFrame) -> DataFrame:
+    """Delivered rows with their `row_id`, and stored ones with their `sensor_reading_id`.
 
     Stacking both sides and aggregating takes the place of a join, and merges any number of copies early.
     """
-    both = delivered.unionByName(held, allowMissingColumns=True)
-    claims = both.groupBy(*key, "value").agg(
+    return delivered.unionByName(held, allowMissingColumns=True)
+
+
+def _settled(claims: DataFrame) -> DataFrame:
+    """Per slot: the value that arrived first, whether the slot `is_taken` already, and whether its claims differ."""
+    partly_missing = F.count("value").between(1, F.count("*") - 1)
+    return claims.groupBy(*SLOT).agg(
+        F.min_by("value", "row_id").alias("winner"),
+        (F.count("sensor_reading_id") > 0).alias("is_taken"),
+        (partly_missing | ~F.min("value").eqNullSafe(F.max("value"))).alias("is_contested"),
+    )
+
+
+def _by_value(claims: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key and value: whether it `is_stored`, and the first and the number of rows that deliver it."""
+    return claims.groupBy(*key, "value").agg(
         (F.count("sensor_reading_id") > 0).alias("is_stored"),
         F.min("row_id").alias("row_id"),
         F.count("row_id").alias("n_rows"),
     )
-    return materialize(claims)

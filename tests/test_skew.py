@@ -119,3 +119,11 @@ def test_cut_series_give_the_results_of_whole_ones(spark, lengths, reach, random
         lagged = ordered.look_back(lambda window: {"earlier": F.lag("id", reach).over(window)})
         summed = lagged.running_totals({"so_far": F.col("amount")}, series_totals=True)
         assert_rows(summed.select("id", "earlier", "so_far", "so_far_total"), expected)
+
+
+def test_rows_that_are_passed_over_leave_no_gap_in_the_numbers(spark):
+    wanted = (F.col("id") % 3 == 1) & F.col("id").between(100, 299)
+    numbered = number_as_laid_out(spark.range(400, numPartitions=4), "place", after=10, only=wanted).collect()
+    places = {row.id: row.place for row in numbered if row.place is not None}
+    assert len(numbered) == 400 and sorted(places) == list(range(100, 300, 3))
+    assert sorted(places.values()) == list(range(11, 11 + len(places)))

@@ -9,13 +9,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 
 from firnline.plans import loading, publishing
 from firnline.sources.database import Database, embedded_database
 from firnline.sources.folders import Folder
 from firnline.sources.staging import Staged
 from firnline.sources.tables import MissingTableError, Table, read_output
-from firnline.warehouse import audits, checks, corrections, databases, datasets, loader
+from firnline.warehouse import audits, bulk, checks, corrections, databases, datasets, loader
 from firnline.warehouse.catalogue import Catalogue
 from firnline.warehouse.observations import station_observations
 from firnline.warehouse.store import Warehouse, WarehouseTables, working_copy
@@ -123,6 +124,30 @@ def test_an_append_adds_only_what_is_missing_and_a_replay_nothing(spark, data_di
     )
 
 
+def test_a_load_writes_its_readings_once_before_the_table(spark, data_dir, output, monkeypatch):
+    write, written = DataFrameWriter.parquet, []
+
+    def write_and_record(writer, path, *args, **options):
+        if "reading_date" in writer._df.columns:
+            written.append(path)
+        write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_record)
+    loading.initial_load(spark, data_dir, output=output)
+    assert [path.startswith(output) for path in written] == [False, True]
+
+
+def test_a_missing_value_conflicts_with_a_present_one_and_equal_values_do_not(spark, output):
+    by_year = {2000: [None, 5.0], 2001: [5.0, None, None], 2002: [None, None], 2003: [5.0, 5.0]}
+    claims = [(year, value) for year, values in by_year.items() for value in values]
+    rows = [staged(n, "Jahrestemperatur", year, "Anna", value) for n, (year, value) in enumerate(claims)]
+    warehouse = Warehouse(spark, output).create()
+    loader.load(warehouse, station_observations(frame(spark, "staged_stations", rows)))
+    stored = warehouse.readings.read().selectExpr("year(reading_date)", "float_reading")
+    assert_rows(stored, [(year, values[0]) for year, values in by_year.items()])
+    assert_rows(quarantined(spark, output).select("row_id", "value", "n_rows"), [("1", 5, 1), ("3", None, 2)])
+
+
 def test_a_first_load_from_staged_csv_takes_codes_from_the_lookup(spark, data_dir, output, tmp_path):
     Staged.from_tables(spark, data_dir).write_csv(f"{tmp_path}/staging")
     written = loading.initial_load(spark, data_dir, staging=f"{tmp_path}/staging", output=output)
@@ -293,6 +318,23 @@ def test_a_bulk_copy_from_csv_gains_exactly_the_sound_rows_once(spark, data_dir,
         assert_rows(rejects, [(20, "stored_id"), (42, "int_range")])
 
 
+def test_a_bulk_copy_of_ids_above_all_stored_ones_opens_no_stored_readings(spark, data_dir, output):
+    warehouse = working_copy(spark, data_dir, output)
+    sound = {file: file.read_bytes() for file in Path(output).glob("sensor_readings/*/decade=*/*/*.parquet")}
+    # Corrupted for the test: any job that opens these files fails.
+    for file, body in sound.items():
+        file.write_bytes(bytes(len(body)))
+
+    def statuses(*ids):
+        pending = frame(spark, "pending_readings", [(n, Y2002, 1, None, None, 9) for n in ids])
+        return dict(bulk.bulk_copy(warehouse, pending).select("sensor_reading_id", "status").collect())
+
+    assert sound and statuses(31, None) == {31: "appended", None: "null_id"}
+    for file, body in sound.items():
+        file.write_bytes(body)
+    assert statuses(20, 25, 31, 32) == {20: "stored_id", 25: "appended", 31: "stored_id", 32: "appended"}
+
+
 def test_compacting_in_place_a_second_time_changes_nothing(spark, data_dir, output):
     loading.compact_warehouse(spark, data_dir, output=output)
     locations, sensors, readings = WarehouseTables.read(spark, output)
