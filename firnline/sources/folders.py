@@ -6,7 +6,7 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -94,6 +94,14 @@ class Folder:
             with closing(self._files.create(version._location.suffix(f"/{_NOTE}"), False)) as stream:
                 stream.write(json.dumps(note).encode())
 
+    def lasting_note(self, make: Callable[[], dict]) -> dict:
+        """The record that an earlier run left here. Only if there is none is it made and stored."""
+        note = self.current_note()
+        if note is None:
+            with self.new_note() as (_, note):
+                note.update(make())
+        return note
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Folder:
         """A new folder that every executor can reach. It is removed when the application ends, at the latest."""

@@ -16,12 +16,14 @@ from pyspark.sql.types import StructType
 
 from firnline.schemas import TABLE_SCHEMAS
 from firnline.session import session_settings
-from firnline.sources.folders import releasing_scratch
+from firnline.sources.folders import Folder, releasing_scratch
 from firnline.sources.landing import batch_limit
 from firnline.sources.tables import PartitionedTable, Partitioning, table_path
 
+BUCKETS_SETTING = "spark.firnline.streamBuckets"
+DEFAULT_BUCKETS = 16
+
 _FOLD_AFTER_BATCHES = 20
-_N_BUCKETS = 16
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -37,13 +39,14 @@ class KeyedTable:
 
     An upsert appends only the changed rows, so its cost does not grow with the table and a replay is harmless.
     Superseded rows are hidden when the table is read. Rows lie in buckets by their first key, and only the buckets
-    that changed are ever rewritten to fold such rows away.
+    that changed are ever rewritten to fold such rows away. `spark.firnline.streamBuckets` sets the number of buckets
+    of a new table, which keeps it whatever later sessions say.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], precedence: Sequence[str]
     ) -> None:
-        self._bucket = F.pmod(F.hash(keys[0]), F.lit(_N_BUCKETS))
+        self._bucket = F.pmod(F.hash(keys[0]), F.lit(_n_buckets(Folder(spark, path))))
         self._table = PartitionedTable(spark, path, schema, Partitioning("bucket", self._bucket, keys))
         self._table.create()
         self._keys = keys
@@ -120,3 +123,15 @@ def keep_current(
     """Mirror a streaming aggregation in the table `name`: every batch upserts the groups that it changed."""
     table = KeyedTable(aggregated.sparkSession, f"{folder}/{name}", aggregated.schema, keys, precedence)
     return StreamJob(aggregated, folder, lambda changes, _: table.upsert(changes), table.read, [table])
+
+
+def _n_buckets(table: Folder) -> int:
+    """Stored rows are found by this number, so it is recorded. An existing table without a record has the default."""
+
+    def choose() -> dict[str, int]:
+        wanted = int(table.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        if wanted < 1:
+            raise ValueError(f"{BUCKETS_SETTING} must be at least 1.")
+        return {"n_buckets": DEFAULT_BUCKETS if table.current_version() else wanted}
+
+    return table.child("_layout").lasting_note(choose)["n_buckets"]

@@ -102,10 +102,7 @@ def _loading_job(
     each batch records its first row per key. That record is read only when a batch reaches back before an earlier one.
     """
     spark, origin = warehouse.spark, Folder(warehouse.spark, f"{folder}/origin")
-    if origin.current_note() is None:
-        with origin.new_note() as (_, note):
-            note.update(warehouse.readings.highest_ids())
-    last_earlier_id = origin.current_note()["sensor_reading_id"]
+    last_earlier_id = origin.lasting_note(warehouse.readings.highest_ids)["sensor_reading_id"]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         observations = observations_of(batch)

@@ -12,8 +12,9 @@ from pyspark.errors import StreamingQueryException
 
 from firnline.plans import loading, loading_sql, streams, streams_sql
 from firnline.schemas import TABLE_SCHEMAS
+from firnline.session import session_settings
 from firnline.sources.tables import read_output
-from firnline.streaming.runner import KeyedTable, StreamJob
+from firnline.streaming.runner import BUCKETS_SETTING, KeyedTable, StreamJob
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.files import REPORT_HEADER, report_line, text_body
 from tests.support.tables import frame
@@ -133,3 +134,14 @@ def test_a_keyed_table_hides_superseded_rows_and_folds_only_changed_buckets(spar
     opened().fold()
     assert_rows(read_output(spark, str(tmp_path)), [(0, 22), (1, 0)])
     assert [batch.name for batch in other_bucket.iterdir()] == ["batch=1"]
+
+
+def test_a_keyed_table_keeps_the_number_of_buckets_that_it_was_created_with(spark, tmp_path):
+    schema = "key int, revision int"
+    for revision, n_buckets in enumerate(["3", "7"]):
+        with session_settings(spark, {BUCKETS_SETTING: n_buckets}):
+            table = KeyedTable(spark, str(tmp_path), schema, ["key"], ["revision"])
+        table.upsert(frame(spark, schema, [(key, revision) for key in range(50)]))
+    table.fold()
+    assert sorted(bucket.name for bucket in tmp_path.glob("*/bucket=*")) == ["bucket=0", "bucket=1", "bucket=2"]
+    assert_rows(table.read(), [(key, 1) for key in range(50)])
