@@ -93,6 +93,7 @@ class ChatTemplate:
 
 HEADINGS = ChatTemplate()
 CHATML = ChatTemplate(turn_start="<|im_start|>", role_end="\n", turn_end="<|im_end|>", learn_turn_end=True)
+TEMPLATES = {"headings": HEADINGS, "chatml": CHATML}
 
 
 def format_turns(turns: DataFrame, template: ChatTemplate = HEADINGS) -> DataFrame:

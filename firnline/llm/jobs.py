@@ -1,4 +1,4 @@
-"""The corpus operators as jobs over a data folder of `documents`, `labels` and `embeddings`.
+"""The corpus operators as jobs over a data folder of `documents`, `labels`, `embeddings` and `conversations`.
 
 Each job applies one operator to a whole table and reports per row. Jobs that learn hold out the documents of one
 fold, chosen by the CRC-32 of their id, so that their reports show how well the model does on unseen text.
@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firnline.llm.chat import TEMPLATES, format_turns, render
+from firnline.llm.fingerprints import OrderMinHash
 from firnline.llm.frames import read_corpus_table, word_count
 from firnline.llm.graph_search import search_to_recall
 from firnline.llm.katz import KatzModel
@@ -29,6 +31,27 @@ from firnline.sources.folders import output_path
 STANDARD_MIX = Mix(weights=(3, 1, 2), budget_share=1.5, most_epochs=2)
 
 
+def fingerprint_documents(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    kmer_length: int = OrderMinHash.kmer_length,
+    tuple_length: int = OrderMinHash.tuple_length,
+    n_orders: int = OrderMinHash.n_orders,
+    by_character: bool = False,
+) -> DataFrame:
+    """Give every document a `signature`. The fewer edits lie between two texts, the more entries theirs share."""
+    signature = OrderMinHash(kmer_length, tuple_length, n_orders, by_character).signature("text")
+    return _texts(spark, data_dir).select("doc_id", signature.alias("signature"))
+
+
+def format_conversations(spark: SparkSession, data_dir: str, *, template: str = "headings") -> DataFrame:
+    """Render every conversation as training text with loss spans, by the template `headings` or `chatml`."""
+    if template not in TEMPLATES:
+        raise ValueError(f"There is no template {template!r}; choose from {', '.join(TEMPLATES)}.")
+    return render(format_turns(read_corpus_table(spark, data_dir, "conversations"), TEMPLATES[template]))
+
+
 def score_likelihood(spark: SparkSession, data_dir: str, *, order: int = 2) -> DataFrame:
     """Score every document with a Katz model of six sevenths of them, beside the score of smoothed word counts."""
     documents = read_corpus_table(spark, data_dir, "documents")

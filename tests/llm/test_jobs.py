@@ -57,6 +57,31 @@ def test_a_job_runs_from_the_command_line(spark, sample_tables, tmp_path):
     assert read_output(spark, str(tmp_path)).select("copies").distinct().collect() == [(2,)]
 
 
+@pytest.mark.parametrize("options", [{}, {"by_character": True, "kmer_length": 8}])
+def test_signatures_agree_less_the_more_a_text_is_edited(spark, tmp_path, options):
+    random = Random(2)
+    text = prose(random, 400)
+    texts = [text, text, edited(random, text, 5), edited(random, text, 60), prose(random, 400), None, ""]
+    folder = write_corpus(tmp_path, [(n, text, None, None) for n, text in enumerate(texts)], [])
+    signatures = dict(jobs.fingerprint_documents(spark, folder, n_orders=128, **options).collect())
+    agreeing = [sum(one == other for one, other in zip(signatures[0], signatures[n])) for n in range(1, 5)]
+    assert 128 == agreeing[0] > agreeing[1] > agreeing[2] > agreeing[3]
+    assert signatures[5] == signatures[6]
+
+
+def test_conversations_are_rendered_by_a_named_template(spark, tmp_path):
+    # This conversation is made up for the test.
+    turns = [(1, 1, "assistant", "Snow."), (1, 0, "user", "Weather?")]
+    table = arrow_table("conv_id bigint, turn int, role string, text string", turns)
+    pq.write_table(table, tmp_path / "conversations.parquet")
+    cli.main(["format_conversations", str(tmp_path), "--template", "chatml", "--save", f"{tmp_path}/out"], [jobs])
+    (row,) = read_output(spark, f"{tmp_path}/out").collect()
+    assert row.text == "<|im_start|>user\nWeather?<|im_end|>\n<|im_start|>assistant\nSnow.<|im_end|>\n"
+    assert [row.text[start:end] for start, end in row.loss_spans] == ["Snow.", "<|im_end|>"]
+    with pytest.raises(ValueError, match="choose from headings, chatml"):
+        jobs.format_conversations(spark, str(tmp_path), template="plain")
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     random = Random(1)
     languages = [random.choice(["north", "south"]) for _ in range(120)]
