@@ -56,6 +56,10 @@ class Folder:
         matches = self._files.globStatus(self._location.suffix(f"/{pattern}"))
         return [status.getPath().toString() for status in matches or []]
 
+    def n_bytes(self) -> int:
+        """The size of all files within the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def mark(self, name: str) -> None:
         """Leave an empty marker file."""
         self._files.create(self._location.suffix(f"/{name}"), False).close()

@@ -7,7 +7,7 @@ such as ids, which would otherwise take a scan. Superseded batches are left to t
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,12 @@ from pyspark.sql.types import StructType
 
 from firnline.sources.folders import Folder
 
+# Batch numbers by partition.
+Batches = Mapping[int, Sequence[int]]
+
+# From this size on, opening a file costs little beside reading it.
+_FULL_BATCH_BYTES = 32 * 2**20
+
 
 class PartitionedFiles:
     """One version of a table, as its manifest describes it now."""
@@ -38,19 +44,16 @@ class PartitionedFiles:
 
     def read(self, schema: StructType | str | None = None, with_partition: bool = False) -> DataFrame:
         """The current rows. `schema` is needed if nothing may have been written yet, and serves for plain files."""
-        reader = self._folder.spark.read
         if not self._manifest:
-            paths = [] if self.is_laid_out() else [self._folder.path]
+            reader, paths = self._folder.spark.read, [] if self.is_laid_out() else [self._folder.path]
             return (reader.schema(schema) if schema else reader).parquet(*paths)
-        column, stored = self._manifest["column"], StructType.fromJson(self._manifest["schema"])
-        live = [f"{partition}/{batch}" for partition, batches in self.batches.items() for batch in batches]
-        rows = reader.schema(stored).parquet(self._folder.path).where(F.concat_ws("/", column, "batch").isin(live))
-        return rows.drop("batch") if with_partition else rows.drop("batch", column)
+        rows = self._read_batches(self.batches)
+        return rows if with_partition else rows.drop(self._manifest["column"])
 
     def write(
-        self, rows: DataFrame, column: str, order: Sequence[str], tracked: Sequence[str], superseding: Collection[int]
+        self, rows: DataFrame, column: str, order: Sequence[str], tracked: Sequence[str], superseding: Batches
     ) -> None:
-        """Add rows, partitioned by their integer `column`, in place of all that the `superseding` partitions hold."""
+        """Add rows, partitioned by their integer `column`, in place of the `superseding` batches."""
         with self._manifests.new_note() as (batch, note):
             in_batch = rows.hint("rebalance", column).withColumn("batch", F.lit(batch))
             ordered = in_batch.sortWithinPartitions(column, "batch", *order)
@@ -58,10 +61,33 @@ class PartitionedFiles:
             paths = self._folder.find(f"{column}=*/batch={batch}")
             partitions = [int(path.split("/")[-2].removeprefix(f"{column}=")) for path in paths]
 
-            kept = {partition: batches for partition, batches in self.batches.items() if partition not in superseding}
+            kept = {
+                partition: rest
+                for partition, batches in self.batches.items()
+                if (rest := [number for number in batches if number not in superseding.get(partition, ())])
+            }
             note.update(column=column, schema=ordered.schema.jsonValue())
             note["batches"] = kept | {partition: [*kept.get(partition, []), batch] for partition in partitions}
             note["highest"] = self._highest_with(paths, rows.select(*tracked).schema)
+        self._manifest = note
+
+    def merge_small_batches(self, order: Sequence[str], least_batches: int) -> None:
+        """Rewrite a partition's small batches as one, once it has so many. Full batches are never read for this."""
+        crowded = (partition for partition, batches in self.batches.items() if len(batches) >= least_batches)
+        small = {partition: self._small_batches(partition) for partition in crowded}
+        due = {partition: batches for partition, batches in small.items() if len(batches) >= least_batches}
+        if due:
+            self.write(self._read_batches(due), self._manifest["column"], order, tracked=(), superseding=due)
+
+    def _small_batches(self, partition: int) -> list[int]:
+        folder = self._folder.child(f"{self._manifest['column']}={partition}")
+        sizes = {batch: folder.child(f"batch={batch}").n_bytes() for batch in self.batches[partition]}
+        return [batch for batch, n_bytes in sizes.items() if n_bytes < _FULL_BATCH_BYTES]
+
+    def _read_batches(self, wanted: Batches) -> DataFrame:
+        names = [f"{partition}/{batch}" for partition, batches in wanted.items() for batch in batches]
+        rows = self._folder.spark.read.schema(StructType.fromJson(self._manifest["schema"])).parquet(self._folder.path)
+        return rows.where(F.concat_ws("/", self._manifest["column"], "batch").isin(names)).drop("batch")
 
     def _highest_with(self, paths: Sequence[str], tracked: StructType) -> dict[str, int]:
         """The highest values so far, raised to those of some new files."""

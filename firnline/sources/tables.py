@@ -161,7 +161,10 @@ class Partitioning:
 
 
 class PartitionedTable(Table):
-    """A table whose partitions are replaced one by one. Every write to it is all or nothing."""
+    """A table whose partitions are replaced one by one. Every write to it is all or nothing.
+
+    With `merge_after`, a partition's small appends are rewritten as one whenever so many have gathered.
+    """
 
     def __init__(
         self,
@@ -170,10 +173,12 @@ class PartitionedTable(Table):
         schema: StructType | str,
         partitioning: Partitioning,
         id_columns: Sequence[str] = (),
+        merge_after: int | None = None,
     ) -> None:
         super().__init__(spark, path, schema)
         self.partitioning = partitioning
         self._id_columns = id_columns
+        self._merge_after = merge_after
 
     def highest_ids(self) -> dict[str, int]:
         """The highest value that each id column ever held, or 0. No row is read for it."""
@@ -190,7 +195,11 @@ class PartitionedTable(Table):
         """Append by column name, in place of all that the `superseding` partitions hold."""
         by = self.partitioning
         placed = self._conform(rows).withColumn(by.column, by.value)
-        self._files().write(placed, by.column, by.order, self._id_columns, superseding)
+        files = self._files()
+        replaced = {partition: batches for partition, batches in files.batches.items() if partition in superseding}
+        files.write(placed, by.column, by.order, self._id_columns, replaced)
+        if self._merge_after:
+            files.merge_small_batches(by.order, self._merge_after)
 
     def _files(self) -> PartitionedFiles:
         """A table of plain Parquet files is partitioned when it is first changed."""

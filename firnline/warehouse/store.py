@@ -22,6 +22,8 @@ ID_COLUMNS = {"locations": "location_id", "sensors": "sensor_id", "sensor_readin
 _DECADE = "decade"
 # No decade starts in this year.
 _UNDATED = -1
+# A stream would otherwise leave a file per micro-batch in every decade that it touches.
+_MERGE_AFTER_LOADS = 16
 
 
 def reading_decade() -> Column:
@@ -63,6 +65,7 @@ class Warehouse:
             WAREHOUSE_SCHEMAS["sensor_readings"],
             Partitioning(_DECADE, reading_decade(), order=["sensor_id", "reading_date"]),
             id_columns=["sensor_reading_id", "sensor_id"],
+            merge_after=_MERGE_AFTER_LOADS,
         )
 
     @property

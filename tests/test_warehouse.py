@@ -295,6 +295,34 @@ def test_a_small_update_reads_and_writes_only_its_own_decade(spark, data_dir, ou
     assert_rows(warehouse.read().sensor_readings, [old, *changed, *(row for row in READINGS if row[0] != 22)])
 
 
+def test_small_appends_are_merged_past_a_stop_and_full_files_stay(spark, output, monkeypatch):
+    monkeypatch.setattr("firnline.warehouse.store._MERGE_AFTER_LOADS", 3)
+    monkeypatch.setattr("firnline.sources.partitioned._FULL_BATCH_BYTES", 10_000)
+    readings = Warehouse(spark, output).create().readings
+    history = [(0, date(1950, 1, 1), 5, None, None, 9), *((n, Y2000, n, None, None, n) for n in range(1, 3000))]
+    updates = [(n, Y2001, None, n / 8, None, 9) for n in range(3000, 3004)]
+
+    def append(*rows):
+        readings.append(frame(spark, "sensor_readings", rows))
+
+    def files_in_use():
+        return {row[0] for row in readings.read().selectExpr("input_file_name()").distinct().collect()}
+
+    append(*history)
+    first_files = files_in_use()
+    append(updates[0])
+    append(updates[1])
+    with stopping_before(monkeypatch, "_manifest/v000005"):
+        append(updates[2])
+    assert len(files_in_use() - first_files) == 3
+    assert_rows(readings.read(), history + updates[:3])
+
+    append(updates[3])
+    assert len(files_in_use() ^ first_files) == 1
+    assert_rows(readings.read(), history + updates)
+    assert readings.highest_ids() == {"sensor_reading_id": 3003, "sensor_id": 2999}
+
+
 def test_a_table_of_plain_files_is_partitioned_when_it_is_first_changed(spark, data_dir, output):
     readings = frame(spark, "sensor_readings", READINGS)
     Table(spark, f"{output}/sensor_readings", readings.schema).replace(readings)
