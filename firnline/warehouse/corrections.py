@@ -31,12 +31,15 @@ def upsert(warehouse: Warehouse, observations: DataFrame) -> DataFrame:
         lambda: warehouse.quarantine(QUARANTINE, invalid(observations)),
     )
     inserts, updates = _compare(usable, catalogue)
-    new = catalogue.new_rows(catalogue.with_reading_ids(inserts.withColumnRenamed("new_value", "value")))
-    require_sound(new, catalogue.stored)
+    new = catalogue.new_rows(inserts.withColumnRenamed("new_value", "value"))
+    _, (corrected, decades) = in_parallel(
+        warehouse.spark,
+        lambda: require_sound(new, catalogue.stored),
+        lambda: corrected_decades(catalogue.stored.sensor_readings, updates),
+    )
 
     warehouse.tables["locations"].append(new.locations)
     warehouse.tables["sensors"].append(new.sensors)
-    corrected, decades = corrected_decades(catalogue.stored.sensor_readings, updates)
     warehouse.readings.append(corrected.unionByName(new.sensor_readings), superseding=decades)
 
     inserted = inserts.selectExpr(*SLOT, "'insert' AS action", "new_value", "1L AS n_rows")
@@ -56,10 +59,14 @@ def corrected_decades(readings: DataFrame, updates: DataFrame) -> tuple[DataFram
 
 
 def _compare(usable: DataFrame, catalogue: Catalogue) -> tuple[DataFrame, DataFrame]:
-    """The slots to fill and the stored readings to correct, both with their `new_value`."""
+    """The slots to fill and the stored readings to correct, both with their id and `new_value`."""
     issues = catalogue.with_sensor_ids(usable, "value", "issued_at", "row_id")
     newest = F.max_by("value", F.struct("issued_at", "row_id"))
-    latest = materialize(issues.groupBy(*SLOT).agg(newest.alias("new_value")))
-    matched = materialize(lookup_join(catalogue.held_readings(), latest, SLOT, row_key=READING_ID))
+    latest, held = in_parallel(
+        usable.sparkSession,
+        lambda: materialize(issues.groupBy(*SLOT).agg(newest.alias("new_value"))),
+        catalogue.held_readings,
+    )
+    matched = materialize(lookup_join(held, latest, SLOT, row_key=READING_ID))
     inserts = latest.join(matched.select(*SLOT).distinct(), list(SLOT), "left_anti")
-    return inserts, matched.where("NOT value <=> new_value")
+    return catalogue.with_reading_ids(inserts), matched.where("NOT value <=> new_value")
