@@ -79,10 +79,17 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str], row_key: Sequence[str])
     limit = rows_per_task(spark)
     smallest_piece = math.ceil(limit * _SMALLEST_PIECE)
     n_keys = min(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), _MOST_HOT_KEYS)
-    share = min(1.0, _PROBES_AT_LIMIT / limit)
 
-    fingerprint = F.xxhash64(F.lit(0), *keys)
-    leading_key = F.col(keys[0]) if keys else F.lit(0)
+    def piece_rows(hot_rows: float) -> int:
+        return min(limit, max(smallest_piece, math.ceil(hot_rows / n_keys)))
+
+    if not keys:
+        # Unlike a probe, a count reads no column of a Parquet table.
+        n_rows = frame.count()
+        return HotKeys(F.lit(True), n_rows, piece_rows(n_rows)) if n_rows > smallest_piece else None
+
+    share = min(1.0, _PROBES_AT_LIMIT / limit)
+    fingerprint, leading_key = F.xxhash64(F.lit(0), *keys), F.col(keys[0])
     sizes = (
         probe(frame, row_key, share)
         .select(fingerprint.alias("fingerprint"), leading_key.alias("leading_key"))
@@ -105,7 +112,7 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str], row_key: Sequence[str])
         matches=(leading_key.isin(leading_values) | leading_key.isNull())
         & fingerprint.isin([size.fingerprint for size in hot]),
         largest_rows=math.ceil(hot[0].n_rows),
-        piece_rows=min(limit, max(smallest_piece, math.ceil(sum(size.n_rows for size in hot) / n_keys))),
+        piece_rows=piece_rows(sum(size.n_rows for size in hot)),
     )
 
 
