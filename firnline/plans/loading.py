@@ -17,7 +17,7 @@ from firnline.operators.ordering import number_rows
 from firnline.schemas import READING_KEY, SERIES
 from firnline.sources.folders import Folder, output_path
 from firnline.sources.staging import Staged, staged_countries, staged_stations
-from firnline.sources.tables import read_table
+from firnline.sources.tables import read_table, unused_folders
 from firnline.warehouse import bulk, checks, compaction, corrections, dimensions, loader, views
 from firnline.warehouse.observations import (
     all_observations,
@@ -137,6 +137,17 @@ def compact_warehouse(spark: SparkSession, data_dir: str, *, output: str | None
     return compaction.compact(WarehouseTables.read(spark, data_dir), Warehouse(spark, output_path(spark, output)))
 
 
+def list_unused_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the folders that the tables of a warehouse, or of another output folder, no longer need.
+
+    Age does not tell them apart, as a decade that never changes keeps its first files. Nothing is deleted here; the
+    listed folders can be removed once the readers that started before this job have ended.
+    """
+    outputs = (Folder(spark, path) for path in Folder(spark, data_dir).find("*"))
+    listed = [(folder.uri, folder.n_bytes()) for output in outputs for folder in unused_folders(output)]
+    return spark.createDataFrame(listed, "path string, n_bytes bigint")
+
+
 def derive_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each staged place once, with its last known coordinates and its country's code."""
     countries = read_table(spark, data_dir, "country_lookup")

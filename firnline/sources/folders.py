@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from itertools import takewhile
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +70,12 @@ class Folder:
         versions = (self._version(number) for number in sorted(self._version_numbers(), reverse=True))
         return next((version for version in versions if version.has(_COMPLETE)), None)
 
+    def earlier_versions(self) -> list[Folder]:
+        """The versions before the current one, finished or not. None of them can become current again."""
+        current = self.current_version()
+        versions = map(self._version, sorted(self._version_numbers()))
+        return list(takewhile(lambda version: version.path != current.path, versions)) if current else []
+
     @contextmanager
     def new_version(self) -> Iterator[Folder]:
         """Yield an empty subfolder that becomes the current version when the block ends without an error.

@@ -2,7 +2,7 @@
 
 Rows lie in `<column>=<partition>/batch=<number>/`. Each write is a new batch, and it counts only once the table's
 manifest names it, so a stop never shows part of a write. The manifest also holds the highest values of some columns,
-such as ids, which would otherwise take a scan. Superseded batches are left to the folder's retention policy.
+such as ids, which would otherwise take a scan. Superseded batches are not deleted; `unused_folders` names them.
 """
 
 from __future__ import annotations
@@ -59,7 +59,7 @@ class PartitionedFiles:
             ordered = in_batch.sortWithinPartitions(column, "batch", *order)
             ordered.write.parquet(self._folder.path, mode="append", partitionBy=[column, "batch"])
             paths = self._folder.find(f"{column}=*/batch={batch}")
-            partitions = [int(path.split("/")[-2].removeprefix(f"{column}=")) for path in paths]
+            partitions = [partition for partition, _ in map(_partition_and_batch, paths)]
 
             kept = {
                 partition: rest
@@ -79,6 +79,14 @@ class PartitionedFiles:
         if due:
             self.write(self._read_batches(due), self._manifest["column"], order, tracked=(), superseding=due)
 
+    def unused_folders(self) -> list[Folder]:
+        """The batches and manifests that can never count again. A batch that may still be being written is not one."""
+        live = {(partition, batch) for partition, batches in self.batches.items() for batch in batches}
+        newest = max((batch for _, batch in live), default=0)
+        found = {_partition_and_batch(path): path for path in self._folder.find("*=*/batch=*")} if live else {}
+        unused = (found[partition, batch] for partition, batch in sorted(found.keys() - live) if batch <= newest)
+        return [*(Folder(self._folder.spark, path) for path in unused), *self._manifests.earlier_versions()]
+
     def _small_batches(self, partition: int) -> list[int]:
         folder = self._folder.child(f"{self._manifest['column']}={partition}")
         sizes = {batch: folder.child(f"batch={batch}").n_bytes() for batch in self.batches[partition]}
@@ -96,3 +104,8 @@ class PartitionedFiles:
         found = self._folder.spark.read.schema(tracked).parquet(*paths).agg(*map(F.max, tracked.names)).first()
         new = {name: value for name, value in zip(tracked.names, found) if value is not None}
         return self.highest | {name: max(value, self.highest.get(name, value)) for name, value in new.items()}
+
+
+def _partition_and_batch(path: str) -> tuple[int, int]:
+    partition, batch = (int(name.partition("=")[2]) for name in path.split("/")[-2:])
+    return partition, batch

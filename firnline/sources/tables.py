@@ -50,6 +50,12 @@ def read_output(spark: SparkSession, path: str) -> DataFrame:
     return PartitionedFiles(Folder(spark, current_path(spark, path))).read()
 
 
+def unused_folders(output: Folder) -> list[Folder]:
+    """What an output no longer needs: its earlier versions, and the superseded batches of its current one."""
+    current = output.current_version()
+    return [*output.earlier_versions(), *PartitionedFiles(current).unused_folders()] if current else []
+
+
 def content_id(rows: DataFrame) -> str:
     """A name that depends on the rows and not on their order."""
     total, n_rows = rows.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)")), F.count("*")).first()

@@ -2,6 +2,7 @@
 
 import csv
 import math
+import shutil
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
@@ -323,6 +324,26 @@ def test_small_appends_are_merged_past_a_stop_and_full_files_stay(spark, output,
     assert readings.highest_ids() == {"sensor_reading_id": 3003, "sensor_id": 2999}
 
 
+def test_a_warehouse_does_without_the_folders_that_are_listed_as_unused(spark, data_dir, output, tmp_path, monkeypatch):
+    assert loading.list_unused_folders(spark, data_dir).isEmpty()
+    readings = working_copy(spark, data_dir, output).readings
+    readings.replace(frame(spark, "sensor_readings", [*READINGS, (90, None, 5, None, None, 9)]))
+    readings.append(frame(spark, "sensor_readings", READINGS[:2]), superseding=[2000])
+    with stopping_before(monkeypatch, "_manifest/v000003"):
+        readings.append(frame(spark, "sensor_readings", READINGS[2:]))
+
+    listed = loading.list_unused_folders(spark, output).where("n_bytes > 0").collect()
+    unused = {Path(row.path.removeprefix("file:")) for row in listed}
+    expected = ["v000001", "v000002/decade=2000/batch=1", "v000002/_manifest/v000001"]
+    assert unused == {Path(output, "sensor_readings", name) for name in expected}
+
+    slim = str(tmp_path / "slim")
+    shutil.copytree(output, slim, ignore=lambda folder, names: [name for name in names if Path(folder, name) in unused])
+    assert content(spark, slim) == content(spark, output)
+    Warehouse(spark, slim).readings.append(frame(spark, "sensor_readings", READINGS[2:]))
+    assert_rows(WarehouseTables.read(spark, slim).sensor_readings, [*READINGS, (90, None, 5, None, None, 9)])
+
+
 def test_a_table_of_plain_files_is_partitioned_when_it_is_first_changed(spark, data_dir, output):
     readings = frame(spark, "sensor_readings", READINGS)
     Table(spark, f"{output}/sensor_readings", readings.schema).replace(readings)
