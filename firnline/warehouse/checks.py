@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from firnline.functions.numbers import outside_int32
 from firnline.functions.readings import n_readings_set
 from firnline.functions.text import too_long
+from firnline.operators.skew import aggregate_evenly
 from firnline.schemas import TEXT_LIMITS
 from firnline.warehouse.store import ID_COLUMNS, WarehouseTables
 
@@ -41,9 +42,11 @@ def primary_key_violations(tables: WarehouseTables, pending: DataFrame | None =
         rows.selectExpr(f"{names.index(name)} AS table_no", f"{ID_COLUMNS[name]} AS id", f"{is_pending} AS is_pending")
         for name, rows, is_pending in sources
     )
+    # Only its place tells the copies of an id apart. It serves the size estimate and never reaches the result.
+    placed = ids.withColumn("place", F.monotonically_increasing_id())
+    counts = F.count("*").alias("n_rows"), F.count_if("is_pending").alias("n_pending")
     return (
-        ids.groupBy("table_no", "id")
-        .agg(F.count("*").alias("n_rows"), F.count_if("is_pending").alias("n_pending"))
+        aggregate_evenly(placed, ["table_no", "id"], *counts, row_key=["place"])
         .where("id IS NULL OR n_rows > 1")
         .select(
             F.get(F.lit(names), "table_no").alias("table_name"),

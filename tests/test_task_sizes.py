@@ -1,16 +1,19 @@
 """More rows make more tasks, not larger ones, and the results stay the same. All rows are made up for the tests."""
 
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from firnline.operators.skew import ROWS_PER_TASK_SETTING
 from firnline.session import session_settings
 from firnline.sources.folders import current_path
-from firnline.warehouse import datasets
+from firnline.warehouse import checks, datasets
 from firnline.warehouse.store import WarehouseTables
-from tests.support.tables import monthly_readings, write_tables
+from tests.support.compare import assert_rows
+from tests.support.tables import frame, monthly_readings, write_tables
 
 # Tasks are planned for 100 rows here; hashes and sampled ranges are not quite even.
 MOST_ROWS = 250
@@ -38,6 +41,10 @@ def executed_plans(spark):
     plans += [run.physicalPlanDescription() for run in runs if run.executionId() > last_earlier]
 
 
+def largest_task(rows):
+    return max(Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect()).values())
+
+
 def country_warehouse(spark, folder, lengths):
     """One country per length, with so many monthly temperatures."""
     ids = range(1, len(lengths) + 1)
@@ -62,3 +69,14 @@ def test_an_export_sorts_only_in_bounded_tasks_and_stays_in_order(spark, tmp_pat
     assert max(map(len, parts)) <= MOST_ROWS
     (parting,) = (plan for plan in plans if "sensor_readings.parquet" in plan)
     assert ") Sort" not in parting
+
+
+@pytest.mark.parametrize("n_null", [1, 900])
+def test_ids_are_counted_in_bounded_tasks(spark, small_tasks, n_null):
+    stored = spark.range(2000).toDF("sensor_reading_id")
+    pending = stored.union(spark.range(n_null).selectExpr("bigint(NULL)"))
+    tables = WarehouseTables(frame(spark, "locations", []), frame(spark, "sensors", []), stored)
+    found = checks.primary_key_violations(tables, pending)
+    repeated = [("sensor_readings", id_, "repeated", 2, 1) for id_ in range(2000)]
+    assert_rows(found, [*repeated, ("sensor_readings", None, "null_id", n_null, n_null)])
+    assert largest_task(found) <= MOST_ROWS
