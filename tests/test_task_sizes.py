@@ -7,12 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from firnline.operators.skew import ROWS_PER_TASK_SETTING
+from firnline.operators.skew import ROWS_PER_TASK_SETTING, join_null_safe, lookup_join
 from firnline.session import session_settings
 from firnline.sources.folders import current_path
 from firnline.warehouse import checks, datasets
 from firnline.warehouse.store import WarehouseTables
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, assert_same_tables
 from tests.support.tables import frame, monthly_readings, write_tables
 
 # Tasks are planned for 100 rows here; hashes and sampled ranges are not quite even.
@@ -25,6 +25,12 @@ def small_tasks(spark):
         yield
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @contextmanager
 def executed_plans(spark):
     """Yield a list that, after the block, holds the physical plans that ran in it."""
@@ -80,3 +86,14 @@ def test_ids_are_counted_in_bounded_tasks(spark, small_tasks, n_null):
     repeated = [("sensor_readings", id_, "repeated", 2, 1) for id_ in range(2000)]
     assert_rows(found, [*repeated, ("sensor_readings", None, "null_id", n_null, n_null)])
     assert largest_task(found) <= MOST_ROWS
+
+
+@pytest.mark.parametrize("nulls_match", [False, True])
+@pytest.mark.parametrize("key", ["id % 500", "if(id < 900, id % 2, id % 500)"], ids=["even", "hot"])
+def test_a_large_lookup_is_joined_in_bounded_tasks(spark, small_tasks, no_broadcast, key, nulls_match):
+    facts = spark.range(2000).selectExpr("id", f"int(nullif({key}, 0)) AS key")
+    lookup = spark.range(450).selectExpr("nullif(id, 0) AS key", "id * 2 AS label")
+    joined = lookup_join(facts, lookup, ["key"], "left", row_key=["id"], nulls_match=nulls_match)
+    plain = join_null_safe(facts, lookup, ["key"], "left") if nulls_match else facts.join(lookup, "key", "left")
+    assert_same_tables(joined.toArrow(), plain.toArrow())
+    assert largest_task(joined) <= MOST_ROWS
