@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firnline.concurrency import in_parallel
-from firnline.operators.skew import lookup_join
+from firnline.operators.skew import aggregate_evenly, lookup_join
 from firnline.schemas import READING_ID, READING_KEY, SERIES
 from firnline.sources.folders import materialize, releasing_scratch
 from firnline.warehouse.catalogue import SLOT, Catalogue, delivered_span, stored_readings_of
@@ -111,10 +111,13 @@ def _claims(delivered: DataFrame, held: DataFrame) -> DataFrame:
 def _settled(claims: DataFrame) -> DataFrame:
     """Per slot: the value that arrived first, whether the slot `is_taken` already, and whether its claims differ."""
     partly_missing = F.count("value").between(1, F.count("*") - 1)
-    return claims.groupBy(*SLOT).agg(
+    return aggregate_evenly(
+        claims,
+        SLOT,
         F.min_by("value", "row_id").alias("winner"),
         (F.count("sensor_reading_id") > 0).alias("is_taken"),
         (partly_missing | ~F.min("value").eqNullSafe(F.max("value"))).alias("is_contested"),
+        row_key=["row_id", *READING_ID],
     )
 
 

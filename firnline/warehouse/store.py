@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from firnline.concurrency import in_parallel
 from firnline.functions.dates import decade
+from firnline.operators.skew import shuffle_tasks
 from firnline.schemas import WAREHOUSE_SCHEMAS
 from firnline.sources.folders import materialize, output_path
 from firnline.sources.tables import PartitionedTable, Partitioning, Table, content_id, read_table
@@ -108,8 +109,9 @@ class Warehouse:
 
     def append(self, rows: WarehouseTables) -> None:
         """Append to all tables, parents first, so that a stop never leaves a row without its parent."""
-        for name, frame in rows.by_name().items():
-            self.tables[name].append(frame)
+        self.tables["locations"].append(rows.locations)
+        self.tables["sensors"].append(rows.sensors)
+        self.readings.append(rows.sensor_readings, n_tasks=shuffle_tasks(self.spark, rows.sensor_readings.count()))
 
     def quarantine_path(self, name: str) -> str:
         return f"{self.root}/quarantine/{name}"

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from firnline.operators.skew import ROWS_PER_TASK_SETTING, join_null_safe, lookup_join
 from firnline.session import session_settings
 from firnline.sources.folders import current_path
-from firnline.warehouse import checks, datasets
-from firnline.warehouse.store import WarehouseTables
+from firnline.warehouse import checks, datasets, loader
+from firnline.warehouse.observations import country_observations
+from firnline.warehouse.store import Warehouse, WarehouseTables
 from tests.support.compare import assert_rows, assert_same_tables
 from tests.support.tables import frame, monthly_readings, write_tables
 
@@ -97,3 +98,24 @@ def test_a_large_lookup_is_joined_in_bounded_tasks(spark, small_tasks, no_broadc
     plain = join_null_safe(facts, lookup, ["key"], "left") if nulls_match else facts.join(lookup, "key", "left")
     assert_same_tables(joined.toArrow(), plain.toArrow())
     assert largest_task(joined) <= MOST_ROWS
+
+
+def test_one_decade_of_readings_is_written_in_bounded_tasks(spark, tmp_path, small_tasks):
+    tables = country_warehouse(spark, tmp_path / "data", [100] * 15)
+    warehouse = Warehouse(spark, tmp_path / "warehouse").create()
+    warehouse.append(tables)
+    stored = warehouse.read().sensor_readings
+    assert_same_tables(stored.toArrow(), tables.sensor_readings.toArrow())
+    assert max(Counter(stored.select(F.input_file_name()).collect()).values()) <= MOST_ROWS
+
+
+def test_a_load_settles_its_readings_in_bounded_tasks(spark, tmp_path, small_tasks):
+    # The last 500 rows deliver the first day again, and lose to its first row.
+    day = "date_add(DATE '2000-01-01', int(if(id < 1500, id, 0))) AS obs_date"
+    staged = spark.range(2000).selectExpr("id AS row_id", day, "'A' AS country", "double(id) AS monthly_anomaly")
+    observations = country_observations(staged, frame(spark, "staged_co2", []))
+    readings = loader.plan_load(Warehouse(spark, tmp_path).create(), observations).rows.sensor_readings
+    assert_rows(readings.select("float_reading"), [(float(n),) for n in range(1500)])
+    assert_rows(readings.select("sensor_reading_id"), [(n + 1,) for n in range(1500)])
+    per_file = readings.withColumn("file", F.input_file_name()).groupBy("file").count()
+    assert per_file.agg(F.max("count")).first()[0] <= MOST_ROWS
