@@ -19,6 +19,8 @@ from firnline.schemas import READING_ID
 # With cells this much narrower than the bandwidth, a kernel errs by under 0.4 percent ten bandwidths away.
 _CELLS_PER_BANDWIDTH = 64
 _BUNDLE_VALUES = 4096
+# So many points of a curve are added up side by side in one row.
+_STRETCH_POINTS = 25
 
 
 def histogram(series: DataFrame, keys: Sequence[str], n_bins: int | None = None) -> DataFrame:
@@ -95,8 +97,9 @@ def density_curve(series: DataFrame, keys: Sequence[str], n_points: int = 100) -
         .groupBy(*grids.columns, F.pmod(F.hash(*READING_ID), F.ceil(F.col("total") / _BUNDLE_VALUES)))
         .agg(F.collect_list((F.col("value") - F.col("origin")) / bandwidth).alias("bundle"))
     )
-    partial_curves = F.posexplode(kernel_sums("bundle", F.col("step") / bandwidth)).alias("point", "kernels")
-    return _add_up(bundles.select("*", partial_curves), keys)
+    partial_curves = bundles.select(*grids.columns, kernel_sums("bundle", F.col("step") / bandwidth).alias("curve"))
+    points = _add_curves(partial_curves, grids.columns, n_points)
+    return points.select(*keys, "point", _grid_position().alias("x"), _scaled_kernels().alias("density"))
 
 
 def binned_density_curve(series: DataFrame, keys: Sequence[str], n_points: int = 100) -> DataFrame:
@@ -140,7 +143,24 @@ def _grid_position() -> Column:
     return F.col("origin") + F.col("point") * F.col("step")
 
 
+def _scaled_kernels() -> Column:
+    return F.col("kernels") / (F.col("total") * F.col("bandwidth") * math.sqrt(2 * math.pi))
+
+
+def _add_curves(parts: DataFrame, keys: Sequence[str], n_points: int) -> DataFrame:
+    """Add up each group's arrays `curve` into `kernels` per `point`. A point gets its own row only after the sum."""
+    stretches = parts.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(n_points - 1), F.lit(_STRETCH_POINTS))))
+    sums = F.array(*(F.expr(f"sum(get(curve, start + {offset}))") for offset in range(_STRETCH_POINTS)))
+    return (
+        stretches.groupBy(*keys, "start")
+        .agg(sums.alias("sums"))
+        .select(*keys, "start", F.posexplode("sums").alias("offset", "kernels"))
+        .withColumn("point", F.col("start") + F.col("offset"))
+        .where(F.col("point") < n_points)
+    )
+
+
 def _add_up(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Turn partial sums of unscaled `kernels` at each `point` into densities."""
-    share = F.col("kernels") / (F.col("total") * F.col("bandwidth") * math.sqrt(2 * math.pi))
+    share = _scaled_kernels()
     return parts.groupBy(*keys, "point").agg(F.min(_grid_position()).alias("x"), F.sum(share).alias("density"))

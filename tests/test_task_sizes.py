@@ -1,12 +1,15 @@
 """More rows make more tasks, not larger ones, and the results stay the same. All rows are made up for the tests."""
 
+import re
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from firnline.operators import distributions
 from firnline.operators.skew import ROWS_PER_TASK_SETTING, join_null_safe, lookup_join
 from firnline.session import session_settings
 from firnline.sources.folders import current_path
@@ -119,3 +122,16 @@ def test_a_load_settles_its_readings_in_bounded_tasks(spark, tmp_path, small_tas
     assert_rows(readings.select("sensor_reading_id"), [(n + 1,) for n in range(1500)])
     per_file = readings.withColumn("file", F.input_file_name()).groupBy("file").count()
     assert per_file.agg(F.max("count")).first()[0] <= MOST_ROWS
+
+
+@pytest.mark.parametrize("n_points", [2, 60])
+def test_a_density_curve_is_summed_without_a_group_per_point(spark, capsys, n_points):
+    series = spark.range(9000).selectExpr("id % 1 AS key", "id AS sensor_reading_id", "sqrt(id) AS value")
+    values = np.sqrt(np.arange(9000))
+    bandwidth = values.std(ddof=1) * len(values) ** -0.2
+    grid = np.linspace(-3 * bandwidth, values.max() + 3 * bandwidth, n_points)
+    density = np.exp(-0.5 * ((grid[:, None] - values) / bandwidth) ** 2).mean(axis=1) / bandwidth / np.sqrt(2 * np.pi)
+    curve = distributions.density_curve(series, ["key"], n_points)
+    assert_rows(curve, [(0, point, grid[point], density[point]) for point in range(n_points)])
+    curve.explain()
+    assert not re.search(r"keys=\[[^]]*point#", capsys.readouterr().out)
