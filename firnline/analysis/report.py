@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,9 @@ from firnline.analysis import countries
 from firnline.concurrency import in_parallel
 from firnline.operators import distributions, quantiles, sequences
 from firnline.operators.series import coverage
-from firnline.sources.folders import Folder, current_path, materialize, releasing_scratch
+from firnline.operators.skew import measure_keys, shuffle_tasks
+from firnline.schemas import READING_ID
+from firnline.sources.folders import Folder, current_path, materialize, materialize_in_buckets, releasing_scratch
 from firnline.warehouse.store import WarehouseTables
 
 _KEYS = countries.BY_COUNTRY_AND_TYPE
@@ -19,34 +21,52 @@ _KEYS = countries.BY_COUNTRY_AND_TYPE
 
 @releasing_scratch()
 def write_climate_report(tables: WarehouseTables, folder: str, max_lag: int = 10) -> None:
-    """Write all report tables as one new version of `folder`. The warehouse is joined once for all of them."""
+    """Write all report tables as one new version of `folder`. The readings are joined and dealt out once for all."""
     spark = tables.locations.sparkSession
-    series = materialize(countries.country_series(tables))
-    temperature = series.where(~countries.is_co2())
+    parts = _laid_out(countries.country_series(tables))
     sections = {
-        "density_curves": partial(distributions.density_curve, series, _KEYS),
-        "box_stats": partial(quantiles.box_stats, series, _KEYS),
-        "overview": partial(_overview, series),
-        "smoothed_trends": partial(countries.trend_panel, series),
-        "histograms": partial(distributions.histogram, series, _KEYS),
-        "missing_years": partial(distributions.missing_year_histogram, series, _KEYS),
-        "correlation": partial(countries.temperature_co2_correlation, series),
-        "recent_correlation": partial(countries.recent_correlation, series),
-        "autocorrelation": partial(sequences.autocorrelation, temperature, countries.BY_COUNTRY, max_lag),
-        "yearly_autocorrelation": partial(sequences.yearly_autocorrelation, temperature, countries.BY_COUNTRY, max_lag),
+        "density_curves": partial(distributions.density_curve, keys=_KEYS),
+        "box_stats": partial(quantiles.box_stats, keys=_KEYS),
+        "overview": _overview,
+        "smoothed_trends": countries.trend_panel,
+        "histograms": partial(distributions.histogram, keys=_KEYS),
+        "missing_years": partial(distributions.missing_year_histogram, keys=_KEYS),
+        "correlation": countries.temperature_co2_correlation,
+        "recent_correlation": countries.recent_correlation,
+        "autocorrelation": partial(_of_temperature, sequences.autocorrelation, max_lag),
+        "yearly_autocorrelation": partial(_of_temperature, sequences.yearly_autocorrelation, max_lag),
     }
     with Folder(spark, folder).new_version() as version:
-        in_parallel(spark, *(partial(_write, build, f"{version.path}/{name}") for name, build in sections.items()))
+        writes = (partial(_write, build, parts, f"{version.path}/{name}") for name, build in sections.items())
+        in_parallel(spark, *writes)
 
 
 def read_report_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{current_path(spark, folder)}/{name}")
 
 
+def _laid_out(series: DataFrame) -> list[DataFrame]:
+    """The series in buckets, which spares each table a shuffle of its own. Every country lies wholly in one part.
+
+    Hot countries would overfill a bucket. They form a second, plain part, which the operators cut into pieces.
+    """
+    spark = series.sparkSession
+    n_rows, hot = measure_keys(series, countries.BY_COUNTRY, READING_ID)
+    n_buckets = shuffle_tasks(spark, n_rows) or spark.sparkContext.defaultParallelism
+    if hot is None:
+        return [materialize_in_buckets(series, _KEYS, n_buckets)]
+    ordinary = materialize_in_buckets(series.where(~hot.matches), _KEYS, n_buckets)
+    return [ordinary, materialize(series.where(hot.matches))]
+
+
+def _of_temperature(autocorrelation: Callable[..., DataFrame], max_lag: int, series: DataFrame) -> DataFrame:
+    return autocorrelation(series.where(~countries.is_co2()), _KEYS, max_lag).drop("sensor_type")
+
+
 def _overview(series: DataFrame) -> DataFrame:
     medians = quantiles.exact_quantiles(series, _KEYS, {"median_value": 0.5}).drop("n_values")
     return coverage(series, _KEYS).join(medians, list(_KEYS), "left")
 
 
-def _write(build: Callable[[], DataFrame], path: str) -> None:
-    build().write.parquet(path)
+def _write(build: Callable[[DataFrame], DataFrame], parts: list[DataFrame], path: str) -> None:
+    reduce(DataFrame.unionByName, map(build, parts)).write.parquet(path)

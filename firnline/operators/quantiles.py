@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from firnline.functions.numbers import TOLERANCE
 from firnline.operators.ordering import OrderedSeries
 from firnline.operators.series import present
-from firnline.operators.skew import lookup_join
+from firnline.operators.skew import lookup_join, shuffle_tasks
 from firnline.schemas import READING_ID
 from firnline.sources.folders import materialize
 
@@ -26,15 +26,17 @@ def exact_quantiles(
     shares: Mapping[str, float],
     weight: str | None = None,
     row_key: Sequence[str] = READING_ID,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Per group with values: `n_values` and, under each name, the linearly interpolated quantile of its share.
 
     The built-in `percentile` gathers all distinct values of a group in one task. This ranks them instead, in
     pieces if the group is hot. `weight` names a column that says how many equal readings a row stands for.
+    `n_tasks` sets how many tasks share the ranking.
     """
     copies = F.col(weight) if weight else F.lit(1)
     ordered = OrderedSeries.of(present(series), keys, ["value", *row_key], row_key=row_key)
-    ranked = ordered.running_totals({"last_rank": copies}, series_totals=True)
+    ranked = ordered.running_totals({"last_rank": copies}, series_totals=True, n_tasks=n_tasks)
     n_values = F.col("last_rank_total")
     quantiles = (ranked_quantile(n_values, share).alias(name) for name, share in shares.items())
     return ranked.groupBy(*keys).agg(F.max(n_values).alias("n_values"), *quantiles)
@@ -80,5 +82,6 @@ def _distinct_values(series: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _beside_quartiles(rows: DataFrame, values: DataFrame, keys: Sequence[str], row_key: Sequence[str]) -> DataFrame:
-    quartiles = exact_quantiles(values, keys, QUARTILES, "weight", row_key=[*keys, "value"])
+    n_tasks = shuffle_tasks(values.sparkSession, values.count())
+    quartiles = exact_quantiles(values, keys, QUARTILES, "weight", row_key=[*keys, "value"], n_tasks=n_tasks)
     return lookup_join(rows, quartiles, keys, row_key=row_key).withColumn("side", outlier_side())

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from firnline.analysis import report
 from firnline.operators import distributions
 from firnline.operators.skew import ROWS_PER_TASK_SETTING, join_null_safe, lookup_join
 from firnline.session import session_settings
@@ -135,3 +136,17 @@ def test_a_density_curve_is_summed_without_a_group_per_point(spark, capsys, n_po
     assert_rows(curve, [(0, point, grid[point], density[point]) for point in range(n_points)])
     curve.explain()
     assert not re.search(r"keys=\[[^]]*point#", capsys.readouterr().out)
+
+
+def test_a_report_deals_the_readings_out_once(spark, tmp_path, small_tasks, no_broadcast):
+    tables, folder = country_warehouse(spark, tmp_path / "data", [15] * 40), f"{tmp_path}/report"
+    with executed_plans(spark) as plans:
+        report.write_climate_report(tables, folder)
+    for name, n_rows in {"smoothed_trends": 30, "autocorrelation": 21, "yearly_autocorrelation": 3}.items():
+        (plan,) = (plan for plan in plans if f"/v000001/{name}," in plan)
+        assert "Exchange" not in plan
+        assert report.read_report_table(spark, folder, name).count() == 40 * n_rows
+    for name in ("overview", "histograms", "density_curves"):
+        (plan,) = (plan for plan in plans if f"/v000001/{name}," in plan)
+        assert not re.search(r"\) Exchange\nInput .*\bvalue#", plan)
+    assert not spark.catalog.listTables(pattern="firnline_*")
